@@ -1,0 +1,174 @@
+"""Train last layers on a table of saved ``features`` with a unique ``sample_id`` and a ``label``.
+
+Vectors that are not exactly ``n_features`` finite numbers are ignored throughout.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from imageframe.functions.labels import is_known
+from imageframe.functions.logits import dog_probability, is_finite_vector
+from imageframe.operators.partitioning import cached
+from imageframe.operators.sampling import Split
+from imageframe.storage.tables import read_small_table, small_frame, write_small_table
+from imageframe.storage.versions import VersionedFolder, replace_table
+from imageframe.training.adam import Adam
+from imageframe.training.heads import HEAD_SETTINGS, LinearHead, train_heads
+from imageframe.training.newton import fit_logistic_per_group
+from imageframe.training.objectives import HeadObjective
+from imageframe.training.parallel import TrainingSettings, full_gradient
+from imageframe.training.runs import EpochResult, TrainingRun
+
+DEFAULT_L2 = 0.005
+
+_GRADIENT_BATCH = 4096
+_SEARCH_SCHEMA = (
+    "learning_rate double, n_train bigint, n_val bigint, best_epoch int, val_accuracy double, "
+    "val_precision double, chosen boolean"
+)
+_STEP_SCHEMA = (
+    "step int, n_rows bigint, mean_loss double, weight_norm double, learning_rate double, "
+    "weights array<double>, mean array<double>, square array<double>, gradient array<double>"
+)
+
+
+def usable_vectors(vectors: DataFrame, n_features: int) -> DataFrame:
+    """The rows with a complete vector; a ``label`` other than 0 or 1 becomes null."""
+    usable = vectors.filter(is_finite_vector("features", n_features))
+    return usable.withColumn("label", F.when(is_known(), F.col("label")))
+
+
+def _labelled_vectors(vectors: DataFrame, n_features: int) -> DataFrame:
+    return usable_vectors(vectors.filter(is_known()), n_features)
+
+
+def _draw_split(run: TrainingRun, usable: DataFrame, settings: TrainingSettings) -> Split:
+    return run.draw_split(usable, "sample_id", F.when(F.isnull("label"), "unlabelled"), settings)
+
+
+def _best(epochs: Iterable[tuple[EpochResult, LinearHead]]) -> tuple[EpochResult, LinearHead]:
+    """The first of those with the highest validation accuracy."""
+    return max(epochs, key=lambda epoch: epoch[0].val_accuracy)
+
+
+def train_linear_head(
+    vectors: DataFrame, n_features: int, output: str, settings: TrainingSettings = HEAD_SETTINGS
+) -> DataFrame:
+    """Train by epochs, save the best epoch's layer, and classify every vector with it.
+
+    Gives ``sample_id``, ``label``, ``split``, ``dog_probability`` and ``pred``. Vectors without a
+    label take no part in training and have the split ``unlabelled``.
+    """
+    run, usable = TrainingRun(vectors.sparkSession, output), usable_vectors(vectors, n_features)
+    split = _draw_split(run, usable, settings)
+    labelled, rates = _labelled_vectors(vectors, n_features), [settings.learning_rate]
+    best = None
+    for ((result, head),) in train_heads(labelled, "sample_id", n_features, split, settings, rates):
+        if best is None or run.improves(result):
+            best = head
+            best.save(run.spark, run.model_folder)
+        run.record(result)
+
+    classified = usable.select(
+        "sample_id",
+        "label",
+        F.when(F.isnull("label"), "unlabelled").otherwise(split.name()).alias("split"),
+        dog_probability(best.margin()).alias("dog_probability"),
+    )
+    return classified.withColumn("pred", (F.col("dog_probability") > 0.5).cast("int"))
+
+
+def search_learning_rate(
+    vectors: DataFrame,
+    n_features: int,
+    output: str,
+    learning_rates: Sequence[float],
+    settings: TrainingSettings = HEAD_SETTINGS,
+) -> DataFrame:
+    """Train at several rates on one split, for the cost of one, and save the best layer.
+
+    Gives each rate's best epoch. The most accurate rate is ``chosen``, the lowest on a tie, and
+    its epochs become the run's history.
+    """
+    run, rates = TrainingRun(vectors.sparkSession, output), sorted(set(learning_rates))
+    split = _draw_split(run, usable_vectors(vectors, n_features), settings)
+    labelled = _labelled_vectors(vectors, n_features)
+    by_epoch = train_heads(labelled, "sample_id", n_features, split, settings, rates)
+    epochs_of = dict(zip(rates, zip(*by_epoch)))
+
+    best_of = {rate: _best(epochs) for rate, epochs in epochs_of.items()}
+    chosen = max(rates, key=lambda rate: best_of[rate][0].val_accuracy)
+    best_of[chosen][1].save(run.spark, run.model_folder)
+    for result, _ in epochs_of[chosen]:
+        run.record(result)
+    sizes = split.n_train, split.n_val
+    summary = [
+        (rate, *sizes, best.epoch, best.val_accuracy, best.val_precision, rate == chosen)
+        for rate, (best, _) in best_of.items()
+    ]
+    return small_frame(run.spark, summary, _SEARCH_SCHEMA)
+
+
+def _adam_after(saved: dict) -> Adam:
+    """The optimiser one update further than a saved step."""
+    adam = Adam(*(np.array(saved[name]) for name in ("weights", "mean", "square")), saved["step"])
+    adam.update(np.array(saved["gradient"]), saved["learning_rate"])
+    return adam
+
+
+def train_head_full_batch(
+    vectors: DataFrame,
+    n_features: int,
+    output: str,
+    steps: int = 20,
+    learning_rate: float = HEAD_SETTINGS.learning_rate,
+) -> DataFrame:
+    """Train a layer from zero with Adam steps on the gradient over all labelled vectors.
+
+    Every step is saved under ``output`` with the optimiser's state, and a later call on the same
+    folder carries on from there to the same result. The last layer goes to ``<output>/model``.
+    Gives one row per ``step`` from 0, with ``n_rows``, ``mean_loss`` and ``weight_norm``.
+    """
+    spark, objective = vectors.sparkSession, HeadObjective(n_features)
+    journal = VersionedFolder(spark, f"{output}/steps")
+
+    def last_saved() -> dict | None:
+        return read_small_table(journal.latest())[0] if journal.current() else None
+
+    saved = last_saved()
+    with cached(_labelled_vectors(vectors, n_features).select("label", "features")) as labelled:
+        examples = labelled.withColumnRenamed("features", "example")
+        while saved is None or saved["step"] < steps:
+            adam = _adam_after(saved) if saved else Adam.fresh(np.zeros(2 * (n_features + 1)))
+            gradient = full_gradient(examples, objective, adam.weights, _GRADIENT_BATCH)
+            if gradient is None:
+                break
+            report = adam.step, gradient.n_rows, gradient.mean_loss, np.linalg.norm(adam.weights)
+            state = learning_rate, adam.weights, adam.mean, adam.square, gradient.values
+            with journal.append() as folder:
+                write_small_table(folder, [(*report, *state)], _STEP_SCHEMA)
+            saved = last_saved()
+    if saved:
+        (matrix,) = objective.layers(np.array(saved["weights"]))
+        LinearHead.from_matrix(matrix).save(spark, f"{output}/model")
+    return journal.read(schema=_STEP_SCHEMA).select("step", "n_rows", "mean_loss", "weight_norm")
+
+
+def fit_regularized_heads(
+    vectors: DataFrame, n_features: int, output: str, by: str | None = None, l2: float = DEFAULT_L2
+) -> DataFrame:
+    """Fit and save the optimal ridge logistic layer: one in all, or one per value of ``by``.
+
+    Gives the saved table of ``n_rows``, ``objective``, ``weights`` and ``bias``, where
+    ``weights . features + bias`` is the dog logit minus the cat logit.
+    """
+    identity = {"group": F.col(by).cast("string") if by else F.lit(""), "key": F.col("sample_id")}
+    rows = _labelled_vectors(vectors, n_features).withColumns(identity)
+    fitted = fit_logistic_per_group(rows, n_features, l2)
+    named = fitted.withColumnRenamed("group", by) if by else fitted.drop("group")
+    return replace_table(named, output)
