@@ -104,9 +104,9 @@ def _n_bytes(cell: Any) -> int:
 
 
 def batch_udf(function: Callable, result_type: T.DataType) -> Callable[..., Column]:
-    """An Arrow UDF from an iterator of input batches to an iterator of result arrays."""
+    """An Arrow UDF for a function, hinted as such, from one iterator of arrays to another."""
     prepare_session(SparkSession.active())
-    return F.arrow_udf(function, result_type, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(function, result_type)
 
 
 def array_udf(function: Callable, result_type: T.DataType | str) -> Callable[..., Column]:
@@ -118,7 +118,7 @@ def array_udf(function: Callable, result_type: T.DataType | str) -> Callable[...
     if isinstance(result_type, str):
         result_type = T.DataType.fromDDL(result_type)
 
-    def over_batches(batches):
+    def over_batches(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             results, n_bytes = [], 0
             for cells in zip(*map(read_cells, batch if isinstance(batch, tuple) else [batch])):

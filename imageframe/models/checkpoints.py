@@ -1,30 +1,32 @@
-"""Checkpoints at rest: a ``model_specs`` and a ``model_weights`` table in one folder."""
+"""Checkpoints in memory, and their form at rest: a ``model_specs`` and a ``model_weights`` table.
+
+A job needs a whole model in every worker, so the application reads it and broadcasts it. Its size
+is fixed by its spec, does not grow with the pictures, and is checked before anything is read.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 from imageframe.functions.presets import preset_named
 from imageframe.models.layouts import ARCHITECTURES, ModelSpec
-from imageframe.operators.partitioning import rebalance
-from imageframe.runtime import expand_rows
-from imageframe.sources.tables import SCHEMAS, read_table
-from imageframe.storage.tables import write_small_table
+from imageframe.sources.tables import SCHEMAS
+from imageframe.storage import files
+from imageframe.storage.tables import read_small_table, write_small_table
 from imageframe.storage.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
 CHUNK_VALUES = 65_536
-# The most that is loaded into the application at once; ten full-width ResNet-50s fit.
-MAX_LOADED_BYTES = 1000 << 20
-FAULTS = ("missing", "unexpected", "wrong_shape", "incomplete")
+# The most that one ONNX model can hold; a full-width ResNet-50 takes a twentieth of it.
+MAX_CHECKPOINT_BYTES = 2000 << 20
 
 
 class UnsoundCheckpointError(ValueError):
@@ -39,16 +41,18 @@ class Checkpoint:
     tensors: Mapping[str, np.ndarray]
 
     def __post_init__(self) -> None:
-        preset_named(self.spec.preset)
         if self.spec.architecture not in ARCHITECTURES:
-            raise UnsoundCheckpointError(f"Unknown architecture {self.spec.architecture!r}")
+            raise _unsound(self.spec, f"the unknown architecture {self.spec.architecture!r}")
         found = {name: values.shape for name, values in self.tensors.items()}
         wrong = sorted({name for name, _ in found.items() ^ self.spec.tensor_shapes().items()})
         if wrong:
-            raise UnsoundCheckpointError(
-                f"Checkpoint {self.spec.model!r} has missing, unexpected or misshapen tensors: "
-                + ", ".join(wrong)
-            )
+            raise _unsound(self.spec, f"missing, unexpected or misshapen tensors {wrong}")
+        preset_named(self.spec.preset)
+
+    @classmethod
+    def from_arrays(cls, spec: ModelSpec, arrays: Mapping[str, object]) -> Checkpoint:
+        """Take over named arrays of any numeric type, such as a ``state_dict`` or an npz file."""
+        return cls(spec, {name: np.asarray(arrays[name], np.float32, order="C") for name in arrays})
 
     def with_preset(self, preset: str) -> Checkpoint:
         """The same weights, to be used on pictures that are prepared another way."""
@@ -65,152 +69,66 @@ class Checkpoint:
             for table, rows in (("model_specs", [self.spec]), ("model_weights", chunks)):
                 write_small_table(f"{version}/{table}.parquet", rows, SCHEMAS[table])
 
-    @classmethod
-    def from_arrays(cls, spec: ModelSpec, arrays: Mapping[str, object]) -> Checkpoint:
-        """Take over named arrays of any numeric type, such as a ``state_dict`` or an npz file."""
-        return cls(spec, {name: np.asarray(arrays[name], np.float32, order="C") for name in arrays})
 
+def _unsound(spec: ModelSpec, fault: str) -> UnsoundCheckpointError:
+    return UnsoundCheckpointError(f"Checkpoint {spec.model!r} has {fault}")
 
-def _expected_tensors(*spec: object) -> list[tuple]:
-    spec = ModelSpec(*spec)
-    return [(spec.model, name, shape) for name, shape in spec.tensor_shapes().items()]
-
-
-def _stored_tensors(weights: DataFrame) -> DataFrame:
-    """One row per stored tensor. Values are reduced to their count before the one shuffle."""
-    # The search for a value runs in generated code, and gives false only if there is no null.
-    may_hold_null = F.coalesce(F.array_contains("data", F.lit(np.float32("nan"))), F.lit(True))
-    chunks = weights.select(
-        "model",
-        "tensor",
-        "shape",
-        "chunk",
-        F.size("data").alias("n_values"),
-        (may_hold_null & F.exists("data", F.isnull)).alias("holds_null"),
-    )
-    n_chunks = F.count("*")
-    numbered = (F.min("chunk") == 0) & (F.max("chunk") == n_chunks - 1)
-    return (
-        chunks.repartition("model", "tensor")
-        .distinct()
-        .groupBy("model", "tensor")
-        .agg(
-            F.when(F.min("shape") == F.max("shape"), F.min("shape")).alias("shape"),
-            F.sum("n_values").alias("n_values"),
-            (numbered & (F.count_distinct("chunk") == n_chunks)).alias("numbered"),
-            F.bool_or("holds_null").alias("holds_null"),
-        )
-    )
-
-
-@dataclass(frozen=True)
-class CheckpointTables:
-    """Any number of checkpoints as DataFrames, to be validated, copied or loaded."""
-
-    specs: DataFrame
-    weights: DataFrame
 
-    @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> CheckpointTables:
-        """The tables that were last saved to ``folder``, or else those lying directly in it."""
-        folder = (VersionedFolder(spark, folder).current() or [folder])[-1]
-        specs = read_table(spark, folder, "model_specs").fillna({"n_classes": 2})
-        return cls(specs, read_table(spark, folder, "model_weights"))
-
-    def only(self, models: Sequence[str]) -> CheckpointTables:
-        """The named checkpoints; the filter reaches the Parquet scans."""
-        wanted = F.col("model").isin(list(models))
-        return CheckpointTables(self.specs.filter(wanted), self.weights.filter(wanted))
-
-    def tensor_faults(self) -> DataFrame:
-        """One row per expected or stored tensor, with its ``fault`` or null."""
-        specs = self.specs.select(*ModelSpec._fields)
-        layout = "model string, tensor string, expected_shape array<bigint>"
-        expected = expand_rows(specs, _expected_tensors, ModelSpec._fields, layout)
-        expected_values = F.aggregate("expected_shape", F.lit(1.0), lambda total, n: total * n)
-        complete = F.col("numbered") & ~F.col("holds_null") & (F.col("n_values") == expected_values)
-        fault = (
-            F.when(F.isnull("numbered"), "missing")
-            .when(F.isnull("expected_shape"), "unexpected")
-            .when(~F.equal_null("shape", "expected_shape"), "wrong_shape")
-            .when(~complete, "incomplete")
-        )
-        both = expected.join(_stored_tensors(self.weights), ["model", "tensor"], "full")
-        return both.select("model", "tensor", fault.alias("fault"))
-
-    def validate(self) -> DataFrame:
-        """Each spec with its number of tensors per kind of fault, and whether it is ``sound``."""
-        names = [f"n_{fault}" for fault in FAULTS]
-        counts = (F.count_if(F.col("fault") == fault).cast("int") for fault in FAULTS)
-        faults = self.tensor_faults().groupBy("model").agg(*counts).toDF("model", *names)
-        sound = F.col("architecture").isin(*ARCHITECTURES) & (F.greatest(*names) == 0)
-        return self.specs.join(faults, "model", "left").fillna(0, names).withColumn("sound", sound)
-
-    def _sound_specs(self, *, strict: bool) -> dict[str, ModelSpec]:
-        reports = sorted(self.validate().collect())
-        for report in reports:
-            if strict and not report.sound:
-                raise UnsoundCheckpointError(_complaint(report))
-            if not report.sound:
-                log.warning("Skipping: %s", _complaint(report))
-        return {report.model: _spec_of(report) for report in reports if report.sound}
-
-    def sound(self) -> CheckpointTables:
-        """Only the sound checkpoints; a warning is logged for each of the others."""
-        return self.only(list(self._sound_specs(strict=False)))
-
-    def checked(self) -> CheckpointTables:
-        """The same checkpoints, after raising :class:`UnsoundCheckpointError` if any is unsound."""
-        return self.only(list(self._sound_specs(strict=True)))
-
-    def save(self, folder: str) -> None:
-        """Make these the checkpoints in ``folder``, copied bit for bit by the executors."""
-        with VersionedFolder(self.specs.sparkSession, folder).replace() as version:
-            self.specs.write.parquet(f"{version}/model_specs.parquet")
-            rebalance(self.weights).write.parquet(f"{version}/model_weights.parquet")
-
-    def load(self, *models: str) -> list[Checkpoint]:
-        """Load the named checkpoints, stopping before any weights move if one is unsound."""
-        specs = self.only(models)._sound_specs(strict=True)
-        if unknown := [model for model in models if model not in specs]:
-            raise UnsoundCheckpointError(f"There is no checkpoint {unknown[0]!r}")
-        return self._fetch([specs[model] for model in models])
-
-    def load_sound(self) -> list[Checkpoint]:
-        """Load every sound checkpoint; a warning is logged for each of the others."""
-        return self._fetch(list(self._sound_specs(strict=False).values()))
-
-    def _fetch(self, specs: Sequence[ModelSpec]) -> list[Checkpoint]:
-        """Collect validated checkpoints, whose size is therefore known from their specs."""
-        if 4 * sum(spec.n_values() for spec in specs) > MAX_LOADED_BYTES:
-            if len(specs) == 1:
-                raise ValueError(f"Checkpoint {specs[0].model!r} is too large for one worker")
-            return [checkpoint for spec in specs for checkpoint in self._fetch([spec])]
-        chunks: dict[tuple[str, str], dict[int, np.ndarray]] = defaultdict(dict)
-        table = self.only([spec.model for spec in specs]).weights.toArrow()
-        keys = table.select(["model", "tensor", "chunk"]).to_pylist()
-        for key, data in zip(keys, table["data"]):
-            chunks[key["model"], key["tensor"]][key["chunk"]] = data.values.to_numpy()
-
-        def assemble(spec: ModelSpec) -> Checkpoint:
-            tensors = {}
-            for name, shape in spec.tensor_shapes().items():
-                parts = chunks[spec.model, name]
-                tensors[name] = np.concatenate([parts[n] for n in sorted(parts)]).reshape(shape)
-            return Checkpoint(spec, tensors)
-
-        return [assemble(spec) for spec in specs]
-
-
-def _spec_of(report: Row) -> ModelSpec:
-    return ModelSpec._make(report[field] for field in ModelSpec._fields)
-
-
-def _complaint(report: Row) -> str:
-    faults = ", ".join(f"{report[f'n_{fault}']} {fault}" for fault in FAULTS)
-    return f"Checkpoint {report.model!r} is not a sound {report.architecture} (tensors: {faults})"
+def tables_folder(spark: SparkSession, folder: str) -> str:
+    """Where the two tables are: in the version last saved to ``folder``, or else directly in it."""
+    versions = VersionedFolder(spark, folder)
+    return (versions.current() or [versions.root])[-1]
+
+
+def _read_specs(tables: str) -> dict[str, ModelSpec]:
+    rows = read_small_table(f"{tables}/model_specs.parquet")
+    given = ({name: row[name] for name in ModelSpec._fields if name in row} for row in rows)
+    return {fields["model"]: ModelSpec(**fields) for fields in given}
+
+
+def _read_checkpoint(tables: str, spec: ModelSpec) -> Checkpoint:
+    """Join a model's chunks, giving up at the first one for which its layout has no room."""
+    if 4 * spec.n_values() > MAX_CHECKPOINT_BYTES:
+        raise ValueError(f"Checkpoint {spec.model!r} is too large to run in one worker")
+    shapes = spec.tensor_shapes()
+    room = {name: math.prod(shape) for name, shape in shapes.items()}
+    chunks: dict[str, dict[int, np.ndarray]] = {}
+    weights = files.parquet_dataset(f"{tables}/model_weights.parquet")
+    for batch in weights.to_batches(filter=pc.field("model") == spec.model, use_threads=False):
+        keys = zip(*(batch[column].to_pylist() for column in ("tensor", "shape", "chunk")))
+        for (name, shape, number), data in zip(keys, batch["data"]):
+            if tuple(shape) != shapes.get(name):
+                raise _unsound(spec, f"the unexpected or misshapen tensor {name!r}")
+            if number not in chunks.setdefault(name, {}):
+                room[name] -= len(data)
+                if room[name] < 0 or data.values.null_count:
+                    raise _unsound(spec, f"surplus or null values in tensor {name!r}")
+                chunks[name][number] = data.values.to_numpy()
+
+    def joined(name: str) -> np.ndarray:
+        parts = [chunks[name].get(number) for number in range(len(chunks[name]))]
+        if room[name] or any(part is None for part in parts):
+            raise _unsound(spec, f"the incomplete tensor {name!r}")
+        return np.concatenate(parts).reshape(shapes[name])
+
+    return Checkpoint(spec, {name: joined(name) for name in shapes if name in chunks})
 
 
 def load_checkpoint(spark: SparkSession, folder: str, model: str) -> Checkpoint:
     """Load one checkpoint from a folder, or raise :class:`UnsoundCheckpointError`."""
-    return CheckpointTables.open(spark, folder).load(model)[0]
+    tables = tables_folder(spark, folder)
+    specs = _read_specs(tables)
+    if model not in specs:
+        raise UnsoundCheckpointError(f"There is no checkpoint {model!r}, only {sorted(specs)}")
+    return _read_checkpoint(tables, specs[model])
+
+
+def load_sound_checkpoints(spark: SparkSession, folder: str) -> list[Checkpoint]:
+    """Load every sound checkpoint in a folder, and log a warning for each of the others."""
+    tables, sound = tables_folder(spark, folder), []
+    for spec in sorted(_read_specs(tables).values()):
+        try:
+            sound.append(_read_checkpoint(tables, spec))
+        except UnsoundCheckpointError as fault:
+            log.warning("Skipping: %s", fault)
+    return sound

@@ -18,6 +18,7 @@ CNN_HIDDEN_UNITS = 128
 # Bottleneck blocks in each stage of ResNet-50 (He et al. 2016).
 RESNET_STAGES = (3, 4, 6, 3)
 RESNET_HEAD = "fc"
+DENSE_LAYERS = {"cnn": CNN_DENSE_LAYERS, "resnet50": (RESNET_HEAD,)}
 NORM_TENSORS = ("weight", "bias", "running_mean", "running_var")
 
 

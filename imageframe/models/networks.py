@@ -1,21 +1,19 @@
-"""Networks in the form that tasks run: an ONNX model with the preparation it expects."""
+"""Networks in the form that tasks run: ONNX models with the preparation that they expect."""
 
 from __future__ import annotations
 
 import dataclasses
-import hashlib
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import SparkSession
 
 from imageframe.functions.presets import INPUT_SIZE, preset_named
+from imageframe.models import onnx_export
 from imageframe.models.checkpoints import Checkpoint
-from imageframe.models.layouts import CNN_DENSE_LAYERS
-from imageframe.models.onnx_export import to_onnx
 from imageframe.runtime import scratch_folder
 from imageframe.storage import files
 
@@ -23,46 +21,39 @@ from imageframe.storage import files
 MAX_BROADCAST_BYTES = 512 << 20
 
 
-@dataclass(frozen=True)
-class _Program:
-    """Where a worker finds a model. Programs with the same identity share a loaded session."""
-
-    identity: str
-    source: Broadcast | str = field(compare=False)
-
-
-@lru_cache(maxsize=4)
-def _start(program: _Program) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
-    """Load a model once per Python worker, using only the cores that Spark gave the task."""
-    import onnxruntime
-
-    source = program.source
-    graph, fed = (files.read_bytes(source), {}) if isinstance(source, str) else source.value
-    task = TaskContext.get()
-    options = onnxruntime.SessionOptions()
-    options.intra_op_num_threads = task.cpus() if task else 1
-    session = onnxruntime.InferenceSession(graph, options, providers=["CPUExecutionProvider"])
-    pictures, output = session.get_inputs()[0], session.get_outputs()[0].name
-    fixed_batch = pictures.shape[0] if isinstance(pictures.shape[0], int) else None
-
-    def run(tensors: Sequence[np.ndarray]) -> np.ndarray:
-        # A lone row would take another kernel, whose sums differ in the last bits.
-        size = fixed_batch or max(2, len(tensors))
-        padded = np.stack([*tensors, *[tensors[-1]] * (-len(tensors) % size)])
-        results = [
-            session.run([output], {pictures.name: padded[at : at + size], **fed})[0]
-            for at in range(0, len(padded), size)
-        ]
-        return np.concatenate(results).reshape(len(padded), -1)[: len(tensors)]
+@dataclass
+class _Stage:
+    """An ONNX model, as bytes or by location, and the weights that it takes as further inputs."""
+
+    model: bytes | str
+    fed: Mapping[str, np.ndarray] = field(default_factory=dict)
+
+    @cached_property
+    def _session(self):
+        """Started once per Python worker, on only the cores that Spark gave the task."""
+        import onnxruntime
+
+        options, task = onnxruntime.SessionOptions(), TaskContext.get()
+        options.intra_op_num_threads = task.cpus() if task else 1
+        model = files.read_bytes(self.model) if isinstance(self.model, str) else self.model
+        return onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
 
-    return run
+    def __call__(self, rows: Sequence[np.ndarray]) -> np.ndarray:
+        source, result = self._session.get_inputs()[0], self._session.get_outputs()[0]
+        # Some models fix their batch size. In others, a lone row would take another kernel, whose
+        # sums differ in the last bits. Repeating the last row deals with both.
+        size = source.shape[0] if isinstance(source.shape[0], int) else max(2, len(rows))
+        padded = [*rows, *[rows[-1]] * (-len(rows) % size)]
+        batches = (np.stack(padded[at : at + size]) for at in range(0, len(padded), size))
+        outputs = [self._session.run([result.name], {source.name: x, **self.fed}) for x in batches]
+        return np.reshape(outputs, (len(padded), -1))[: len(rows)]
 
 
 @dataclass(frozen=True)
 class Network:
     """A small handle on a model that executors can run, cheap to send with every task."""
 
-    program: _Program
+    stages: Broadcast
     preset: str
     input_size: int
     mirrored: bool = False
@@ -74,17 +65,21 @@ class Network:
     def from_checkpoint(
         cls, spark: SparkSession, checkpoint: Checkpoint, *, features_only: bool = False
     ) -> Network:
-        """Hand a checkpoint to the cluster; ``features_only`` leaves off its last layer."""
+        """Hand a checkpoint to the cluster; ``features_only`` leaves off its last layer.
+
+        Convolutions run one picture at a time, which keeps their planes in the processor's cache.
+        Dense layers run on the whole batch, which reads their weights once for all its pictures.
+        """
         spec, tensors = checkpoint.spec, checkpoint.tensors
         if 4 * spec.n_values() > MAX_BROADCAST_BYTES:
             location = f"{scratch_folder(spark, 'model')}/model.onnx"
-            files.write_bytes(location, to_onnx(spec, tensors, features_only=features_only))
+            files.write_bytes(location, onnx_export.whole_network(spec, tensors, features_only))
             return cls.from_onnx_file(spark, location, spec.preset, spec.input_size)
-        # Nearly all of the CNN is one matrix. Fed as an input, it exists once in each worker.
-        large = f"{CNN_DENSE_LAYERS[0]}.weight"
-        fed = {large: np.ascontiguousarray(tensors[large], np.float32)} if large in tensors else {}
-        graph = to_onnx(spec, tensors, features_only=features_only, fed=fed)
-        return cls(_broadcast(spark, graph, fed), spec.preset, spec.input_size)
+        stages = [
+            _Stage(onnx_export.convolutions(spec, tensors)),
+            _Stage(*onnx_export.dense_layers(spec, tensors, features_only)),
+        ]
+        return cls(spark.sparkContext.broadcast(stages), spec.preset, spec.input_size)
 
     @classmethod
     def from_onnx_file(
@@ -95,9 +90,8 @@ class Network:
         found = files.stat(location)
         if not found.is_file:
             raise FileNotFoundError(f"There is no model file at {location}")
-        if found.size > MAX_BROADCAST_BYTES:
-            return cls(_Program(f"{location}@{found.mtime_ns}", location), preset, input_size)
-        return cls(_broadcast(spark, files.read_bytes(location), {}), preset, input_size)
+        model = location if found.size > MAX_BROADCAST_BYTES else files.read_bytes(location)
+        return cls(spark.sparkContext.broadcast([_Stage(model)]), preset, input_size)
 
     def with_preset(self, preset: str) -> Network:
         """The same model on pictures that are prepared another way."""
@@ -107,21 +101,15 @@ class Network:
         """The same model on pictures whose left and right are swapped after resizing."""
         return dataclasses.replace(self, mirrored=True)
 
-    def runner(self) -> Callable[[Sequence[np.ndarray]], np.ndarray]:
-        """Inside a task: the function from prepared tensors to one row of outputs each."""
-        return _start(self.program)
+    def run(self, tensors: Sequence[np.ndarray]) -> np.ndarray:
+        """Inside a task: one row of outputs for each prepared tensor."""
+        for stage in self.stages.value:
+            tensors = stage(tensors)
+        return tensors.astype(np.float32, copy=False)
 
     def release(self) -> None:
         """Free the cluster's copies once no DataFrame needs this network any more."""
-        if isinstance(self.program.source, Broadcast):
-            self.program.source.destroy()
-
-
-def _broadcast(spark: SparkSession, graph: bytes, fed: dict[str, np.ndarray]) -> _Program:
-    digest = hashlib.sha256(graph)
-    for values in fed.values():
-        digest.update(values)
-    return _Program(digest.hexdigest(), spark.sparkContext.broadcast((graph, fed)))
+        self.stages.destroy()
 
 
 def networks_by_name(spark: SparkSession, checkpoints: Iterable[Checkpoint]) -> dict[str, Network]:
@@ -131,4 +119,5 @@ def networks_by_name(spark: SparkSession, checkpoints: Iterable[Checkpoint]) ->
 
 def export_onnx(spark: SparkSession, checkpoint: Checkpoint, path: str) -> None:
     """Write a checkpoint as a self-contained ONNX file for use outside Spark."""
-    files.write_bytes(files.qualify(spark, path), to_onnx(checkpoint.spec, checkpoint.tensors))
+    model = onnx_export.whole_network(checkpoint.spec, checkpoint.tensors)
+    files.write_bytes(files.qualify(spark, path), model)

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 
 from imageframe.models import layouts
 from imageframe.models.layouts import ConvNorm, ModelSpec
 
-INPUT = "pictures"
+Tensors = Mapping[str, np.ndarray]
 
+_INPUT = "input"
 _IR_VERSION = 8
 _OPSET = 17
 _FLOAT, _INT, _INTS = 1, 2, 7
@@ -90,64 +91,69 @@ class _Graph:
         statistics = (f"{layer.norm}.{name}" for name in layouts.NORM_TENSORS)
         return self.add("BatchNormalization", x, *statistics)
 
-    def cnn_features(self) -> str:
-        x = INPUT
-        for layer in layouts.CNN_CONVOLUTIONS:
-            x = self.add("Conv", x, f"{layer}.weight", f"{layer}.bias", pads=[1] * 4)
-            x = self.add("MaxPool", self.add("Relu", x), kernel_shape=[2, 2], strides=[2, 2])
-        return self.add("Relu", self.dense(self.add("Flatten", x), layouts.CNN_DENSE_LAYERS[0]))
-
-    def resnet_features(self, width: int) -> str:
-        x = self.add("Relu", self.conv_norm(INPUT, layouts.resnet_stem(width)))
+    def convolutions(self, x: str, spec: ModelSpec) -> str:
+        if spec.architecture == "cnn":
+            for layer in layouts.CNN_CONVOLUTIONS:
+                x = self.add("Conv", x, f"{layer}.weight", f"{layer}.bias", pads=[1] * 4)
+                x = self.add("MaxPool", self.add("Relu", x), kernel_shape=[2, 2], strides=[2, 2])
+            return self.add("Flatten", x)
+        x = self.add("Relu", self.conv_norm(x, layouts.resnet_stem(spec.base_width)))
         x = self.add("MaxPool", x, kernel_shape=[3, 3], strides=[2, 2], pads=[1] * 4)
-        for (narrow, spatial, widen), shortcut in layouts.resnet_blocks(width):
+        for (narrow, spatial, widen), shortcut in layouts.resnet_blocks(spec.base_width):
             kept = self.conv_norm(x, shortcut) if shortcut else x
             for layer in (narrow, spatial):
                 x = self.add("Relu", self.conv_norm(x, layer))
             x = self.add("Relu", self.add("Add", self.conv_norm(x, widen), kept))
         return self.add("Flatten", self.add("GlobalAveragePool", x))
 
+    def dense_layers(self, x: str, spec: ModelSpec, features_only: bool) -> str:
+        *hidden, head = layouts.DENSE_LAYERS[spec.architecture]
+        for layer in hidden:
+            x = self.add("Relu", self.dense(x, layer))
+        return self.add("Identity", x) if features_only else self.dense(x, head)
+
+    def weights(self, tensors: Tensors) -> dict[str, np.ndarray]:
+        used = filter(self.used.__contains__, tensors)
+        return {name: np.ascontiguousarray(tensors[name], "<f4") for name in used}
+
+    def encode(
+        self, input_shape: Sequence[int | str], output: str, held: Tensors, fed: Tensors
+    ) -> bytes:
+        inputs = [_float_value(_INPUT, *input_shape)]
+        inputs += [_float_value(name, *values.shape) for name, values in fed.items()]
+        constants = [
+            _message("tensor", dims=[*x.shape], data_type=_FLOAT, name=name, raw_data=x.tobytes())
+            for name, x in held.items()
+        ]
+        result = _float_value(output, input_shape[0], "outputs")
+        body = _message(
+            "graph", node=self.nodes, name="net", initializer=constants, input=inputs, output=result
+        )
+        opset = _message("opset", version=_OPSET)
+        return _message("model", ir_version=_IR_VERSION, graph=body, opset_import=opset)
+
 
-def to_onnx(
-    spec: ModelSpec,
-    tensors: Mapping[str, np.ndarray],
-    *,
-    features_only: bool = False,
-    fed: Collection[str] = (),
-) -> bytes:
-    """A model from a batch of prepared pictures to their logits.
+def _pictures(spec: ModelSpec, batch: int | str) -> tuple[int | str, ...]:
+    return batch, layouts.COLOUR_CHANNELS, spec.input_size, spec.input_size
 
-    With ``features_only`` it ends at the input of the last layer. The tensors named in ``fed``
-    become further inputs of the model instead of being copied into it.
-    """
+
+def whole_network(spec: ModelSpec, tensors: Tensors, features_only: bool = False) -> bytes:
+    """A model from a batch of prepared pictures to their logits, or to the last layer's input."""
     graph = _Graph()
-    if spec.architecture == "cnn":
-        features, head = graph.cnn_features(), layouts.CNN_DENSE_LAYERS[1]
-    else:
-        features, head = graph.resnet_features(spec.base_width), layouts.RESNET_HEAD
-    output = features if features_only else graph.dense(features, head)
-
-    side = spec.input_size
-    inputs = [_float_value(INPUT, "batch", layouts.COLOUR_CHANNELS, side, side)]
-    inputs += [_float_value(name, *tensors[name].shape) for name in fed]
-    constants = [
-        _message(
-            "tensor",
-            dims=list(values.shape),
-            data_type=_FLOAT,
-            name=name,
-            raw_data=values.astype("<f4", copy=False).tobytes(),
-        )
-        for name, values in tensors.items()
-        if name in graph.used and name not in fed
-    ]
-    body = _message(
-        "graph",
-        node=graph.nodes,
-        name=spec.architecture,
-        initializer=constants,
-        input=inputs,
-        output=_float_value(output, "batch", "outputs"),
-    )
-    opset = _message("opset", version=_OPSET)
-    return _message("model", ir_version=_IR_VERSION, graph=body, opset_import=opset)
+    output = graph.dense_layers(graph.convolutions(_INPUT, spec), spec, features_only)
+    return graph.encode(_pictures(spec, "batch"), output, held=graph.weights(tensors), fed={})
+
+
+def convolutions(spec: ModelSpec, tensors: Tensors) -> bytes:
+    """A model from one prepared picture to the input of the first dense layer."""
+    graph = _Graph()
+    output = graph.convolutions(_INPUT, spec)
+    return graph.encode(_pictures(spec, 1), output, held=graph.weights(tensors), fed={})
+
+
+def dense_layers(spec: ModelSpec, tensors: Tensors, features_only: bool) -> tuple[bytes, Tensors]:
+    """The rest of the network, and the weights to feed it with, which it thus never copies."""
+    graph = _Graph()
+    output = graph.dense_layers(_INPUT, spec, features_only)
+    fed = graph.weights(tensors)
+    return graph.encode(("batch", "features"), output, held={}, fed=fed), fed

@@ -15,7 +15,7 @@ from imageframe.functions.arrays import batch_udf, read_cells, write_cells
 from imageframe.functions.logits import argmax_class
 from imageframe.functions.presets import PRESETS
 from imageframe.models.networks import Network
-from imageframe.operators.decoding import decode_images, why_undecoded
+from imageframe.operators.decoding import decode_images, why_undecoded, with_column_once
 from imageframe.sources.archives import is_member
 
 DEFAULT_BATCH_SIZE = 8
@@ -64,21 +64,20 @@ def score_images(
     models = list(networks.values())
 
     def score_pictures(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        runners = None
-        for run in _in_batches((cell for cells in columns for cell in read_cells(cells)), batch_size):
+        pictures = (picture for column in columns for picture in read_cells(column))
+        for run in _in_batches(pictures, batch_size):
             results = [None] * len(run)
             present = [at for at, picture in enumerate(run) if picture is not None]
             if present:
-                runners = runners or [model.runner() for model in models]
                 inputs = zip(*(_network_inputs(run[at], models) for at in present))
-                outputs = [runner(tensors) for runner, tensors in zip(runners, inputs)]
+                outputs = [model.run(tensors) for model, tensors in zip(models, inputs)]
                 for row, at in enumerate(present):
                     results[at] = {"outputs": [of[row] for of in outputs], "opens_batch": row == 0}
             yield write_cells(results, _SCORES)
 
     names = F.lit(list(networks)).cast("array<string>")
     return (
-        images.withColumn("scores", batch_udf(score_pictures, _SCORES)("image"))
+        with_column_once(images, "scores", batch_udf(score_pictures, _SCORES)("image"))
         .withColumn("outputs", F.map_from_arrays(names, "scores.outputs"))
         .withColumn("opens_batch", F.col("scores.opens_batch"))
         .drop("image", "scores")

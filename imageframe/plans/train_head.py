@@ -117,7 +117,7 @@ def search_learning_rate(
 def _adam_after(saved: dict) -> Adam:
     """The optimiser one update further than a saved step."""
     adam = Adam(*(np.array(saved[name]) for name in ("weights", "mean", "square")), saved["step"])
-    adam.update(np.array(saved["gradient"]), saved["learning_rate"])
+    adam.update([saved["gradient"]], saved["learning_rate"])
     return adam
 
 

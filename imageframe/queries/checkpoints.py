@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imageframe.models.checkpoints import FAULTS, CheckpointTables
+from imageframe.models.validation import FAULT_COUNTS, CheckpointTables
 from imageframe.runtime import map_batches, scratch_folder
 from imageframe.storage.tables import arrow_table, as_struct
 
@@ -19,7 +19,7 @@ from imageframe.storage.tables import arrow_table, as_struct
 def validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each checkpoint's faulty tensors by kind, and whether it is fit for use."""
     report = CheckpointTables.open(spark, data_dir).validate()
-    return report.select("model", *(f"n_{fault}" for fault in FAULTS), "sound")
+    return report.select("model", *FAULT_COUNTS, "sound")
 
 
 def _checksum_tensors(weights: DataFrame) -> DataFrame:
@@ -51,4 +51,4 @@ def save_load_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the sound checkpoints, open the copy, and give a checksum for each of its tensors."""
     folder = scratch_folder(spark, "checkpoints")
     CheckpointTables.open(spark, data_dir).sound().save(folder)
-    return _checksum_tensors(CheckpointTables.open(spark, folder).checked().weights)
+    return _checksum_tensors(CheckpointTables.open(spark, folder).sound(strict=True).weights)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from imageframe.functions import paths
 from imageframe.functions.labels import label_by_prefix
-from imageframe.models.checkpoints import Checkpoint, CheckpointTables
+from imageframe.models.checkpoints import Checkpoint, load_checkpoint
 from imageframe.operators.decoding import decode_images, valid_frames
 from imageframe.operators.partitioning import spread
 from imageframe.plans.evaluate import labelled_files
@@ -52,5 +52,5 @@ def labelled_tree_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def served_checkpoints(spark: SparkSession, data_dir: str, *models: str) -> list[Checkpoint]:
     """The named models in service, or both, with the presets under which they are served."""
-    loaded = CheckpointTables.open(spark, data_dir).load(*(models or SERVING_PRESETS))
+    loaded = (load_checkpoint(spark, data_dir, model) for model in models or SERVING_PRESETS)
     return [one.with_preset(SERVING_PRESETS[one.spec.model]) for one in loaded]

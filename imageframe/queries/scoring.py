@@ -9,7 +9,7 @@ from imageframe import sql
 from imageframe.functions.logits import dog_margin, predicted_class
 from imageframe.functions.paths import has_suffix
 from imageframe.functions.presets import INPUT_SIZE
-from imageframe.models.checkpoints import CheckpointTables, load_checkpoint
+from imageframe.models.checkpoints import load_checkpoint, load_sound_checkpoints
 from imageframe.models.networks import Network, networks_by_name
 from imageframe.operators.scoring import logits_by_model, score_images
 from imageframe.plans import classify, evaluate, finetune, label
@@ -77,7 +77,7 @@ def score_model_file(
 
 def score_all_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound checkpoint's logits for every valid frame, in one pass over the frames."""
-    networks = networks_by_name(spark, CheckpointTables.open(spark, data_dir).load_sound())
+    networks = networks_by_name(spark, load_sound_checkpoints(spark, data_dir))
     scored = score_images(inputs.frames(spark, data_dir), networks)
     return logits_by_model(scored).select("frame_id", "model", *_logit_columns())
 
@@ -166,14 +166,14 @@ def label_folders_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, dog precision and loss of every sound checkpoint on all labelled pictures."""
-    checkpoints = CheckpointTables.open(spark, data_dir).load_sound()
+    checkpoints = load_sound_checkpoints(spark, data_dir)
     report = evaluate.evaluate_checkpoints(inputs.labelled_tree_files(spark, data_dir), checkpoints)
     return report.withColumnRenamed("n_rows", "n_images")
 
 
 def sampled_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both service models' accuracy, estimated from 1,000 random labelled pictures."""
-    checkpoints = CheckpointTables.open(spark, data_dir).load(*inputs.SERVING_PRESETS)
+    checkpoints = [load_checkpoint(spark, data_dir, model) for model in inputs.SERVING_PRESETS]
     report = evaluate.sampled_accuracy(inputs.labelled_tree_files(spark, data_dir), checkpoints)
     return report.select("model", F.col("n_rows").alias("n_sampled"), "accuracy")
 

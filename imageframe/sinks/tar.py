@@ -100,7 +100,9 @@ def _splice(location: str, segments: list[str]) -> Iterator[tuple]:
 def _plan_volumes(segments: DataFrame, folder: str, max_bytes: int) -> DataFrame:
     """Group each dataset's segments, of which there is at most one per task, into archives."""
     earlier = (
-        Window.partitionBy("archive").orderBy("first_name").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("archive")
+        .orderBy("first_name")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     placed = segments.withColumns(
         {

@@ -64,7 +64,7 @@ def register_network(
         cells = (cell for column in columns for cell in read_cells(column))
         while batch := list(itertools.islice(cells, batch_size)):
             tensors = [cell for cell in batch if cell is not None]
-            logits = iter(network.runner()(tensors) if tensors else ())
+            logits = iter(network.run(tensors) if tensors else ())
             yield write_cells([None if cell is None else next(logits) for cell in batch], _LOGITS)
 
     spark.udf.register(name, batch_udf(score_tensors, _LOGITS))

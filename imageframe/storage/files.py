@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from functools import lru_cache
 
 import pyarrow as pa
-from pyarrow import fs
+from pyarrow import dataset, fs
 from pyspark.sql import SparkSession
 
 _COPY_BUFFER_BYTES = 8 << 20
@@ -74,6 +74,12 @@ def read_bytes(location: str) -> bytes:
         return source.read()
 
 
+def parquet_dataset(location: str) -> dataset.Dataset:
+    """A Parquet file or folder for reading in this process."""
+    file_system, path = _resolve(location)
+    return dataset.dataset(path, format="parquet", filesystem=file_system)
+
+
 @contextmanager
 def create_file(location: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears at ``location`` complete or not at all.

@@ -61,6 +61,5 @@ def write_small_table(folder: str, rows: Sequence[Sequence], schema: StructType
 
 
 def read_small_table(folder: str) -> list[dict]:
-    """The rows that :func:`write_small_table` saved."""
-    with files.open_file(f"{folder}/part-00000.parquet") as source:
-        return pq.ParquetFile(source).read().to_pylist()
+    """All rows of a table that is known to be small, such as one of :func:`write_small_table`."""
+    return files.parquet_dataset(folder).to_table().to_pylist()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,16 @@ BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 _SLICE = 1 << 15
 
 
+def in_slices(pieces: Iterable[np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
+    """Cut consecutive pieces of a flat vector into short slices, each with its place."""
+    start = 0
+    for piece in map(np.ravel, pieces):
+        for at in range(0, len(piece), _SLICE):
+            values = piece[at : at + _SLICE]
+            yield slice(start + at, start + at + len(values)), values
+        start += len(piece)
+
+
 @dataclass
 class Adam:
     """Weights with their running gradient moments, after ``step`` updates."""
@@ -19,22 +30,24 @@ class Adam:
     weights: np.ndarray
     mean: np.ndarray
     square: np.ndarray
-    step: float = 0
+    step: int = 0
 
     @classmethod
     def fresh(cls, weights: np.ndarray) -> Adam:
         """An optimiser without history that starts from a copy of ``weights``."""
         return cls(weights.copy(), np.zeros_like(weights), np.zeros_like(weights))
 
-    def update(self, gradient: np.ndarray, learning_rate: float | np.ndarray) -> None:
-        """Take one bias-corrected step in place; the rate may differ from weight to weight."""
+    def update(self, gradient: Iterable[np.ndarray], learning_rate: float | np.ndarray) -> None:
+        """Take one bias-corrected step in place, on a gradient given in consecutive pieces.
+
+        The rate may differ from weight to weight.
+        """
         self.step += 1
         rate = np.asarray(learning_rate / (1 - BETA_1**self.step), self.weights.dtype)
         rates = np.broadcast_to(rate, self.weights.shape)
         square_scale = 1 / (1 - BETA_2**self.step)
-        for start in range(0, len(gradient), _SLICE):
-            part = slice(start, start + _SLICE)
-            slope, mean, square = gradient[part], self.mean[part], self.square[part]
+        for part, slope in in_slices(gradient):
+            mean, square = self.mean[part], self.square[part]
             mean += (1 - BETA_1) * (slope - mean)
             square += (1 - BETA_2) * (slope * slope - square)
             self.weights[part] -= rates[part] * mean / (np.sqrt(square * square_scale) + EPSILON)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.functions.draws import Draws
+from imageframe.functions.labels import CAT, DOG
 from imageframe.operators.metrics import quality
 from imageframe.operators.sampling import Split
 from imageframe.storage.tables import read_small_table, write_small_table
@@ -56,6 +57,25 @@ class LinearHead(NamedTuple):
         return cls.from_matrix(np.array([[*row["weights"], row["bias"]] for row in rows]))
 
 
+def _between_class_means(labelled: DataFrame) -> np.ndarray:
+    """A layer that picks the nearer class mean, measured in each feature's own spread.
+
+    At a small learning rate, a start from zero or from noise spends its few epochs on the balance
+    of the classes. This start costs one aggregation and points the right way at once.
+    """
+    overall = F.avg("value")
+    class_means = (
+        F.coalesce(F.avg(F.when(F.col("label") == label, F.col("value"))), overall)
+        for label in (CAT, DOG)
+    )
+    values = labelled.select("label", F.posexplode("features").alias("feature", "value"))
+    per_feature = values.groupBy("feature").agg(*class_means, F.var_pop("value")).collect()
+    _, cat, dog, variance = np.array(sorted(per_feature)).T
+    direction = (dog - cat) / (variance + 0.01 * variance.mean() + 1e-12) / len(variance)
+    dog_row = np.append(direction, -direction @ (cat + dog) / 2) / 2
+    return np.concatenate([-dog_row, dog_row])
+
+
 def train_heads(
     vectors: DataFrame,
     key: str,
@@ -66,20 +86,21 @@ def train_heads(
 ) -> Iterator[list[tuple[EpochResult, LinearHead]]]:
     """Train one layer per learning rate, yielding each one's result and weights after every epoch.
 
-    All layers start at zero and share every pass over the data. If the labelled ``features`` come
+    All layers start alike and share every pass over the data. If the labelled ``features`` come
     with ``mirrored_features``, each epoch trains on either at random.
     """
     objective = HeadObjective(n_features)
     rates = np.repeat(learning_rates, 2 * (n_features + 1))
-    weights = np.zeros(len(rates))
+    training = vectors.filter(~split.held_out)
+    weights = np.tile(_between_class_means(training), len(learning_rates))
     n_shards = settings.shards_for(split.n_train)
     for epoch in range(1, settings.epochs + 1):
         started = time.perf_counter()
         draws, example = Draws(key, settings.seed, epoch), F.col("features")
         if "mirrored_features" in vectors.columns:
             example = F.when(draws.flip(), F.col("mirrored_features")).otherwise(example)
-        training = vectors.filter(~split.held_out).select(key, "label", example.alias("example"))
-        shards = deal_shards(training, draws, n_shards)
+        examples = training.select(key, "label", example.alias("example"))
+        shards = deal_shards(examples, draws, n_shards)
         weights, losses = train_epoch(
             shards, n_shards, objective, weights, rates, settings.batch_size
         )
