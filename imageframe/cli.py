@@ -113,7 +113,7 @@ def _add_training_options(command: argparse.ArgumentParser, defaults: TrainingSe
     for name, value in vars(defaults).items():
         kind = float if isinstance(value, float) else int
         flag = f"--{name.replace('_', '-')}"
-        command.add_argument(flag, type=kind, default=value, help=f"default: {value or 'by size'}")
+        command.add_argument(flag, type=kind, default=value, help=f"default: {value or 'auto'}")
     command.add_argument("--no-augment", dest="augment", action="store_false")
     command.add_argument("--strict", action="store_true", help="stop at an unusable file")
 

@@ -47,8 +47,8 @@ def is_archive_named(path: Column | str) -> Column:
 
 
 def in_dataset_folder(name: str) -> Column:
-    """Whether ``path`` lies directly in ``<dataset>/<name>/``."""
-    return folder_of() == F.concat("dataset", F.lit(f"/{name}"))
+    """Whether ``path`` lies directly in ``<dataset>/<name>/``, a dataset being a top folder."""
+    return folder_of() == F.concat(F.substring_index("path", "/", 1), F.lit(f"/{name}"))
 
 
 def safe_file_name(text: Column | str) -> Column:

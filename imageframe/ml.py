@@ -63,6 +63,7 @@ class _EpochEstimator(Estimator):
     val_share = Param(Params._dummy(), "val_share", "share held out", TypeConverters.toFloat)
     seed = Param(Params._dummy(), "seed", "seed of all random choices", TypeConverters.toInt)
     shards = Param(Params._dummy(), "shards", "tasks per epoch, or None to follow the data")
+    local_steps = Param(Params._dummy(), "local_steps", "updates between averagings, or None")
 
     def __init__(self, settings: TrainingSettings) -> None:
         super().__init__()

@@ -5,20 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from imageframe.runtime import cut_lineage
 from imageframe.storage.tables import small_frame
 
-# Random bits fall evenly into 16,384 slices, which bounds every table of per-slice counts.
-_SLICE_BITS = 14
+# The search for a cut divides the range of random bits by 64 until this many rows are left.
+MAX_SORTED_ROWS = 500_000
+_SEARCH_BITS = 6
 # monotonically_increasing_id keeps the partition above this many bits of row number.
 _ROW_BITS = 33
 
 
-def _slice_of(bits: Column | str) -> Column:
-    return F.shiftright(bits, 64 - _SLICE_BITS)
+def _slice_of(bits: str, n_bits: int) -> Column:
+    """The leading bits, which cut the random order into equally full, consecutive slices."""
+    return F.shiftright(bits, 64 - n_bits)
 
 
 def number_in_order(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -45,9 +47,10 @@ def number_at_random(
     """Add each row's position, from 0, within its group when ordered by random ``bits``.
 
     A group is numbered slice by slice, so that even a group with most of the rows is shared by
-    all tasks. The unique ``key`` settles equal bits.
+    all tasks, and only its few counts per task meet. The unique ``key`` settles equal bits.
     """
-    sliced = rows.withColumn("_bits", bits).withColumn("_slice", _slice_of("_bits"))
+    n_bits = (4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
+    sliced = rows.withColumn("_bits", bits).withColumn("_slice", _slice_of("_bits", n_bits))
     slices = [*groups, "_slice"]
     up_to_slice = F.sum("count").over(Window.partitionBy(*groups).orderBy("_slice"))
     counts = sliced.groupBy(*slices).count()
@@ -70,23 +73,31 @@ def choose_at_random(
 ) -> Choice:
     """Choose the ``how_many(n)`` of ``n`` rows that have the lowest random ``bits``.
 
-    Counting per slice finds the one slice in which the cut falls, and only that slice is sorted.
+    Counting per slice narrows down the place of the cut, and only the slice around it is sorted.
     The rows themselves are never shuffled. ``key`` must be unique.
     """
-    drawn = rows.select(bits.alias("bits"), F.col(key).alias("key"))
-    counts = drawn.groupBy(_slice_of("bits").alias("slice")).count().toArrow().sort_by("slice")
-    reached = counts["count"].to_numpy().cumsum()
-    n_rows = int(reached[-1]) if len(reached) else 0
-    n_chosen = min(n_rows, how_many(n_rows))
+
+    def count_slices(candidates: DataFrame, n_bits: int) -> list[Row]:
+        return sorted(candidates.groupBy(_slice_of("bits", n_bits)).count().collect())
+
+    near_cut, n_bits = rows.select(bits.alias("bits"), F.col(key).alias("key")), _SEARCH_BITS
+    counts = count_slices(near_cut, n_bits)
+    n_rows = sum(count for _, count in counts)
+    n_chosen = n_wanted = min(n_rows, how_many(n_rows))
     if n_chosen == 0:
         return Choice(n_rows, 0, F.lit(False))
-    at = int(reached.searchsorted(n_chosen))
-    last = (
-        drawn.filter(_slice_of("bits") == counts["slice"][at].as_py())
-        .orderBy(F.desc("bits"), F.desc("key"))
-        .offset(int(reached[at]) - n_chosen)
-        .first()
-    )
+    while True:
+        for number, count in counts:
+            if n_wanted <= count:
+                near_cut = near_cut.filter(_slice_of("bits", n_bits) == number)
+                break
+            n_wanted -= count
+        n_bits += _SEARCH_BITS
+        if count <= MAX_SORTED_ROWS or n_bits > 64:
+            break
+        counts = count_slices(near_cut, n_bits)
+
+    (last,) = near_cut.orderBy("bits", "key").limit(n_wanted).agg(F.max(F.struct("*"))).first()
     is_chosen = (bits < last.bits) | ((bits == last.bits) & (F.col(key) <= last.key))
     return Choice(n_rows, n_chosen, is_chosen)
 

@@ -1,4 +1,4 @@
-"""Judge checkpoints on pictures: all of them, a sample, or under two ways of preparing them."""
+"""Measure checkpoints on pictures: all of them, a sample, or under two ways of preparing them."""
 
 from __future__ import annotations
 

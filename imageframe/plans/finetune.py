@@ -80,7 +80,7 @@ def finetune_resnet(
     n_features = backbone.tensors[f"{RESNET_HEAD}.weight"].shape[1]
     rates = [settings.learning_rate]
     for ((result, head),) in train_heads(vectors, "path", n_features, split, settings, rates):
-        if run.improves(result):
+        if run.is_best(result):
             with_head(backbone, head).save(spark, run.model_folder)
         run.record(result)
     return run

@@ -67,9 +67,8 @@ def train_linear_head(
     run, usable = TrainingRun(vectors.sparkSession, output), usable_vectors(vectors, n_features)
     split = _draw_split(run, usable, settings)
     labelled, rates = _labelled_vectors(vectors, n_features), [settings.learning_rate]
-    best = None
     for ((result, head),) in train_heads(labelled, "sample_id", n_features, split, settings, rates):
-        if best is None or run.improves(result):
+        if run.is_best(result):
             best = head
             best.save(run.spark, run.model_folder)
         run.record(result)

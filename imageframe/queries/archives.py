@@ -14,7 +14,14 @@ from imageframe.runtime import scratch_folder
 from imageframe.sinks import tar
 from imageframe.sinks.archive_store import store_archives, with_checksums
 from imageframe.sinks.members import MemberTable
-from imageframe.sources.archives import explode_tar, first_deliveries, is_member, unpack_evenly
+from imageframe.sources.archives import (
+    explode_tar,
+    first_deliveries,
+    is_member,
+    unpack_archives,
+    unpack_evenly,
+    unreadable_archives,
+)
 from imageframe.sources.tables import read_table
 
 
@@ -65,6 +72,11 @@ def explode_tar_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("delivery_id", "member_idx", "uri", "path", *_size_and_checksum())
 
 
+def unreadable_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries to ask for again, because they cannot be read as a tar to the end."""
+    return unreadable_archives(unpack_archives(inputs.deliveries(spark, data_dir)))
+
+
 def refresh_changed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two loads into a table in which a re-delivered archive replaces its old members."""
     deliveries = inputs.deliveries(spark, data_dir)

@@ -7,11 +7,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from imageframe.functions.paths import safe_file_name
+from imageframe.operators.partitioning import task_count
 from imageframe.storage.tables import escape_glob, read_parquet, small_frame
 from imageframe.storage.versions import VersionedFolder
 
 CSV_SCHEMA = "filename string, pred int"
 
+_RECORD_BYTES = 100
 _SOURCES_SCHEMA = "source_key string, source string"
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 _WRITE_OPTIONS = {
@@ -59,8 +61,10 @@ def write_csv_per_source(predictions: DataFrame, folder: str, order: str) -> Non
     """
     keyed = predictions.withColumn("source_key", safe_file_name("source"))
     keyed.select("source_key", "source").distinct().write.parquet(f"{folder}/sources")
+    # Creating files costs more than their few bytes suggest, so all cores take part.
+    n_tasks = task_count(keyed.sparkSession, _RECORD_BYTES * keyed.count())
     (
-        keyed.repartitionByRange("source_key", order)
+        keyed.repartitionByRange(n_tasks, "source_key", order)
         .sortWithinPartitions("source_key", order)
         .select("source_key", "filename", "pred")
         .write.options(**_WRITE_OPTIONS)

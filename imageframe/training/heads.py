@@ -17,9 +17,10 @@ from imageframe.operators.sampling import Split
 from imageframe.storage.tables import read_small_table, write_small_table
 from imageframe.storage.versions import VersionedFolder
 from imageframe.training.objectives import HeadObjective
-from imageframe.training.parallel import TrainingSettings, deal_shards, train_epoch
+from imageframe.training.parallel import EpochTrainer, TrainingSettings
 from imageframe.training.runs import EpochResult
 
+# The loss of one layer is convex, so shards cannot drift apart and one average per epoch will do.
 HEAD_SETTINGS = TrainingSettings(learning_rate=1e-4)
 
 _HEAD_SCHEMA = "label int, weights array<double>, bias double"
@@ -76,6 +77,13 @@ def _between_class_means(labelled: DataFrame) -> np.ndarray:
     return np.concatenate([-dog_row, dog_row])
 
 
+def _examples(vectors: DataFrame, draws: Draws) -> DataFrame:
+    example = F.col("features")
+    if "mirrored_features" in vectors.columns:
+        example = F.when(draws.flip(), F.col("mirrored_features")).otherwise(example)
+    return vectors.select("label", example.alias("example"))
+
+
 def train_heads(
     vectors: DataFrame,
     key: str,
@@ -89,22 +97,13 @@ def train_heads(
     All layers start alike and share every pass over the data. If the labelled ``features`` come
     with ``mirrored_features``, each epoch trains on either at random.
     """
-    objective = HeadObjective(n_features)
+    objective, training = HeadObjective(n_features), vectors.filter(~split.held_out)
+    trainer = EpochTrainer(training, key, split.n_train, _examples, objective, settings)
     rates = np.repeat(learning_rates, 2 * (n_features + 1))
-    training = vectors.filter(~split.held_out)
     weights = np.tile(_between_class_means(training), len(learning_rates))
-    n_shards = settings.shards_for(split.n_train)
     for epoch in range(1, settings.epochs + 1):
         started = time.perf_counter()
-        draws, example = Draws(key, settings.seed, epoch), F.col("features")
-        if "mirrored_features" in vectors.columns:
-            example = F.when(draws.flip(), F.col("mirrored_features")).otherwise(example)
-        examples = training.select(key, "label", example.alias("example"))
-        shards = deal_shards(examples, draws, n_shards)
-        weights, losses = train_epoch(
-            shards, n_shards, objective, weights, rates, settings.batch_size
-        )
-
+        weights, losses = trainer.train(epoch, weights, rates)
         heads = [LinearHead.from_matrix(matrix) for matrix in objective.layers(weights)]
         margins = F.posexplode(F.array(*(head.margin() for head in heads))).alias("head", "margin")
         judged = vectors.filter(split.held_out).select("label", margins)

@@ -51,7 +51,7 @@ class _Search(NamedTuple):
         return cls(n_rows, math.inf, coefficients, np.zeros_like(coefficients))
 
     def advance(self, sums: np.ndarray, l2: float) -> _Search:
-        """Judge the tried point by its :func:`_sums`: halve the step, or accept it and go on."""
+        """Weigh the tried point by its :func:`_sums`: halve the step, or accept it and go on."""
         point = np.add(self.coefficients, self.step)
         ridge = np.append(np.full(len(point) - 1, 2 * l2), 1e-12)
         loss, gradient, hessian = np.split(sums / self.n_rows, [1, 1 + len(point)])

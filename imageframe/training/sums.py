@@ -24,7 +24,7 @@ PARTIAL_COLUMNS = "part int, dtype string, values binary"
 FAN_IN = 64
 CHUNK_VALUES = 1 << 17
 # Partial sums are collected as soon as they are this small together.
-COLLECTED_BYTES = 80 << 20
+COLLECTED_BYTES = 32 << 20
 
 Summary = Callable[[Iterator[pa.RecordBatch]], Sequence[np.ndarray]]
 

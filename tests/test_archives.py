@@ -45,6 +45,15 @@ def test_explode_tar_members(spark, data_dir):
     assert_rows(archives.explode_tar_members(spark, data_dir), expected)
 
 
+def test_unreadable_deliveries(spark, data_dir):
+    expected = [
+        (row["delivery_id"], row["uri"], row["delivered_at"])
+        for row in brute.deliveries_in_order(data_dir)
+        if brute.members(row["content"]) is None
+    ]
+    assert_rows(archives.unreadable_deliveries(spark, data_dir), expected)
+
+
 def test_refresh_changed_archives(spark, data_dir):
     ordered = brute.deliveries_in_order(data_dir)
     latest = {row["uri"]: row for row in ordered if brute.members(row["content"]) is not None}

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from imageframe.functions import labels
-from imageframe.operators import sampling
+from imageframe.operators import ranking, sampling
 from imageframe.operators.partitioning import rebalance
 from imageframe.operators.ranking import first_per_group, number_in_order
 from imageframe.queries import files
@@ -94,11 +94,12 @@ def test_the_validation_set_has_its_exact_size(spark, n_rows, share, n_val):
     assert split.filter("split = 'val'").count() == n_val
 
 
-def test_the_split_depends_on_seed_and_keys_only(spark):
+def test_the_split_depends_on_seed_and_keys_only(spark, monkeypatch):
     def held_out(rows, seed):
         return tuples(sampling.train_val_split(rows, "id", seed=seed).filter("split = 'val'"))
 
     chosen = held_out(spark.range(5000), 1)
+    monkeypatch.setattr(ranking, "MAX_SORTED_ROWS", 1)
     assert chosen == held_out(spark.range(5000).repartition(7), 1)
     assert len(set(chosen) & set(held_out(spark.range(5000), 2))) < 90
     assert 200 < sum(key < 2500 for key, _ in chosen) < 300
