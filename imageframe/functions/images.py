@@ -97,14 +97,18 @@ def size_by_shorter_side(image: Column, side: int = SHORTER_SIDE) -> tuple[Colum
     return height, width
 
 
-def resize_shorter_side(side: int = SHORTER_SIDE) -> Step:
-    """Step: scale until the shorter side has ``side`` pixels, cutting the longer's fraction."""
+def resize_shorter_side(side: int = SHORTER_SIDE, box: Column | None = None) -> Step:
+    """Step: scale until the shorter side has ``side`` pixels, cutting the longer's fraction.
 
-    def keep_aspect(picture: np.ndarray) -> np.ndarray:
+    A ``box`` has the effect of a :func:`crop` after it, but a very thin picture is then never
+    enlarged as a whole.
+    """
+
+    def keep_aspect(picture: np.ndarray, part: dict | None = None) -> np.ndarray:
         lengths = picture.shape[:2]
-        return pixels.resize_antialias(picture, *(side * n // min(lengths) for n in lengths))
+        return pixels.resize_antialias(picture, *(side * n // min(lengths) for n in lengths), part)
 
-    return Step(keep_aspect)
+    return Step(keep_aspect, [] if box is None else [box])
 
 
 def crop(box: Column) -> Step:

@@ -14,22 +14,23 @@ IMAGENET_STD = (0.229, 0.224, 0.225)
 # Shares of red, green and blue in the grey value (ITU-R BT.601).
 GREY_SHARES = np.float32([0.299, 0.587, 0.114])
 
+_Filter = list[tuple[slice, slice, np.ndarray]]
 _BAND = 32
 _EXACT_IN_FLOAT32 = 1 << 24
 
 
 @lru_cache(maxsize=32)
-def _triangle_filter(old: int, new: int, antialias: bool) -> list[tuple[slice, slice, np.ndarray]]:
-    """Whole-number weights for resampling one axis from ``old`` to ``new`` pixels.
+def _triangle_filter(old: int, new: int, antialias: bool, wanted: range | None = None) -> _Filter:
+    """Whole-number weights for resampling an axis from ``old`` to ``new`` pixels, or to some.
 
     Distances are measured in units of ``1 / (2 * new)`` pixels, which keeps them exact. Weights
     come in bands of ``(outputs, inputs, matrix)`` that leave out the zeros far from the diagonal.
     """
     reach = 2 * (max(old, new) if antialias else new)
     sources = (2.0 * np.arange(old) + 1) * new
-    centres = np.clip((2.0 * np.arange(new) + 1) * old, sources[0], sources[-1])
+    centres = np.clip((2.0 * np.array(wanted or range(new)) + 1) * old, sources[0], sources[-1])
     bands = []
-    for start in range(0, new, _BAND):
+    for start in range(0, len(centres), _BAND):
         outputs = slice(start, start + _BAND)
         near = centres[outputs]
         inputs = slice(*sources.searchsorted([near[0] - reach, near[-1] + reach]))
@@ -37,16 +38,16 @@ def _triangle_filter(old: int, new: int, antialias: bool) -> list[tuple[slice, s
     return bands
 
 
-def _resample(samples: np.ndarray, new: int, antialias: bool, per_level: int | None) -> np.ndarray:
+def _resample(samples: np.ndarray, bands: _Filter, per_level: int | None) -> np.ndarray:
     """Resample the last of three axes and move it to the front.
 
     One 8-bit level counts ``per_level`` in the samples, and the result is the nearest level with
     halves going up. None returns the weighted sums as they are. Floats only ever hold whole
     numbers that they represent exactly, so the result is the same on every machine.
     """
-    lines = samples.shape[:2]
+    lines, new = samples.shape[:2], sum(len(matrix) for _, _, matrix in bands)
     result = np.empty((new, lines[0] * lines[1]), np.uint8 if per_level else np.int32)
-    for outputs, inputs, matrix in _triangle_filter(samples.shape[2], new, antialias):
+    for outputs, inputs, matrix in bands:
         totals = matrix.sum(axis=1, keepdims=True) * (per_level or 1)
         dtype = np.float32 if 256 * totals.max() < _EXACT_IN_FLOAT32 else np.float64
         window = samples[..., inputs].astype(dtype, order="C").reshape(result.shape[1], -1)
@@ -58,16 +59,26 @@ def _resample(samples: np.ndarray, new: int, antialias: bool, per_level: int | N
     return result.reshape(new, *lines)
 
 
-def resize_antialias(pixels: np.ndarray, height: int, width: int) -> np.ndarray:
-    """Triangle filter as wide as the shrink factor; width first, 8-bit levels after each pass."""
-    columns = _resample(channels_first(pixels), width, antialias=True, per_level=1)
-    return _resample(columns, height, antialias=True, per_level=1)
+def resize_antialias(
+    pixels: np.ndarray, height: int, width: int, box: Mapping[str, int] | None = None
+) -> np.ndarray:
+    """Triangle filter as wide as the shrink factor; width first, 8-bit levels after each pass.
+
+    With a ``box``, only that part of the result is computed.
+    """
+    rows = box and range(box["top"], box["top"] + box["height"])
+    columns = box and range(box["left"], box["left"] + box["width"])
+    across = _triangle_filter(pixels.shape[1], width, antialias=True, wanted=columns)
+    down = _triangle_filter(pixels.shape[0], height, antialias=True, wanted=rows)
+    return _resample(_resample(channels_first(pixels), across, per_level=1), down, per_level=1)
 
 
 def resize_bilinear(pixels: np.ndarray, height: int, width: int) -> np.ndarray:
     """Mix the two nearest pixels on each axis, and take the nearest level once at the end."""
-    columns = _resample(channels_first(pixels), width, antialias=False, per_level=None)
-    return _resample(columns, height, antialias=False, per_level=2 * width)
+    across = _triangle_filter(pixels.shape[1], width, antialias=False)
+    down = _triangle_filter(pixels.shape[0], height, antialias=False)
+    sums = _resample(channels_first(pixels), across, per_level=None)
+    return _resample(sums, down, per_level=2 * width)
 
 
 def crop(pixels: np.ndarray, box: Mapping[str, int]) -> np.ndarray:

@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imageframe.functions.codec import compression
 from imageframe.operators.decoding import decode_images
 from imageframe.operators.sampling import batch_counts, shard_and_batch, shard_of
 from imageframe.queries import inputs
 from imageframe.queries.files import NAMED_FILES
 from imageframe.runtime import scratch_folder
 from imageframe.sinks import tar
-from imageframe.sinks.archive_store import store_archives, with_checksums
+from imageframe.sinks.archive_store import store_archives
 from imageframe.sinks.members import MemberTable
 from imageframe.sources.archives import (
+    describe_archives,
     explode_tar,
     first_deliveries,
     is_member,
@@ -37,9 +37,7 @@ def describe_members(members: DataFrame) -> DataFrame:
 
 def scan_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, checksum and compression of every delivery."""
-    return read_table(spark, data_dir, "image_archives").select(
-        "delivery_id", "uri", *_size_and_checksum(), compression("content").alias("compression")
-    )
+    return describe_archives(read_table(spark, data_dir, "image_archives").drop("delivered_at"))
 
 
 SCAN_ARCHIVES_SQL = """
@@ -55,7 +53,7 @@ SCAN_ARCHIVES_SQL = """
 def ingest_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each uri's first delivery, and describe the files as read back."""
     stored = store_archives(inputs.deliveries(spark, data_dir), scratch_folder(spark, "store"))
-    return with_checksums(stored).select("uri", "delivery_id", "n_bytes", "sha256", "n_skipped")
+    return describe_archives(stored).select("uri", "delivery_id", "n_bytes", "sha256", "n_skipped")
 
 
 INGEST_ARCHIVES_SQL = """

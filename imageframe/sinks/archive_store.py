@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -60,13 +59,3 @@ def store_archives(deliveries: DataFrame, store: str) -> DataFrame:
     )
     stored = "delivery_id bigint, location string, n_bytes bigint, written boolean"
     return cut_lineage(expand_rows(chosen, _store, arguments, stored))
-
-
-def _checksum(location: str) -> Iterator[tuple]:
-    with files.open_file(location) as source:
-        yield (hashlib.file_digest(source, "sha256").hexdigest(),)
-
-
-def with_checksums(stored: DataFrame) -> DataFrame:
-    """Add the ``sha256`` of the file at each ``location``, read back from storage."""
-    return expand_rows(stored, _checksum, ["location"], "sha256 string", keep_arguments=True)

@@ -1,4 +1,7 @@
-"""Predictions as ``filename,pred`` CSV: UTF-8, CR LF, quotes only where a field needs them."""
+"""Predictions as ``filename,pred`` CSV: UTF-8, CR LF, quotes only where a field needs them.
+
+Spark stores a line feed inside a name as CR LF too. The readers here undo that; others do not.
+"""
 
 from __future__ import annotations
 

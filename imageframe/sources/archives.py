@@ -6,6 +6,7 @@ of a file. Files are streamed by the tasks, so they may be larger than any cell
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import re
 from collections.abc import Iterable, Iterator
@@ -13,6 +14,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from imageframe.functions.codec import compression
 from imageframe.operators.partitioning import (
     BYTES_PER_TASK,
     broadcast_if_small,
@@ -84,6 +86,22 @@ def partitions_for(archives: DataFrame) -> int:
     return task_count(archives.sparkSession, archives.agg(F.sum(_size(archives))).first()[0] or 0)
 
 
+def _checksum_and_start(location: str) -> Iterator[tuple]:
+    with files.open_file(location) as source:
+        yield hashlib.file_digest(source, "sha256").hexdigest(), source.read_at(8, 0)
+
+
+def describe_archives(archives: DataFrame) -> DataFrame:
+    """Replace each archive's content or location by ``n_bytes``, ``sha256`` and ``compression``."""
+    archives = archives.withColumn("n_bytes", _size(archives))
+    if payload_column(archives) == "location":
+        read = "sha256 string, content binary"
+        archives = expand_rows(archives, _checksum_and_start, ["location"], read)
+    else:
+        archives = archives.withColumn("sha256", F.sha2("content", 256))
+    return archives.withColumn("compression", compression("content")).drop("content")
+
+
 def delivery_order(*carried: Column) -> Column:
     """Orders the deliveries of one uri: by time, then by id."""
     return F.struct("delivered_at", "delivery_id", *carried)

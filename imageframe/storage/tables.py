@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from imageframe.storage import files
 
+# Few, because a row may be a quarter megabyte of weights.
+_ROWS_PER_GROUP = 32
+
 
 def as_struct(schema: StructType | str) -> StructType:
     """A schema given either as an object or as DDL text."""
@@ -55,9 +58,13 @@ def small_frame(
 
 def write_small_table(folder: str, rows: Sequence[Sequence], schema: StructType | str) -> None:
     """Save rows that are already in memory, such as a model or a report, as a Parquet folder."""
-    table = arrow_table(rows, schema)
-    with files.create_file(f"{folder}/part-00000.parquet") as sink:
-        pq.write_table(table, sink, use_dictionary=False, row_group_size=64)
+    schema = as_struct(schema)
+    with (
+        files.create_file(f"{folder}/part-00000.parquet") as sink,
+        pq.ParquetWriter(sink, to_arrow_schema(schema), use_dictionary=False) as writer,
+    ):
+        for at in range(0, len(rows), _ROWS_PER_GROUP):
+            writer.write_table(arrow_table(rows[at : at + _ROWS_PER_GROUP], schema))
 
 
 def read_small_table(folder: str) -> list[dict]:

@@ -36,11 +36,15 @@ class StreamingJob(NamedTuple):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open; a query copies them as it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Every partition is a store of its own, and streams never merge small partitions.
+        defaults["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -85,6 +89,6 @@ def maintain_table(
 
     spark = aggregate.sparkSession
     table = KeyedTable(spark, output, numbered(aggregate, 0).schema, key, newest_by=["batch_id"])
-    with _state_on_disk(spark):
+    with _state_defaults(spark):
         query = _start(aggregate, output, merge, "update", interval)
     return StreamingJob(query, lambda: table.read().drop("batch_id"))

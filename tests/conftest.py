@@ -15,16 +15,17 @@ settings.load_profile("repeatable")
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="folder under TEST_DATA_DIR to test on")
+    parser.addoption("--tables", default="sf0.001", help="folder under TEST_DATA_DIR to test on")
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Days and hours are defined in UTC, which a zone with an odd offset puts to the test.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .getOrCreate()

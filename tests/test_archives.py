@@ -154,11 +154,14 @@ def test_a_storage_failure_is_not_taken_for_a_bad_archive(spark, tmp_path):
 
 def test_archives_are_found_by_file_folder_or_pattern(spark, tmp_path):
     names = ["a 1.tar", "b.tgz", "deep/c.tar", ".draft", "_work/d.tar"]
-    folder = write_files(tmp_path, dict.fromkeys(names, tar(THREE_FILES)))
+    content = tar(THREE_FILES, "xz")
+    folder = write_files(tmp_path, dict.fromkeys(names, content))
     expected = {"/b.tgz": ["b.tgz"], "": names[:3], "/*.tar": names[:1], "/de*/c.t?r": names[2:3]}
     for ending, uris in expected.items():
-        members = source.explode_tar(source.list_archives(spark, folder + ending))
-        assert_rows(members.groupBy("uri").count(), [(uri, 3) for uri in uris])
+        found = source.list_archives(spark, folder + ending)
+        assert_rows(source.explode_tar(found).groupBy("uri").count(), [(uri, 3) for uri in uris])
+        described = source.describe_archives(found).drop("delivery_id", "delivered_at")
+        assert_rows(described, [(uri, len(content), brute.sha256(content), "xz") for uri in uris])
 
 
 def test_storing_again_adds_only_what_is_missing(spark, tmp_path):
