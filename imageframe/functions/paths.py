@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,10 +27,19 @@ def depth(path: Column | str = "path") -> Column:
     return F.length(path) - F.length(F.replace(path, F.lit("/")))
 
 
+def lower_ascii(text: Column) -> Column:
+    """The text with A to Z in lower case.
+
+    That is enough for suffixes and class names, and spares every executor the seconds that
+    ``lower`` spends on building its Unicode tables.
+    """
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def suffix(path: Column | str = "path") -> Column:
     """The lower-case text after the base name's last dot; null if only a leading dot or none."""
     name = base_name(path)
-    return F.when(F.locate(".", name, 2) > 0, F.lower(F.substring_index(name, ".", -1)))
+    return F.when(F.locate(".", name, 2) > 0, lower_ascii(F.substring_index(name, ".", -1)))
 
 
 def has_suffix(suffixes: str = JPEG_SUFFIXES, path: Column | str = "path") -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from imageframe.models.checkpoints import UnsoundCheckpointError, tables_folder
 from imageframe.models.layouts import ARCHITECTURES, ModelSpec
+from imageframe.operators.batches import expand_rows
 from imageframe.operators.partitioning import rebalance
-from imageframe.runtime import expand_rows
 from imageframe.sources.tables import read_table
 from imageframe.storage.versions import VersionedFolder
 

@@ -27,11 +27,11 @@ def _best(*columns: str) -> Column:
 def flag_best_epochs(history: DataFrame) -> DataFrame:
     """One row per run and epoch: whether it ``improved``, and whether it is the one ``kept``."""
     stretch = ["training_id", "stretch"]
-    epochs = (
-        history.select("training_id", "epoch", _accuracy().alias("accuracy"))
-        .withColumn("stretch", F.shiftright("epoch", _STRETCH_BITS))
-        .repartition(*stretch)
-        .distinct()
+    epochs = history.select(
+        "training_id",
+        "epoch",
+        F.shiftright("epoch", _STRETCH_BITS).alias("stretch"),
+        _accuracy().alias("accuracy"),
     )
     run = Window.partitionBy("training_id")
     earlier = (Window.unboundedPreceding, -1)
@@ -46,7 +46,8 @@ def flag_best_epochs(history: DataFrame) -> DataFrame:
     )
     within_stretch = Window.partitionBy(*stretch).orderBy("epoch").rowsBetween(*earlier)
     bar = F.greatest(F.max("accuracy").over(within_stretch), "top_before", F.lit(0.0))
-    flagged = epochs.join(bars, stretch, "left").withColumn("improved", F.col("accuracy") > bar)
+    with_bars = epochs.distinct().join(bars, stretch, "left")
+    flagged = with_bars.withColumn("improved", F.col("accuracy") > bar)
     kept = F.col("improved") & (F.col("accuracy") == F.col("top_of_run"))
     return flagged.select("training_id", "epoch", "improved", kept.alias("kept"))
 

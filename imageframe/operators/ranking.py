@@ -23,6 +23,11 @@ def _slice_of(bits: str, n_bits: int) -> Column:
     return F.shiftright(bits, 64 - n_bits)
 
 
+def position_in_partition() -> Column:
+    """Each row's position, from 0, in its partition; repeatable after a sort by a unique key."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
+
+
 def number_in_order(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add each row's position, from 0, in the sorted table.
 
@@ -30,15 +35,15 @@ def number_in_order(rows: DataFrame, order: Sequence[Column], name: str) -> Data
     collected to turn positions within partitions into global ones.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = cut_lineage(ordered.withColumn(name, F.monotonically_increasing_id()))
-    placed = placed.withColumn("_partition", F.shiftright(name, _ROW_BITS))
-    shifts, n_before = [], 0
+    places = {"_partition": F.spark_partition_id(), name: position_in_partition()}
+    placed = cut_lineage(ordered.withColumns(places))
+    starts, n_before = [], 0
     for partition, n_rows in sorted(placed.groupBy("_partition").count().collect()):
-        shifts.append((partition, n_before - (partition << _ROW_BITS)))
+        starts.append((partition, n_before))
         n_before += n_rows
-    per_partition = small_frame(rows.sparkSession, shifts, "_partition bigint, _shift bigint")
+    per_partition = small_frame(rows.sparkSession, starts, "_partition int, _start bigint")
     shifted = placed.join(F.broadcast(per_partition), "_partition")
-    return shifted.select(*rows.columns, (F.col(name) + F.col("_shift")).alias(name))
+    return shifted.select(*rows.columns, (F.col(name) + F.col("_start")).alias(name))
 
 
 def number_at_random(

@@ -112,7 +112,7 @@ def score_files(
     if "readable" in rows.columns:
         outcome = F.when(is_member(), outcome).otherwise("archive")
         reason = F.when(is_member(), reason).when(~F.col("readable"), "unreadable")
-        name = F.concat_ws(" in ", name, *{"uri"}.intersection(rows.columns))
+        name = F.concat_ws(" in ", "path", "uri")
     if strict:
         stop = F.raise_error(F.format_string("Cannot use %s: %s", name, reason))
         outcome = F.when(reason.isNull(), outcome).otherwise(stop)

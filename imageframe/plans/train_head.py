@@ -166,8 +166,10 @@ def fit_regularized_heads(
     Gives the saved table of ``n_rows``, ``objective``, ``weights`` and ``bias``, where
     ``weights . features + bias`` is the dog logit minus the cat logit.
     """
-    identity = {"group": F.col(by).cast("string") if by else F.lit(""), "key": F.col("sample_id")}
-    rows = _labelled_vectors(vectors, n_features).withColumns(identity)
+    columns = ["features", "label"]
+    if by:
+        columns += [F.col(by).cast("string").alias("group"), F.col("sample_id").alias("key")]
+    rows = _labelled_vectors(vectors, n_features).select(columns)
     fitted = fit_logistic_per_group(rows, n_features, l2)
     named = fitted.withColumnRenamed("group", by) if by else fitted.drop("group")
     return replace_table(named, output)

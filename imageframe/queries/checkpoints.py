@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.models.validation import FAULT_COUNTS, CheckpointTables
-from imageframe.runtime import map_batches, scratch_folder
+from imageframe.operators.batches import map_batches
+from imageframe.runtime import scratch_folder
 from imageframe.storage.tables import arrow_table, as_struct
 
 

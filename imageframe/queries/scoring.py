@@ -11,6 +11,7 @@ from imageframe.functions.paths import has_suffix
 from imageframe.functions.presets import INPUT_SIZE
 from imageframe.models.checkpoints import load_checkpoint, load_sound_checkpoints
 from imageframe.models.networks import Network, networks_by_name
+from imageframe.operators.partitioning import task_count
 from imageframe.operators.scoring import logits_by_model, score_images
 from imageframe.plans import classify, evaluate, finetune, label
 from imageframe.queries import inputs
@@ -25,7 +26,7 @@ _PREDICTIONS = ["uri", "member_idx", "path", "cnn_pred", "resnet50_pred"]
 _BENCHMARK_SETTINGS = [(8, 8), (4, 8), (8, 32)]
 _CLASS_COUNTS = """
     WITH members AS (
-        SELECT /*+ REPARTITION({partitions}) */ a.uri, m.content
+        SELECT %s a.uri, m.content
         FROM {archives} a, LATERAL explode_tar(a.content) m
     ), scored AS (
         SELECT uri,
@@ -146,8 +147,10 @@ def class_counts_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     sql.register_functions(spark)
     sql.register_network(spark, "score_cnn", Network.from_checkpoint(spark, cnn))
     archives = first_deliveries(inputs.deliveries(spark, data_dir))
-    settings = {"partitions": partitions_for(archives), "size": cnn.spec.input_size}
-    return spark.sql(_CLASS_COUNTS, archives=archives, **settings)
+    # As in unpack_evenly, only an input too small to fill the cores is shuffled.
+    n_cores = task_count(spark)
+    hint = f"/*+ REPARTITION({n_cores}) */" if partitions_for(archives) == n_cores else ""
+    return spark.sql(_CLASS_COUNTS % hint, archives=archives, size=cnn.spec.input_size)
 
 
 def label_archives_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from imageframe.functions.paths import safe_file_name
-from imageframe.runtime import cut_lineage, expand_rows
+from imageframe.operators.batches import expand_rows
+from imageframe.runtime import cut_lineage
 from imageframe.sources.archives import first_deliveries, payload_column
 from imageframe.storage import files
 

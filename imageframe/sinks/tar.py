@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from imageframe.functions import paths
+from imageframe.operators.batches import expand_rows, map_batches
 from imageframe.operators.partitioning import rebalance, task_count
-from imageframe.runtime import expand_rows, map_batches
+from imageframe.operators.ranking import position_in_partition
 from imageframe.storage import files, tar
 from imageframe.storage.tables import arrow_table, as_struct, write_parquet
 from imageframe.storage.versions import VersionedFolder
@@ -23,6 +24,7 @@ from imageframe.storage.versions import VersionedFolder
 MAX_SHARD_MEMBERS = 512
 MAX_ARCHIVE_BYTES = 64 << 30
 
+_SHARD_NAME = "shard-%06d-%04d.tar"
 _WRITTEN = "archive string, location string, first_name string, n_members int, n_bytes bigint"
 
 
@@ -64,23 +66,18 @@ def pack_tar_shards(
 ) -> Packed:
     """Pack every file under its whole path into shards of at most ``max_members``.
 
-    Files are hashed into buckets that are sorted and cut into shards, which moves the bytes once.
-    There are never more buckets than full shards would number, so shards are half full or better
-    on average. The manifest lists ``shard``, ``location``, ``n_members`` and ``n_bytes``.
+    Each task sorts its own files and cuts them into shards, so nothing is shuffled. There are never
+    more tasks than full shards would number, so shards are half full or better on average. The
+    manifest lists ``shard``, ``location``, ``n_members`` and ``n_bytes``.
     """
     spark = image_files.sparkSession
     present = image_files.filter(F.isnotnull("content"))
-    n_files, n_bytes = present.agg(F.count("*"), F.sum(F.length("content"))).first()
-    n_buckets = max(1, min(task_count(spark, n_bytes or 0), math.ceil(n_files / max_members)))
-
-    position = F.row_number().over(Window.partitionBy("bucket").orderBy("name")) - 1
-    shard = F.format_string("shard-%06d-%04d.tar", "bucket", F.floor(position / max_members))
+    number = F.floor(position_in_partition() / max_members)
     members = (
         present.select(F.col("path").alias("name"), "content")
-        .withColumn("bucket", F.pmod(F.xxhash64("name"), F.lit(n_buckets)).cast("int"))
-        .repartitionById(n_buckets, "bucket")
-        .withColumn("archive", shard)
-        .sortWithinPartitions("bucket", "name")
+        .coalesce(max(1, math.ceil(present.count() / max_members)))
+        .sortWithinPartitions("name")
+        .withColumn("archive", F.format_string(_SHARD_NAME, F.spark_partition_id(), number))
     )
     with VersionedFolder(spark, output).replace() as folder:
         shards = _write_members(members, lambda name: f"{folder}/{name}", tar.END_OF_ARCHIVE)

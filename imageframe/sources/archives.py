@@ -10,24 +10,26 @@ import hashlib
 import itertools
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.functions.codec import compression
+from imageframe.operators.batches import expand_rows
 from imageframe.operators.partitioning import (
     BYTES_PER_TASK,
     broadcast_if_small,
     rebalance,
     task_count,
 )
-from imageframe.runtime import expand_rows
+from imageframe.runtime import cut_lineage
 from imageframe.sources.folders import list_files
 from imageframe.storage import files, tar
 from imageframe.storage.tables import small_frame
 
 _UNPACKED = "readable boolean, member_idx int, path string, content binary"
-_RUN = "run_offset bigint, run_start int, run_length int"
+_RUN = "location string, n_bytes bigint, run_offset bigint, run_start int, run_length int"
 # The members of a smaller archive wait in memory until its end has been checked.
 _HELD_BYTES = 64 << 20
 
@@ -81,9 +83,22 @@ def _size(archives: DataFrame) -> Column:
     return F.col("n_bytes") if "n_bytes" in archives.columns else F.length("content").cast("long")
 
 
+class _Measured(NamedTuple):
+    """Archives, or runs of their members, with their total and their largest size in bytes."""
+
+    rows: DataFrame
+    total: int
+    largest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> _Measured:
+        total, largest = rows.agg(F.sum(_size(rows)), F.max(_size(rows))).first()
+        return cls(rows, total or 0, largest or 0)
+
+
 def partitions_for(archives: DataFrame) -> int:
     """Eight tasks, or as many more as the cluster and the archives' total size call for."""
-    return task_count(archives.sparkSession, archives.agg(F.sum(_size(archives))).first()[0] or 0)
+    return task_count(archives.sparkSession, _Measured.of(archives).total)
 
 
 def _checksum_and_start(location: str) -> Iterator[tuple]:
@@ -150,24 +165,29 @@ def unpack_one(
         yield True, index, name, content
 
 
-def _unpack_files(archives: DataFrame, run_bytes: int) -> DataFrame:
-    n_bytes, largest = archives.agg(F.sum("n_bytes"), F.max("n_bytes")).first()
-    if largest is None or largest <= run_bytes:
-        dealt = rebalance(archives.drop("n_bytes"), n_bytes=n_bytes or 0)
-        return expand_rows(dealt, unpack_one, ["location"], _UNPACKED)
+def _divided(archives: DataFrame, run_bytes: int) -> _Measured:
+    """The archives, with each large uncompressed file replaced by one row per run of members."""
 
     def divide(location: str, size: int) -> list[tuple]:
         try:
             runs = tar.member_runs(location, run_bytes) if size > run_bytes else []
         except tar.DAMAGE:
             runs = []
-        return runs or [(0, 0, None)]
+        return [(location, size // max(1, len(runs)), *run) for run in runs or [(0, 0, None)]]
 
-    dealt = rebalance(archives)
-    runs = expand_rows(dealt, divide, ["location", "n_bytes"], _RUN, keep_arguments=True)
-    runs = rebalance(runs.drop("n_bytes"), n_bytes=n_bytes)
-    arguments = ["location", "run_offset", "run_start", "run_length"]
-    return expand_rows(runs, unpack_one, arguments, _UNPACKED)
+    whole = _Measured.of(archives)
+    if payload_column(archives) == "content" or whole.largest <= run_bytes:
+        return whole
+    runs = expand_rows(rebalance(archives), divide, ["location", "n_bytes"], _RUN)
+    return _Measured.of(cut_lineage(runs))
+
+
+def _unpack(pieces: DataFrame, n_bytes: int = 0) -> DataFrame:
+    if payload_column(pieces) == "location":
+        pieces = rebalance(pieces, n_bytes=n_bytes)
+    run = [name for name in ("run_offset", "run_start", "run_length") if name in pieces.columns]
+    arguments = [payload_column(pieces), *run]
+    return expand_rows(pieces.drop("n_bytes"), unpack_one, arguments, _UNPACKED)
 
 
 def unpack_archives(archives: DataFrame, run_bytes: int = BYTES_PER_TASK) -> DataFrame:
@@ -179,20 +199,34 @@ def unpack_archives(archives: DataFrame, run_bytes: int = BYTES_PER_TASK) -> Dat
 
     An uncompressed archive file larger than ``run_bytes`` is unpacked by many tasks at once.
     """
-    if payload_column(archives) == "location":
-        return _unpack_files(archives, run_bytes)
-    return expand_rows(archives.drop("n_bytes"), unpack_one, ["content"], _UNPACKED)
+    if payload_column(archives) == "content":
+        return _unpack(archives)
+    pieces = _divided(archives, run_bytes)
+    return _unpack(pieces.rows, pieces.total)
 
 
-def unpack_evenly(archives: DataFrame, partitions: int | None = None) -> DataFrame:
-    """:func:`unpack_archives`, with the members then dealt evenly over ``partitions`` tasks.
+def unpack_evenly(
+    archives: DataFrame, partitions: int | None = None, run_bytes: int = BYTES_PER_TASK
+) -> DataFrame:
+    """:func:`unpack_archives`, such that no large archive decides how long later work takes.
 
-    The shuffle moves pictures while they are still encoded, and keeps one large archive from
-    deciding how long the work on them takes. 0 skips it, and None takes :func:`partitions_for`.
+    Given ``partitions``, all members are dealt over that many tasks while still encoded; 0 leaves
+    them where they are. Otherwise that happens, over all cores, only to a small input. A large
+    input fills the cores as it is, and only archives beyond a quarter of one core's share are
+    shuffled.
     """
-    if partitions is None:
-        partitions = partitions_for(archives)
-    return rebalance(unpack_archives(archives), partitions)
+    if partitions is not None:
+        return rebalance(unpack_archives(archives, run_bytes), partitions)
+    pieces, n_cores = _divided(archives, run_bytes), task_count(archives.sparkSession)
+    if pieces.total <= n_cores * run_bytes:
+        return rebalance(_unpack(pieces.rows))
+    limit = max(2 * run_bytes, pieces.total // (4 * n_cores))
+    if pieces.largest <= limit:
+        return _unpack(pieces.rows, pieces.total)
+    is_large = F.coalesce(_size(pieces.rows) > limit, F.lit(False))
+    large = _Measured.of(pieces.rows.filter(is_large))
+    in_place = _unpack(pieces.rows.filter(~is_large), pieces.total - large.total)
+    return in_place.unionByName(rebalance(_unpack(large.rows, large.total), n_bytes=large.total))
 
 
 def is_member() -> Column:

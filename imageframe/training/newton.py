@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from imageframe.runtime import cut_lineage, expand_rows, map_batches
+from imageframe.operators.batches import expand_rows, map_batches
+from imageframe.runtime import cut_lineage
 from imageframe.storage.tables import arrow_table, as_struct
 from imageframe.training.sums import PARTIAL_COLUMNS, add_partials, partial_row
 
@@ -96,8 +97,11 @@ def _pack_blocks(vectors: DataFrame, n_features: int, block_rows: int) -> DataFr
                     yield from arrow_table([(group, block.tobytes())], schema).to_batches()
             yield from arrow_table([(group, rest.tobytes())], schema).to_batches()
 
-    order = ["group", F.xxhash64("key")]
-    ordered = vectors.repartitionByRange(*order).sortWithinPartitions(*order)
+    if "group" in vectors.columns:
+        order = ["group", F.xxhash64("key")]
+        ordered = vectors.repartitionByRange(*order).sortWithinPartitions(*order)
+    else:
+        ordered = vectors.withColumn("group", F.lit(""))
     blocks = map_batches(ordered.select("group", "features", "label"), pack_blocks, schema)
     return blocks.withColumn("task", F.spark_partition_id())
 
@@ -180,9 +184,10 @@ def fit_logistic_per_group(
 ) -> DataFrame:
     """Minimise mean logistic loss plus ``l2`` times the squared weights, for each group alone.
 
-    Reads a text ``group``, a unique ``key``, ``features`` and a ``label`` of 0 or 1. Gives
-    ``group``, ``n_rows``, the ``objective`` reached, ``weights`` and the unpenalised ``bias``.
-    A group with only one label has no optimum and no row.
+    Reads ``features``, a ``label`` of 0 or 1, and a text ``group`` with a unique ``key``; without
+    those two, all rows form one group and are not shuffled. Gives ``group``, ``n_rows``, the
+    ``objective`` reached, ``weights`` and the unpenalised ``bias``. A group with only one label has
+    no optimum and no row.
     """
     if l2 <= 0:
         raise ValueError("l2 must be positive, or the optimum may not exist")

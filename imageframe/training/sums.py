@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from imageframe.runtime import map_batches
+from imageframe.operators.batches import map_batches
 from imageframe.storage.tables import arrow_table, as_struct
 
 PARTIAL_COLUMNS = "part int, dtype string, values binary"

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from imageframe.queries import archives, streams
 from imageframe.sinks.archive_store import store_archives
@@ -146,6 +147,24 @@ def test_a_large_archive_file_is_shared_between_tasks(spark, tmp_path):
     assert [row.uri for row in source.unreadable_archives(unpacked).collect()] == ["cut.tar"]
 
 
+@pytest.mark.parametrize("as_files", [False, True])
+def test_of_a_large_input_only_dominant_archives_are_shuffled(spark, tmp_path, as_files):
+    def members(count):
+        return [(f"{n}.jpg", noise(n, 20, 20).tobytes()) for n in range(count)]
+
+    stored = {f"{n}.tgz": tar(members(2), "gz") for n in range(100)}
+    stored["huge.tgz"] = tar(members(100), "gz")
+    if as_files:
+        table = source.list_archives(spark, write_files(tmp_path, stored))
+    else:
+        rows = [(0, uri, march(1), content) for uri, content in {**stored, "lost": None}.items()]
+        table = deliveries(spark, *rows)
+    placed = source.unpack_evenly(table, run_bytes=1500).withColumn("task", F.spark_partition_id())
+    counts = placed.groupBy("uri").agg(F.count("member_idx"), F.count_distinct("task") > 1)
+    expected = [(uri, *((100, True) if "huge" in uri else (2, False))) for uri in stored]
+    assert_rows(counts, expected + ([] if as_files else [("lost", 0, False)]))
+
+
 def test_a_storage_failure_is_not_taken_for_a_bad_archive(spark, tmp_path):
     gone = spark.createDataFrame([(f"{tmp_path}/gone.tar", 5)], "location string, n_bytes long")
     with pytest.raises(PythonException, match="Could not read"):

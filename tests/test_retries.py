@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from imageframe import runtime
+from imageframe.operators import batches
 from imageframe.plans.classify import classify_archives
 from imageframe.plans.train_head import train_linear_head
 from imageframe.sinks import tar
@@ -18,11 +18,11 @@ from tests.checks import tuples
 @pytest.fixture
 def with_and_without_failures(monkeypatch, tmp_path):
     """Run a job twice; the second time, every batch function fails once after its first result."""
-    map_batches, failures = runtime.map_batches, tmp_path / "failures"
+    map_batches, failures = batches.map_batches, tmp_path / "failures"
 
     def map_batches_failing_once(rows, function, schema):
-        def unreliable(batches):
-            for result in function(batches):
+        def unreliable(inputs):
+            for result in function(inputs):
                 yield result
                 if TaskContext.get().attemptNumber() == 0:
                     failures.touch()
@@ -32,7 +32,7 @@ def with_and_without_failures(monkeypatch, tmp_path):
 
     def run(job):
         steady = job(f"{tmp_path}/steady")
-        for module in (runtime, tar, sums):
+        for module in (batches, tar, sums):
             monkeypatch.setattr(module, "map_batches", map_batches_failing_once)
         retried = job(f"{tmp_path}/retried")
         assert failures.exists()
