@@ -17,11 +17,12 @@ from imageframe.functions.paths import JPEG_SUFFIXES
 from imageframe.functions.presets import INPUT_SIZE, PRESETS
 from imageframe.models.checkpoints import Checkpoint, load_checkpoint
 from imageframe.models.layouts import ARCHITECTURES, ModelSpec
+from imageframe.operators.partitioning import cached
 from imageframe.operators.scoring import DEFAULT_BATCH_SIZE
 from imageframe.plans.classify import benchmark_scoring, classify_archives
+from imageframe.plans.cnn_training import CNN_SETTINGS, train_cnn
 from imageframe.plans.finetune import finetune_resnet
 from imageframe.plans.label import label_to_csv
-from imageframe.plans.train_cnn import CNN_SETTINGS, train_cnn
 from imageframe.sinks.tar import MAX_SHARD_MEMBERS, pack_tar_shards
 from imageframe.sources.folders import scan_image_tree
 from imageframe.storage import files
@@ -91,8 +92,8 @@ def _finetune(spark: SparkSession, options: Options) -> None:
 
 def _pack(spark: SparkSession, options: Options) -> None:
     """Pack a tree of pictures into tar shards."""
-    pictures = scan_image_tree(spark, options.source, options.suffixes)
-    n_shards = pack_tar_shards(pictures, options.output, options.max_members).manifest.count()
+    with cached(scan_image_tree(spark, options.source, options.suffixes)) as pictures:
+        n_shards = pack_tar_shards(pictures, options.output, options.max_members).manifest.count()
     print(f"Wrote {n_shards} shards to {VersionedFolder(spark, options.output).latest()}")
 
 

@@ -6,6 +6,7 @@ import threading
 import weakref
 from importlib import resources
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -20,20 +21,21 @@ _JAVA_CLASS = "imageframe.DecodeImage"
 IMAGE_SIGNATURES = {"jpeg": b"\xff\xd8", "png": b"\x89PNG"}
 COMPRESSION_SIGNATURES = {"gzip": b"\x1f\x8b", "bzip2": b"BZh", "xz": b"\xfd7zXZ\x00"}
 
-_jars: weakref.WeakKeyDictionary[SparkContext, str] = weakref.WeakKeyDictionary()
+_compiled: weakref.WeakKeyDictionary[SparkContext, tuple] = weakref.WeakKeyDictionary()
 _registered: weakref.WeakSet[SparkSession] = weakref.WeakSet()
 _registering = threading.Lock()
 
 
-def _build_jar(spark: SparkSession) -> str:
-    """Compile the decoder with the compiler inside Spark, which spares users a JDK."""
+def _compile_decoder(spark: SparkSession) -> tuple[JavaObject, str]:
+    """The decoder and a jar of it, built by the compiler inside Spark so that no JDK is needed."""
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
     compiler.cook((resources.files(__package__) / "DecodeImage.java").read_text())
     classes = {
         name.replace(".", "/") + ".class": bytes(code)
         for name, code in compiler.getBytecodes().items()
     }
-    return publish_zip(spark, "imageframe-decoder.jar", classes)
+    decoder = compiler.getClassLoader().loadClass(_JAVA_CLASS).newInstance()
+    return decoder, publish_zip(spark, "imageframe-decoder.jar", classes)
 
 
 def register_decoder(spark: SparkSession) -> None:
@@ -41,12 +43,12 @@ def register_decoder(spark: SparkSession) -> None:
     with _registering:
         if spark in _registered:
             return
-        if spark.sparkContext not in _jars:
-            _jars[spark.sparkContext] = _build_jar(spark)
-        spark.sql(f'ADD JAR "{_jars[spark.sparkContext]}"')
+        if spark.sparkContext not in _compiled:
+            _compiled[spark.sparkContext] = _compile_decoder(spark)
+        decoder, jar = _compiled[spark.sparkContext]
+        spark.sql(f'ADD JAR "{jar}"')
         # registerJavaFunction insists on generic signatures, which that compiler does not emit.
         session = spark._jsparkSession
-        decoder = session.sharedState().jarClassLoader().loadClass(_JAVA_CLASS).newInstance()
         session.udf().register(DECODE_FUNCTION, decoder, session.parseDataType(IMAGE.json()))
         _registered.add(spark)
 

@@ -18,8 +18,8 @@ from imageframe.models.layouts import ModelSpec
 from imageframe.models.networks import Network
 from imageframe.operators.decoding import decode_images
 from imageframe.operators.scoring import score_images
+from imageframe.plans.cnn_training import CNN_SETTINGS, CNN_SPEC, train_cnn
 from imageframe.plans.finetune import finetune_resnet
-from imageframe.plans.train_cnn import CNN_SETTINGS, CNN_SPEC, train_cnn
 from imageframe.runtime import scratch_folder
 from imageframe.training.heads import HEAD_SETTINGS
 from imageframe.training.parallel import TrainingSettings

@@ -46,7 +46,8 @@ class Checkpoint:
         found = {name: values.shape for name, values in self.tensors.items()}
         wrong = sorted({name for name, _ in found.items() ^ self.spec.tensor_shapes().items()})
         if wrong:
-            raise _unsound(self.spec, f"missing, unexpected or misshapen tensors {wrong}")
+            fault = f"{len(wrong)} missing, unexpected or misshapen tensors, such as {wrong[0]!r}"
+            raise _unsound(self.spec, fault)
         preset_named(self.spec.preset)
 
     @classmethod

@@ -57,17 +57,24 @@ def _best(epochs: Iterable[tuple[EpochResult, LinearHead]]) -> tuple[EpochResult
 
 
 def train_linear_head(
-    vectors: DataFrame, n_features: int, output: str, settings: TrainingSettings = HEAD_SETTINGS
+    vectors: DataFrame,
+    n_features: int,
+    output: str,
+    settings: TrainingSettings = HEAD_SETTINGS,
+    *,
+    resume_from: LinearHead | None = None,
 ) -> DataFrame:
     """Train by epochs, save the best epoch's layer, and classify every vector with it.
 
     Gives ``sample_id``, ``label``, ``split``, ``dog_probability`` and ``pred``. Vectors without a
-    label take no part in training and have the split ``unlabelled``.
+    label take no part in training and have the split ``unlabelled``. ``resume_from`` continues
+    from a saved layer, with a fresh optimiser.
     """
     run, usable = TrainingRun(vectors.sparkSession, output), usable_vectors(vectors, n_features)
     split = _draw_split(run, usable, settings)
     labelled, rates = _labelled_vectors(vectors, n_features), [settings.learning_rate]
-    for ((result, head),) in train_heads(labelled, "sample_id", n_features, split, settings, rates):
+    epochs = train_heads(labelled, "sample_id", n_features, split, settings, rates, resume_from)
+    for ((result, head),) in epochs:
         if run.is_best(result):
             best = head
             best.save(run.spark, run.model_folder)

@@ -54,14 +54,15 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 
 def publish_zip(spark: SparkSession, name: str, entries: Mapping[str, bytes]) -> str:
-    """Write a zip file of code to the shared folder and return its location as a URI."""
+    """Write a zip file of code to the shared folder and return its location."""
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as bundle:
         for entry, content in entries.items():
             bundle.writestr(entry, content)
     location = f"{scratch_folder(spark, 'code')}/{name}"
     files.write_bytes(location, buffer.getvalue())
-    return spark._jvm.org.apache.hadoop.fs.Path(location).toUri().toString()
+    # Spark's loaders disagree on how to escape a file URI, but all of them take a plain path.
+    return location.removeprefix("file:")
 
 
 def _python_sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -91,6 +91,7 @@ def train_heads(
     split: Split,
     settings: TrainingSettings,
     learning_rates: Sequence[float],
+    resume_from: LinearHead | None = None,
 ) -> Iterator[list[tuple[EpochResult, LinearHead]]]:
     """Train one layer per learning rate, yielding each one's result and weights after every epoch.
 
@@ -100,7 +101,8 @@ def train_heads(
     objective, training = HeadObjective(n_features), vectors.filter(~split.held_out)
     trainer = EpochTrainer(training, key, split.n_train, _examples, objective, settings)
     rates = np.repeat(learning_rates, 2 * (n_features + 1))
-    weights = np.tile(_between_class_means(training), len(learning_rates))
+    start = np.column_stack(resume_from).ravel() if resume_from else _between_class_means(training)
+    weights = np.tile(start, len(learning_rates))
     for epoch in range(1, settings.epochs + 1):
         started = time.perf_counter()
         weights, losses = trainer.train(epoch, weights, rates)

@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -15,11 +17,13 @@ from imageframe.sinks.archive_store import store_archives
 from imageframe.sinks.members import MemberTable
 from imageframe.sinks.tar import pack_image_folders, pack_tar_shards
 from imageframe.sources import archives as source
+from imageframe.storage.tar import END_OF_ARCHIVE, encode_member
 from imageframe.storage.versions import VersionedFolder
 from tests import brute_force as brute
 from tests.builders import files_frame, frame_of, march, noise, tar, write_files
 from tests.checks import assert_rows
 
+MEMBER_NAMES = st.text(st.characters(codec="utf-8", exclude_characters="\0/"), min_size=1)
 THREE_FILES = [("a.jpg", b"a" * 700), ("b.jpg", b""), ("é/" + "c" * 150, b"c" * 30)]
 
 
@@ -119,6 +123,12 @@ def test_an_archive_cut_anywhere_has_no_members(compression):
         assert list(source.unpack_one(whole[:length])) == [(False, None, None, None)]
 
 
+@given(st.lists(st.tuples(MEMBER_NAMES, st.binary(max_size=1100)), max_size=5))
+def test_unpacking_undoes_packing(members):
+    packed = b"".join(encode_member(*member) for member in members) + END_OF_ARCHIVE
+    assert [row[2:] for row in source.unpack_one(packed)][1:] == members
+
+
 def test_a_broken_header_or_checksum_makes_an_archive_unreadable():
     whole = tar(THREE_FILES)
     packed = gzip.compress(whole)

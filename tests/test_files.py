@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -15,7 +16,7 @@ from imageframe.queries import files
 from imageframe.sources.folders import NoImagesError, scan_image_folder, scan_image_tree
 from tests import brute_force as brute
 from tests.builders import files_frame, pet, write_files
-from tests.checks import assert_rows, tuples
+from tests.checks import assert_rows, physical_plan, tuples
 
 NAMES = ["a.jpg", "a.jpeg", "_DSC1.jpg", "._a.jpg", "50% [é].jpg", "a.jpg.png", ".jpg", "a.JPG"]
 NAMES += ["sub/b.jpg", "_sub/deep/c.Jpeg", "folder.jpg/notes.txt"]
@@ -41,6 +42,19 @@ def test_a_tree_is_read_at_any_depth_by_suffix(spark, folder):
     assert_rows(others, [("pics/a.jpg.png", "pics", 9), ("pics/folder.jpg/notes.txt", "pics", 20)])
 
 
+def test_only_the_files_that_are_needed_are_read(spark, folder):
+    listing = scan_image_tree(spark, folder)
+    assert "Python" not in physical_plan(listing.select("path"))
+    plan = physical_plan(listing.filter("size_bytes > 7"))
+    assert plan.index("ArrowEvalPython") < plan.index("> 7")
+
+
+def test_a_file_that_vanishes_after_listing_has_no_content(spark, folder):
+    listing = scan_image_folder(spark, folder)
+    Path(folder, "a.jpg").unlink()
+    assert_rows(listing.filter("content IS NULL").select("path"), [("pics/a.jpg",)])
+
+
 @pytest.mark.parametrize("scan", [scan_image_folder, scan_image_tree])
 def test_finding_nothing_is_an_error(spark, tmp_path, scan):
     notes = {"notes.txt": b"x"}

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from imageframe.plans import train_head
+from imageframe.plans import head_training
 from imageframe.queries import training
 from imageframe.sources.tables import read_table
 from imageframe.storage.versions import VersionedFolder
@@ -59,7 +59,7 @@ def test_train_head_full_batch(spark, data_dir):
 
 def test_a_stopped_run_continues_to_the_same_result(spark, vectors, tmp_path, monkeypatch):
     def train(folder):
-        return train_head.train_head_full_batch(vectors, 64, f"{tmp_path}/{folder}", steps=5)
+        return head_training.train_head_full_batch(vectors, 64, f"{tmp_path}/{folder}", steps=5)
 
     def stop_at_fourth_pass(*arguments):
         passes.append(arguments)
@@ -68,7 +68,7 @@ def test_a_stopped_run_continues_to_the_same_result(spark, vectors, tmp_path, mo
         return full_gradient(*arguments)
 
     unbroken, passes = train("unbroken"), []
-    monkeypatch.setattr(train_head, "full_gradient", stop_at_fourth_pass)
+    monkeypatch.setattr(head_training, "full_gradient", stop_at_fourth_pass)
     with pytest.raises(InterruptedError):
         train("stopped")
     assert_rows(train("stopped"), unbroken, rel=0, abs_tol=0)
@@ -94,7 +94,7 @@ def test_groups_of_many_blocks_reach_the_same_optimum(
     vectors, odd_dir, monkeypatch, block_rows, broadcast_limit
 ):
     monkeypatch.setattr(newton, "MAX_BROADCAST_BYTES", broadcast_limit)
-    labelled = train_head.usable_vectors(vectors, 64).dropna(subset="label")
+    labelled = head_training.usable_vectors(vectors, 64).dropna(subset="label")
     rows = labelled.withColumnsRenamed({"dataset": "group", "sample_id": "key"})
     fitted = newton.fit_logistic_per_group(rows, 64, 0.005, block_rows).collect()
     expected = [(*rest, *point) for *rest, point in optimum_per_dataset(odd_dir)]
@@ -102,9 +102,9 @@ def test_groups_of_many_blocks_reach_the_same_optimum(
 
 
 def test_the_saved_optimum_agrees_with_mllib(spark, vectors, tmp_path):
-    train_head.fit_regularized_heads(vectors, 64, str(tmp_path))
+    head_training.fit_regularized_heads(vectors, 64, str(tmp_path))
     saved = VersionedFolder(spark, str(tmp_path)).read().first()
-    labelled = train_head.usable_vectors(vectors, 64).dropna(subset="label")
+    labelled = head_training.usable_vectors(vectors, 64).dropna(subset="label")
     solver = LogisticRegression(regParam=0.01, standardization=False, tol=1e-12)
     model = solver.fit(labelled.withColumn("features", array_to_vector("features")))
     assert saved.weights == pytest.approx(model.coefficients.tolist(), abs=1e-4)
@@ -112,11 +112,11 @@ def test_the_saved_optimum_agrees_with_mllib(spark, vectors, tmp_path):
 
 def test_too_few_rows_give_no_fit(vectors, tmp_path):
     dogs, nothing = vectors.filter("dataset = 'only_dogs'"), vectors.filter("sample_id < 0")
-    assert train_head.fit_regularized_heads(dogs, 64, f"{tmp_path}/a").isEmpty()
-    assert train_head.fit_regularized_heads(nothing, 64, f"{tmp_path}/b", by="dataset").isEmpty()
-    assert train_head.train_head_full_batch(nothing, 64, f"{tmp_path}/c").isEmpty()
+    assert head_training.fit_regularized_heads(dogs, 64, f"{tmp_path}/a").isEmpty()
+    assert head_training.fit_regularized_heads(nothing, 64, f"{tmp_path}/b", by="dataset").isEmpty()
+    assert head_training.train_head_full_batch(nothing, 64, f"{tmp_path}/c").isEmpty()
     with pytest.raises(EmptySplitError):
-        train_head.train_linear_head(dogs, 64, f"{tmp_path}/d")
+        head_training.train_linear_head(dogs, 64, f"{tmp_path}/d")
 
 
 def test_train_linear_head(spark, data_dir, tmp_path):
@@ -125,7 +125,8 @@ def test_train_linear_head(spark, data_dir, tmp_path):
     assert Counter(row.split for row in rows)["val"] == n_labelled // 10
     assert np.mean([row.pred == row.label for row in rows if row.split == "val"]) >= 0.8
 
-    train_head.train_linear_head(read_table(spark, data_dir, "feature_vectors"), 64, str(tmp_path))
+    table = read_table(spark, data_dir, "feature_vectors")
+    head_training.train_linear_head(table, 64, str(tmp_path))
     run = TrainingRun(spark, str(tmp_path))
     head, expected = LinearHead.load(spark, run.model_folder), []
     recorded = {row.sample_id: row for row in run.split().collect()}
@@ -138,6 +139,23 @@ def test_train_linear_head(spark, data_dir, tmp_path):
     assert run.history().count() == 5
 
 
+def test_training_resumes_from_a_saved_layer(spark, vectors, tmp_path):
+    start = LinearHead.from_matrix(np.random.default_rng(0).normal(size=(2, 65)))
+    settings = TrainingSettings(1e-4, epochs=1)
+    head_training.train_linear_head(vectors, 64, str(tmp_path), settings, resume_from=start)
+    moved = abs(LinearHead.load(spark, f"{tmp_path}/model").weight - start.weight).max()
+    assert 0 < moved < 2e-3
+
+
+def test_shards_and_averagings_grow_with_the_data():
+    settings = TrainingSettings(1e-3, local_steps=500)
+    sizes = [10, 1000, 1_000_000, 3_000_000_000]
+    assert list(map(settings.shards_for, sizes)) == [1, 4, 128, 8192]
+    assert list(map(settings.averagings_for, sizes)) == [1, 1, 1, 23]
+    with pytest.raises(ValueError, match="epochs must be positive"):
+        TrainingSettings(1e-3, epochs=0)
+
+
 def test_search_head_learning_rate(spark, data_dir):
     rows = sorted(training.search_head_learning_rate(spark, data_dir).collect())
     assert [row.learning_rate for row in rows] == [1e-5, 1e-4, 1e-3, 1e-2]
@@ -146,10 +164,10 @@ def test_search_head_learning_rate(spark, data_dir):
 
 
 def test_rates_trained_together_equal_rates_trained_alone(spark, vectors, odd_dir, tmp_path):
-    summary = train_head.search_learning_rate(vectors, 64, f"{tmp_path}/all", [30.0, 1e-3])
+    summary = head_training.search_learning_rate(vectors, 64, f"{tmp_path}/all", [30.0, 1e-3])
     chosen = summary.filter("chosen").first()
     alone = TrainingSettings(chosen.learning_rate)
-    train_head.train_linear_head(vectors, 64, f"{tmp_path}/one", alone)
+    head_training.train_linear_head(vectors, 64, f"{tmp_path}/one", alone)
     head = LinearHead.load(spark, f"{tmp_path}/all/model")
     np.testing.assert_allclose(head.weight, LinearHead.load(spark, f"{tmp_path}/one/model").weight)
 
@@ -163,7 +181,7 @@ def test_rates_trained_together_equal_rates_trained_alone(spark, vectors, odd_di
 def test_held_out_rows_have_no_effect_on_the_weights(spark, vectors, tmp_path):
     def weights_after(rows, folder):
         settings = TrainingSettings(1e-3, epochs=1)
-        result = train_head.train_linear_head(rows, 64, f"{tmp_path}/{folder}", settings)
+        result = head_training.train_linear_head(rows, 64, f"{tmp_path}/{folder}", settings)
         return LinearHead.load(spark, f"{tmp_path}/{folder}/model").weight, result
 
     weights, result = weights_after(vectors, "a")

@@ -7,7 +7,7 @@ from pyspark import TaskContext
 
 from imageframe.operators import batches
 from imageframe.plans.classify import classify_archives
-from imageframe.plans.train_head import train_linear_head
+from imageframe.plans.head_training import train_linear_head
 from imageframe.sinks import tar
 from imageframe.sources.tables import read_table
 from imageframe.training import sums
@@ -16,8 +16,10 @@ from tests.checks import tuples
 
 
 @pytest.fixture
-def with_and_without_failures(monkeypatch, tmp_path):
+def with_and_without_failures(spark, monkeypatch, tmp_path):
     """Run a job twice; the second time, every batch function fails once after its first result."""
+    if "," not in spark.sparkContext.master:
+        pytest.skip("this session does not retry tasks")
     map_batches, failures = batches.map_batches, tmp_path / "failures"
 
     def map_batches_failing_once(rows, function, schema):
