@@ -76,7 +76,7 @@ class Network:
             files.write_bytes(location, onnx_export.whole_network(spec, tensors, features_only))
             return cls.from_onnx_file(spark, location, spec.preset, spec.input_size)
         stages = [
-            _Stage(onnx_export.convolutions(spec, tensors)),
+            _Stage(*onnx_export.convolutions(spec, tensors)),
             _Stage(*onnx_export.dense_layers(spec, tensors, features_only)),
         ]
         return cls(spark.sparkContext.broadcast(stages), spec.preset, spec.input_size)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -11,6 +13,10 @@ from imageframe.models.layouts import ConvNorm, ModelSpec
 
 Tensors = Mapping[str, np.ndarray]
 
+# The runtime copies a model's own weights several times as it loads, but reads inputs in place.
+# Feeding the few tensors this large halves the memory of a worker that runs ResNet-50.
+FED_BYTES = 4 << 20
+
 _INPUT = "input"
 _IR_VERSION = 8
 _OPSET = 17
@@ -31,6 +37,13 @@ _FIELDS = {
 }
 
 
+class OnnxModel(NamedTuple):
+    """A model, and the weights that it takes as further inputs instead of holding them."""
+
+    encoded: bytes
+    fed: Tensors
+
+
 def _varint(number: int) -> bytes:
     low, rest = number & 0x7F, number >> 7
     return bytes([low | 0x80]) + _varint(rest) if rest else bytes([low])
@@ -112,25 +125,26 @@ class _Graph:
             x = self.add("Relu", self.dense(x, layer))
         return self.add("Identity", x) if features_only else self.dense(x, head)
 
-    def weights(self, tensors: Tensors) -> dict[str, np.ndarray]:
-        used = filter(self.used.__contains__, tensors)
-        return {name: np.ascontiguousarray(tensors[name], "<f4") for name in used}
-
     def encode(
-        self, input_shape: Sequence[int | str], output: str, held: Tensors, fed: Tensors
-    ) -> bytes:
+        self, input_shape: Sequence[int | str], output: str, tensors: Tensors, fed_bytes: float
+    ) -> OnnxModel:
+        names = filter(self.used.__contains__, tensors)
+        used = {name: np.ascontiguousarray(tensors[name], "<f4") for name in names}
+        fed = {name: values for name, values in used.items() if values.nbytes >= fed_bytes}
         inputs = [_float_value(_INPUT, *input_shape)]
         inputs += [_float_value(name, *values.shape) for name, values in fed.items()]
         constants = [
             _message("tensor", dims=[*x.shape], data_type=_FLOAT, name=name, raw_data=x.tobytes())
-            for name, x in held.items()
+            for name, x in used.items()
+            if name not in fed
         ]
         result = _float_value(output, input_shape[0], "outputs")
         body = _message(
             "graph", node=self.nodes, name="net", initializer=constants, input=inputs, output=result
         )
         opset = _message("opset", version=_OPSET)
-        return _message("model", ir_version=_IR_VERSION, graph=body, opset_import=opset)
+        encoded = _message("model", ir_version=_IR_VERSION, graph=body, opset_import=opset)
+        return OnnxModel(encoded, fed)
 
 
 def _pictures(spec: ModelSpec, batch: int | str) -> tuple[int | str, ...]:
@@ -141,19 +155,17 @@ def whole_network(spec: ModelSpec, tensors: Tensors, features_only: bool = False
     """A model from a batch of prepared pictures to their logits, or to the last layer's input."""
     graph = _Graph()
     output = graph.dense_layers(graph.convolutions(_INPUT, spec), spec, features_only)
-    return graph.encode(_pictures(spec, "batch"), output, held=graph.weights(tensors), fed={})
+    return graph.encode(_pictures(spec, "batch"), output, tensors, fed_bytes=math.inf).encoded
 
 
-def convolutions(spec: ModelSpec, tensors: Tensors) -> bytes:
+def convolutions(spec: ModelSpec, tensors: Tensors) -> OnnxModel:
     """A model from one prepared picture to the input of the first dense layer."""
     graph = _Graph()
-    output = graph.convolutions(_INPUT, spec)
-    return graph.encode(_pictures(spec, 1), output, held=graph.weights(tensors), fed={})
+    return graph.encode(_pictures(spec, 1), graph.convolutions(_INPUT, spec), tensors, FED_BYTES)
 
 
-def dense_layers(spec: ModelSpec, tensors: Tensors, features_only: bool) -> tuple[bytes, Tensors]:
-    """The rest of the network, and the weights to feed it with, which it thus never copies."""
+def dense_layers(spec: ModelSpec, tensors: Tensors, features_only: bool) -> OnnxModel:
+    """The rest of the network, for a batch of the results of :func:`convolutions`."""
     graph = _Graph()
     output = graph.dense_layers(_INPUT, spec, features_only)
-    fed = graph.weights(tensors)
-    return graph.encode(("batch", "features"), output, held={}, fed=fed), fed
+    return graph.encode(("batch", "features"), output, tensors, FED_BYTES)

@@ -76,7 +76,7 @@ def test_model_files_and_models_too_large_to_broadcast(
 
 def test_a_model_file_with_a_fixed_batch_size(spark, tmp_path, tiny_resnet):
     model = onnx_export.convolutions(tiny_resnet.spec, tiny_resnet.tensors)
-    write_files(tmp_path, {"m.onnx": model})
+    write_files(tmp_path, {"m.onnx": model.encoded})
     one_at_a_time = Network.from_onnx_file(spark, f"{tmp_path}/m.onnx", "serve_resnet", 32)
     backbone = Network.from_checkpoint(spark, tiny_resnet, features_only=True)
     np.testing.assert_array_equal(logits_from(spark, one_at_a_time), logits_from(spark, backbone))
