@@ -128,7 +128,7 @@ class _Graph:
     def encode(
         self, input_shape: Sequence[int | str], output: str, tensors: Tensors, fed_bytes: float
     ) -> OnnxModel:
-        names = filter(self.used.__contains__, tensors)
+        names = [name for name in tensors if name in self.used]
         used = {name: np.ascontiguousarray(tensors[name], "<f4") for name in names}
         fed = {name: values for name, values in used.items() if values.nbytes >= fed_bytes}
         inputs = [_float_value(_INPUT, *input_shape)]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -73,6 +75,22 @@ class Choice(NamedTuple):
     is_chosen: Column
 
 
+def _slice_counts(drawn: DataFrame, n_bits: int) -> dict[int, int]:
+    return dict(sorted(drawn.groupBy(_slice_of("bits", n_bits)).count().collect()))
+
+
+def _nth_lowest(drawn: DataFrame, n: int, counts: dict[int, int], n_bits: int) -> Row:
+    """The ``n``-th row, from 1, by ``bits`` and ``key``, given the counts of its slices."""
+    reached = list(itertools.accumulate(counts.values(), initial=0))
+    at = bisect.bisect_left(reached, n) - 1
+    number = list(counts)[at]
+    inside, n_inside = drawn.filter(_slice_of("bits", n_bits) == number), n - reached[at]
+    finer = n_bits + _SEARCH_BITS
+    if counts[number] > MAX_SORTED_ROWS and finer <= 64:
+        return _nth_lowest(inside, n_inside, _slice_counts(inside, finer), finer)
+    return inside.orderBy("bits", "key").limit(n_inside).agg(F.max(F.struct("*"))).first()[0]
+
+
 def choose_at_random(
     rows: DataFrame, key: str, bits: Column, how_many: Callable[[int], int]
 ) -> Choice:
@@ -81,28 +99,13 @@ def choose_at_random(
     Counting per slice narrows down the place of the cut, and only the slice around it is sorted.
     The rows themselves are never shuffled. ``key`` must be unique.
     """
-
-    def count_slices(candidates: DataFrame, n_bits: int) -> list[Row]:
-        return sorted(candidates.groupBy(_slice_of("bits", n_bits)).count().collect())
-
-    near_cut, n_bits = rows.select(bits.alias("bits"), F.col(key).alias("key")), _SEARCH_BITS
-    counts = count_slices(near_cut, n_bits)
-    n_rows = sum(count for _, count in counts)
-    n_chosen = n_wanted = min(n_rows, how_many(n_rows))
+    drawn = rows.select(bits.alias("bits"), F.col(key).alias("key"))
+    counts = _slice_counts(drawn, _SEARCH_BITS)
+    n_rows = sum(counts.values())
+    n_chosen = min(n_rows, how_many(n_rows))
     if n_chosen == 0:
         return Choice(n_rows, 0, F.lit(False))
-    while True:
-        for number, count in counts:
-            if n_wanted <= count:
-                near_cut = near_cut.filter(_slice_of("bits", n_bits) == number)
-                break
-            n_wanted -= count
-        n_bits += _SEARCH_BITS
-        if count <= MAX_SORTED_ROWS or n_bits > 64:
-            break
-        counts = count_slices(near_cut, n_bits)
-
-    (last,) = near_cut.orderBy("bits", "key").limit(n_wanted).agg(F.max(F.struct("*"))).first()
+    last = _nth_lowest(drawn, n_chosen, counts, _SEARCH_BITS)
     is_chosen = (bits < last.bits) | ((bits == last.bits) & (F.col(key) <= last.key))
     return Choice(n_rows, n_chosen, is_chosen)
 

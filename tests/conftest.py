@@ -16,13 +16,23 @@ settings.load_profile("repeatable")
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="folder under TEST_DATA_DIR to test on")
+    parser.addoption("--thorough", action="store_true", help="run costly tests on that folder too")
+
+
+def pytest_generate_tests(metafunc):
+    if "data_dir" in metafunc.fixturenames:
+        is_costly = metafunc.definition.get_closest_marker("costly") is not None
+        on_both = metafunc.config.getoption("--thorough") or not is_costly
+        folders = ["odd_dir", "sample_dir"] if on_both else ["odd_dir"]
+        metafunc.parametrize("data_dir", folders, indirect=True, scope="session")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -49,7 +59,7 @@ def odd_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", params=["odd_dir", "sample_dir"])
+@pytest.fixture(scope="session")
 def data_dir(request):
     return request.getfixturevalue(request.param)
 

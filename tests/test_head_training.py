@@ -40,6 +40,7 @@ def optimum_per_dataset(data_dir):
             yield name, len(labels), *brute.ridge_optimum(matrix, labels)
 
 
+@pytest.mark.costly
 def test_train_head_full_batch(spark, data_dir):
     matrix, labels = brute.labelled_matrix(brute.usable_vectors(data_dir))
 
@@ -77,12 +78,14 @@ def test_a_stopped_run_continues_to_the_same_result(spark, vectors, tmp_path, mo
     assert np.linalg.norm(saved) == pytest.approx(max(unbroken.collect()).weight_norm)
 
 
+@pytest.mark.costly
 def test_fit_head_to_convergence(spark, data_dir):
     _, point = brute.ridge_optimum(*brute.labelled_matrix(brute.usable_vectors(data_dir)))
     expected = [(number, point[number]) for number in range(-1, 64)]
     assert_rows(training.fit_head_to_convergence(spark, data_dir), expected, abs_tol=1e-7)
 
 
+@pytest.mark.costly
 def test_fit_heads_per_dataset(spark, data_dir):
     optima = optimum_per_dataset(data_dir)
     expected = [(*rest, np.linalg.norm(point[:-1])) for *rest, point in optima]
@@ -119,6 +122,7 @@ def test_too_few_rows_give_no_fit(vectors, tmp_path):
         head_training.train_linear_head(dogs, 64, f"{tmp_path}/d")
 
 
+@pytest.mark.costly
 def test_train_linear_head(spark, data_dir, tmp_path):
     rows = training.train_linear_head(spark, data_dir).collect()
     n_labelled = sum(row.label is not None for row in rows)
@@ -156,6 +160,7 @@ def test_shards_and_averagings_grow_with_the_data():
         TrainingSettings(1e-3, epochs=0)
 
 
+@pytest.mark.costly
 def test_search_head_learning_rate(spark, data_dir):
     rows = sorted(training.search_head_learning_rate(spark, data_dir).collect())
     assert [row.learning_rate for row in rows] == [1e-5, 1e-4, 1e-3, 1e-2]

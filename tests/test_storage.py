@@ -95,6 +95,14 @@ def test_scratch_space_lies_in_the_configured_shared_folder(spark):
     assert configured is None or first.startswith(files.qualify(spark, configured))
 
 
+def test_the_arrow_batch_size_is_set_only_where_the_session_leaves_it_open(spark):
+    untouched, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(runtime.ARROW_BATCH_SETTING, "5m")
+    for session, expected in ((untouched, str(runtime.ARROW_BATCH_BYTES)), (tuned, "5m")):
+        runtime.prepare_session(session)
+        assert session.conf.get(runtime.ARROW_BATCH_SETTING) == expected
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

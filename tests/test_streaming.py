@@ -60,8 +60,10 @@ def piecewise(spark, odd_dir, tmp_path, monkeypatch):
         ("epoch_history", monitors.best_epochs, streams.stream_best_epoch),
     ],
 )
-def test_monitors(spark, odd_dir, piecewise, table, job, all_at_once):
+def test_monitors(spark, odd_dir, tmp_path, piecewise, table, job, all_at_once):
     assert_rows(piecewise(table, job), all_at_once(spark, odd_dir))
+    assert any(tmp_path.rglob("*.changelog")), "state should be kept in RocksDB"
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_ingestion(spark, odd_dir, tmp_path, piecewise):
