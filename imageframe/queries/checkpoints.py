@@ -23,6 +23,58 @@ def validate_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("model", *FAULT_COUNTS, "sound")
 
 
+VALIDATE_CHECKPOINTS_SQL = """
+    WITH cnns AS (
+        SELECT model, base_width AS w, input_size // 4 AS side
+        FROM model_specs WHERE architecture = 'cnn'),
+    resnets AS (SELECT model, base_width AS w FROM model_specs WHERE architecture = 'resnet50'),
+    stages AS (SELECT *, unnest([1, 2, 3, 4]) AS stage, w * unnest([1, 2, 4, 8]) AS m FROM resnets),
+    blocks AS (
+        SELECT *, format('layer{}.{}.', stage, block) AS prefix,
+               CASE WHEN block > 0 THEN 4 * m WHEN stage > 1 THEN 2 * m ELSE w END AS inputs
+        FROM (SELECT *, unnest(range([3, 4, 6, 3][stage])) AS block FROM stages)),
+    normed(model, layer, norm, shape) AS (
+        SELECT model, 'conv1', 'bn1', [w, 3, 7, 7] FROM resnets UNION ALL
+        SELECT model, prefix || 'conv1', prefix || 'bn1', [m, inputs, 1, 1] FROM blocks UNION ALL
+        SELECT model, prefix || 'conv2', prefix || 'bn2', [m, m, 3, 3] FROM blocks UNION ALL
+        SELECT model, prefix || 'conv3', prefix || 'bn3', [4 * m, m, 1, 1] FROM blocks UNION ALL
+        SELECT model, prefix || 'downsample.0', prefix || 'downsample.1', [4 * m, inputs, 1, 1]
+        FROM blocks WHERE block = 0),
+    biased(model, layer, shape) AS (
+        SELECT model, 'fc', [2, 32 * w] FROM resnets UNION ALL
+        SELECT model, 'features.0', [w, 3, 3, 3] FROM cnns UNION ALL
+        SELECT model, 'features.3', [2 * w, w, 3, 3] FROM cnns UNION ALL
+        SELECT model, 'classifier.1', [128, 2 * w * side * side] FROM cnns UNION ALL
+        SELECT model, 'classifier.3', [2, 128] FROM cnns),
+    expected(model, tensor, shape) AS (
+        SELECT model, layer || '.weight', shape FROM biased UNION ALL
+        SELECT model, layer || '.bias', shape[:1] FROM biased UNION ALL
+        SELECT model, layer || '.weight', shape FROM normed UNION ALL
+        SELECT model, norm || '.num_batches_tracked', [] FROM normed UNION ALL
+        SELECT model, norm || unnest(['.weight', '.bias', '.running_mean', '.running_var']),
+               shape[:1]
+        FROM normed),
+    faults AS (
+        SELECT model,
+               CASE WHEN count(chunk) = 0 THEN 'missing'
+                    WHEN e.shape IS NULL THEN 'unexpected'
+                    WHEN bool_or(s.shape <> e.shape) THEN 'wrong_shape'
+                    WHEN list_sort(list(chunk)) <> range(count(*))
+                         OR bool_or(list_count(data) < len(data))
+                         OR sum(len(data)) <> list_product([1] || e.shape) THEN 'incomplete'
+               END AS fault
+        FROM expected e FULL JOIN model_weights s USING (model, tensor)
+        GROUP BY model, tensor, e.shape)
+    SELECT model,
+           (count(*) FILTER (fault = 'missing'))::INT AS n_missing,
+           (count(*) FILTER (fault = 'unexpected'))::INT AS n_unexpected,
+           (count(*) FILTER (fault = 'wrong_shape'))::INT AS n_wrong_shape,
+           (count(*) FILTER (fault = 'incomplete'))::INT AS n_incomplete,
+           count(fault) = 0 AND architecture IN ('cnn', 'resnet50') AS sound
+    FROM model_specs LEFT JOIN faults USING (model) GROUP BY model, architecture
+"""
+
+
 def _checksum_tensors(weights: DataFrame) -> DataFrame:
     """Hash each tensor a chunk at a time, so that none is ever held whole."""
     schema = as_struct("model string, tensor string, shape string, n_values bigint, sha256 string")

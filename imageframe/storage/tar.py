@@ -7,15 +7,27 @@ import lzma
 import tarfile
 import zlib
 from collections.abc import Iterator
-from typing import BinaryIO
+from contextlib import contextmanager
 
 from imageframe.storage import files
 
 END_OF_ARCHIVE = bytes(2 * tarfile.BLOCKSIZE)
 # What tarfile and the decompressors raise for bytes that are not a whole archive.
-DAMAGE = (tarfile.TarError, EOFError, OSError, ValueError, zlib.error, lzma.LZMAError)
+DAMAGE = (
+    tarfile.TarError,
+    zlib.error,
+    lzma.LZMAError,
+    EOFError,
+    IndexError,
+    OSError,
+    OverflowError,
+    RecursionError,
+    ValueError,
+)
 # A Spark row holds less than 2 GiB; a larger member is listed without its content.
 MAX_MEMBER_BYTES = 2000 << 20
+# tarfile reserves whatever size a header for long names or attributes claims.
+_MAX_EXTENDED_HEADER_BYTES = 16 << 20
 
 
 class _StoredFile(io.RawIOBase):
@@ -25,7 +37,7 @@ class _StoredFile(io.RawIOBase):
     """
 
     def __init__(self, location: str) -> None:
-        self.location = location
+        self.location, self.file = location, None
         self.file = self._attempt(files.open_file, location)
 
     def _attempt(self, action, *arguments):
@@ -48,10 +60,22 @@ class _StoredFile(io.RawIOBase):
             offset = min(offset, self.file.size())
         return self._attempt(self.file.seek, offset, whence)
 
+    def close(self) -> None:
+        if self.file is not None:
+            self.file.close()
+        super().close()
+
 
 class _StrictHeader(tarfile.TarInfo):
     """Makes a broken or missing header an error, where tarfile would quietly stop reading."""
 
+    @classmethod
+    def frombuf(cls, buf: bytes, encoding: str, errors: str) -> tarfile.TarInfo:
+        header = super().frombuf(buf, encoding, errors)
+        if header.size < 0 or (not header.isreg() and header.size > _MAX_EXTENDED_HEADER_BYTES):
+            raise tarfile.ReadError("impossible size in header")
+        return header
+
     @classmethod
     def fromtarfile(cls, archive: tarfile.TarFile) -> tarfile.TarInfo:
         try:
@@ -62,16 +86,15 @@ class _StrictHeader(tarfile.TarInfo):
             raise tarfile.ReadError(str(error)) from None
 
 
-def _open(source: bytes | str, mode: str, offset: int = 0) -> tarfile.TarFile:
-    stream: BinaryIO = (
-        io.BufferedReader(_StoredFile(source), 1 << 20)
-        if isinstance(source, str)
-        else io.BytesIO(source)
-    )
-    stream.seek(offset)
-    return tarfile.open(
-        fileobj=stream, mode=mode, tarinfo=_StrictHeader, encoding="utf-8", errors="replace"
-    )
+@contextmanager
+def _open(source: bytes | str, mode: str, offset: int = 0) -> Iterator[tarfile.TarFile]:
+    is_stored = isinstance(source, str)
+    stream = io.BufferedReader(_StoredFile(source), 1 << 20) if is_stored else io.BytesIO(source)
+    with stream:
+        stream.seek(offset)
+        yield tarfile.open(
+            fileobj=stream, mode=mode, tarinfo=_StrictHeader, encoding="utf-8", errors="replace"
+        )
 
 
 def _regular_files(archive: tarfile.TarFile) -> Iterator[tarfile.TarInfo]:

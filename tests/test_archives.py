@@ -3,6 +3,7 @@
 import gzip
 import math
 import subprocess
+import tarfile
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -136,6 +137,16 @@ def test_a_broken_header_or_checksum_makes_an_archive_unreadable():
         assert list(source.unpack_one(content)) == [(False, None, None, None)]
 
 
+@pytest.mark.parametrize("kind", [tarfile.REGTYPE, tarfile.GNUTYPE_LONGNAME, tarfile.XHDTYPE])
+@pytest.mark.parametrize("size", [-512, 1 << 50, 1 << 80])
+def test_a_forged_size_makes_an_archive_unreadable(kind, size):
+    header = tarfile.TarInfo("forged")
+    header.type, header.size = kind, size
+    plain = header.tobuf(tarfile.GNU_FORMAT) + tar(THREE_FILES)
+    for content in (plain, gzip.compress(plain)):
+        assert list(source.unpack_one(content)) == [(False, None, None, None)]
+
+
 def test_an_archive_too_large_to_hold_is_still_all_or_nothing(monkeypatch):
     monkeypatch.setattr(source, "_HELD_BYTES", 100)
     whole = tar(THREE_FILES, "gz")

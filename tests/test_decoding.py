@@ -107,6 +107,17 @@ def test_damaged_and_foreign_files_give_null(spark):
     assert [name for name, picture in decoded(spark, cases).items() if picture is not None] == []
 
 
+def test_random_damage_never_stops_the_job(spark):
+    random, originals = np.random.default_rng(0), [png(noise(1)), blocky_jpeg(noise(2, 2, 2))]
+    contents = {}
+    for number in range(1000):
+        damaged = bytearray(originals[number % 2])
+        damaged[random.integers(len(damaged))] = random.integers(256)
+        contents[str(number)] = bytes(damaged)
+    kept, dropped = drop_undecodable(files_frame(spark, contents))
+    assert 0 < kept.count() == 1000 - dropped.count() < 1000
+
+
 def test_the_caller_chooses_what_a_failure_does(spark):
     files = files_frame(spark, {"good.jpg": png(noise(9)), "bad.jpg": b"junk"})
     assert decode_images(files, "null").count() == 2

@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from imageframe.queries import archives, files, images, reports, streams
+from imageframe.queries import archives, checkpoints, files, images, reports, streams
 from imageframe.sources.tables import SCHEMAS
 from tests.checks import assert_rows
 
@@ -20,6 +20,7 @@ EQUIVALENTS = {
     files.label_by_name_or_folder: files.LABEL_BY_NAME_OR_FOLDER_SQL,
     files.label_rule_conflicts: files.LABEL_RULE_CONFLICTS_SQL,
     images.to_rgb: images.TO_RGB_SQL,
+    checkpoints.validate_checkpoints: checkpoints.VALIDATE_CHECKPOINTS_SQL,
     reports.argmax_class: reports.ARGMAX_CLASS_SQL,
     reports.format_predictions: reports.FORMAT_PREDICTIONS_SQL,
     reports.sample_predictions: reports.SAMPLE_PREDICTIONS_SQL,
