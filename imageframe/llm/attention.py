@@ -100,7 +100,9 @@ class Architecture:
         logits += weights["output_bias"][:, None]
         return _Activations(window, own, queries, attention, context, hidden, logits)
 
-    def log_likelihoods(self, weights: Weights, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    def log_likelihoods(
+        self, weights: Weights, inputs: np.ndarray, classes: np.ndarray
+    ) -> np.ndarray:
         """The natural log probabilities of ``classes`` [n, stride] after ``inputs`` [n, window]."""
         logits = self._forward(weights, inputs).logits
         logits -= logits.max(axis=0)

@@ -39,7 +39,7 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
-    """Unpack the struct ``doc``, with ``text`` and its ``n_chars`` wherever ``text`` is not null."""
+    """Unpack the struct ``doc``, putting in ``text`` and its ``n_chars`` unless it is null."""
     changes = {"text": F.col("new_text"), "n_chars": F.length("new_text")}
 
     def field(name: str) -> Column:

@@ -62,19 +62,21 @@ def _size_class_costs(sets: DataFrame) -> list[Row]:
 
 
 def _list_entries(sets: DataFrame, boundary: int, threshold: Fraction) -> DataFrame:
-    """Which set is on the list of which subset or token, and whether it looks for partners there."""
+    """Which set is on the list of which subset or token, and whether it seeks partners there."""
     size = F.col("n_shingles")
     firsts = sets.filter(size <= boundary).select("doc_id", "prefix", F.posexplode("prefix"))
     later = F.slice("prefix", F.col("pos") + 2, F.size("prefix"))
     pairs = firsts.select("doc_id", "col", F.explode(later).alias("second"))
-    subsets = pairs.select("doc_id", F.xxhash64("col", "second").alias("key"), F.lit(True).alias("seeks"))
+    subsets = pairs.select(
+        "doc_id", F.xxhash64("col", "second").alias("key"), F.lit(True).alias("seeks")
+    )
     # The largest small sets can be similar to a large one, which has to find them.
     reachable = sets.filter(size * threshold.denominator > boundary * threshold.numerator)
     return subsets.union(reachable.select("doc_id", F.explode("prefix"), size > boundary))
 
 
 def _neighbourhoods(entries: DataFrame) -> DataFrame:
-    """For each set that has company on some list, the ``leaders``: the smallest ids of its lists."""
+    """For each set with company on some list, its ``leaders``: the smallest ids of its lists."""
     lists = entries.groupBy("key").agg(
         F.min("doc_id").alias("leader"), ((F.count("*") > 1) & F.max("seeks")).alias("matters")
     )
@@ -89,7 +91,9 @@ def _tiles(members: DataFrame) -> DataFrame:
     sizes = seats.groupBy("leader").agg(F.least(F.ceil(load), F.count("*")).alias("n_blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).alias("block")
     seat = F.struct("leader", block, "n_blocks")
-    return seats.join(sizes, "leader").groupBy("doc_id", "copies").agg(F.collect_list(seat).alias("seats"))
+    return seats.join(sizes, "leader").groupBy("doc_id", "copies").agg(
+        F.collect_list(seat).alias("seats")
+    )
 
 
 def _overlaps(sets: Ragged, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -164,7 +168,7 @@ def _linked_sets(sets: DataFrame, members: DataFrame, threshold: Fraction) -> Da
 def jaccard_join(
     docs: DataFrame, n_words: int = 5, threshold: float = 0.8, boundary: int | None = None
 ) -> DataFrame:
-    """Link the documents whose sets of ``n_words``-word shingles are at least ``threshold`` similar.
+    """Link documents whose sets of ``n_words``-word shingles are at least ``threshold`` similar.
 
     Returns, per document, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links
     lead to, its own included) and ``n_links`` (the other documents that it is linked with).
@@ -179,8 +183,12 @@ def jaccard_join(
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     everything = stored(shingle_sets(texts_of(docs), n_words, ratio), "shingle-sets")
     sets = everything.filter(F.col("digest").isNotNull())
-    classes = sets.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    classes = stored(classes.join(sets.select("doc_id", "n_shingles", "prefix"), "doc_id"), "classes")
+    classes = sets.groupBy("digest").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    )
+    classes = stored(
+        classes.join(sets.select("doc_id", "n_shingles", "prefix"), "doc_id"), "classes"
+    )
 
     if boundary is None:
         boundary = cheapest_boundary(_size_class_costs(classes))
@@ -195,6 +203,8 @@ def jaccard_join(
         F.coalesce("root", "doc_id").alias("component_id"),
         (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    joined = sets.join(per_class, "digest").select("doc_id", "n_shingles", "component_id", "n_links")
+    joined = sets.join(per_class, "digest").select(
+        "doc_id", "n_shingles", "component_id", "n_links"
+    )
     alone = everything.filter(F.col("digest").isNull())
     return joined.union(alone.select("doc_id", "n_shingles", "doc_id", F.lit(0)))

@@ -120,7 +120,9 @@ class LanguageModel:
         windows, n_windows = self._windows(texts)
         per_window = []
         for inputs, targets in self._steps(windows):
-            logs = self.architecture.log_likelihoods(self.weights, inputs, vocabulary.classes[targets])
+            logs = self.architecture.log_likelihoods(
+                self.weights, inputs, vocabulary.classes[targets]
+            )
             logs = (logs + vocabulary.log_shares[targets]) * (targets != vocabulary.padding)
             per_window.append(logs.sum(axis=1))
         return Ragged.of_lengths(np.concatenate(per_window), n_windows).reduce() / math.log(10)
@@ -134,9 +136,13 @@ class LanguageModel:
             for _, texts in _id_lists(batches):
                 n_tokens += len(texts.values)
                 for inputs, targets in self._steps(random.permutation(self._windows(texts)[0])):
-                    classes, counted = self.vocabulary.classes[targets], targets != self.vocabulary.padding
+                    classes, counted = self.vocabulary.classes[
+                        targets
+                    ], targets != self.vocabulary.padding
                     slopes = self.architecture.gradients(weights, inputs, classes, counted)
-                    flat = np.concatenate([slopes[name].ravel() for name in weights], dtype=start.dtype)
+                    flat = np.concatenate(
+                        [slopes[name].ravel() for name in weights], dtype=start.dtype
+                    )
                     optimiser.update([flat], learning_rate)
             return [np.append(optimiser.weights, 1.0) * n_tokens] if n_tokens else []
 
@@ -162,7 +168,7 @@ class LanguageModel:
 
 
 def tokenize_corpus(docs: DataFrame, is_training: Column, subwords: Subwords) -> DataFrame:
-    """``doc_id``, ``ids`` and the ``turn`` that trains on them, stored so that a turn reads its own.
+    """``doc_id``, ``ids`` and the ``turn`` that trains on them, stored in a folder per turn.
 
     A null or empty text is its end id alone. Ids follow the package's rules for odd input.
     """

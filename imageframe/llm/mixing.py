@@ -26,7 +26,7 @@ _TICKETS_PER_ROW = 1024
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix has ``share`` times the corpus's words, and takes no word over ``max_epochs`` times."""
+    """A mix has ``share`` times the corpus's words, and none over ``max_epochs`` times."""
 
     share: float = 1.0
     max_epochs: int = 3
@@ -38,8 +38,8 @@ class MixSettings:
 class Mix(NamedTuple):
     """Which words go where.
 
-    ``documents`` has each ``doc_id`` with its ``size`` in words and its source's ``source_size`` and
-    ``target``. ``pieces`` says that the block in ``slot`` of ``shard`` holds, from its word
+    ``documents`` has each ``doc_id`` with its ``size`` in words and its source's ``source_size``
+    and ``target``. ``pieces`` says that the block in ``slot`` of ``shard`` holds, from its word
     ``offset`` on, ``length`` words of ``doc_id`` from word ``start`` on, in its source's ``epoch``.
     """
 
@@ -86,9 +86,13 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
     per_weight, n_full_before = 0.0, -1
     while True:
         is_full = weight * per_weight >= limit
-        words_left = F.sum(F.col("source_size") * settings.share - F.when(is_full, limit).otherwise(0))
+        words_left = F.sum(
+            F.col("source_size") * settings.share - F.when(is_full, limit).otherwise(0)
+        )
         open_weight = F.sum(F.when(~is_full, weight))
-        n_full, level = sources.agg(F.count_if(is_full), F.try_divide(words_left, open_weight)).first()
+        n_full, level = sources.agg(
+            F.count_if(is_full), F.try_divide(words_left, open_weight)
+        ).first()
         if n_full <= n_full_before or level is None:
             return sources.withColumn("target", F.least(weight * per_weight, limit))
         per_weight, n_full_before = level, n_full
@@ -104,7 +108,9 @@ def _drawn_slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     owing = sources.withColumn("quota", F.round("target").cast("long")).filter(quota > 0)
     n_blocks = _div(size + block_words - 1, block_words)
     n_tickets = _div(quota, size) * n_blocks + _div(quota % size + block_words - 1, block_words)
-    owing = owing.select("source", size, quota, n_blocks.alias("n_blocks"), n_tickets.alias("n_tickets"))
+    owing = owing.select(
+        "source", size, quota, n_blocks.alias("n_blocks"), n_tickets.alias("n_tickets")
+    )
     facts = ["source", "source_size", "quota", "n_blocks"]
     n_slots = F.lit(owing.agg(F.sum("n_tickets")).first()[0] or 1)
 
@@ -119,7 +125,9 @@ def _drawn_slots(sources: DataFrame, settings: MixSettings) -> DataFrame:
     shard = _div(F.col("slot"), settings.shard_blocks).alias("shard")
     counts = slots.groupBy(*facts, shard).agg(F.sort_array(F.collect_list("slot")).alias("slots"))
     counts = with_total_before(counts, F.size("slots"), ["shard"], "n_before", groups=["source"])
-    drawn = counts.select(*facts, "shard", "n_before", F.posexplode("slots").alias("number", "slot"))
+    drawn = counts.select(
+        *facts, "shard", "n_before", F.posexplode("slots").alias("number", "slot")
+    )
     return drawn.withColumn("draw", F.col("n_before") + F.col("number"))
 
 
@@ -157,9 +165,9 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings | None
     """Plan a mix in which every ``source`` has its target, rounded to a whole word.
 
     ``weights`` maps sources to weights, others having none, or is a sequence that is repeated along
-    the sources in code point order. Null is a source of its own, the last. Null and blank texts have
-    size 0 and are never taken. Only sizes are shuffled, never texts. Ids follow the package's rules
-    for odd input.
+    the sources in code point order. Null is a source of its own, the last. Null and blank texts
+    have size 0 and are never taken. Only sizes are shuffled, never texts. Ids follow the package's
+    rules for odd input.
     """
     settings = settings or MixSettings()
     texts = texts_of(docs, _source_key(F.col("source")).alias("source"))
@@ -191,7 +199,9 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     rows = identified(docs).select("doc_id", F.struct("*").alias("doc")).join(taken, "doc_id")
 
     def excerpt(words: Column) -> Column:
-        parts = F.transform("stretches", lambda part: F.slice(words, part["start"] + 1, part["length"]))
+        parts = F.transform(
+            "stretches", lambda part: F.slice(words, part["start"] + 1, part["length"])
+        )
         return F.array_join(F.flatten(parts), "")
 
     spaced_words = F.regexp_extract_all("doc.text", F.lit(WORD + r"[\x20\x09-\x0D]*"), 0)

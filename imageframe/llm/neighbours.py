@@ -74,7 +74,9 @@ class NeighbourIndex:
             graph = build_graph(rows["vec_id"].to_numpy(), _matrix(rows), settings)
             return pa.table(cells.to_row(graph))
 
-        shard = {"shard": F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)), "size": F.size("embedding")}
+        shard = {
+            "shard": F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)), "size": F.size("embedding")
+        }
         # A shard is few bytes but much work, so Spark must not merge these partitions.
         dealt = _usable(embeddings).withColumns(shard).repartition(4 * n_shards, *shard)
         with VersionedFolder(spark, root).replace() as folder:
@@ -87,9 +89,9 @@ class NeighbourIndex:
     ) -> DataFrame:
         """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` nearest found.
 
-        ``score`` is the exact distance in double precision, and ties go to the smaller ``vec_id``. A
-        wider ``beam`` finds more of the true neighbours. ``queries`` may be of any size, since every
-        shard streams them from the shared folder.
+        ``score`` is the exact distance in double precision, and ties go to the smaller ``vec_id``.
+        A wider ``beam`` finds more of the true neighbours. ``queries`` may be of any size, since
+        every shard streams them from the shared folder.
         """
         asked = scratch_folder(self.spark, "queries")
         _usable(queries).hint("rebalance").write.parquet(asked)
@@ -102,7 +104,9 @@ class NeighbourIndex:
                     if len(fitting):
                         rows, ids, scores = search_graph(graph, _matrix(fitting), k + 1, beam)
                         query_ids = fitting["vec_id"].take(rows)
-                        yield pa.record_batch({"query_id": query_ids, "vec_id": ids, "score": scores})
+                        yield pa.record_batch(
+                            {"query_id": query_ids, "vec_id": ids, "score": scores}
+                        )
 
         graphs = cells.read_rows(self.spark, Graph, self.folder)
         found = graphs.mapInArrow(search_shards, "query_id long, vec_id long, score double")

@@ -83,7 +83,9 @@ def harmonic_bins(pieces: Iterable[Piece], capacity: int) -> Iterator[list[Piece
 def _sequence_row(sequence_id: int, pieces: list[Piece], capacity: int, pad_id: int) -> tuple:
     *offsets, n_tokens = itertools.accumulate((piece.length for piece in pieces), initial=0)
     n_padding = 0 if n_tokens.bit_count() == 1 else capacity - n_tokens
-    ids = b"".join([*(piece.ids for piece in pieces), np.full(n_padding, pad_id, ID_TYPE).tobytes()])
+    ids = b"".join(
+        [*(piece.ids for piece in pieces), np.full(n_padding, pad_id, ID_TYPE).tobytes()]
+    )
     places = [(*piece[:-1], offset) for piece, offset in zip(pieces, offsets, strict=True)]
     return sequence_id, n_tokens, ids, places
 
@@ -98,8 +100,8 @@ def pack_sequences(
     """One row per sequence: ``sequence_id``, ``n_tokens``, the binary ``ids`` and their ``pieces``.
 
     ``ids`` is padded to ``capacity``, unless ``n_tokens`` is a power of two, which makes a training
-    length of its own. With ``max_padding`` 1, only documents longer than a sequence are cut. Sequence
-    ids are unique but not consecutive.
+    length of its own. With ``max_padding`` 1, only documents longer than a sequence are cut.
+    Sequence ids are unique but not consecutive.
 
     Every row with a ``doc_id`` is packed, repeated ones too, since a mix repeats rows on purpose. A
     null or empty text is its end id alone.
@@ -112,7 +114,9 @@ def pack_sequences(
             for row, doc_id in enumerate(batch["doc_id"].to_pylist()):
                 ids, start = texts[row], 0
                 for length in piece_lengths(len(ids), capacity, max_padding):
-                    yield Piece(doc_id, start, length, len(ids), ids[start : start + length].tobytes())
+                    yield Piece(
+                        doc_id, start, length, len(ids), ids[start : start + length].tobytes()
+                    )
                     start += length
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

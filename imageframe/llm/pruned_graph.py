@@ -109,10 +109,14 @@ def robust_prune(
     return edges
 
 
-def _set_edges(graph: Graph, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings) -> None:
+def _set_edges(
+    graph: Graph, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings
+) -> None:
     for at in range(0, len(nodes), _PRUNED_PER_BATCH):
         some = slice(at, at + _PRUNED_PER_BATCH)
-        graph.edges[nodes[some]] = robust_prune(graph.vectors, nodes[some], candidates[some], settings)
+        graph.edges[nodes[some]] = robust_prune(
+            graph.vectors, nodes[some], candidates[some], settings
+        )
 
 
 def _insert(graph: Graph, nodes: np.ndarray, settings: GraphSettings) -> None:

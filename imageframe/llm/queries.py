@@ -1,4 +1,4 @@
-"""Ready-made corpus queries over a folder of ``documents``, ``labels``, ``embeddings`` and ``pages``."""
+"""Ready-made queries over the tables ``documents``, ``labels``, ``embeddings`` and ``pages``."""
 
 from __future__ import annotations
 
@@ -61,7 +61,7 @@ WITH RECURSIVE texts AS ({_WORDS_SQL}),
 sets AS (
     SELECT doc_id, list_distinct(list_transform(
         range(1, least(len(words), 1) + greatest(len(words) - 2, 1)),
-        i -> array_to_string(words[i:i + 2], ' '))) AS shingles
+        lambda i: array_to_string(words[i:i + 2], ' '))) AS shingles
     FROM texts),
 entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (
@@ -97,7 +97,8 @@ terms AS (SELECT word, count(*) AS df FROM postings GROUP BY word),
 scores AS (
     SELECT q.doc_id AS query_id, d.doc_id,
            round(sum(ln(1 + (n_docs - df + 0.5) / (df + 0.5))
-                     * d.tf * 2.2 / (d.tf + 1.2 * (0.25 + 0.75 * d.size / mean_length))), 6) AS score
+                     * d.tf * 2.2 / (d.tf + 1.2 * (0.25 + 0.75 * d.size / mean_length))),
+                 6) AS score
     FROM postings q JOIN postings d USING (word) JOIN terms USING (word), corpus
     WHERE q.doc_id % 50 = 0 GROUP BY ALL)
 SELECT query_id,
@@ -168,14 +169,18 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = texts_of(read_corpus_table(spark, data_dir, "documents"))
     pieces = pieces_of(pack_sequences(docs, Subwords(spark)))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum as read back from a new token store."""
     docs = read_corpus_table(spark, data_dir, "documents")
     store = TokenStore.write(docs, scratch_folder(spark, "token-store"), Subwords(spark))
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.documents().select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
+    )
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,9 @@ def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in cells.from_rows(Shard, batches):
         n_words = Ragged.of_lengths(shard.frequencies, shard.list_lengths).reduce().astype(np.int64)
-        yield pa.record_batch({"term": shard.terms, "n_docs": shard.list_lengths, "n_words": n_words})
+        yield pa.record_batch(
+            {"term": shard.terms, "n_docs": shard.list_lengths, "n_words": n_words}
+        )
 
 
 def _split_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +98,9 @@ class SearchIndex:
         with VersionedFolder(spark, root).replace() as folder:
             built = spread(texts).mapInArrow(_build_shards, cells.schema_of(Shard))
             cells.write_rows(built, f"{folder}/shards")
-            per_shard = cells.read_rows(spark, Shard, f"{folder}/shards").mapInArrow(_count_terms, _TERMS)
+            per_shard = cells.read_rows(
+                spark, Shard, f"{folder}/shards"
+            ).mapInArrow(_count_terms, _TERMS)
             totals = (F.sum(name).alias(name) for name in ("n_docs", "n_words"))
             per_shard.groupBy("term").agg(*totals).write.parquet(f"{folder}/terms")
             n_docs = F.lit(texts.count()).cast("long").alias("n_docs")
@@ -115,7 +119,9 @@ class SearchIndex:
         lists = lists.select("query_id", "entries.term", "entries.weight")
         return lists.mapInArrow(_batch_queries, cells.schema_of(QueryBatch))
 
-    def search(self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
+    ) -> DataFrame:
         """``query_id``, ``rank``, ``doc_id`` and ``score`` of each query's ``k`` best documents.
 
         ``queries`` has ``query_id`` and ``text``, and may be of any size: every shard streams it

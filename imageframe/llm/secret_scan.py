@@ -36,7 +36,8 @@ class Detector(NamedTuple):
 DETECTORS = (
     Detector(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+        r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=6,
     ),
@@ -154,5 +155,7 @@ def redact(docs: DataFrame, secrets: DataFrame, mask: str = MASK) -> DataFrame:
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     stretches = numbered.groupBy("doc_id", "stretch").agg(span.alias("span"))
     spans = stretches.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    rows = identified(docs).select("doc_id", F.struct("*").alias("doc")).join(spans, "doc_id", "left")
+    rows = identified(docs).select("doc_id", F.struct("*").alias("doc")).join(
+        spans, "doc_id", "left"
+    )
     return with_text(rows, _masked(F.col("doc.text"), F.col("spans"), mask))

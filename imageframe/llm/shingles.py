@@ -53,7 +53,9 @@ def _sets_of(block: pa.Table, n_words: int) -> tuple[np.ndarray, Ragged]:
     shingles = _shingle_hashes(block["text"].combine_chunks(), n_words)
     hashes, positions = np.unique(shingles.values, return_inverse=True)
     pairs = np.sort(shingles.owners() << 32 | positions)
-    return hashes, shingles.with_values(pairs.astype(np.int32)).keep(np.diff(pairs, prepend=-1) != 0)
+    return hashes, shingles.with_values(pairs.astype(np.int32)).keep(
+        np.diff(pairs, prepend=-1) != 0
+    )
 
 
 def _count_bucket(parcels: pa.Table) -> pa.Table:
@@ -69,7 +71,9 @@ def _count_bucket(parcels: pa.Table) -> pa.Table:
     return parcels.select(["block", "bucket"]).append_column("levels", answers)
 
 
-def _ordered_sets(block: pa.Table, levels: np.ndarray, n_words: int, threshold: Fraction) -> pa.Table:
+def _ordered_sets(
+    block: pa.Table, levels: np.ndarray, n_words: int, threshold: Fraction
+) -> pa.Table:
     hashes, sets = _sets_of(block, n_words)
     tokens = levels.astype(np.int64) << LEVEL_SHIFT | (hashes >> 64 - LEVEL_SHIFT).astype(np.int64)
     shared = sets.keep(levels[sets.values] > 0)

@@ -1,4 +1,4 @@
-"""A corpus's token ids as files of :mod:`.wavelet`, which can be searched without unpacking them."""
+"""A corpus's token ids as :mod:`.wavelet` files, which can be searched without unpacking them."""
 
 from __future__ import annotations
 
@@ -75,7 +75,9 @@ class TokenStore:
                         yield pa.record_batch(question(WaveletFile(source), shard["start"]))
 
         n_bytes = shards.agg(F.sum("n_bytes")).first()[0] or 0
-        return rebalance(shards.select("file", "start"), n_bytes=n_bytes).mapInArrow(ask_shards, schema)
+        return rebalance(
+            shards.select("file", "start"), n_bytes=n_bytes
+        ).mapInArrow(ask_shards, schema)
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``start``, ``n_tokens`` and the binary ``ids`` of every document."""
@@ -85,10 +87,12 @@ class TokenStore:
             places = {"start": start + tokens.offsets[:-1], "n_tokens": tokens.lengths}
             return {"doc_id": file.doc_ids, **places, "ids": tokens.to_binary()}
 
-        return self._ask(self.manifest, decode, "doc_id long, start long, n_tokens long, ids binary")
+        return self._ask(
+            self.manifest, decode, "doc_id long, start long, n_tokens long, ids binary"
+        )
 
     def between(self, first: int, end: int) -> DataFrame:
-        """``position`` and ``token`` from ``first`` up to ``end``, from the shards that hold them."""
+        """``position`` and ``token`` from ``first`` up to ``end``, opening no other shards."""
 
         def access(file: WaveletFile, start: int) -> dict:
             positions = np.arange(max(first, start), min(end, start + file.n_tokens))
@@ -108,7 +112,7 @@ class TokenStore:
         return per_shard.groupBy("token").agg(F.sum("n").alias("n_occurrences"))
 
     def occurrences(self, token: int) -> DataFrame:
-        """``position``, ``doc_id`` and ``offset`` in that document of each occurrence of ``token``."""
+        """``position``, ``doc_id`` and ``offset`` in the document wherever ``token`` occurs."""
 
         def locate(file: WaveletFile, start: int) -> dict:
             places = file.select(token, np.arange(file.count(token)))

@@ -63,10 +63,14 @@ def _weight(is_counted: Column, base_rate: float) -> Column:
 def _learn_lexicons(examples: DataFrame, max_entries: int) -> list[Lexicon]:
     """A lexicon that leaves out each fold, and last the one from all examples."""
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
-    counts = spread(examples).mapInArrow(_count_entries, "entry string, fold long, n long, n_toxic double")
+    counts = spread(examples).mapInArrow(
+        _count_entries, "entry string, fold long, n long, n_toxic double"
+    )
     counts = counts.filter(F.length("entry") <= _MAX_ENTRY_LENGTH)
     names = [f"without_{fold}" for fold in range(_N_FOLDS + 1)]
-    weights = (_weight(F.col("fold") != fold, base_rate).alias(name) for fold, name in enumerate(names))
+    weights = (
+        _weight(F.col("fold") != fold, base_rate).alias(name) for fold, name in enumerate(names)
+    )
     strength = F.greatest(*names)
     telling = counts.groupBy("entry").agg(*weights).filter(strength >= TIERS[0])
     table = telling.orderBy(strength.desc(), "entry").limit(max_entries).toArrow()
@@ -136,7 +140,9 @@ class ToxicityModel:
 
         def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in sized_batches(batches):
-                scores = model.value.trees.predict(_feature_rows(batch["text"], model.value.lexicon))
+                scores = model.value.trees.predict(
+                    _feature_rows(batch["text"], model.value.lexicon)
+                )
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
         scores = spread(texts_of(docs)).mapInArrow(score_all, "doc_id long, score double")

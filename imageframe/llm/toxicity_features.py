@@ -25,7 +25,9 @@ _SECOND_PERSON = pa.array(
     "tú tus usted ustedes vosotros".split()
 )
 # Digits and signs that are written for letters.
-_LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"}
+_LOOK_ALIKES = {
+    "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i"
+}
 _PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…"
 _MASKED = r"\pL[0-9@$!*#%_.]+\pL"
 _NEAR_WORDS = 8
@@ -71,7 +73,9 @@ def _proximity(texts: Ragged, hits: np.ndarray, pronouns: np.ndarray) -> np.ndar
         return np.searchsorted(texts.offsets, places, side="right") - 1
 
     # Moving the texts apart puts the pronouns of one out of reach of the next.
-    spaced_hits, spaced_pronouns = (places + owners(places) * _NEAR_WORDS for places in (hits, pronouns))
+    spaced_hits, spaced_pronouns = (
+        places + owners(places) * _NEAR_WORDS for places in (hits, pronouns)
+    )
     fenced = np.concatenate([[-np.inf], spaced_pronouns, [np.inf]])
     after = np.searchsorted(fenced, spaced_hits)
     distances = np.minimum(fenced[after] - spaced_hits, spaced_hits - fenced[after - 1]).clip(1)
@@ -97,7 +101,9 @@ def describe_texts(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
             features[f"{name}_density_{tier}"] = n_hits / n_words
 
     def per_word_of(view: Words, amounts: pa.Array) -> Ragged:
-        return view.texts.with_values(amounts.to_numpy(zero_copy_only=False).take(view.texts.values))
+        return view.texts.with_values(
+            amounts.to_numpy(zero_copy_only=False).take(view.texts.values)
+        )
 
     pronouns = per_word_of(views[0], pc.is_in(views[0].vocabulary, _SECOND_PERSON))
     features["second_person_rate"] = pronouns.reduce() / n_words
@@ -112,4 +118,6 @@ def describe_texts(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
         "question_rate": pc.count_substring(written, "?"),
         "obfuscation_rate": pc.match_substring_regex(written, _MASKED),
     }
-    return features | {name: per_word_of(words, marks).reduce() / n_words for name, marks in style.items()}
+    return features | {
+        name: per_word_of(words, marks).reduce() / n_words for name, marks in style.items()
+    }

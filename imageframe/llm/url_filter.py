@@ -57,13 +57,15 @@ def _longest_rule(rules: Sequence[Rule], host: Column, path: Column) -> Column:
     choices = [F.lit(None).cast("struct<rule string, verdict string>")]
     for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path)):
         on_host = F.concat(F.lit("."), host).endswith(ascii_lower(F.lit(f".{rule.host}")))
-        named = F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict"))
+        named = F.struct(
+            F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")
+        )
         choices.append(F.when(on_host & path.startswith(rule.path), named))
     return F.coalesce(*choices)
 
 
 def read_pages(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``host``, ``path``, the ``linked`` hosts and a hash of the ``article``, if any."""
+    """``page_id``, ``host``, ``path``, the ``linked`` hosts and any ``article``'s hash."""
     html = F.col("html")
     links = F.regexp_extract_all(html, F.lit(_LINKED_HOST), 1)
     body = F.substring_index(F.substring_index(html, "</article>", 1), "<article", -1)
@@ -102,7 +104,9 @@ def propagate(edges: DataFrame, seeds: DataFrame, settings: Propagation) -> Data
 
     def direction(is_trust: bool, start: str, end: str) -> DataFrame:
         return edges.select(
-            F.lit(is_trust).alias("is_trust"), F.col(start).alias("host"), F.col(end).alias("next"), "weight"
+            F.lit(is_trust).alias(
+                "is_trust"
+            ), F.col(start).alias("host"), F.col(end).alias("next"), "weight"
         )
 
     node = ["is_trust", "host"]
@@ -135,9 +139,9 @@ def filter_urls(
     or null, the ``verdict``, and the host's ``trust`` and ``distrust`` to nine decimals.
 
     The blocked seeds are the hosts whose front page the rules block or whose name holds one of the
-    ``blocked_words``; the trusted seeds are the others whose front page the rules allow. A host that
-    no seed reaches is allowed. A url that is null or has no ``://`` has an empty host and path, and
-    null html has no links. Ids follow the package's rules for odd input.
+    ``blocked_words``; the trusted seeds are the others whose front page the rules allow. A host
+    that no seed reaches is allowed. A url that is null or has no ``://`` has an empty host and
+    path, and null html has no links. Ids follow the package's rules for odd input.
     """
     settings = settings or Propagation()
     facts = stored(read_pages(pages), "page-facts")

@@ -93,7 +93,9 @@ class ShardSearcher:
         n_queries = len(batch.query_ids)
         lists = np.searchsorted(self.shard.terms, batch.terms) % len(self.shard.terms)
         is_known, long_number = self.shard.terms[lists] == batch.terms, self._long_number[lists]
-        long, short = (np.flatnonzero(is_known & side) for side in (long_number >= 0, long_number < 0))
+        long, short = (
+            np.flatnonzero(is_known & side) for side in (long_number >= 0, long_number < 0)
+        )
         long_weights = np.zeros((n_queries, self._block_maxima.shape[1]))
         long_weights[batch.queries[long], long_number[long]] = batch.weights[long]
         partial = np.zeros((n_queries, self._n_blocks, BLOCK_DOCS))

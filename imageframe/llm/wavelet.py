@@ -50,7 +50,9 @@ def encode_wavelet_file(doc_ids: np.ndarray, tokens: Ragged) -> bytes:
                 add(f"planes/{plane}/{number}", np.packbits(page))
             ones.append(offsets_of([np.count_nonzero(page) for page in pages]))
             codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
-        tables = {"doc_ids": doc_ids, "doc_offsets": tokens.offsets, "alphabet": alphabet, "ones": ones}
+        tables = {
+            "doc_ids": doc_ids, "doc_offsets": tokens.offsets, "alphabet": alphabet, "ones": ones
+        }
         for name, table in tables.items():
             add(name, np.asarray(table, _TABLE_TYPE))
     return content.getvalue()

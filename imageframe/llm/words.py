@@ -83,6 +83,8 @@ def positions_in(words: pa.Array, known: pa.Array) -> np.ndarray:
 
 def invert(texts: Ragged, n_terms: int) -> Postings:
     """Turn texts of term numbers into one posting list per term."""
-    pairs, counts = np.unique(texts.values.astype(np.int64) << 32 | texts.owners(), return_counts=True)
+    pairs, counts = np.unique(
+        texts.values.astype(np.int64) << 32 | texts.owners(), return_counts=True
+    )
     lengths = np.bincount(pairs >> 32, minlength=n_terms)
     return Postings(Ragged.of_lengths(pairs.astype(np.int32), lengths), counts.astype(np.int32))
