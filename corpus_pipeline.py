@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``, saving what each hands to the next as Parquet."""
+    """Apply the stages to the table ``documents``, handing each result on as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *earlier, (_, last_stage) = STAGES
     for name, stage in earlier:
