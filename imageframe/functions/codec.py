@@ -53,13 +53,14 @@ def register_decoder(spark: SparkSession) -> None:
         _registered.add(spark)
 
 
-def decode_image(content: Column | str) -> Column:
+def decode_image(content: Column | str, name: Column | str | None = None) -> Column:
     """The RGB image in ``content``, or null unless the bytes are a complete JPEG or PNG.
 
-    Grey is repeated, a palette is looked up and alpha is dropped without blending.
+    Grey is repeated, a palette is looked up and alpha is dropped without blending. A picture of
+    about 700 million pixels or more fits no Spark cell, and stops the job with its ``name``.
     """
     register_decoder(SparkSession.active())
-    return F.call_udf(DECODE_FUNCTION, content)
+    return F.call_udf(DECODE_FUNCTION, content if name is None else F.struct(content, name))
 
 
 def _by_signature(content: Column | str, signatures: dict[str, bytes]) -> Column:

@@ -31,7 +31,7 @@ def decode_images(image_files: DataFrame, on_error: OnError = "null") -> DataFra
     if on_error not in ("null", "drop", "fail"):
         raise ValueError(f"on_error must be 'null', 'drop' or 'fail', not {on_error!r}")
     register_decoder(image_files.sparkSession)
-    image = decode_image("content")
+    image = decode_image("content", "path" if "path" in image_files.columns else None)
     if on_error == "fail":
         message = F.format_string("Cannot decode %s: %s", "path", failure_reason("content"))
         image = F.coalesce(image, F.raise_error(message))

@@ -1,12 +1,16 @@
 """The JVM decoder on every kind of file. All corrupted bytes here are made up for the tests."""
 
 import struct
+import zlib
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 
+from imageframe.models.networks import networks_by_name
 from imageframe.operators.decoding import decode_images, drop_undecodable
+from imageframe.operators.scoring import score_files
+from tests import brute_force as brute
 from tests import plain_codecs
 from tests.builders import blocky_jpeg, files_frame, jpeg_segment, noise, png, png_chunk
 
@@ -96,10 +100,17 @@ def test_damaged_and_foreign_files_give_null(spark):
         header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0))
         return good[:8] + header + good[33:]
 
+    def jpeg_claiming(width, height, padding):
+        at = jpeg.index(b"\xff\xc0") + 5
+        return jpeg[:at] + struct.pack(">HH", height, width) + jpeg[at + 4 :] + bytes(padding)
+
     cases = {
         "flipped bit": good[:60] + bytes([good[60] ^ 1]) + good[61:],
         "too few rows": claiming(13, 10),
         "bomb": claiming(20_000, 20_000),
+        "wide bomb": claiming(2**31 - 1, 1),
+        "small jpeg bomb": jpeg_claiming(5000, 5000, padding=100_000),
+        "large jpeg bomb": jpeg_claiming(65_000, 65_000, padding=0),
         "scan cut but closed": jpeg[:-40] + b"\xff\xd9",
         "other format": reencode(spark, good, "bmp"),
         "missing": None,
@@ -107,6 +118,24 @@ def test_damaged_and_foreign_files_give_null(spark):
     assert [name for name, picture in decoded(spark, cases).items() if picture is not None] == []
 
 
+def white_png(side):
+    header = png_chunk(b"IHDR", struct.pack(">IIBBBBB", side, side, 1, 0, 0, 0, 0))
+    data = png_chunk(b"IDAT", zlib.compress((b"\0" + b"\xff" * (side // 8)) * side, 1))
+    return b"\x89PNG\r\n\x1a\n" + header + data + png_chunk(b"IEND", b"")
+
+
+def test_very_large_pictures_are_kept_and_scored(spark, tiny_cnn):
+    contents = {"a.png": white_png(11_600), "b.jpg": blocky_jpeg(np.full((520, 520, 1), 255))}
+    rows = score_files(files_frame(spark, contents), networks_by_name(spark, [tiny_cnn])).collect()
+    on_white = brute.forward(tiny_cnn.tensors, np.ones((3, 12, 12)))
+    np.testing.assert_allclose([row.outputs["cnn"] for row in rows], [on_white] * 2, atol=1e-5)
+
+
+def test_a_complete_picture_that_fits_no_cell_stops_the_job_by_name(spark):
+    with pytest.raises(Exception, match="map.png has 27000 x 27000 pixels"):
+        decoded(spark, {"map.png": white_png(27_000)})
+
+
 def test_random_damage_never_stops_the_job(spark):
     random, originals = np.random.default_rng(0), [png(noise(1)), blocky_jpeg(noise(2, 2, 2))]
     contents = {}
