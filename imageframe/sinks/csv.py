@@ -1,16 +1,25 @@
 """Predictions as ``filename,pred`` CSV: UTF-8, CR LF, quotes only where a field needs them.
 
-Spark stores a line feed inside a name as CR LF too. The readers here undo that; others do not.
+Spark's CSV writer and reader convert line feeds to and from the record separator, even inside a
+name. Records are therefore quoted with string functions and stored by the tasks as they are, and
+the reader is told that they end in LF, which leaves only a CR to take off the last field.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import itertools
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from imageframe.functions.paths import safe_file_name
+from imageframe.operators.batches import map_batches
 from imageframe.operators.partitioning import task_count
+from imageframe.storage import files
 from imageframe.storage.tables import escape_glob, read_parquet, small_frame
 from imageframe.storage.versions import VersionedFolder
 
@@ -18,31 +27,46 @@ CSV_SCHEMA = "filename string, pred int"
 
 _RECORD_BYTES = 100
 _SOURCES_SCHEMA = "source_key string, source string"
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-_WRITE_OPTIONS = {
-    **_DIALECT,
-    "lineSep": "\r\n",
-    "emptyValue": "",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    # Spark quotes a name that starts with the comment sign, so pick a sign that is quoted anyway.
-    "comment": '"',
-    # A quoted line break keeps a reader from splitting a file, so files stay task-sized.
-    "maxRecordsPerFile": 2_000_000,
-}
+_HEADER = b"filename,pred\r\n"
+_READ_OPTIONS = {"header": True, "lineSep": "\n", "escape": '"', "multiLine": True}
+
+
+def _record() -> Column:
+    name = F.col("filename")
+    quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+    field = F.when(name.rlike('[,"\r\n]'), quoted).otherwise(name)
+    return F.concat_ws("", field, F.lit(","), "pred", F.lit("\r\n")).cast("binary")
+
+
+def _write_records(predictions: DataFrame, folder: str, subfolder: Column) -> None:
+    """Each task writes its consecutive records of a subfolder into a file of its own."""
+
+    def write_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{TaskContext.get().partitionId():07d}.csv"
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for below, run in itertools.groupby(rows, itemgetter(0)):
+            with files.create_file(f"{folder}/csv/{below}{name}") as sink:
+                sink.write(_HEADER)
+                sink.writelines(map(itemgetter(1), run))
+            yield pa.record_batch({"file": [below + name]})
+
+    records = predictions.select(subfolder.alias("subfolder"), _record().alias("record"))
+    if map_batches(records, write_parts, "file string").count() == 0:
+        files.write_bytes(f"{folder}/csv/empty.csv", _HEADER)
 
 
 def write_csv(predictions: DataFrame, folder: str) -> None:
     """Write ``filename`` and ``pred`` into ``<folder>/csv``, with a header in every file."""
-    predictions.select("filename", "pred").write.options(**_WRITE_OPTIONS).csv(f"{folder}/csv")
+    _write_records(predictions, folder, F.lit(""))
 
 
 def _read_csv(spark: SparkSession, folders: Iterable[str], schema: str) -> DataFrame:
     locations = [escape_glob(f"{folder}/csv") for folder in folders]
     if not locations:
         return small_frame(spark, [], schema)
-    records = spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(locations)
-    return records.fillna({"filename": ""})
+    reader = spark.read.schema(schema.replace("pred int", "pred string")).options(**_READ_OPTIONS)
+    pred = F.nullif(F.btrim("pred", F.lit("\r")), F.lit("")).cast("int")
+    return reader.csv(locations).withColumn("pred", pred).fillna({"filename": ""})
 
 
 def write_predictions_csv(predictions: DataFrame, output: str) -> None:
@@ -66,14 +90,9 @@ def write_csv_per_source(predictions: DataFrame, folder: str, order: str) -> Non
     keyed.select("source_key", "source").distinct().write.parquet(f"{folder}/sources")
     # Creating files costs more than their few bytes suggest, so all cores take part.
     n_tasks = task_count(keyed.sparkSession, _RECORD_BYTES * keyed.count())
-    (
-        keyed.repartitionByRange(n_tasks, "source_key", order)
-        .sortWithinPartitions("source_key", order)
-        .select("source_key", "filename", "pred")
-        .write.options(**_WRITE_OPTIONS)
-        .partitionBy("source_key")
-        .csv(f"{folder}/csv")
-    )
+    ranges = keyed.repartitionByRange(n_tasks, "source_key", order)
+    subfolder = F.format_string("source_key=%s/", "source_key")
+    _write_records(ranges.sortWithinPartitions("source_key", order), folder, subfolder)
 
 
 def read_csv_per_source(spark: SparkSession, output: str) -> DataFrame:

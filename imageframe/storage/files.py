@@ -6,6 +6,7 @@ without percent-encoding. Use :func:`qualify` on a caller's path before handing
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
@@ -62,6 +63,19 @@ def list_folder(location: str) -> list[fs.FileInfo]:
     return file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
 
 
+def stream_folder(location: str) -> Iterator[fs.FileInfo]:
+    """The direct entries of a folder, one at a time.
+
+    A mounted folder of any size takes constant memory. PyArrow lists other storage only as a whole.
+    """
+    file_system, path = _resolve(location)
+    if isinstance(file_system, fs.LocalFileSystem) and exists(location):
+        with os.scandir(path) as entries:
+            yield from (file_system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from list_folder(location)
+
+
 def open_file(location: str) -> pa.NativeFile:
     """Open a file for random-access reading."""
     file_system, path = _resolve(location)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -27,22 +29,35 @@ class VersionedFolder:
         self.spark = spark
         self.root = files.qualify(spark, root)
 
-    def _markers(self) -> list[str]:
-        names = (entry.base_name for entry in files.list_folder(f"{self.root}/{_MARKERS}"))
-        return sorted(name for name in names if name[0].isdigit())
+    def _marker(self, number: int) -> str:
+        return f"{self.root}/{_MARKERS}/{number:08d}"
+
+    def _n_versions(self) -> int:
+        """Markers count from 1 without gaps, so bisection finds the last without a listing."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self._marker(number))
+
+        beyond = next(filter(is_absent, (2**power for power in itertools.count())))
+        return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_absent)
+
+    def _newest_first(self) -> Iterator[str]:
+        for number in range(self._n_versions(), 0, -1):
+            name = files.read_bytes(self._marker(number)).decode()
+            yield f"{self.root}/{name}"
+            if "-replace-" in name:
+                return
 
     def current(self) -> list[str]:
         """The version folders that make up the present content, oldest first."""
-        versions = [marker.partition(".")[0] for marker in self._markers()]
-        start = max((at for at, name in enumerate(versions) if "-replace-" in name), default=0)
-        return [f"{self.root}/{name}" for name in versions[start:]]
+        return list(self._newest_first())[::-1]
 
     def latest(self) -> str:
         """The folder of the last finished write."""
-        versions = self.current()
-        if not versions:
+        folder = next(self._newest_first(), None)
+        if folder is None:
             raise FileNotFoundError(f"No finished output in {self.root}")
-        return versions[-1]
+        return folder
 
     def obsolete(self) -> list[str]:
         """Replaced and unfinished version folders, which may be removed while no job runs."""
@@ -51,8 +66,8 @@ class VersionedFolder:
         return sorted(versions.difference(self.current()))
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream has already appended this micro-batch."""
-        return any(marker.endswith(f".batch-{batch_id}") for marker in self._markers())
+        """Whether the last write appended this micro-batch; a stream repeats no earlier one."""
+        return next(self._newest_first(), "").endswith(f"-batch-{batch_id}")
 
     def replace(self) -> AbstractContextManager[str]:
         """A new folder to fill, which takes the place of all earlier content on success."""
@@ -60,13 +75,14 @@ class VersionedFolder:
 
     def append(self, batch_id: int | None = None) -> AbstractContextManager[str]:
         """A new folder to fill, which joins the earlier content on success."""
-        return self._write("append", "" if batch_id is None else f".batch-{batch_id}")
+        return self._write("append", "" if batch_id is None else f"-batch-{batch_id}")
 
     @contextmanager
     def _write(self, kind: str, note: str) -> Iterator[str]:
-        name = f"{len(self._markers()) + 1:08d}-{kind}-{uuid.uuid4().hex[:8]}"
+        number = self._n_versions() + 1
+        name = f"{number:08d}-{kind}-{uuid.uuid4().hex[:8]}{note}"
         yield f"{self.root}/{name}"
-        files.write_bytes(f"{self.root}/{_MARKERS}/{name}{note}", b"")
+        files.write_bytes(self._marker(number), name.encode())
 
     def read(self, part: str = "", schema: StructType | str | None = None) -> DataFrame:
         """The Parquet rows in the subfolder ``part`` of all current versions.

@@ -2,13 +2,19 @@
 
 import csv
 import io
+import tracemalloc
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from imageframe import runtime
-from imageframe.sinks.csv import CSV_SCHEMA, read_predictions_csv, write_predictions_csv
+from imageframe.sinks.csv import (
+    CSV_SCHEMA,
+    read_predictions_csv,
+    write_csv_per_source,
+    write_predictions_csv,
+)
 from imageframe.storage import files
 from imageframe.storage.keyed import KeyedTable
 from imageframe.storage.tables import small_frame
@@ -46,6 +52,27 @@ def test_versions_count_only_when_finished(spark, tmp_path):
     assert len(table.obsolete()) == 2
 
 
+def test_appending_lists_no_earlier_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(files, "list_folder")
+    table = VersionedFolder(spark, str(tmp_path))
+    for batch_id in range(40):
+        assert not table.has_batch(batch_id)
+        with table.append(batch_id) as folder:
+            pass
+        assert table.has_batch(batch_id) and table.latest() == folder
+    assert len(table.current()) == 40
+
+
+def test_a_flat_folder_is_listed_in_constant_memory(tmp_path):
+    for number in range(5000):
+        (tmp_path / f"{number}.jpg").touch()
+    tracemalloc.start()
+    n_files = sum(entry.is_file for entry in files.stream_folder(str(tmp_path)))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_files == 5000 and peak_bytes < 100_000
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 2, 1, 0)])
 def test_merges_commute_repeat_and_fold(spark, tmp_path, order):
     loads = [
@@ -71,7 +98,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_csv_bytes_are_those_of_a_standard_writer(spark, tmp_path):
     names = ["plain.jpg", 'a"b,c.jpg', " spaced ", "#hash", "back\\slash", "пёс😀"]
-    names += ["filename", "", "a\rb"]
+    names += ["filename", "", "a\rb", "a\nb", "a\r\nb", "\n", "tab\t", '"']
     records = [(name, number % 2) for number, name in enumerate(names)]
     write_predictions_csv(small_frame(spark, [("old.jpg", 1)], CSV_SCHEMA), str(tmp_path))
     write_predictions_csv(small_frame(spark, records, CSV_SCHEMA).coalesce(1), str(tmp_path))
@@ -81,6 +108,14 @@ def test_csv_bytes_are_those_of_a_standard_writer(spark, tmp_path):
     assert part.read_bytes() == expected.getvalue().encode()
     assert_rows(read_predictions_csv(spark, str(tmp_path)), records)
 
+    numbered = [(*record, "one", number) for number, record in enumerate(records)]
+    rows = small_frame(spark, numbered, f"{CSV_SCHEMA}, source string, number int")
+    write_csv_per_source(rows, f"{tmp_path}/sourced", order="number")
+    parts = [part.read_bytes() for part in sorted((tmp_path / "sourced").rglob("*.csv"))]
+    header = b"filename,pred\r\n"
+    assert all(part.startswith(header) for part in parts)
+    assert header + b"".join(part[len(header) :] for part in parts) == expected.getvalue().encode()
+
 
 def test_names_with_line_breaks_read_back(spark, tmp_path):
     records = [("a\nb", 0), ("a\r\nb", 1), ("\n", 0), ("a\r", 1)]
