@@ -45,12 +45,20 @@ def _frame_as_rgb(frame: np.ndarray | None) -> np.ndarray | None:
     return frame.repeat(3, axis=2) if frame.shape[2] == 1 else frame[..., 2::-1]
 
 
+def read_native_frames(column: pa.StructArray) -> Iterator[np.ndarray]:
+    """Valid frames with the channels that they have: grey, RGB, or RGB and alpha."""
+    for frame in _read_pictures(column, "data"):
+        yield frame if frame.shape[2] == 1 else frame[..., [2, 1, 0, 3][: frame.shape[2]]]
+
+
 def read_cells(column: pa.Array) -> Iterable[Any]:
     """The cells of an Arrow column as Python values, without copying pixels or tensors.
 
     Images, and grey, BGR or BGRA frames, become height x width x 3 RGB arrays. Tensors become
     arrays of their shape, and any other struct a dict of its fields.
     """
+    if pa.types.is_list(column.type) and pa.types.is_struct(column.type.value_type):
+        return (list(read_cells(cell.values)) if cell.is_valid else None for cell in column)
     if not pa.types.is_struct(column.type):
         return column.to_pylist()
     names = column.type.names
@@ -76,9 +84,17 @@ def _flat_values(cells: Sequence[np.ndarray | None], dtype: type) -> tuple[np.nd
     return offsets, np.concatenate(flat, dtype=dtype)
 
 
+def _missing(cells: Sequence[Any]) -> pa.Array:
+    return pa.array([cell is None for cell in cells], pa.bool_())
+
+
 def write_cells(cells: Sequence[Any], data_type: T.DataType) -> pa.Array:
     """The inverse of :func:`read_cells` for a column of the given Spark type."""
-    if not isinstance(data_type, T.StructType):
+    if isinstance(data_type, T.ArrayType) and isinstance(data_type.elementType, T.StructType):
+        items = write_cells([item for cell in cells for item in cell or ()], data_type.elementType)
+        offsets = np.cumsum([0, *(len(cell or ()) for cell in cells)], dtype=np.int32)
+        return pa.ListArray.from_arrays(offsets, items, mask=_missing(cells))
+    if not isinstance(data_type, T.StructType) or not cells:
         return pa.array(cells, to_arrow_type(data_type))
     if data_type == IMAGE:
         sizes = np.int32([(0, 0) if cell is None else cell.shape[:2] for cell in cells])
@@ -93,13 +109,12 @@ def write_cells(cells: Sequence[Any], data_type: T.DataType) -> pa.Array:
             write_cells([cell and cell[field.name] for cell in cells], field.dataType)
             for field in data_type
         ]
-    missing = pa.array([cell is None for cell in cells], pa.bool_())
-    return pa.StructArray.from_arrays(fields, data_type.names, mask=missing)
+    return pa.StructArray.from_arrays(fields, data_type.names, mask=_missing(cells))
 
 
 def _n_bytes(cell: Any) -> int:
-    if isinstance(cell, dict):
-        return sum(map(_n_bytes, cell.values()))
+    if isinstance(cell, (dict, list)):
+        return sum(map(_n_bytes, cell.values() if isinstance(cell, dict) else cell))
     return getattr(cell, "nbytes", 0)
 
 

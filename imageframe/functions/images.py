@@ -59,6 +59,33 @@ def apply_steps(image: Column | str, *steps: Step | Callable[[np.ndarray], np.nd
     A step may be any function of your own from a height x width x 3 ``uint8`` array to another.
     It receives a private copy, which it may change in place.
     """
+    chain = _chained(steps)
+    return array_udf(chain.function, IMAGE)(image, *chain.arguments)
+
+
+def apply_variants(
+    image: Column | str, shared: Sequence[Step], variants: Sequence[Sequence[Step]]
+) -> Column:
+    """Run the ``shared`` steps once, and each list of further steps on their result.
+
+    Gives an array with a struct of the ``resized`` image and its channel-first ``tensor`` per list.
+    """
+    start, branches = _chained(shared), [_chained(steps) for steps in variants]
+    (begin, n_shared), *plan = [(one.function, len(one.arguments)) for one in (start, *branches)]
+
+    def vary_picture(picture, *arguments):
+        picture, arguments = begin(picture, *arguments[:n_shared]), arguments[n_shared:]
+        results = []
+        for function, n_arguments in plan:
+            varied, arguments = function(picture, *arguments[:n_arguments]), arguments[n_arguments:]
+            results.append({"resized": varied, "tensor": _to_planes(varied)})
+        return results
+
+    columns = [column for chain in (start, *branches) for column in chain.arguments]
+    return array_udf(vary_picture, T.ArrayType(PREPARED))(image, *columns)
+
+
+def _chained(steps: Sequence[Step | Callable[[np.ndarray], np.ndarray]]) -> Step:
     steps = [step if isinstance(step, Step) else _on_a_copy(step) for step in steps]
     plan = [(step.function, len(step.arguments)) for step in steps]
 
@@ -68,8 +95,7 @@ def apply_steps(image: Column | str, *steps: Step | Callable[[np.ndarray], np.nd
             arguments = arguments[n_arguments:]
         return picture
 
-    columns = [column for step in steps for column in step.arguments]
-    return array_udf(transform_picture, IMAGE)(image, *columns)
+    return Step(transform_picture, [column for step in steps for column in step.arguments])
 
 
 def _on_a_copy(function: Callable[[np.ndarray], np.ndarray]) -> Step:
@@ -136,13 +162,13 @@ def restore_pixels(tensor: Column | str) -> Column:
     return array_udf(pixels.unscale, IMAGE)(tensor)
 
 
-def to_chw_tensor(image: Column | str) -> Column:
-    """A 3 x height x width tensor of floats from 0 to 1, the order that networks take."""
+def _to_planes(picture: np.ndarray) -> np.ndarray:
+    return pixels.scale(pixels.channels_first(picture))
 
-    def to_planes(picture: np.ndarray) -> np.ndarray:
-        return pixels.scale(pixels.channels_first(picture))
 
-    return array_udf(to_planes, TENSOR)(image)
+def to_chw_tensor(image: Column | str) -> Column:
+    """A 3 x height x width tensor of floats from 0 to 1, the order that networks take."""
+    return array_udf(_to_planes, TENSOR)(image)
 
 
 def normalize_channels(
@@ -171,3 +197,15 @@ def preprocess(image: Column | str, preset: Column | str, size: int = INPUT_SIZE
     ``preset`` is a preset's name, or a column of names.
     """
     return array_udf(prepare_picture, PREPARED)(image, F.lit(preset), F.lit(size))
+
+
+def preprocess_each(image: Column | str, presets: Sequence[str], size: int = INPUT_SIZE) -> Column:
+    """An array of :func:`preprocess` under several presets, which share equal resizing."""
+    recipes = [preset_named(preset) for preset in presets]
+
+    def prepare_each(picture: np.ndarray) -> list[dict[str, np.ndarray]]:
+        by_method = {way: way(picture, size, size) for way in {one.resize for one in recipes}}
+        pairs = ((recipe, by_method[recipe.resize]) for recipe in recipes)
+        return [{"resized": resized, "tensor": recipe.tensor(resized)} for recipe, resized in pairs]
+
+    return array_udf(prepare_each, T.ArrayType(PREPARED))(image)

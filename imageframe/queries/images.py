@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from imageframe.functions import images
+from imageframe.functions import images, pixels
 from imageframe.functions.arrays import array_udf
 from imageframe.functions.codec import image_format
 from imageframe.functions.draws import Draws
@@ -28,6 +28,7 @@ _TENSOR_FIELDS = (
     "shape string, n_values bigint, min_value double, max_value double, value_sum double, "
     "weighted_sum double"
 )
+_INPUT_FIELDS = f"{_PICTURE_FIELDS}, {_TENSOR_FIELDS}"
 _COLOURS = ("mean_red", "mean_green", "mean_blue")
 _COLOUR_FIELDS = ", ".join(f"{name} double" for name in _COLOURS)
 
@@ -63,8 +64,17 @@ def _mean_colour(picture: np.ndarray) -> dict:
     return {name: picture[..., channel].mean() for channel, name in enumerate(_COLOURS)}
 
 
-def _mean_colour_on_left(tensor: np.ndarray) -> dict:
+def _describe_round_trip(tensor: np.ndarray) -> dict:
+    return _describe_picture(pixels.unscale(tensor)) | _describe_tensor(tensor)
+
+
+def _describe_resized(prepared: dict) -> dict:
+    return _describe_picture(prepared["resized"])
+
+
+def _mean_colour_on_left(prepared: dict) -> dict:
     """Over the left half only, so that a mirror shows."""
+    tensor = prepared["tensor"]
     left = tensor[..., : tensor.shape[2] // 2]
     return dict(zip(_COLOURS, left.mean(axis=(1, 2), dtype=np.float64)))
 
@@ -75,6 +85,20 @@ def _described(rows: DataFrame, describe: Callable, fields: str, column: Column
     return described.select(*rows.columns, "facts.*")
 
 
+def _each_described(
+    rows: DataFrame, describe: Callable, fields: str, column: Column | str
+) -> DataFrame:
+    """:func:`_described` for an array: one row per element, with its ``position`` from 0."""
+
+    def describe_each(cells: list) -> list[dict]:
+        return list(map(describe, cells))
+
+    lists = rows.withColumn("listed", array_udf(describe_each, f"array<struct<{fields}>>")(column))
+    # For a plain explode, Catalyst would add a filter that runs Python a second time.
+    each = F.posexplode_outer("listed").alias("position", "facts")
+    return lists.select("*", each).select("*", "facts.*")
+
+
 def _with_picture_facts(rows: DataFrame) -> DataFrame:
     return _described(rows, _describe_picture, _PICTURE_FIELDS, "image").drop("image")
 
@@ -146,14 +170,14 @@ def resize_shorter_side(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frames as floats from 0 to 1, and the checksum of the pixels restored from those."""
-    scaled = inputs.frames(spark, data_dir).withColumn("tensor", images.scale_pixels("image"))
-    return _with_tensor_facts(scaled, "tensor").select(
+    frames, scaled = inputs.frames(spark, data_dir), images.scale_pixels("image")
+    return _described(frames, _describe_round_trip, _INPUT_FIELDS, scaled).select(
         "frame_id",
         "n_values",
         "min_value",
         "max_value",
         (F.col("value_sum") / F.col("n_values")).alias("mean_value"),
-        F.sha2(images.restore_pixels("tensor")["rgb"], 256).alias("restored_sha256"),
+        F.col("pixel_sha256").alias("restored_sha256"),
     )
 
 
@@ -172,11 +196,12 @@ def normalize_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preprocess_presets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decodable file as a network input under each of the three presets."""
-    rows = inputs.pictures(spark, data_dir).withColumn("preset", F.explode(F.lit(list(PRESETS))))
-    prepared = images.preprocess("image", F.col("preset"))
-    described = _described(rows, _describe_input, f"{_PICTURE_FIELDS}, {_TENSOR_FIELDS}", prepared)
+    rows = inputs.pictures(spark, data_dir)
+    prepared = images.preprocess_each("image", list(PRESETS))
+    described = _each_described(rows, _describe_input, _INPUT_FIELDS, prepared)
+    preset = F.get(F.lit(list(PRESETS)), "position").alias("preset")
     checksum = F.col("pixel_sha256").alias("resized_sha256")
-    return described.select("path", "preset", checksum, "min_value", "max_value", "weighted_sum")
+    return described.select("path", preset, checksum, "min_value", "max_value", "weighted_sum")
 
 
 def random_resized_crop(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,25 +225,29 @@ def color_jitter(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("frame_id", "jitter.*", *_COLOURS)
 
 
-def _pictures_per_epoch(labelled: DataFrame) -> tuple[DataFrame, Draws]:
+def _per_epoch(
+    labelled: DataFrame, augment: Callable, describe: Callable, fields: str
+) -> DataFrame:
     decoded = decoding.decode_images(labelled, "drop").select("path", "label", "image")
-    return augmentation.for_each_epoch(decoded, _EPOCHS), Draws("path", epoch=F.col("epoch"))
+    rows = _each_described(augment(decoded, Draws("path"), _EPOCHS), describe, fields, "inputs")
+    rows = rows.withColumns(
+        {"epoch": F.col("position") + 1, "choice": F.get("choices", "position")}
+    )
+    return rows.select("path", "epoch", "label", "choice.*", "facts.*")
 
 
 def augment_cnn_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What CNN training sees of each picture in five epochs, with the choices behind it."""
-    rows, draws = _pictures_per_epoch(inputs.flat_training_files(spark, data_dir))
-    augmented = augmentation.augment_for_cnn(rows, draws)
-    described = _described(augmented, _mean_colour_on_left, _COLOUR_FIELDS, "tensor")
-    choices = [*_crop_box(), "flipped", "jitter.*"]
-    return described.select("path", "epoch", "label", *choices, *_COLOURS)
+    labelled = inputs.flat_training_files(spark, data_dir)
+    rows = _per_epoch(labelled, augmentation.cnn_epoch_inputs, _mean_colour_on_left, _COLOUR_FIELDS)
+    return rows.select("path", "epoch", "label", *_crop_box(), "flipped", "jitter.*", *_COLOURS)
 
 
 def augment_head_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What last-layer training sees of each picture in five epochs."""
-    rows, draws = _pictures_per_epoch(inputs.labelled_tree_files(spark, data_dir))
-    described = _with_picture_facts(augmentation.augment_for_head(rows, draws))
-    return described.select("path", "epoch", "label", "flipped", "pixel_sha256")
+    labelled = inputs.labelled_tree_files(spark, data_dir)
+    rows = _per_epoch(labelled, augmentation.head_epoch_inputs, _describe_resized, _PICTURE_FIELDS)
+    return rows.select("path", "epoch", "label", "flipped", "pixel_sha256")
 
 
 def _pad_to_square(picture: np.ndarray) -> np.ndarray:
