@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from imageframe.functions.paths import base_name, folder_of, lower_ascii
+from imageframe.functions.paths import base_name, folder_of, lower_for
 
 # A label is a position in this list.
 CLASS_NAMES = ("cat", "dog")
@@ -42,7 +42,7 @@ def label_by_name_or_folder(
     Case is ignored. Classes are tried in order, so ``dogs-and-cats/dog.1.jpg`` is a cat. A file
     without a class gets null, or stops the job with its name if ``strict``.
     """
-    name, parent = lower_ascii(base_name(path)), lower_ascii(base_name(folder_of(path)))
+    name, parent = (lower_for(base_name(of), "".join(classes)) for of in (path, folder_of(path)))
     choices = [
         F.when(name.startswith(word) | parent.contains(word), label)
         for label, word in enumerate(map(str.lower, classes))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import string
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,24 +30,61 @@ def depth(path: Column | str = "path") -> Column:
     return F.length(path) - F.length(F.replace(path, F.lit("/")))
 
 
-def lower_ascii(text: Column) -> Column:
-    """The text with A to Z in lower case.
+def lower_for(text: Column, wanted: str) -> Column:
+    """The text in lower case, as far as a comparison with the letters of ``wanted`` needs it.
 
-    That is enough for suffixes and class names, and spares every executor the seconds that
-    ``lower`` spends on building its Unicode tables.
+    A to Z are mostly enough, which spares every executor the seconds that ``lower`` spends on
+    building its Unicode tables.
     """
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    if wanted.isascii():
+        return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.lower(text)
 
 
-def suffix(path: Column | str = "path") -> Column:
-    """The lower-case text after the base name's last dot; null if only a leading dot or none."""
+def suffix(path: Column | str = "path", suffixes: str = JPEG_SUFFIXES) -> Column:
+    """The text after the base name's last dot, lower-cased for a comparison with ``suffixes``.
+
+    Null if there is only a leading dot or none.
+    """
     name = base_name(path)
-    return F.when(F.locate(".", name, 2) > 0, lower_ascii(F.substring_index(name, ".", -1)))
+    return F.when(F.locate(".", name, 2) > 0, lower_for(F.substring_index(name, ".", -1), suffixes))
 
 
 def has_suffix(suffixes: str = JPEG_SUFFIXES, path: Column | str = "path") -> Column:
     """Whether the suffix is in a ``|``-separated list, ignoring case."""
-    return suffix(path).isin(suffixes.lower().split("|"))
+    return suffix(path, suffixes).isin(suffixes.lower().split("|"))
+
+
+def _without_braces(pattern: str) -> Iterator[str]:
+    choice = re.search(r"(?<!\\)\{([^{}]*)\}", pattern)
+    if choice is None:
+        yield pattern
+        return
+    for option in choice[1].split(","):
+        yield from _without_braces(pattern[: choice.start()] + option + pattern[choice.end() :])
+
+
+def _name_regex(pattern: str) -> str:
+    def translate(part: re.Match) -> str:
+        if part[2]:
+            return f"[{'^' * len(part[1])}{part[2]}]"
+        return {"*": "[^/]*", "?": "[^/]"}.get(part[0], re.escape(part[0][-1]))
+
+    return re.sub(r"(?s)\[([!^]?)([^]]+)\]|\\?.", translate, pattern)
+
+
+def matches_pattern(pattern: str, path: Column | str = "path", *, so_far: bool = False) -> Column:
+    """Whether a path, or a folder above it, matches a pattern with ``*?[]{}`` as Hadoop reads them.
+
+    With ``so_far``, it is enough that something below the path could match.
+    """
+
+    def prepend(rest: str, name: str) -> str:
+        return f"{name}(/{rest})?" if so_far or rest == ".*" else f"{name}/{rest}"
+
+    levels = (reversed(plain.strip("/").split("/")) for plain in _without_braces(pattern))
+    choices = (reduce(prepend, map(_name_regex, names), ".*") for names in levels)
+    return F.rlike(path, F.lit(rf"(?s)\A({'|'.join(choices)})\z"))
 
 
 def is_jpeg_named(path: Column | str = "path") -> Column:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +18,7 @@ BYTES_PER_TASK = 128 << 20
 MAX_BROADCAST_ROWS = 2_000_000
 
 _ENOUGH_SPLITS_PER_CORE = 4
+_MAX_NAMED_FILES = 100_000
 
 
 def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
@@ -58,6 +60,35 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows.hint("merge")
 
 
+def split_by_filter(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in the one-column table ``keys``, and those whose key is not.
+
+    ``rows`` are not shuffled. The test is a Bloom filter with one hash function, broadcast as at
+    most :data:`MAX_BROADCAST_ROWS` words of 64 bits however many keys there are.
+    """
+    code = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(code, 6), F.lit(MAX_BROADCAST_ROWS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), code.bitwiseAND(63).cast("int"))
+    words = keys.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    tested = rows.select("*", word).join(F.broadcast(cut_lineage(words)), "_word", "left")
+    is_hit = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return tested.filter(is_hit).select(rows.columns), tested.filter(~is_hit).select(rows.columns)
+
+
+def in_files_of(scan: DataFrame, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A file scan without those files in which ``wanted`` keeps no row, which are then not opened.
+
+    Anything but a file scan is returned whole, as is one with too many such files to name.
+    """
+    try:
+        file = scan.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        return scan
+    needed = wanted(scan.withColumn("_file", file)).select("_file").distinct()
+    names = [name for (name,) in needed.limit(_MAX_NAMED_FILES + 1).collect()]
+    return scan if len(names) > _MAX_NAMED_FILES else scan.filter(file.isin(names))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several passes; lost parts are computed again."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.operators.decoding import decode_images
@@ -15,7 +15,7 @@ from imageframe.sinks.archive_store import store_archives
 from imageframe.sinks.members import MemberTable
 from imageframe.sources.archives import (
     describe_archives,
-    explode_tar,
+    digest_members,
     first_deliveries,
     is_member,
     unpack_archives,
@@ -25,11 +25,6 @@ from imageframe.sources.archives import (
 from imageframe.sources.tables import read_table
 
 
-def _size_and_checksum() -> list[Column]:
-    n_bytes = F.length("content").cast("long")
-    return [n_bytes.alias("n_bytes"), F.sha2("content", 256).alias("sha256")]
-
-
 def describe_members(members: DataFrame) -> DataFrame:
     """The rows of a ``MemberTable`` with a checksum in place of the bytes."""
     return members.withColumn("sha256", F.sha2("content", 256)).drop("content")
@@ -66,8 +61,8 @@ INGEST_ARCHIVES_SQL = """
 
 def explode_tar_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every regular file in every readable delivery."""
-    members = explode_tar(inputs.deliveries(spark, data_dir).drop("delivered_at"))
-    return members.select("delivery_id", "member_idx", "uri", "path", *_size_and_checksum())
+    members = digest_members(inputs.deliveries(spark, data_dir).drop("delivered_at"))
+    return members.select("delivery_id", "member_idx", "uri", "path", "n_bytes", "sha256")
 
 
 def unreadable_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +110,8 @@ def pack_image_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack each dataset's ``images`` folder into a tar, and list the members as read back."""
     loose = read_table(spark, data_dir, "image_files")
     manifest = tar.pack_image_folders(loose, scratch_folder(spark, "packed")).manifest
-    return explode_tar(manifest).select(
-        "dataset",
-        (F.col("members_before") + F.col("member_idx")).cast("int").alias("member_idx"),
-        F.col("path").alias("member_name"),
-        *_size_and_checksum(),
-    )
+    name = F.col("path").alias("member_name")
+    return digest_members(manifest).select("dataset", "member_idx", name, "n_bytes", "sha256")
 
 
 PACK_IMAGE_FOLDERS_SQL = f"""
@@ -139,4 +130,4 @@ def pack_tar_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the whole collection into shards of up to 512 files, and list them as read back."""
     loose = read_table(spark, data_dir, "image_files")
     manifest = tar.pack_tar_shards(loose, scratch_folder(spark, "shards")).manifest
-    return explode_tar(manifest).select("path", "shard", "member_idx", *_size_and_checksum())
+    return digest_members(manifest).select("path", "shard", "member_idx", "n_bytes", "sha256")

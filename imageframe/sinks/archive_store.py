@@ -32,6 +32,8 @@ def _store(target: str, delivery_id: int, source: bytes | str) -> Iterator[tuple
     receipt = f"{folder}/.{name}.delivery"
     is_new = not files.exists(target)
     if is_new:
+        if isinstance(source, str) and not files.exists(source):
+            raise FileNotFoundError(f"Executors cannot see {source}; upload it to shared storage")
         # The receipt goes first, so that no archive of ours is ever without one.
         files.write_bytes(receipt, str(delivery_id).encode())
         with files.create_file(target) as sink:

@@ -22,7 +22,6 @@ from imageframe.storage.tables import arrow_table, as_struct, write_parquet
 from imageframe.storage.versions import VersionedFolder
 
 MAX_SHARD_MEMBERS = 512
-MAX_ARCHIVE_BYTES = 64 << 30
 
 _SHARD_NAME = "shard-%06d-%04d.tar"
 _WRITTEN = "archive string, location string, first_name string, n_members int, n_bytes bigint"
@@ -71,19 +70,21 @@ def pack_tar_shards(
     manifest lists ``shard``, ``location``, ``n_members`` and ``n_bytes``.
     """
     spark = image_files.sparkSession
-    present = image_files.filter(F.isnotnull("content"))
     number = F.floor(position_in_partition() / max_members)
-    members = (
-        present.select(F.col("path").alias("name"), "content")
-        .coalesce(max(1, math.ceil(present.count() / max_members)))
-        .sortWithinPartitions("name")
-        .withColumn("archive", F.format_string(_SHARD_NAME, F.spark_partition_id(), number))
-    )
     with VersionedFolder(spark, output).replace() as folder:
+        missing = _report_missing(image_files, folder)
+        n_present = image_files.count() - missing.count()
+        members = (
+            image_files.filter(F.isnotnull("content"))
+            .select(F.col("path").alias("name"), "content")
+            .coalesce(max(1, math.ceil(n_present / max_members)))
+            .sortWithinPartitions("name")
+            .withColumn("archive", F.format_string(_SHARD_NAME, F.spark_partition_id(), number))
+        )
         shards = _write_members(members, lambda name: f"{folder}/{name}", tar.END_OF_ARCHIVE)
         shards = shards.withColumnRenamed("archive", "shard").drop("first_name")
         manifest = write_parquet(shards, f"{folder}/_manifest")
-        return Packed(manifest, _report_missing(image_files, folder))
+        return Packed(manifest, missing)
 
 
 def _splice(location: str, segments: list[str]) -> Iterator[tuple]:
@@ -94,7 +95,7 @@ def _splice(location: str, segments: list[str]) -> Iterator[tuple]:
     yield location, files.stat(location).size
 
 
-def _plan_volumes(segments: DataFrame, folder: str, max_bytes: int) -> DataFrame:
+def _plan_volumes(segments: DataFrame, folder: str, max_bytes: float) -> DataFrame:
     """Group each dataset's segments, of which there is at most one per task, into archives."""
     earlier = (
         Window.partitionBy("archive")
@@ -121,14 +122,15 @@ def pack_image_folders(
     image_files: DataFrame,
     output: str,
     subfolder: str = "images",
-    max_archive_bytes: int = MAX_ARCHIVE_BYTES,
+    max_archive_bytes: int | None = None,
 ) -> Packed:
     """Pack the visible ``.jpg`` files directly in each ``<dataset>/<subfolder>/`` into one tar.
 
     A range shuffle sorts the files and splits a large dataset over many tasks, each of which
-    encodes one segment; the segments are then joined by plain copying. So that no task copies
-    without bound, a dataset beyond about ``max_archive_bytes`` continues in numbered archives.
-    The manifest lists ``dataset``, ``members_before``, ``n_members``, ``location``, ``n_bytes``.
+    encodes one segment; the segments are then joined by plain copying. Only if
+    ``max_archive_bytes`` is given does a dataset beyond about that size continue in numbered
+    archives. The manifest lists ``dataset``, ``members_before``, ``n_members``, ``location``,
+    ``n_bytes``.
     """
     spark = image_files.sparkSession
     base_name = paths.base_name()
@@ -146,7 +148,7 @@ def pack_image_folders(
 
     with VersionedFolder(spark, output).replace() as folder, files.working_folder(folder) as work:
         segments = _write_members(members, lambda _: f"{work}/{uuid.uuid4().hex}", ending=b"")
-        volumes = rebalance(_plan_volumes(segments, folder, max_archive_bytes))
+        volumes = rebalance(_plan_volumes(segments, folder, max_archive_bytes or math.inf))
         archives = expand_rows(
             volumes, _splice, ["location", "segments"], "location string, n_bytes bigint"
         )

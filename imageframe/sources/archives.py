@@ -9,18 +9,21 @@ from __future__ import annotations
 import hashlib
 import itertools
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.functions.codec import compression
+from imageframe.functions.paths import matches_pattern
 from imageframe.operators.batches import expand_rows
 from imageframe.operators.partitioning import (
     BYTES_PER_TASK,
-    broadcast_if_small,
+    MAX_BROADCAST_ROWS,
+    in_files_of,
     rebalance,
+    split_by_filter,
     task_count,
 )
 from imageframe.runtime import cut_lineage
@@ -29,16 +32,34 @@ from imageframe.storage import files, tar
 from imageframe.storage.tables import small_frame
 
 _UNPACKED = "readable boolean, member_idx int, path string, content binary"
+_DIGESTED = "readable boolean, member_idx int, path string, n_bytes bigint, sha256 string"
 _RUN = "location string, n_bytes bigint, run_offset bigint, run_start int, run_length int"
 # The members of a smaller archive wait in memory until its end has been checked.
 _HELD_BYTES = 64 << 20
+# The drafts, receipts and bookkeeping folders that this library leaves beside archives.
+_OWN_FILES = (
+    r"(\A|/)(\.[0-9a-f]{32}\.draft\z|\.[^/]+\.delivery\z"
+    r"|_(committed|manifest|missing|work-[0-9a-f]{32})/)"
+)
+
+MemberReader = Callable[..., Iterator[tuple]]
+
+
+def _list_matches(spark: SparkSession, source: str) -> DataFrame:
+    root = re.split(r"[*?\[{]", source)[0].rpartition("/")[0]
+    pattern = source[len(root) + 1 :]
+    listing = list_files(spark, f"{root}/", recursive=matches_pattern(pattern, so_far=True))
+    matches = listing.filter(matches_pattern(pattern))
+    if matches.isEmpty():
+        raise FileNotFoundError(f"No file matches {source}")
+    return matches
 
 
 def list_archives(spark: SparkSession, source: str) -> DataFrame:
     """Describe one archive file, the files below a folder or those matching a pattern.
 
     Each file is a delivery whose ``uri`` is its path below the source folder and whose time is its
-    modification time. Hidden files are left out, as are empty ones under a pattern.
+    modification time. Only the library's own drafts, receipts and manifests are left out.
     """
     source = files.qualify(spark, source)
     found = files.stat(source)
@@ -46,20 +67,11 @@ def list_archives(spark: SparkSession, source: str) -> DataFrame:
         row = (found.base_name, source, found.mtime, found.size)
         schema = "path string, location string, modified_at timestamp, size_bytes bigint"
         listing = small_frame(spark, [row], schema)
-    elif files.exists(source):
-        listing = list_files(spark, source).filter(~F.col("path").rlike(r"(\A|/)[._]"))
     else:
-        fixed_part = re.split(r"[*?\[{]", source)[0].rpartition("/")[0]
-        listing = (
-            spark.read.format("binaryFile")
-            .load(source)
-            .select(
-                F.substr("path", F.lit(len(fixed_part) + 2)).alias("path"),
-                F.col("path").alias("location"),
-                F.col("modificationTime").alias("modified_at"),
-                F.col("length").alias("size_bytes"),
-            )
-        )
+        listing = list_files(
+            spark, source
+        ) if files.exists(source) else _list_matches(spark, source)
+        listing = listing.filter(~F.col("path").rlike(_OWN_FILES))
     return listing.select(
         F.xxhash64("location", "modified_at").alias("delivery_id"),
         F.col("path").alias("uri"),
@@ -96,11 +108,6 @@ class _Measured(NamedTuple):
         return cls(rows, total or 0, largest or 0)
 
 
-def partitions_for(archives: DataFrame) -> int:
-    """Eight tasks, or as many more as the cluster and the archives' total size call for."""
-    return task_count(archives.sparkSession, _Measured.of(archives).total)
-
-
 def _checksum_and_start(location: str) -> Iterator[tuple]:
     with files.open_file(location) as source:
         yield hashlib.file_digest(source, "sha256").hexdigest(), source.read_at(8, 0)
@@ -122,47 +129,73 @@ def delivery_order(*carried: Column) -> Column:
     return F.struct("delivered_at", "delivery_id", *carried)
 
 
-def first_deliveries(deliveries: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+def first_deliveries(
+    deliveries: DataFrame,
+    skip: DataFrame | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
     """Each uri's earliest delivery that arrived at all, but for the uris in ``skip``.
 
-    Adds its ``n_bytes``, and ``n_skipped`` for the later ones. The choice is a partial aggregate
-    over ids and times, so a uri delivered millions of times is no burden, and the archives' bytes
-    are joined to it by their unique id.
+    Adds its ``n_bytes``, and ``n_skipped`` for the later ones. Of a table's files, only those that
+    hold a uri outside ``skip`` have their content read. The choice is a partial aggregate over ids
+    and times, so a uri delivered millions of times is no burden. Up to ``max_broadcast_rows``
+    choices are broadcast; beyond that, hardly any bytes but those of repeated uris are shuffled.
     """
-    first = F.min(delivery_order(_size(deliveries).alias("n_bytes")))
-    arrived = deliveries.filter(F.isnotnull(payload_column(deliveries)))
-    chosen = arrived.groupBy("uri").agg(first.alias("first"), (F.count("*") - 1).alias("n_skipped"))
+
+    def pending(rows: DataFrame) -> DataFrame:
+        return rows if skip is None else rows.join(skip, "uri", "left_anti")
+
     if skip is not None:
-        chosen = chosen.join(skip, "uri", "left_anti")
-    chosen = chosen.select("first.delivery_id", "first.n_bytes", "n_skipped")
-    return deliveries.drop("n_bytes").join(broadcast_if_small(chosen), "delivery_id")
+        deliveries = in_files_of(deliveries, pending)
+    size, has_arrived = _size(deliveries).alias("n_bytes"), F.isnotnull(payload_column(deliveries))
+    per_uri = deliveries.filter(has_arrived).groupBy("uri")
+    chosen = per_uri.agg(
+        F.min(delivery_order(size)).alias("first"), (F.count("*") - 1).alias("n_skipped")
+    )
+    chosen = cut_lineage(pending(chosen).select("first.delivery_id", "first.n_bytes", "n_skipped"))
+    if chosen.count() <= max_broadcast_rows:
+        return deliveries.drop("n_bytes").join(F.broadcast(chosen), "delivery_id")
+
+    uncontested = chosen.filter(F.col("n_skipped") == 0)
+    others = deliveries.select("delivery_id").join(uncontested, "delivery_id", "left_anti")
+    doubtful, plain = split_by_filter(deliveries, others)
+    joined = doubtful.drop("n_bytes").join(chosen.hint("merge"), "delivery_id")
+    return joined.unionByName(plain.withColumns({"n_bytes": size, "n_skipped": F.lit(0)}))
 
 
-def _checked_members(source: bytes | str) -> Iterable[tuple[str, bytes | None]] | None:
+def _checked_members(source: bytes | str, read: MemberReader) -> Iterable[tuple] | None:
     """An archive's members, or None if it is damaged; a large one is read twice to find out."""
     held, n_bytes = [], 0
     try:
-        for name, content in tar.read_members(source):
-            n_bytes += 512 + len(content or b"")
+        for member in read(source):
+            n_bytes += 512 + len(member[-1])
             if n_bytes <= _HELD_BYTES:
-                held.append((name, content))
+                held.append(member)
     except tar.DAMAGE:
         return None
-    return held if n_bytes <= _HELD_BYTES else tar.read_members(source)
+    return held if n_bytes <= _HELD_BYTES else read(source)
 
 
 def unpack_one(
-    source: bytes | str | None, offset: int = 0, start: int = 0, length: int | None = None
+    source: bytes | str | None,
+    offset: int = 0,
+    start: int = 0,
+    length: int | None = None,
+    read: MemberReader = tar.read_members,
 ) -> Iterator[tuple]:
     """The rows of :func:`unpack_archives` for one archive, or for one run of its members."""
     if length is not None:
-        members = itertools.islice(tar.read_members(source, offset), length)
+        members = itertools.islice(read(source, offset), length)
     else:
-        members = None if source is None else _checked_members(source)
+        members = None if source is None else _checked_members(source, read)
     if start == 0:
         yield members is not None, None, None, None
-    for index, (name, content) in enumerate(members or (), start):
-        yield True, index, name, content
+    for index, member in enumerate(members or (), start):
+        yield True, index, *member
+
+
+def _digest_one(*piece: object) -> Iterator[tuple]:
+    return (row for row in unpack_one(*piece, read=tar.digest_members) if row[1] is not None)
 
 
 def _divided(archives: DataFrame, run_bytes: int) -> _Measured:
@@ -182,12 +215,14 @@ def _divided(archives: DataFrame, run_bytes: int) -> _Measured:
     return _Measured.of(cut_lineage(runs))
 
 
-def _unpack(pieces: DataFrame, n_bytes: int = 0) -> DataFrame:
+def _unpack(
+    pieces: DataFrame, n_bytes: int = 0, expand: Callable = unpack_one, added: str = _UNPACKED
+) -> DataFrame:
     if payload_column(pieces) == "location":
         pieces = rebalance(pieces, n_bytes=n_bytes)
     run = [name for name in ("run_offset", "run_start", "run_length") if name in pieces.columns]
     arguments = [payload_column(pieces), *run]
-    return expand_rows(pieces.drop("n_bytes"), unpack_one, arguments, _UNPACKED)
+    return expand_rows(pieces.drop("n_bytes"), expand, arguments, added)
 
 
 def unpack_archives(archives: DataFrame, run_bytes: int = BYTES_PER_TASK) -> DataFrame:
@@ -195,7 +230,8 @@ def unpack_archives(archives: DataFrame, run_bytes: int = BYTES_PER_TASK) -> Dat
 
     An archive's own row has a null ``member_idx`` and says whether it is ``readable``. Its files
     are numbered from 0 and bring their ``path`` and ``content``. An archive that cannot be read to
-    its end has no files. Other columns are repeated on every row.
+    its end has no files. Other columns are repeated on every row. A file that is too large for a
+    Spark cell stops the job with its name; :func:`digest_members` takes files of any size.
 
     An uncompressed archive file larger than ``run_bytes`` is unpacked by many tasks at once.
     """
@@ -205,6 +241,17 @@ def unpack_archives(archives: DataFrame, run_bytes: int = BYTES_PER_TASK) -> Dat
     return _unpack(pieces.rows, pieces.total)
 
 
+def _dealing_limit(pieces: _Measured, run_bytes: int) -> int | None:
+    n_cores = task_count(pieces.rows.sparkSession)
+    is_small = pieces.total <= n_cores * run_bytes
+    return None if is_small else max(2 * run_bytes, pieces.total // (4 * n_cores))
+
+
+def dealing_limit(archives: DataFrame, run_bytes: int = BYTES_PER_TASK) -> int | None:
+    """The size above which :func:`unpack_evenly` deals out an archive; None if it deals out all."""
+    return _dealing_limit(_Measured.of(archives), run_bytes)
+
+
 def unpack_evenly(
     archives: DataFrame, partitions: int | None = None, run_bytes: int = BYTES_PER_TASK
 ) -> DataFrame:
@@ -217,10 +264,10 @@ def unpack_evenly(
     """
     if partitions is not None:
         return rebalance(unpack_archives(archives, run_bytes), partitions)
-    pieces, n_cores = _divided(archives, run_bytes), task_count(archives.sparkSession)
-    if pieces.total <= n_cores * run_bytes:
+    pieces = _divided(archives, run_bytes)
+    limit = _dealing_limit(pieces, run_bytes)
+    if limit is None:
         return rebalance(_unpack(pieces.rows))
-    limit = max(2 * run_bytes, pieces.total // (4 * n_cores))
     if pieces.largest <= limit:
         return _unpack(pieces.rows, pieces.total)
     is_large = F.coalesce(_size(pieces.rows) > limit, F.lit(False))
@@ -239,6 +286,14 @@ def explode_tar(archives: DataFrame) -> DataFrame:
     return unpack_archives(archives).filter(is_member()).drop("readable")
 
 
+def digest_members(archives: DataFrame) -> DataFrame:
+    """:func:`explode_tar` with each file's ``n_bytes`` and ``sha256`` in place of its content."""
+    if payload_column(archives) == "content":
+        return _unpack(archives, 0, _digest_one, _DIGESTED)
+    pieces = _divided(archives, BYTES_PER_TASK)
+    return _unpack(pieces.rows, pieces.total, _digest_one, _DIGESTED)
+
+
 def unreadable_archives(unpacked: DataFrame) -> DataFrame:
     """The archives that :func:`unpack_archives` could not read."""
     return unpacked.filter(~F.col("readable")).drop("readable", "member_idx", "path", "content")

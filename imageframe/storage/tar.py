@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import lzma
 import tarfile
 import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import IO
 
 from imageframe.storage import files
 
@@ -24,10 +26,22 @@ DAMAGE = (
     RecursionError,
     ValueError,
 )
-# A Spark row holds less than 2 GiB; a larger member is listed without its content.
-MAX_MEMBER_BYTES = 2000 << 20
-# tarfile reserves whatever size a header for long names or attributes claims.
-_MAX_EXTENDED_HEADER_BYTES = 16 << 20
+# A Spark row holds less than 2 GiB.
+CELL_BYTES = 2000 << 20
+
+_EXTENDED_HEADERS = (
+    tarfile.GNUTYPE_LONGNAME,
+    tarfile.GNUTYPE_LONGLINK,
+    tarfile.XHDTYPE,
+    tarfile.XGLTYPE,
+    tarfile.SOLARIS_XHDTYPE,
+)
+# tarfile reserves whatever size such a header claims, so a larger claim is first checked.
+_TRUSTED_HEADER_BYTES = 16 << 20
+
+
+class MemberTooLargeError(RuntimeError):
+    """The bytes of a file in a sound archive were asked for, but no Spark cell can hold them."""
 
 
 class _StoredFile(io.RawIOBase):
@@ -72,10 +86,19 @@ class _StrictHeader(tarfile.TarInfo):
     @classmethod
     def frombuf(cls, buf: bytes, encoding: str, errors: str) -> tarfile.TarInfo:
         header = super().frombuf(buf, encoding, errors)
-        if header.size < 0 or (not header.isreg() and header.size > _MAX_EXTENDED_HEADER_BYTES):
-            raise tarfile.ReadError("impossible size in header")
+        if header.size < 0:
+            raise tarfile.ReadError("negative size in header")
         return header
 
+    def _proc_member(self, archive: tarfile.TarFile) -> tarfile.TarInfo:
+        if self.type in _EXTENDED_HEADERS and self.size > _TRUSTED_HEADER_BYTES:
+            start = archive.fileobj.tell()
+            archive.fileobj.seek(start + self.size - 1)
+            if not archive.fileobj.read(1):
+                raise tarfile.ReadError("header runs past the end of the archive")
+            archive.fileobj.seek(start)
+        return super()._proc_member(archive)
+
     @classmethod
     def fromtarfile(cls, archive: tarfile.TarFile) -> tarfile.TarInfo:
         try:
@@ -92,9 +115,8 @@ def _open(source: bytes | str, mode: str, offset: int = 0) -> Iterator[tarfile.T
     stream = io.BufferedReader(_StoredFile(source), 1 << 20) if is_stored else io.BytesIO(source)
     with stream:
         stream.seek(offset)
-        yield tarfile.open(
-            fileobj=stream, mode=mode, tarinfo=_StrictHeader, encoding="utf-8", errors="replace"
-        )
+        names = {"encoding": "utf-8", "errors": "backslashreplace"}
+        yield tarfile.open(fileobj=stream, mode=mode, tarinfo=_StrictHeader, **names)
 
 
 def _regular_files(archive: tarfile.TarFile) -> Iterator[tarfile.TarInfo]:
@@ -106,20 +128,40 @@ def _regular_files(archive: tarfile.TarFile) -> Iterator[tarfile.TarInfo]:
             yield member
 
 
-def read_members(source: bytes | str, offset: int = 0) -> Iterator[tuple[str, bytes | None]]:
-    """The name and content of each regular file in an archive, given as bytes or by location.
-
-    Compression is recognised from the bytes. Raises one of :data:`DAMAGE`, possibly after some
-    members, unless the archive can be read up to its end mark and its checksum holds.
-    """
+def _open_members(source: bytes | str, offset: int) -> Iterator[tuple[tarfile.TarInfo, IO[bytes]]]:
     with _open(source, "r:" if offset else "r:*", offset) as archive:
         for member in _regular_files(archive):
-            fits = member.size <= MAX_MEMBER_BYTES
-            yield member.name, archive.extractfile(member).read() if fits else None
+            yield member, archive.extractfile(member)
         while archive.fileobj.read(1 << 16):
             pass
 
 
+def read_members(source: bytes | str, offset: int = 0) -> Iterator[tuple[str, bytes]]:
+    """The name and content of each regular file in an archive, given as bytes or by location.
+
+    Compression is recognised from the bytes, and bytes of a name that are not UTF-8 show as
+    backslash escapes. Raises one of :data:`DAMAGE`, possibly after some members, unless the archive
+    can be read up to its end mark and its checksum holds.
+    """
+    members = _open_members(source, offset)
+    for member, content in members:
+        if member.size > CELL_BYTES:
+            # Reading on tells a large member from a forged size, which is mere damage.
+            for _ in members:
+                pass
+            raise MemberTooLargeError(f"{member.name} has {member.size} bytes, too many for a cell")
+        yield member.name, content.read()
+
+
+def digest_members(source: bytes | str, offset: int = 0) -> Iterator[tuple[str, int, str]]:
+    """:func:`read_members` with length and SHA-256 for the content, which may be of any size."""
+    for member, content in _open_members(source, offset):
+        checksum = hashlib.sha256()
+        while block := content.read(1 << 16):
+            checksum.update(block)
+        yield member.name, member.size, checksum.hexdigest()
+
+
 def member_runs(location: str, run_bytes: int) -> list[tuple[int, int, int]]:
     """Divide an uncompressed archive into runs of whole members, reading only their headers.
 

@@ -18,6 +18,7 @@ from imageframe.sinks.archive_store import store_archives
 from imageframe.sinks.members import MemberTable
 from imageframe.sinks.tar import pack_image_folders, pack_tar_shards
 from imageframe.sources import archives as source
+from imageframe.storage import tar as tar_format
 from imageframe.storage.tar import END_OF_ARCHIVE, encode_member
 from imageframe.storage.versions import VersionedFolder
 from tests import brute_force as brute
@@ -147,6 +148,22 @@ def test_a_forged_size_makes_an_archive_unreadable(kind, size):
         assert list(source.unpack_one(content)) == [(False, None, None, None)]
 
 
+def test_a_member_too_large_for_a_cell_is_digested_or_named_but_never_lost(monkeypatch):
+    monkeypatch.setattr(tar_format, "CELL_BYTES", 500)
+    whole = tar(THREE_FILES, "gz")
+    digests = [(name, len(content), brute.sha256(content)) for name, content in THREE_FILES]
+    assert list(tar_format.digest_members(whole)) == digests
+    with pytest.raises(tar_format.MemberTooLargeError, match="a.jpg has 700 bytes"):
+        list(source.unpack_one(whole))
+    assert list(source.unpack_one(whole[:-4])) == [(False, None, None, None)]
+
+
+def test_a_huge_header_is_read_if_it_is_there_and_odd_names_stay_distinct():
+    members = [("n" * (17 << 20), b"1"), ("caf\udce9", b"2"), ("caf\udce8", b"3")]
+    names = [name for name, _ in tar_format.read_members(tar(members, "gz", tarfile.GNU_FORMAT))]
+    assert len(names[0]) == 17 << 20 and names[1:] == [r"caf\xe9", r"caf\xe8"]
+
+
 def test_an_archive_too_large_to_hold_is_still_all_or_nothing(monkeypatch):
     monkeypatch.setattr(source, "_HELD_BYTES", 100)
     whole = tar(THREE_FILES, "gz")
@@ -193,10 +210,12 @@ def test_a_storage_failure_is_not_taken_for_a_bad_archive(spark, tmp_path):
 
 
 def test_archives_are_found_by_file_folder_or_pattern(spark, tmp_path):
-    names = ["a 1.tar", "b.tgz", "deep/c.tar", ".draft", "_work/d.tar"]
+    names = ["a 1.tar", "_DSC.tar", "b.tgz", "deep/c.tar", "_2025/b.tar", ".hidden"]
+    own = [f".{'0' * 32}.draft", ".b.tgz.delivery", f"_work-{'0' * 32}/d.tar", "v/_manifest/d.tar"]
     content = tar(THREE_FILES, "xz")
-    folder = write_files(tmp_path, dict.fromkeys(names, content))
-    expected = {"/b.tgz": ["b.tgz"], "": names[:3], "/*.tar": names[:1], "/de*/c.t?r": names[2:3]}
+    folder = write_files(tmp_path, dict.fromkeys(names + own, content))
+    expected = {"/b.tgz": ["b.tgz"], "": names, "/*.tar": names[:2], "/de*/c.t?r": names[3:4]}
+    expected["/{[!a-c]eep,_2*/b.tar}"] = names[3:5]
     for ending, uris in expected.items():
         found = source.list_archives(spark, folder + ending)
         assert_rows(source.explode_tar(found).groupBy("uri").count(), [(uri, 3) for uri in uris])
@@ -204,6 +223,21 @@ def test_archives_are_found_by_file_folder_or_pattern(spark, tmp_path):
         assert_rows(described, [(uri, len(content), brute.sha256(content), "xz") for uri in uris])
 
 
+def test_a_pattern_finds_empty_files_and_must_find_something(spark, tmp_path):
+    found = source.list_archives(spark, write_files(tmp_path, {"empty.tar": b""}) + "/*.tar")
+    assert source.unreadable_archives(source.unpack_archives(found)).first().uri == "empty.tar"
+    with pytest.raises(FileNotFoundError):
+        source.list_archives(spark, f"{tmp_path}/*.tgz")
+
+
+def test_a_source_that_executors_cannot_see_is_named(spark, tmp_path):
+    unseen = source.list_archives(spark, __file__).withColumn(
+        "location", F.lit(f"{tmp_path}/x.tar")
+    )
+    with pytest.raises(PythonException, match="upload it to shared storage"):
+        store_archives(unseen, str(tmp_path))
+
+
 def test_storing_again_adds_only_what_is_missing(spark, tmp_path):
     write_files(tmp_path, {"in/theirs.tar": b"theirs"})
     first = (1, "in/a.tar", march(2), b"first")
@@ -254,7 +288,7 @@ def test_shards_are_bounded_and_open_with_standard_tools(spark, tmp_path):
     assert_rows(packed.missing, [("d/lost",)])
 
 
-@pytest.mark.parametrize("max_bytes, several", [(1 << 30, False), (60_000, True)])
+@pytest.mark.parametrize("max_bytes, several", [(None, False), (60_000, True)])
 def test_a_dominant_dataset_is_packed_in_order(spark, tmp_path, max_bytes, several):
     contents = {f"big/images/{n}.jpg": bytes([n]) for n in range(200)}
     loose = files_frame(spark, {**contents, "small/images/a.jpg": b"", "none/images/a.jpg": None})

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from imageframe.operators import partitioning
 from imageframe.queries import files, images, reports, scoring
 from imageframe.sources.archives import first_deliveries
 from imageframe.sources.tables import read_table
-from tests.checks import physical_plan
+from tests.builders import add_to_table, march
+from tests.checks import assert_rows, physical_plan
 
 
 def names(queries):
@@ -78,6 +80,46 @@ def test_splitting_and_choosing_deliveries_shuffle_no_rows(spark, odd_dir):
     assert re.findall(r"\w*Exchange", plan) == ["BroadcastExchange"]
 
 
+def test_beyond_the_broadcast_limit_only_contested_archives_are_joined(spark, odd_dir):
+    deliveries = read_table(spark, odd_dir, "image_archives")
+    chosen = first_deliveries(deliveries, max_broadcast_rows=0)
+    joined, passed_on = re.split(r"\n   \+- ", physical_plan(chosen))
+    assert_rows(chosen, first_deliveries(deliveries))
+    assert "SortMergeJoin" in joined and set(
+        re.findall(r"\w*Exchange", passed_on)
+    ) == {"BroadcastExchange"}
+    doubtful, plain = partitioning.split_by_filter(spark.range(5000), spark.range(0, 5000, 50))
+    assert_rows(doubtful, spark.range(0, 5000, 50))
+    assert plain.count() == 4900
+
+
+def test_files_without_a_pending_archive_have_no_content_read(spark, tmp_path):
+    add_to_table(tmp_path, "image_archives", [(1, "old", march(1), bytes(range(256)) * 99)])
+    (old_file,) = tmp_path.glob("*/*.parquet")
+    content = pq.read_metadata(old_file).row_group(0).column(3)
+    # The test wrecks the content column of this file, so that reading it fails.
+    with old_file.open("r+b") as file:
+        file.seek(content.dictionary_page_offset)
+        file.write(b"\xff" * content.total_compressed_size)
+    add_to_table(tmp_path, "image_archives", [(2, "new", march(2), b"tar")])
+    deliveries = partitioning.spread(read_table(spark, tmp_path, "image_archives"))
+    for handled, pending in (("true", []), ("uri = 'old'", [(b"tar",)])):
+        skip = read_table(spark, tmp_path, "image_archives").filter(handled).select("uri")
+        assert_rows(first_deliveries(deliveries, skip).select("content"), pending)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        first_deliveries(deliveries)
+
+
+@names([images.preprocess_presets, images.augment_cnn_epochs, images.augment_head_epochs])
+def test_pictures_multiply_only_after_they_have_been_to_python(spark, odd_dir, query):
+    after, _, before = physical_plan(query(spark, odd_dir)).partition("ArrowEvalPython ")
+    assert "posexplode" in after and before.count("Generate ") == before.count("explode(array(")
+
+
+def test_scaled_pixels_stay_in_python(spark, odd_dir):
+    assert physical_plan(images.scale_pixels(spark, odd_dir)).count("ArrowEvalPython ") == 1
+
+
 def test_a_large_join_side_is_not_broadcast(spark):
     side = partitioning.broadcast_if_small(spark.range(10), max_rows=9)
     joined = spark.range(100).join(side, "id")
