@@ -1,17 +1,28 @@
 """Preprocessing, scoring and training as stages of a ``pyspark.ml.Pipeline``.
 
-The stages read rows of ``path`` and ``content``, as the folder sources give them.
+The stages read rows of ``path`` and ``content``, as the folder sources give them. A fitted
+``PipelineModel`` saves all its stages with their settings and weights under one location, and
+``PipelineModel.load`` needs nothing else.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Estimator, Model, Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imageframe.functions.images import preprocess
-from imageframe.functions.logits import argmax_class
+from imageframe.functions.logits import argmax_class, dog_probability
 from imageframe.functions.presets import INPUT_SIZE, TRAINING_PRESET
 from imageframe.models.checkpoints import Checkpoint, load_checkpoint
 from imageframe.models.layouts import ModelSpec
@@ -20,12 +31,94 @@ from imageframe.operators.decoding import decode_images
 from imageframe.operators.scoring import score_images
 from imageframe.plans.cnn_training import CNN_SETTINGS, CNN_SPEC, train_cnn
 from imageframe.plans.finetune import finetune_resnet
+from imageframe.plans.head_training import DEFAULT_L2
 from imageframe.runtime import scratch_folder
-from imageframe.training.heads import HEAD_SETTINGS
+from imageframe.training.heads import HEAD_SETTINGS, LinearHead
+from imageframe.training.newton import fit_logistic_per_group
 from imageframe.training.parallel import TrainingSettings
 
 
-class Preprocessor(Transformer):
+class SingleClassError(ValueError):
+    """The training rows lack cats or dogs, so no layer is the best one."""
+
+
+class _CheckpointWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        checkpoint = self.instance.checkpoint
+        self.saveMetadata(self.instance, path, self.sparkSession, {"model": checkpoint.spec.model})
+        checkpoint.save(self.sparkSession, f"{path}/checkpoint")
+
+
+class _CheckpointReader(DefaultParamsReader):
+    def load(self, path: str) -> _CheckpointStage:
+        metadata = self.loadMetadata(path, self.sparkSession)
+        checkpoint = load_checkpoint(self.sparkSession, f"{path}/checkpoint", metadata["model"])
+        return self.cls(checkpoint)._resetUid(metadata["uid"])
+
+
+class _CheckpointStage(Model, MLReadable, MLWritable):
+    """A stage that a checkpoint, with its preset and input size, defines completely."""
+
+    def __init__(self, checkpoint: Checkpoint) -> None:
+        super().__init__()
+        self.checkpoint = checkpoint
+
+    def write(self) -> _CheckpointWriter:
+        return _CheckpointWriter(self)
+
+    @classmethod
+    def read(cls) -> _CheckpointReader:
+        return _CheckpointReader(cls)
+
+
+class Decoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Replaces ``content`` by ``image``, and drops the files that do not decode."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return decode_images(dataset, "drop").drop("content")
+
+
+class Backbone(_CheckpointStage):
+    """Replaces ``image`` by ``features``, the input of the checkpoint's last layer."""
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        network = Network.from_checkpoint(dataset.sparkSession, self.checkpoint, features_only=True)
+        kept, features = dataset.drop("image").columns, F.col("outputs.model").alias("features")
+        return score_images(dataset, {"model": network}).select(*kept, features)
+
+
+class LastLayer(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the ``dog_probability`` and the ``prediction`` for each row's ``features``."""
+
+    coefficients = Param(
+        Params._dummy(), "coefficients", "the weights, then the bias", TypeConverters.toListFloat
+    )
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        head = LinearHead.from_matrix(np.outer([0, 1], self.getOrDefault("coefficients")))
+        scored = dataset.withColumn("dog_probability", dog_probability(head.margin()))
+        return scored.withColumn("prediction", (F.col("dog_probability") > 0.5).cast("double"))
+
+
+class RidgeTrainer(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+    """Fits the one best regularised :class:`LastLayer` to ``features`` and ``label``."""
+
+    n_features = Param(Params._dummy(), "n_features", "length of a vector", TypeConverters.toInt)
+    l2 = Param(Params._dummy(), "l2", "penalty on the squared weights", TypeConverters.toFloat)
+
+    def __init__(self, n_features: int = 2048, l2: float = DEFAULT_L2) -> None:
+        super().__init__()
+        self._set(n_features=n_features, l2=l2)
+
+    def _fit(self, dataset: DataFrame) -> LastLayer:
+        settings = self.getOrDefault("n_features"), self.getOrDefault("l2")
+        fitted = fit_logistic_per_group(dataset.select("features", "label"), *settings).first()
+        if fitted is None:
+            raise SingleClassError("A last layer needs rows of both classes")
+        return LastLayer()._set(coefficients=[*fitted.weights, fitted.bias])
+
+
+class Preprocessor(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Adds each file's network input as ``tensor``, which is null if the file does not decode."""
 
     preset = Param(Params._dummy(), "preset", "name of the preset", TypeConverters.toString)
@@ -40,13 +133,9 @@ class Preprocessor(Transformer):
         return decode_images(dataset).select(*dataset.columns, prepared["tensor"].alias("tensor"))
 
 
-class ImageClassifier(Model):
+class ImageClassifier(_CheckpointStage):
     """Adds a checkpoint's ``logits`` and its ``prediction``, the column that evaluators read."""
 
-    def __init__(self, checkpoint: Checkpoint) -> None:
-        super().__init__()
-        self.checkpoint = checkpoint
-
     def _transform(self, dataset: DataFrame) -> DataFrame:
         network = Network.from_checkpoint(dataset.sparkSession, self.checkpoint)
         scored = score_images(decode_images(dataset), {"model": network})
@@ -62,7 +151,7 @@ class _EpochEstimator(Estimator):
     batch_size = Param(Params._dummy(), "batch_size", "rows per update", TypeConverters.toInt)
     val_share = Param(Params._dummy(), "val_share", "share held out", TypeConverters.toFloat)
     seed = Param(Params._dummy(), "seed", "seed of all random choices", TypeConverters.toInt)
-    shards = Param(Params._dummy(), "shards", "tasks per epoch, or None to follow the data")
+    shards = Param(Params._dummy(), "shards", "tasks per epoch, or None for one per core")
     local_steps = Param(Params._dummy(), "local_steps", "updates between averagings, or None")
 
     def __init__(self, settings: TrainingSettings) -> None:

@@ -1,7 +1,7 @@
 """Checkpoints in memory, and their form at rest: a ``model_specs`` and a ``model_weights`` table.
 
 A job needs a whole model in every worker, so the application reads it and broadcasts it. Its size
-is fixed by its spec, does not grow with the pictures, and is checked before anything is read.
+is fixed by its spec, does not grow with the pictures, and is checked before anything is kept.
 """
 
 from __future__ import annotations
@@ -59,6 +59,18 @@ class Checkpoint:
         """The same weights, to be used on pictures that are prepared another way."""
         return Checkpoint(self.spec._replace(preset=preset), self.tensors)
 
+    def with_channels(self, in_channels: int) -> Checkpoint:
+        """An RGB network adapted to grey (1) or RGBA (4) input, by its first layer alone.
+
+        Grey gets the sum of the three colours' kernels, and alpha gets their mean.
+        """
+        first = next(iter(self.spec.tensor_shapes()))
+        colours = self.tensors[first]
+        total = colours.sum(axis=1, keepdims=True, dtype=np.float64)
+        kernels = {1: total, 4: np.hstack([colours, total / 3])}.get(in_channels, colours)
+        spec = self.spec._replace(in_channels=in_channels)
+        return Checkpoint.from_arrays(spec, {**self.tensors, first: kernels})
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Make this the checkpoint in ``folder``; a stopped save leaves the earlier one."""
         chunks = [
@@ -88,12 +100,14 @@ def _read_specs(tables: str) -> dict[str, ModelSpec]:
 
 
 def _read_checkpoint(tables: str, spec: ModelSpec) -> Checkpoint:
-    """Join a model's chunks, giving up at the first one for which its layout has no room."""
-    if 4 * spec.n_values() > MAX_CHECKPOINT_BYTES:
-        raise ValueError(f"Checkpoint {spec.model!r} is too large to run in one worker")
+    """Join a model's chunks, giving up at the first one for which its layout has no room.
+
+    The chunks of a model that is too large are only counted, to tell whether it is sound.
+    """
+    fits = 4 * spec.n_values() <= MAX_CHECKPOINT_BYTES
     shapes = spec.tensor_shapes()
     room = {name: math.prod(shape) for name, shape in shapes.items()}
-    chunks: dict[str, dict[int, np.ndarray]] = {}
+    chunks: dict[str, dict[int, np.ndarray | None]] = {}
     weights = files.parquet_dataset(f"{tables}/model_weights.parquet")
     for batch in weights.to_batches(filter=pc.field("model") == spec.model, use_threads=False):
         keys = zip(*(batch[column].to_pylist() for column in ("tensor", "shape", "chunk")))
@@ -104,15 +118,18 @@ def _read_checkpoint(tables: str, spec: ModelSpec) -> Checkpoint:
                 room[name] -= len(data)
                 if room[name] < 0 or data.values.null_count:
                     raise _unsound(spec, f"surplus or null values in tensor {name!r}")
-                chunks[name][number] = data.values.to_numpy()
+                chunks[name][number] = data.values.to_numpy() if fits else None
+    for name in shapes:
+        numbers = sorted(chunks.get(name, ()))
+        if room[name] or not numbers or numbers != list(range(len(numbers))):
+            raise _unsound(spec, f"the missing or incomplete tensor {name!r}")
+    if not fits:
+        raise ValueError(f"Checkpoint {spec.model!r} is too large to run in one worker")
 
     def joined(name: str) -> np.ndarray:
-        parts = [chunks[name].get(number) for number in range(len(chunks[name]))]
-        if room[name] or any(part is None for part in parts):
-            raise _unsound(spec, f"the incomplete tensor {name!r}")
-        return np.concatenate(parts).reshape(shapes[name])
+        return np.concatenate([chunks[name][n] for n in sorted(chunks[name])]).reshape(shapes[name])
 
-    return Checkpoint(spec, {name: joined(name) for name in shapes if name in chunks})
+    return Checkpoint(spec, {name: joined(name) for name in shapes})
 
 
 def load_checkpoint(spark: SparkSession, folder: str, model: str) -> Checkpoint:

@@ -31,6 +31,7 @@ class ModelSpec(NamedTuple):
     base_width: int
     preset: str
     n_classes: int = 2
+    in_channels: int = COLOUR_CHANNELS
 
     def tensor_shapes(self) -> dict[str, Shape]:
         """The tensors that a sound checkpoint holds; none for an unknown architecture."""
@@ -60,9 +61,9 @@ class Bottleneck(NamedTuple):
     shortcut: ConvNorm | None
 
 
-def resnet_stem(width: int) -> ConvNorm:
+def resnet_stem(spec: ModelSpec) -> ConvNorm:
     """The first layer of ResNet-50."""
-    return ConvNorm("conv1", "bn1", COLOUR_CHANNELS, width, side=7, stride=2)
+    return ConvNorm("conv1", "bn1", spec.in_channels, spec.base_width, side=7, stride=2)
 
 
 def resnet_blocks(width: int) -> Iterator[Bottleneck]:
@@ -85,6 +86,19 @@ def resnet_blocks(width: int) -> Iterator[Bottleneck]:
             inputs = outputs
 
 
+def resnet_layers(spec: ModelSpec) -> Iterator[tuple[ConvNorm, int]]:
+    """Every convolution of ResNet-50 in order, with the side of its output."""
+    side = math.ceil(spec.input_size / 2)
+    yield resnet_stem(spec), side
+    side = math.ceil(side / 2)
+    for path, shortcut in resnet_blocks(spec.base_width):
+        for layer in path:
+            side = math.ceil(side / layer.stride)
+            yield layer, side
+        if shortcut:
+            yield shortcut, side
+
+
 def _with_bias(layer: str, *shape: int) -> Iterator[tuple[str, Shape]]:
     yield f"{layer}.weight", shape
     yield f"{layer}.bias", shape[:1]
@@ -93,16 +107,14 @@ def _with_bias(layer: str, *shape: int) -> Iterator[tuple[str, Shape]]:
 def _cnn_layout(spec: ModelSpec) -> Iterator[tuple[str, Shape]]:
     width = spec.base_width
     flattened = 2 * width * (spec.input_size // 4) ** 2
-    yield from _with_bias(CNN_CONVOLUTIONS[0], width, COLOUR_CHANNELS, 3, 3)
+    yield from _with_bias(CNN_CONVOLUTIONS[0], width, spec.in_channels, 3, 3)
     yield from _with_bias(CNN_CONVOLUTIONS[1], 2 * width, width, 3, 3)
     yield from _with_bias(CNN_DENSE_LAYERS[0], CNN_HIDDEN_UNITS, flattened)
     yield from _with_bias(CNN_DENSE_LAYERS[1], spec.n_classes, CNN_HIDDEN_UNITS)
 
 
 def _resnet_layout(spec: ModelSpec) -> Iterator[tuple[str, Shape]]:
-    layers = [resnet_stem(spec.base_width)]
-    for block in resnet_blocks(spec.base_width):
-        layers += filter(None, (*block.path, block.shortcut))
+    layers = [layer for layer, _ in resnet_layers(spec)]
     for layer in layers:
         yield f"{layer.conv}.weight", (layer.outputs, layer.inputs, layer.side, layer.side)
         for name in NORM_TENSORS:

@@ -14,13 +14,23 @@ from pyspark.sql import SparkSession
 from imageframe.functions.presets import INPUT_SIZE, preset_named
 from imageframe.models import onnx_export
 from imageframe.models.checkpoints import Checkpoint
+from imageframe.models.layouts import COLOUR_CHANNELS
 from imageframe.runtime import scratch_folder
 from imageframe.storage import files
 
-# A larger model is not broadcast; each worker reads it from shared storage instead.
+# Models beyond this size together are not broadcast; workers read them from shared storage.
 MAX_BROADCAST_BYTES = 512 << 20
 
 
+def start_session(model: bytes):
+    """An ONNX Runtime session, on only the cores that Spark gave the task."""
+    import onnxruntime
+
+    options, task = onnxruntime.SessionOptions(), TaskContext.get()
+    options.intra_op_num_threads = task.cpus() if task else 1
+    return onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+
+
 @dataclass
 class _Stage:
     """An ONNX model, as bytes or by location, and the weights that it takes as further inputs."""
@@ -30,13 +40,9 @@ class _Stage:
 
     @cached_property
     def _session(self):
-        """Started once per Python worker, on only the cores that Spark gave the task."""
-        import onnxruntime
-
-        options, task = onnxruntime.SessionOptions(), TaskContext.get()
-        options.intra_op_num_threads = task.cpus() if task else 1
-        model = files.read_bytes(self.model) if isinstance(self.model, str) else self.model
-        return onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
+        """Started once per Python worker."""
+        is_stored = isinstance(self.model, str)
+        return start_session(files.read_bytes(self.model) if is_stored else self.model)
 
     def __call__(self, rows: Sequence[np.ndarray]) -> np.ndarray:
         source, result = self._session.get_inputs()[0], self._session.get_outputs()[0]
@@ -57,40 +63,56 @@ class Network:
     preset: str
     input_size: int
     mirrored: bool = False
+    in_channels: int = COLOUR_CHANNELS
 
     def __post_init__(self) -> None:
         preset_named(self.preset)
 
     @classmethod
     def from_checkpoint(
-        cls, spark: SparkSession, checkpoint: Checkpoint, *, features_only: bool = False
+        cls,
+        spark: SparkSession,
+        checkpoint: Checkpoint,
+        *,
+        features_only: bool = False,
+        bytes_beside: int = 0,
     ) -> Network:
         """Hand a checkpoint to the cluster; ``features_only`` leaves off its last layer.
 
         Convolutions run one picture at a time, which keeps their planes in the processor's cache.
         Dense layers run on the whole batch, which reads their weights once for all its pictures.
+        ``bytes_beside`` is the size of the models that the same job has handed over before.
         """
         spec, tensors = checkpoint.spec, checkpoint.tensors
-        if 4 * spec.n_values() > MAX_BROADCAST_BYTES:
+        if bytes_beside + 4 * spec.n_values() > MAX_BROADCAST_BYTES:
             location = f"{scratch_folder(spark, 'model')}/model.onnx"
             files.write_bytes(location, onnx_export.whole_network(spec, tensors, features_only))
-            return cls.from_onnx_file(spark, location, spec.preset, spec.input_size)
-        stages = [
-            _Stage(*onnx_export.convolutions(spec, tensors)),
-            _Stage(*onnx_export.dense_layers(spec, tensors, features_only)),
-        ]
-        return cls(spark.sparkContext.broadcast(stages), spec.preset, spec.input_size)
+            stages = [_Stage(location)]
+        else:
+            stages = [
+                _Stage(*onnx_export.convolutions(spec, tensors)),
+                _Stage(*onnx_export.dense_layers(spec, tensors, features_only)),
+            ]
+        shared = spark.sparkContext.broadcast(stages)
+        return cls(shared, spec.preset, spec.input_size, in_channels=spec.in_channels)
 
     @classmethod
     def from_onnx_file(
-        cls, spark: SparkSession, path: str, preset: str, input_size: int = INPUT_SIZE
+        cls,
+        spark: SparkSession,
+        path: str,
+        preset: str,
+        input_size: int = INPUT_SIZE,
+        *,
+        bytes_beside: int = 0,
     ) -> Network:
         """A model trained elsewhere, from float ``batch x 3 x size x size`` to class scores."""
         location = files.qualify(spark, path)
         found = files.stat(location)
         if not found.is_file:
             raise FileNotFoundError(f"There is no model file at {location}")
-        model = location if found.size > MAX_BROADCAST_BYTES else files.read_bytes(location)
+        fits = bytes_beside + found.size <= MAX_BROADCAST_BYTES
+        model = files.read_bytes(location) if fits else location
         return cls(spark.sparkContext.broadcast([_Stage(model)]), preset, input_size)
 
     def with_preset(self, preset: str) -> Network:
@@ -114,7 +136,11 @@ class Network:
 
 def networks_by_name(spark: SparkSession, checkpoints: Iterable[Checkpoint]) -> dict[str, Network]:
     """Hand several checkpoints to the cluster, each under its model's name."""
-    return {one.spec.model: Network.from_checkpoint(spark, one) for one in checkpoints}
+    networks, n_bytes = {}, 0
+    for one in checkpoints:
+        networks[one.spec.model] = Network.from_checkpoint(spark, one, bytes_beside=n_bytes)
+        n_bytes += 4 * one.spec.n_values()
+    return networks
 
 
 def export_onnx(spark: SparkSession, checkpoint: Checkpoint, path: str) -> None:

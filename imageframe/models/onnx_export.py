@@ -101,8 +101,11 @@ class _Graph:
     def conv_norm(self, x: str, layer: ConvNorm) -> str:
         pads, strides = [layer.side // 2] * 4, [layer.stride] * 2
         x = self.add("Conv", x, f"{layer.conv}.weight", pads=pads, strides=strides)
-        statistics = (f"{layer.norm}.{name}" for name in layouts.NORM_TENSORS)
-        return self.add("BatchNormalization", x, *statistics)
+        affine = f"{layer.norm}.weight", f"{layer.norm}.bias"
+        return self.add("BatchNormalization", x, *affine, *self.mean_and_variance(x, layer))
+
+    def mean_and_variance(self, x: str, layer: ConvNorm) -> tuple[str, str]:
+        return f"{layer.norm}.running_mean", f"{layer.norm}.running_var"
 
     def convolutions(self, x: str, spec: ModelSpec) -> str:
         if spec.architecture == "cnn":
@@ -110,7 +113,7 @@ class _Graph:
                 x = self.add("Conv", x, f"{layer}.weight", f"{layer}.bias", pads=[1] * 4)
                 x = self.add("MaxPool", self.add("Relu", x), kernel_shape=[2, 2], strides=[2, 2])
             return self.add("Flatten", x)
-        x = self.add("Relu", self.conv_norm(x, layouts.resnet_stem(spec.base_width)))
+        x = self.add("Relu", self.conv_norm(x, layouts.resnet_stem(spec)))
         x = self.add("MaxPool", x, kernel_shape=[3, 3], strides=[2, 2], pads=[1] * 4)
         for (narrow, spatial, widen), shortcut in layouts.resnet_blocks(spec.base_width):
             kept = self.conv_norm(x, shortcut) if shortcut else x
@@ -126,7 +129,12 @@ class _Graph:
         return self.add("Identity", x) if features_only else self.dense(x, head)
 
     def encode(
-        self, input_shape: Sequence[int | str], output: str, tensors: Tensors, fed_bytes: float
+        self,
+        input_shape: Sequence[int | str],
+        output: str,
+        tensors: Tensors,
+        fed_bytes: float,
+        n_outputs: int | None = None,
     ) -> OnnxModel:
         names = [name for name in tensors if name in self.used]
         used = {name: np.ascontiguousarray(tensors[name], "<f4") for name in names}
@@ -138,7 +146,7 @@ class _Graph:
             for name, x in used.items()
             if name not in fed
         ]
-        result = _float_value(output, input_shape[0], "outputs")
+        result = _float_value(output, n_outputs or input_shape[0], "outputs")
         body = _message(
             "graph", node=self.nodes, name="net", initializer=constants, input=inputs, output=result
         )
@@ -147,8 +155,26 @@ class _Graph:
         return OnnxModel(encoded, fed)
 
 
+class _TrainingGraph(_Graph):
+    """Normalises with the batch's own statistics, and remembers them by the name of the norm."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.measured: dict[str, tuple[str, str]] = {}
+
+    def mean_and_variance(self, x: str, layer: ConvNorm) -> tuple[str, str]:
+        def per_channel(values: str, keepdims: int) -> str:
+            pooled = self.add("GlobalAveragePool", values)
+            return self.add("ReduceMean", pooled, axes=[0, 2, 3], keepdims=keepdims)
+
+        centred = self.add("Sub", x, per_channel(x, keepdims=1))
+        squares = self.add("Mul", centred, centred)
+        self.measured[layer.norm] = per_channel(x, keepdims=0), per_channel(squares, keepdims=0)
+        return self.measured[layer.norm]
+
+
 def _pictures(spec: ModelSpec, batch: int | str) -> tuple[int | str, ...]:
-    return batch, layouts.COLOUR_CHANNELS, spec.input_size, spec.input_size
+    return batch, spec.in_channels, spec.input_size, spec.input_size
 
 
 def whole_network(spec: ModelSpec, tensors: Tensors, features_only: bool = False) -> bytes:
@@ -164,6 +190,15 @@ def convolutions(spec: ModelSpec, tensors: Tensors) -> OnnxModel:
     return graph.encode(_pictures(spec, 1), graph.convolutions(_INPUT, spec), tensors, FED_BYTES)
 
 
+def batch_statistics(spec: ModelSpec, tensors: Tensors, norms: Sequence[str]) -> bytes:
+    """A model from a batch of pictures to one row: the ``norms``' means, then their variances."""
+    graph = _TrainingGraph()
+    graph.convolutions(_INPUT, spec)
+    means, variances = zip(*map(graph.measured.get, norms))
+    output = graph.add("Flatten", graph.add("Concat", *means, *variances, axis=0), axis=0)
+    return graph.encode(_pictures(spec, "batch"), output, tensors, math.inf, n_outputs=1).encoded
+
+
 def dense_layers(spec: ModelSpec, tensors: Tensors, features_only: bool) -> OnnxModel:
     """The rest of the network, for a batch of the results of :func:`convolutions`."""
     graph = _Graph()

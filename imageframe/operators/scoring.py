@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from imageframe.functions import pixels
-from imageframe.functions.arrays import batch_udf, read_cells, write_cells
+from imageframe.functions.arrays import batch_udf, read_cells, read_native_frames, write_cells
 from imageframe.functions.logits import argmax_class
 from imageframe.functions.presets import PRESETS
 from imageframe.models.networks import Network
@@ -19,12 +19,9 @@ from imageframe.operators.decoding import decode_images, why_undecoded, with_col
 from imageframe.sources.archives import is_member
 
 DEFAULT_BATCH_SIZE = 8
+LOGITS = T.ArrayType(T.FloatType())
 
-_SCORES = (
-    T.StructType()
-    .add("outputs", T.ArrayType(T.ArrayType(T.FloatType())))
-    .add("opens_batch", "boolean")
-)
+_SCORES = T.StructType().add("outputs", T.ArrayType(LOGITS)).add("opens_batch", "boolean")
 
 
 def _in_batches(pictures: Iterable[np.ndarray | None], size: int) -> Iterator[list]:
@@ -84,6 +81,30 @@ def score_images(
     )
 
 
+def score_native_frames(
+    frames: DataFrame, networks: Iterable[Network], batch_size: int = DEFAULT_BATCH_SIZE
+) -> DataFrame:
+    """Replace each valid frame by the ``logits`` of the network that takes its number of channels.
+
+    Nothing is converted to RGB: a network sees grey alone, RGB, or RGB and alpha. A frame that no
+    network takes has null logits.
+    """
+    by_depth = {network.in_channels: network for network in networks}
+
+    def score_frames(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        cells = (frame for column in columns for frame in read_native_frames(column))
+        for run in _in_batches(cells, batch_size):
+            logits = {}
+            for depth, network in by_depth.items():
+                rows = [at for at, frame in enumerate(run) if frame.shape[2] == depth]
+                tensors = [next(_network_inputs(run[at], [network])) for at in rows]
+                logits.update(zip(rows, network.run(tensors) if rows else ()))
+            yield write_cells([logits.get(at) for at in range(len(run))], LOGITS)
+
+    logits = batch_udf(score_frames, LOGITS)("image")
+    return with_column_once(frames, "logits", logits).drop("image")
+
+
 def logits_by_model(scored: DataFrame) -> DataFrame:
     """Turn ``outputs`` into one row per picture and ``model``, with its ``logits``."""
     return scored.select("*", F.explode("outputs").alias("model", "logits")).drop("outputs")

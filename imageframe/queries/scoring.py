@@ -2,36 +2,33 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe import sql
-from imageframe.functions.logits import dog_margin, predicted_class
+from imageframe.functions.logits import argmax_class, dog_margin, predicted_class
 from imageframe.functions.paths import has_suffix
-from imageframe.functions.presets import INPUT_SIZE
 from imageframe.models.checkpoints import load_checkpoint, load_sound_checkpoints
+from imageframe.models.exported import load_exported_models
 from imageframe.models.networks import Network, networks_by_name
-from imageframe.operators.partitioning import task_count
-from imageframe.operators.scoring import logits_by_model, score_images
+from imageframe.operators.scoring import logits_by_model, score_images, score_native_frames
 from imageframe.plans import classify, evaluate, finetune, label
 from imageframe.queries import inputs
 from imageframe.runtime import scratch_folder
 from imageframe.sinks.csv import read_csv_per_source
 from imageframe.sinks.outcomes import read_outcomes
 from imageframe.sinks.tar import pack_image_folders
-from imageframe.sources.archives import first_deliveries, partitions_for
+from imageframe.sources.archives import first_deliveries
 from imageframe.sources.tables import read_table
 
 _PREDICTIONS = ["uri", "member_idx", "path", "cnn_pred", "resnet50_pred"]
 _BENCHMARK_SETTINGS = [(8, 8), (4, 8), (8, 32)]
 _CLASS_COUNTS = """
-    WITH members AS (
-        SELECT %s a.uri, m.content
-        FROM {archives} a, LATERAL explode_tar(a.content) m
-    ), scored AS (
-        SELECT uri,
-               score_cnn(preprocess_image(decode_image(content), 'serve_cnn', {size})) AS logits
-        FROM members
+    WITH scored AS (
+        SELECT uri, score_cnn(preprocess_image(image, 'serve_cnn', {size})) AS logits
+        FROM (SELECT uri, decode_image(struct(content, path)) AS image FROM {members})
     ), counts AS (
         SELECT uri, count_if(pred = 0) AS n_cat, count_if(pred = 1) AS n_dog
         FROM (SELECT uri, argmax_class(logits) AS pred FROM scored)
@@ -68,12 +65,28 @@ def score_resnet50(spark: SparkSession, data_dir: str) -> DataFrame:
     return _score_pictures(spark, data_dir, Network.from_checkpoint(spark, resnet50))
 
 
-def score_model_file(
-    spark: SparkSession, data_dir: str, model_file: str, preset: str, input_size: int = INPUT_SIZE
-) -> DataFrame:
-    """The logits of a two-class ONNX model, trained anywhere, for every decodable file."""
-    network = Network.from_onnx_file(spark, model_file, preset, input_size)
-    return _score_pictures(spark, data_dir, network)
+def score_exported_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All logits and the top class of every usable ONNX model, for every decodable file."""
+    models = load_exported_models(spark, data_dir)
+    networks = {name: model.network for name, model in models.items()}
+    scored = logits_by_model(score_images(inputs.pictures(spark, data_dir), networks))
+    names = json.dumps({name: model.class_names for name, model in models.items()})
+    names_of_model = F.from_json(F.lit(names), "map<string, array<string>>")[F.col("model")]
+    class_name = F.get(names_of_model, "pred").alias("class_name")
+    classified = scored.withColumn("pred", argmax_class())
+    return classified.select("path", "model", "pred", class_name, "logits")
+
+
+def score_native_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CNN's logits for grey, RGB and RGBA frames, each with a first layer for its channels."""
+    (cnn,) = inputs.served_checkpoints(spark, data_dir, "cnn")
+    n_bytes = 4 * cnn.spec.n_values()
+    networks = [
+        Network.from_checkpoint(spark, cnn.with_channels(depth), bytes_beside=number * n_bytes)
+        for number, depth in enumerate((1, 3, 4))
+    ]
+    frames = inputs.frames(spark, data_dir).withColumn("n_channels", F.col("image.n_channels"))
+    return score_native_frames(frames, networks).select("frame_id", "n_channels", *_logit_columns())
 
 
 def score_all_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,10 +160,8 @@ def class_counts_by_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     sql.register_functions(spark)
     sql.register_network(spark, "score_cnn", Network.from_checkpoint(spark, cnn))
     archives = first_deliveries(inputs.deliveries(spark, data_dir))
-    # As in unpack_evenly, only an input too small to fill the cores is shuffled.
-    n_cores = task_count(spark)
-    hint = f"/*+ REPARTITION({n_cores}) */" if partitions_for(archives) == n_cores else ""
-    return spark.sql(_CLASS_COUNTS % hint, archives=archives, size=cnn.spec.input_size)
+    members = sql.even_members(archives)
+    return spark.sql(_CLASS_COUNTS, archives=archives, members=members, size=cnn.spec.input_size)
 
 
 def label_archives_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ SCHEMAS = {
     ),
     "model_specs": (
         "model string, architecture string, input_size int, base_width int, preset string, "
-        "n_classes int"
+        "n_classes int, in_channels int"
     ),
     "model_weights": "model string, tensor string, shape array<int>, chunk int, data array<float>",
     "scoring_runs": (
@@ -34,6 +34,8 @@ SCHEMAS = {
         "logged_at timestamp"
     ),
     "feature_vectors": "sample_id bigint, dataset string, features array<float>, label int",
+    "exported_models": "model string, input_size int, preset string, class_names array<string>",
+    "exported_chunks": "model string, chunk int, data binary",
 }
 
 

@@ -16,18 +16,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from imageframe.functions.arrays import TENSOR, array_udf, batch_udf, read_cells, write_cells
 from imageframe.functions.codec import register_decoder
 from imageframe.functions.images import prepare_picture
 from imageframe.models.networks import Network
-from imageframe.operators.scoring import DEFAULT_BATCH_SIZE
-from imageframe.sources.archives import unpack_one
+from imageframe.operators.partitioning import BYTES_PER_TASK, rebalance
+from imageframe.operators.scoring import DEFAULT_BATCH_SIZE, LOGITS
+from imageframe.sources.archives import dealing_limit, unpack_one
 
-_LOGITS = T.ArrayType(T.FloatType())
+_MEMBERS = "SELECT a.uri, m.path, m.content FROM {archives} a, LATERAL explode_tar(a.content) m"
 _ARGMAX_CLASS = """
     CREATE OR REPLACE TEMPORARY FUNCTION argmax_class(logits ARRAY<FLOAT>) RETURNS INT
     RETURN CASE WHEN size(array_compact(logits)) = size(logits)
@@ -51,10 +51,26 @@ def register_functions(spark: SparkSession) -> None:
     members = "member_idx int, path string, content binary"
     register_decoder(spark)
     spark.udf.register("preprocess_image", array_udf(_preprocess_image, TENSOR))
-    spark.udtf.register("explode_tar", F.udtf(_ExplodeTar, returnType=members))
+    spark.udtf.register("explode_tar", F.udtf(_ExplodeTar, returnType=members, useArrow=True))
     spark.sql(_ARGMAX_CLASS)
 
 
+def even_members(archives: DataFrame, run_bytes: int = BYTES_PER_TASK) -> DataFrame:
+    """``uri``, ``path`` and ``content`` by ``explode_tar``, dealt out as ``unpack_evenly`` would.
+
+    ``archives`` has ``uri``, ``n_bytes`` and ``content``, and the functions must be registered.
+    """
+
+    def members(chosen: DataFrame) -> DataFrame:
+        return archives.sparkSession.sql(_MEMBERS, archives=chosen)
+
+    limit = dealing_limit(archives, run_bytes)
+    if limit is None:
+        return rebalance(members(archives))
+    is_large = F.col("n_bytes") > limit
+    return members(archives.filter(~is_large)).union(rebalance(members(archives.filter(is_large))))
+
+
 def register_network(
     spark: SparkSession, name: str, network: Network, batch_size: int = DEFAULT_BATCH_SIZE
 ) -> None:
@@ -65,6 +81,6 @@ def register_network(
         while batch := list(itertools.islice(cells, batch_size)):
             tensors = [cell for cell in batch if cell is not None]
             logits = iter(network.run(tensors) if tensors else ())
-            yield write_cells([None if cell is None else next(logits) for cell in batch], _LOGITS)
+            yield write_cells([None if cell is None else next(logits) for cell in batch], LOGITS)
 
-    spark.udf.register(name, batch_udf(score_tensors, _LOGITS))
+    spark.udf.register(name, batch_udf(score_tensors, LOGITS))

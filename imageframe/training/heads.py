@@ -7,12 +7,15 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.functions.draws import Draws
-from imageframe.functions.labels import CAT, DOG
+from imageframe.functions.labels import DOG
 from imageframe.operators.metrics import quality
+from imageframe.operators.partitioning import cached
 from imageframe.operators.sampling import Split
 from imageframe.storage.tables import read_small_table, write_small_table
 from imageframe.storage.versions import VersionedFolder
@@ -24,6 +27,8 @@ from imageframe.training.runs import EpochResult
 HEAD_SETTINGS = TrainingSettings(learning_rate=1e-4)
 
 _HEAD_SCHEMA = "label int, weights array<double>, bias double"
+# Every row counts this much for both classes, so that an absent class gets the overall mean.
+_TRACE = 1e-30
 
 
 class LinearHead(NamedTuple):
@@ -64,14 +69,11 @@ def _between_class_means(labelled: DataFrame) -> np.ndarray:
     At a small learning rate, a start from zero or from noise spends its few epochs on the balance
     of the classes. This start costs one aggregation and points the right way at once.
     """
-    overall = F.avg("value")
-    class_means = (
-        F.coalesce(F.avg(F.when(F.col("label") == label, F.col("value"))), overall)
-        for label in (CAT, DOG)
-    )
-    values = labelled.select("label", F.posexplode("features").alias("feature", "value"))
-    per_feature = values.groupBy("feature").agg(*class_means, F.var_pop("value")).collect()
-    _, cat, dog, variance = np.array(sorted(per_feature)).T
+    vector, is_dog = array_to_vector("features"), (F.col("label") == DOG).cast("double")
+    means = (Summarizer.mean(vector, share) for share in (1 - is_dog + _TRACE, is_dog + _TRACE))
+    n_rows, *moments = labelled.agg(F.count("*"), *means, Summarizer.variance(vector)).first()
+    cat, dog, variance = (moment.toArray() for moment in moments)
+    variance = variance * (n_rows - 1) / n_rows
     direction = (dog - cat) / (variance + 0.01 * variance.mean() + 1e-12) / len(variance)
     dog_row = np.append(direction, -direction @ (cat + dog) / 2) / 2
     return np.concatenate([-dog_row, dog_row])
@@ -99,19 +101,21 @@ def train_heads(
     with ``mirrored_features``, each epoch trains on either at random.
     """
     objective, training = HeadObjective(n_features), vectors.filter(~split.held_out)
+    settings = settings.resolved(vectors.sparkSession)
     trainer = EpochTrainer(training, key, split.n_train, _examples, objective, settings)
     rates = np.repeat(learning_rates, 2 * (n_features + 1))
     start = np.column_stack(resume_from).ravel() if resume_from else _between_class_means(training)
     weights = np.tile(start, len(learning_rates))
-    for epoch in range(1, settings.epochs + 1):
-        started = time.perf_counter()
-        weights, losses = trainer.train(epoch, weights, rates)
-        heads = [LinearHead.from_matrix(matrix) for matrix in objective.layers(weights)]
-        margins = F.posexplode(F.array(*(head.margin() for head in heads))).alias("head", "margin")
-        judged = vectors.filter(split.held_out).select("label", margins)
-        reports = sorted(quality(judged, ["head"]).collect())
-        seconds = time.perf_counter() - started
-        yield [
-            (EpochResult(epoch, float(loss), report.accuracy, report.dog_precision, seconds), head)
-            for loss, report, head in zip(losses, reports, heads)
-        ]
+    with cached(vectors.filter(split.held_out).select("label", "features")) as held_out:
+        for epoch in range(1, settings.epochs + 1):
+            started = time.perf_counter()
+            weights, losses = trainer.train(epoch, weights, rates)
+            heads = [LinearHead.from_matrix(matrix) for matrix in objective.layers(weights)]
+            margins = F.posexplode(F.array(*(head.margin() for head in heads)))
+            judged = held_out.select("label", margins.alias("head", "margin"))
+            reports = sorted(quality(judged, ["head"]).collect())
+            seconds = time.perf_counter() - started
+            yield [
+                (EpochResult(epoch, float(loss), row.accuracy, row.dog_precision, seconds), head)
+                for loss, row, head in zip(losses, reports, heads)
+            ]

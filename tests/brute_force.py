@@ -68,15 +68,16 @@ def tree_training_set(data_dir):
     }
 
 
-def frames(data_dir):
-    """The RGB pixels of every valid frame by id."""
+def frames(data_dir, native=False):
+    """The RGB pixels of every valid frame by id, or its ``native`` grey, RGB or RGBA ones."""
+    orders = {1: [0], 4: [2, 1, 0, 3]} if native else {1: [0, 0, 0]}
     valid = {}
     for row in rows_of(data_dir, "pixel_frames"):
         image = row["image"] or {}
         shape = [image.get(side) or 0 for side in ("height", "width", "n_channels")]
         if min(shape) > 0 and shape[2] in (1, 3, 4) and len(image["data"] or b"") == np.prod(shape):
             samples = np.frombuffer(image["data"], np.uint8).reshape(shape)
-            valid[row["frame_id"]] = samples[..., [0, 0, 0] if shape[2] == 1 else [2, 1, 0]]
+            valid[row["frame_id"]] = samples[..., orders.get(shape[2], [2, 1, 0])]
     return valid
 
 
@@ -224,15 +225,17 @@ def _cnn_layers(weights, planes):
     return blocks, planes, hidden, logits
 
 
-def resnet_features(weights, planes):
+def _resnet_planes(weights, batch, statistics):
+    """The last block's output; ``statistics`` gives a norm's mean and variance for its input."""
+
     def layer(x, conv, norm, stride=1):
-        names = ("running_mean", "running_var", "weight", "bias")
-        mean, variance, scale, shift = (weights[f"{norm}.{name}"][:, None, None] for name in names)
-        summed = convolve(x, weights[f"{conv}.weight"], stride)
+        summed = np.array([convolve(planes, weights[f"{conv}.weight"], stride) for planes in x])
+        values = *statistics(norm, summed), weights[f"{norm}.weight"], weights[f"{norm}.bias"]
+        mean, variance, scale, shift = (per_channel[:, None, None] for per_channel in values)
         return (summed - mean) / np.sqrt(variance + 1e-5) * scale + shift
 
-    x = np.maximum(layer(planes, "conv1", "bn1", 2), 0)
-    x = np.max(list(_shifted(x, 3, 2, -np.inf).values()), axis=0)
+    x = np.maximum(layer(batch, "conv1", "bn1", 2), 0)
+    x = [np.max(list(_shifted(planes, 3, 2, -np.inf).values()), axis=0) for planes in x]
     for stage, n_blocks in enumerate((3, 4, 6, 3), start=1):
         for block in range(n_blocks):
             at, stride = f"layer{stage}.{block}.", 2 if stage > 1 and block == 0 else 1
@@ -241,7 +244,26 @@ def resnet_features(weights, planes):
             if block == 0:
                 x = layer(x, at + "downsample.0", at + "downsample.1", stride)
             x = np.maximum(layer(y, at + "conv3", at + "bn3") + x, 0)
-    return x.mean(axis=(1, 2))
+    return x
+
+
+def resnet_features(weights, planes):
+    def stored(norm, _):
+        return weights[f"{norm}.running_mean"], weights[f"{norm}.running_var"]
+
+    return _resnet_planes(weights, [planes], stored)[0].mean(axis=(1, 2))
+
+
+def batch_statistics(weights, batch):
+    """Each norm's means and sample variances when all norms use those of the batch."""
+    measured, axes = {}, (0, 2, 3)
+
+    def measure(norm, x):
+        measured[norm] = x.mean(axes), x.var(axes, ddof=1)
+        return x.mean(axes), x.var(axes)
+
+    _resnet_planes(weights, batch, measure)
+    return measured
 
 
 def forward(weights, planes):

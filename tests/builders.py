@@ -47,6 +47,8 @@ COLUMNS = {
         logged_at=TIME,
     ),
     "feature_vectors": dict(sample_id=LONG, dataset=TEXT, features=FLOATS, label=INT),
+    "exported_models": dict(model=TEXT, input_size=INT, preset=TEXT, class_names=pa.list_(TEXT)),
+    "exported_chunks": dict(model=TEXT, chunk=INT, data=BYTES),
 }
 
 

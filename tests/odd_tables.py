@@ -10,6 +10,7 @@ import tarfile
 import numpy as np
 
 from imageframe.models.layouts import ModelSpec
+from imageframe.models.onnx_export import whole_network
 from tests import builders
 from tests.builders import march, noise, pet, png, tar
 
@@ -154,10 +155,29 @@ def models():
         specs.append((name, *small[1:5]))
         weights += spoil(builders.weight_rows(name, builders.checkpoint(small).tensors, 100))
     specs += [("unknown_layout", "vgg", 8, 1, "eval"), ("unknown_and_empty", "vgg", 8, 1, "eval")]
+    specs.append(("huge_and_empty", "cnn", 2048, 16, "eval"))
     weights += [(name, "w", [1], 0, [1.0]) for name in ("unknown_layout", "no_spec")]
     return specs, weights
 
 
+def ten_classes():
+    return builders.checkpoint(ModelSpec("ten", "cnn", 12, 2, "eval", n_classes=10), seed=2)
+
+
+def exported_files():
+    """A model file of ten classes, listed in two usable ways and once for each kind of fault."""
+    content = whole_network(ten_classes().spec, ten_classes().tensors)
+    whole = list(enumerate(content[at : at + 4000] for at in range(0, len(content), 4000)))
+    chunks = {"named": whole, "nameless": whole, "cut": whole[:-1], "gap": whole[:1] + whole[2:]}
+    chunks |= {"no_rows": [], "other_size": whole}
+    listed = {name: (12, "eval", None) for name in chunks}
+    listed |= {"named": (12, "serve_resnet", list("abcdefghij")), "other_size": (16, "eval", None)}
+    return {
+        "exported_models": [(name, *row) for name, row in listed.items()],
+        "exported_chunks": [(name, *chunk) for name in chunks for chunk in chunks[name]],
+    }
+
+
 def model_outputs():
     draw = random.Random(1)
     odd_logits = [None, [], [1.0], [1.0, 3.0, 3.0], [0.0, 1.0, 2.0], [None, 1.0], [INF, NAN]]
@@ -223,7 +243,7 @@ def write_all(folder):
     specs, weights = models()
     makers = [image_files, image_archives, pixel_frames, model_outputs]
     makers += [scoring_runs, epoch_history, feature_vectors]
-    tables = {make.__name__: make() for make in makers}
+    tables = {make.__name__: make() for make in makers} | exported_files()
     for name, rows in {**tables, "model_specs": specs, "model_weights": weights}.items():
         random.Random(0).shuffle(rows)
         builders.add_to_table(folder, name, rows[::2])

@@ -24,6 +24,7 @@ def test_layouts_have_their_well_known_sizes():
 def test_every_kind_of_fault_is_counted(spark, odd_dir):
     faults = {
         "no_rows": (8, 0, 0, 0),
+        "huge_and_empty": (8, 0, 0, 0),
         "lost_tensor": (1, 0, 0, 0),
         "renamed": (1, 1, 0, 0),
         "one_row_transposed": (0, 0, 1, 0),
@@ -88,3 +89,13 @@ def test_an_unsound_checkpoint_cannot_be_built(tiny_cnn):
         Checkpoint(tiny_cnn.spec, {**tiny_cnn.tensors, "classifier.3.bias": np.zeros(3)})
     with pytest.raises(ValueError, match="Unknown preset"):
         tiny_cnn.with_preset("blurry")
+    with pytest.raises(UnsoundCheckpointError, match="features.0.weight"):
+        Checkpoint(tiny_cnn.spec._replace(in_channels=1), tiny_cnn.tensors)
+
+
+def test_only_a_sound_checkpoint_can_be_too_large(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(checkpoints, "MAX_CHECKPOINT_BYTES", 100)
+    with pytest.raises(UnsoundCheckpointError):
+        load_checkpoint(spark, odd_dir, "lost_chunk")
+    with pytest.raises(ValueError, match="too large"):
+        load_checkpoint(spark, odd_dir, "cnn_v2")

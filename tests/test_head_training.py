@@ -151,11 +151,12 @@ def test_training_resumes_from_a_saved_layer(spark, vectors, tmp_path):
     assert 0 < moved < 2e-3
 
 
-def test_shards_and_averagings_grow_with_the_data():
-    settings = TrainingSettings(1e-3, local_steps=500)
+def test_shards_follow_the_setting_and_never_the_data(spark):
+    assert TrainingSettings(1e-3).resolved(spark).shards == spark.sparkContext.defaultParallelism
+    settings = TrainingSettings(1e-3, shards=1000, local_steps=500).resolved(spark)
     sizes = [10, 1000, 1_000_000, 3_000_000_000]
-    assert list(map(settings.shards_for, sizes)) == [1, 4, 128, 8192]
-    assert list(map(settings.averagings_for, sizes)) == [1, 1, 1, 23]
+    assert settings.shards == 1000
+    assert list(map(settings.averagings_for, sizes)) == [1, 1, 1, 188]
     with pytest.raises(ValueError, match="epochs must be positive"):
         TrainingSettings(1e-3, epochs=0)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from imageframe import sql
 from imageframe.models import networks, onnx_export
@@ -21,7 +22,7 @@ from imageframe.storage.versions import VersionedFolder
 from tests import brute_force as brute
 from tests import builders
 from tests.builders import files_frame, frame_of, march, pet, tar, write_files
-from tests.checks import assert_rows, tuples
+from tests.checks import assert_rows, physical_plan, tuples
 
 PETS = {f"{n}.jpg": pet(n, n % 2) for n in (5, 30, 4, 200, 1, 10, 9)}
 
@@ -74,6 +75,14 @@ def test_model_files_and_models_too_large_to_broadcast(
         Network.from_onnx_file(spark, f"{tmp_path}/none.onnx", "eval")
 
 
+def test_models_are_broadcast_only_while_their_total_is_small(
+    spark, tiny_cnn, tiny_resnet, monkeypatch
+):
+    monkeypatch.setattr(networks, "MAX_BROADCAST_BYTES", 4 * tiny_resnet.spec.n_values())
+    first, second = networks_by_name(spark, [tiny_resnet, tiny_cnn]).values()
+    assert [type(one.stages.value[0].model) for one in (first, second)] == [bytes, str]
+
+
 def test_a_model_file_with_a_fixed_batch_size(spark, tmp_path, tiny_resnet):
     model = onnx_export.convolutions(tiny_resnet.spec, tiny_resnet.tensors)
     write_files(tmp_path, {"m.onnx": model.encoded})
@@ -100,6 +109,19 @@ def test_every_step_can_be_called_from_sql(spark, tiny_cnn):
     assert classes.first() == (1, None, None, None)
 
 
+def test_sql_deals_out_a_dominant_archive_of_a_large_input(spark):
+    sql.register_functions(spark)
+    stored = {f"{n}.tar": tar(PETS.items()) for n in range(30)} | {
+        "huge": tar([*PETS.items()] * 20)
+    }
+    rows = frame_of(spark, "image_archives", [(0, uri, None, data) for uri, data in stored.items()])
+    members = sql.even_members(rows.withColumn("n_bytes", F.length("content")), run_bytes=20_000)
+    assert "BatchEvalPython" not in physical_plan(members)
+    per_archive = members.withColumn("task", F.spark_partition_id()).groupBy("uri")
+    expected = [(uri, *((140, True) if uri == "huge" else (7, False))) for uri in stored]
+    assert_rows(per_archive.agg(F.count("*"), F.count_distinct("task") > 1), expected)
+
+
 def test_the_main_job_reports_and_repeats(spark, tmp_path, tiny_cnn, tiny_resnet):
     inbox = {"pets.tar": tar([*PETS.items(), ("notes.txt", b"junk")] * 2), "bad.tar": b"junk"}
     places = write_files(tmp_path / "inbox", inbox), f"{tmp_path}/store", f"{tmp_path}/out"
