@@ -21,8 +21,7 @@ from imageframe.llm.attention import Architecture, Weights
 from imageframe.llm.frames import texts_of
 from imageframe.llm.ragged import Ragged, offsets_of, ranges
 from imageframe.llm.subwords import ID_TYPE, Subwords
-from imageframe.llm.words import sized_batches
-from imageframe.operators.partitioning import spread
+from imageframe.llm.words import on_all_cores, sized_batches
 from imageframe.runtime import scratch_folder
 from imageframe.storage.tables import read_parquet
 from imageframe.training.adam import Adam
@@ -176,7 +175,7 @@ def tokenize_corpus(docs: DataFrame, is_training: Column, subwords: Subwords) ->
     turns = F.lit([turn for turn, (share, _) in enumerate(_TURNS) for _ in range(share)])
     drawn = turns[F.pmod(F.hash("doc_id"), F.size(turns))]
     turn = F.when(is_training, drawn).otherwise(_HELD_OUT).alias("turn")
-    tokens = subwords.tokenize(spread(texts_of(docs, turn)))
+    tokens = subwords.tokenize(on_all_cores(texts_of(docs, turn)))
     folder = scratch_folder(spark, "token-ids")
     tokens.write.partitionBy("turn").parquet(folder)
     return read_parquet(spark, [folder], tokens.schema)

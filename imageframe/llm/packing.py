@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from imageframe.llm.frames import whole_text
 from imageframe.llm.subwords import ID_TYPE, Subwords
-from imageframe.llm.words import sized_batches
-from imageframe.operators.partitioning import spread
+from imageframe.llm.words import on_all_cores, sized_batches
 from imageframe.storage.tables import arrow_table, as_struct
 
 SEQUENCES = (
@@ -127,7 +126,7 @@ def pack_sequences(
             yield from arrow_table(some, schema).to_batches()
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).dropna(subset="doc_id")
-    return spread(texts).mapInArrow(pack, schema)
+    return on_all_cores(texts).mapInArrow(pack, schema)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

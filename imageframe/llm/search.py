@@ -18,8 +18,7 @@ from imageframe.llm import cells
 from imageframe.llm.frames import identified, texts_of, whole_text
 from imageframe.llm.ragged import Ragged
 from imageframe.llm.wand import QueryBatch, Shard, ShardSearcher
-from imageframe.llm.words import hash_words, invert, sized_batches, split_words
-from imageframe.operators.partitioning import spread
+from imageframe.llm.words import hash_words, invert, on_all_cores, sized_batches, split_words
 from imageframe.operators.ranking import first_per_group
 from imageframe.runtime import prepare_session, scratch_folder
 from imageframe.storage.tables import read_parquet
@@ -96,7 +95,7 @@ class SearchIndex:
         prepare_session(spark)
         texts = texts_of(docs)
         with VersionedFolder(spark, root).replace() as folder:
-            built = spread(texts).mapInArrow(_build_shards, cells.schema_of(Shard))
+            built = on_all_cores(texts).mapInArrow(_build_shards, cells.schema_of(Shard))
             cells.write_rows(built, f"{folder}/shards")
             per_shard = cells.read_rows(
                 spark, Shard, f"{folder}/shards"

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from imageframe.llm.boosting import CalibratedTrees
 from imageframe.llm.frames import stored, texts_of
 from imageframe.llm.toxicity_features import TIERS, Lexicon, describe_texts, lexicon_views
-from imageframe.llm.words import invert, sized_batches, split_words
-from imageframe.operators.partitioning import broadcast_if_small, spread
+from imageframe.llm.words import invert, on_all_cores, sized_batches, split_words
+from imageframe.operators.partitioning import broadcast_if_small
 from imageframe.operators.ranking import choose_at_random
 from imageframe.runtime import prepare_session
 
@@ -63,7 +63,7 @@ def _weight(is_counted: Column, base_rate: float) -> Column:
 def _learn_lexicons(examples: DataFrame, max_entries: int) -> list[Lexicon]:
     """A lexicon that leaves out each fold, and last the one from all examples."""
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
-    counts = spread(examples).mapInArrow(
+    counts = on_all_cores(examples).mapInArrow(
         _count_entries, "entry string, fold long, n long, n_toxic double"
     )
     counts = counts.filter(F.length("entry") <= _MAX_ENTRY_LENGTH)
@@ -87,7 +87,7 @@ def _fit_trees(examples: DataFrame, lexicons: list[Lexicon], max_rows: int) -> C
             yield batch.drop_columns("text").append_column("features", pa.array(list(rows)))
 
     sample = choose_at_random(examples, "doc_id", F.xxhash64("doc_id"), lambda _: max_rows)
-    chosen = spread(examples.filter(sample.is_chosen))
+    chosen = on_all_cores(examples.filter(sample.is_chosen))
     schema = "doc_id long, label double, fold long, features array<double>"
     table = chosen.mapInArrow(describe, schema).toArrow().sort_by("doc_id")
     rows = np.array(list(table["features"].to_numpy()))
@@ -145,5 +145,5 @@ class ToxicityModel:
                 )
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
 
-        scores = spread(texts_of(docs)).mapInArrow(score_all, "doc_id long, score double")
+        scores = on_all_cores(texts_of(docs)).mapInArrow(score_all, "doc_id long, score double")
         return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

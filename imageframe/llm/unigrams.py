@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 from imageframe.llm.frames import stored, texts_of
 from imageframe.llm.ragged import Ragged
-from imageframe.llm.words import Words, invert, positions_in, sized_batches, split_words
-from imageframe.operators.partitioning import spread
+from imageframe.llm.words import (
+    Words,
+    invert,
+    on_all_cores,
+    positions_in,
+    sized_batches,
+    split_words,
+)
 from imageframe.runtime import prepare_session
 
 MAX_BROADCAST_WORDS = 500_000
@@ -81,7 +87,7 @@ def unigram_scores(
     """
     spark = docs.sparkSession
     prepare_session(spark)
-    texts = spread(texts_of(docs, is_training.alias("is_training")))
+    texts = on_all_cores(texts_of(docs, is_training.alias("is_training")))
     training = texts.filter("is_training").select("text")
     partial = training.mapInArrow(_count_tokens, "word string, seen long")
     counts = stored(partial.groupBy("word").agg(F.sum("seen").alias("seen")), "word-counts")

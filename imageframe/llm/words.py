@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
 
 from imageframe.llm.ragged import Ragged
 
@@ -39,6 +40,12 @@ def sized_batches(
         yield pa.concat_batches(pending)
 
 
+def on_all_cores(texts: DataFrame) -> DataFrame:
+    """Deal out a scan that has fewer splits than there are cores; any other stays in place."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.repartition(cores) if texts.rdd.getNumPartitions() < cores else texts
+
+
 class Words(NamedTuple):
     """The distinct words of some texts, and each text as a list of positions among them."""
 
