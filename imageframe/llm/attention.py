@@ -4,34 +4,53 @@ A position attends to the earlier positions of its window, with a learned bias f
 A ReLU layer mixes what it found there with its own embedding, and a softmax over *classes* of
 subwords follows. Arrays hold features down and positions across, so that every softmax runs over
 long rows.
+
+Exponentials would take a third of the time. In single precision they are therefore interpolated
+between the powers of two (Schraudolph 1999). A softmax divides them by their own sum, so its
+probabilities still add up to 1.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+_EXPONENT_BIAS, _MANTISSA_BITS = 127, 23
+
 
 class _Activations(NamedTuple):
     window: np.ndarray
-    own: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    context: np.ndarray
+    own_and_context: np.ndarray
     hidden: np.ndarray
-    logits: np.ndarray
+    odds: np.ndarray
+
 
+def _odds(logits: np.ndarray) -> np.ndarray:
+    """The exponential of each logit less the largest of its column. Overwrites ``logits``."""
+    top = logits.max(axis=0)
+    if logits.dtype != np.float32:
+        return np.exp(logits - top)
+    # Read as a float, a fixed-point number with a biased whole part is about 2 to its power.
+    logits -= top - _EXPONENT_BIAS * math.log(2)
+    logits *= 2**_MANTISSA_BITS / math.log(2)
+    return logits.clip(0, math.inf, out=logits).astype(np.int32).view(np.float32)
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    """Softmax of each column, in place."""
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+
+def _sum_by_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
+    """Add up vectors of even length by row number; as complex numbers, they go two at a time."""
+    pairs = values.view(np.result_type(values, np.complex64))
+    sums = np.zeros(n_rows * pairs.shape[-1], pairs.dtype)
+    cells = np.arange(len(sums)).reshape(n_rows, -1).take(rows, axis=0)
+    np.add.at(sums, cells.ravel(), pairs.ravel())
+    return sums.view(values.dtype).reshape(n_rows, -1)
 
 
 @dataclass(frozen=True)
@@ -53,6 +72,8 @@ class Architecture:
     def __post_init__(self) -> None:
         if not 0 < self.stride <= self.window:
             raise ValueError("The stride must lie between 1 and the window's length")
+        if self.width % 2:
+            raise ValueError("The width must be even")
 
     def initial_weights(self, class_log_shares: np.ndarray, seed: int) -> Weights:
         """Weights that predict the given shares whatever the context."""
@@ -62,13 +83,13 @@ class Architecture:
             # One head needs only the product of its query and key projections.
             "query_key": normal(0, 0.1, (self.width, self.width)),
             "distance": -np.log1p(np.arange(self.window)),
-            "value": normal(0, self.width**-0.5, (self.hidden, self.width)),
-            "own": normal(0, self.width**-0.5, (self.hidden, self.width)),
+            "hidden": normal(0, self.width**-0.5, (self.hidden, 2 * self.width)),
             "output": np.zeros((self.n_classes, self.hidden)),
             "output_bias": class_log_shares,
         }
         return {name: values.astype(np.float32) for name, values in weights.items()}
 
+    @cached_property
     def _distances(self) -> np.ndarray:
         """How far each position lies before each predicting one; negative if it lies ahead."""
         positions = np.arange(self.window)
@@ -78,6 +99,11 @@ class Architecture:
         """View [position, window x predicting position] as one matrix per window."""
         return columns.reshape(self.window, -1, self.stride).transpose(1, 0, 2)
 
+    def _halves(self, both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """View rows of two vectors side by side as two arrays of one matrix per window."""
+        per_window = both.reshape(-1, self.stride, 2 * self.width)
+        return per_window[..., : self.width], per_window[..., self.width :]
+
     def _against_window(self, window: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         products = np.empty((self.window, len(window) * self.stride), window.dtype)
         np.matmul(window, vectors.mT, out=self._per_window(products))
@@ -85,60 +111,60 @@ class Architecture:
 
     def _forward(self, weights: Weights, inputs: np.ndarray) -> _Activations:
         window = weights["embedding"].take(inputs, axis=0)
-        own = window[:, -self.stride :].reshape(-1, self.width)
-        queries = (own @ weights["query_key"]).reshape(-1, self.stride, self.width)
-        distances = self._distances()
-        masked_bias = np.where(distances >= 0, weights["distance"][distances], -np.inf)
+        both = np.empty((len(inputs) * self.stride, 2 * self.width), window.dtype)
+        own, context = self._halves(both)
+        own[:] = window[:, -self.stride :]
+        queries = (both[:, : self.width] @ weights["query_key"]).reshape(own.shape)
+        masked_bias = np.where(self._distances >= 0, weights["distance"][self._distances], -np.inf)
         affinity = self._against_window(window, queries)
         affinity += np.tile(masked_bias, len(inputs))
-        attention = _softmax(affinity)
-        context = (self._per_window(attention).mT @ window).reshape(-1, self.width)
-        hidden = weights["own"] @ own.T
-        hidden += weights["value"] @ context.T
-        hidden *= hidden > 0
-        logits = weights["output"] @ hidden
-        logits += weights["output_bias"][:, None]
-        return _Activations(window, own, queries, attention, context, hidden, logits)
+        attention = _odds(affinity)
+        attention *= 1 / attention.sum(axis=0)
+        np.matmul(self._per_window(attention).mT, window, out=context)
+        # A last unit that is always 1 carries the output's bias.
+        hidden = np.ones((self.hidden + 1, len(both)), window.dtype)
+        np.matmul(weights["hidden"], both.T, out=hidden[:-1])
+        hidden.clip(0, math.inf, out=hidden)
+        logits = np.column_stack([weights["output"], weights["output_bias"]]) @ hidden
+        return _Activations(window, queries, attention, both, hidden, _odds(logits))
 
     def log_likelihoods(
         self, weights: Weights, inputs: np.ndarray, classes: np.ndarray
     ) -> np.ndarray:
         """The natural log probabilities of ``classes`` [n, stride] after ``inputs`` [n, window]."""
-        logits = self._forward(weights, inputs).logits
-        logits -= logits.max(axis=0)
-        chosen = logits[classes.ravel(), np.arange(classes.size)]
-        return (chosen - np.log(np.exp(logits, out=logits).sum(axis=0))).reshape(classes.shape)
+        odds = self._forward(weights, inputs).odds
+        chosen = odds.take(classes.ravel() * classes.size + np.arange(classes.size))
+        chances = chosen / odds.sum(axis=0)
+        return np.log(chances.clip(np.finfo(odds.dtype).tiny)).reshape(classes.shape)
 
     def gradients(
         self, weights: Weights, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray
     ) -> Weights:
         """The gradient of the summed cross-entropy at the ``counted`` positions."""
         seen = self._forward(weights, inputs)
-        d_logits = _softmax(seen.logits)
-        d_logits[classes.ravel(), np.arange(classes.size)] -= 1
-        d_logits[:, np.flatnonzero(~counted)] = 0
-        d_hidden = weights["output"].T @ d_logits
-        d_hidden *= seen.hidden > 0
-        d_context = (d_hidden.T @ weights["value"]).reshape(seen.queries.shape)
+        # The logits' slopes are errors * scales, and the scales go onto the smaller factor.
+        errors, totals = seen.odds, seen.odds.sum(axis=0)
+        errors.ravel()[classes.ravel() * classes.size + np.arange(classes.size)] -= totals
+        scales = counted.ravel() / totals
+        d_output = errors @ (seen.hidden * scales).T
+        d_hidden = weights["output"].T @ errors
+        d_hidden *= (seen.hidden[:-1] > 0) * scales
+        d_own, d_context = self._halves(d_hidden.T @ weights["hidden"])
         d_affinity = self._against_window(seen.window, d_context)
         d_affinity -= np.einsum("ij,ij->j", d_affinity, seen.attention)
         d_affinity *= seen.attention
-        d_queries = (self._per_window(d_affinity).mT @ seen.window).reshape(seen.own.shape)
-        d_own = d_hidden.T @ weights["own"] + d_queries @ weights["query_key"].T
+        d_queries = (self._per_window(d_affinity).mT @ seen.window).reshape(-1, self.width)
         d_window = self._per_window(seen.attention) @ d_context
         d_window += self._per_window(d_affinity) @ seen.queries
-        d_window[:, -self.stride :] += d_own.reshape(seen.queries.shape)
-        rows = inputs.ravel().astype(np.intp)
-        columns = d_window.reshape(-1, self.width).T
-        d_embedding = [np.bincount(rows, column, self.n_embeddings) for column in columns]
+        through_queries = (d_queries @ weights["query_key"].T).reshape(d_own.shape)
+        d_window[:, -self.stride :] += d_own + through_queries
         ones = np.ones(len(inputs), d_affinity.dtype)
         d_bias = ones @ d_affinity.reshape(self.window, -1, self.stride)
         return {
-            "embedding": np.array(d_embedding, d_window.dtype).T,
-            "query_key": seen.own.T @ d_queries,
-            "distance": np.bincount(self._distances().clip(0).ravel(), d_bias.ravel()),
-            "value": d_hidden @ seen.context,
-            "own": d_hidden @ seen.own,
-            "output": d_logits @ seen.hidden.T,
-            "output_bias": d_logits.sum(axis=1),
+            "embedding": _sum_by_row(inputs, d_window, self.n_embeddings),
+            "query_key": seen.own_and_context[:, : self.width].T @ d_queries,
+            "distance": np.bincount(self._distances.clip(0).ravel(), d_bias.ravel()),
+            "hidden": d_hidden @ seen.own_and_context,
+            "output": d_output[:, :-1],
+            "output_bias": d_output[:, -1],
         }
