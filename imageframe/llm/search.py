@@ -3,11 +3,16 @@
 Shards are built where the documents are read, so no text is shuffled and no term's list is ever
 gathered in one place. They are all searched with the document frequencies and the mean length of
 the whole corpus, which makes the merge of their top-k lists exact.
+
+Shards are searched in waves that grow fourfold, and each wave starts from the thresholds that the
+earlier ones have reached. It then skips more blocks, and returns a few times k rows per query
+however many shards it has.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +20,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from imageframe.llm import cells
-from imageframe.llm.frames import identified, texts_of, whole_text
+from imageframe.llm.frames import identified, stored, texts_of, whole_text
 from imageframe.llm.ragged import Ragged
 from imageframe.llm.wand import QueryBatch, Shard, ShardSearcher
 from imageframe.llm.words import hash_words, invert, on_all_cores, sized_batches, split_words
 from imageframe.operators.ranking import first_per_group
 from imageframe.runtime import prepare_session, scratch_folder
-from imageframe.storage.tables import read_parquet
+from imageframe.storage.tables import read_parquet, small_frame
 from imageframe.storage.versions import VersionedFolder
 
 _TERMS = "term long, n_docs long, n_words long"
+_FOUND = "query_id long, doc_id long, score double"
 _QUERIES_PER_BATCH = 256
+_WAVE_GROWTH = 4
 
 
 def _terms_of(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
@@ -73,7 +80,8 @@ def _batch_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             terms, weights = Ragged.from_lists(some["term"]), Ragged.from_lists(some["weight"])
             order = np.argsort(terms.values)
             entries = (values[order] for values in (terms.values, terms.owners(), weights.values))
-            yield cells.to_row(QueryBatch(some["query_id"].to_numpy(), *entries))
+            per_query = (some[name].to_numpy() for name in ("query_id", "score", "doc_id"))
+            yield cells.to_row(QueryBatch(*per_query, *entries))
 
 
 class SearchIndex:
@@ -108,15 +116,40 @@ class SearchIndex:
         return cls(spark, root)
 
     def _weighted(self, queries: DataFrame, n_docs: int) -> DataFrame:
-        """Batches of queries whose terms carry their inverse document frequencies."""
+        """Each query's known terms, and their inverse document frequencies as weights."""
         asked = identified(queries.select(F.col("query_id").cast("long"), whole_text()), "query_id")
         entries = asked.mapInArrow(_split_queries, "query_id long, term long")
         known = entries.join(read_parquet(self.spark, [f"{self.folder}/terms"], _TERMS), "term")
         rarity = F.log1p((n_docs - F.col("n_docs") + 0.5) / (F.col("n_docs") + 0.5))
         entry = F.struct("term", rarity.alias("weight"))
         lists = known.groupBy("query_id").agg(F.collect_list(entry).alias("entries"))
-        lists = lists.select("query_id", "entries.term", "entries.weight")
-        return lists.mapInArrow(_batch_queries, cells.schema_of(QueryBatch))
+        return lists.select("query_id", "entries.term", "entries.weight")
+
+    def _waves(self) -> Iterator[DataFrame]:
+        """The shards in growing random groups, of which the first about fills the cores."""
+        shards = cells.read_rows(self.spark, Shard, f"{self.folder}/shards")
+        n_shards = shards.count()
+        number = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(n_shards))
+        first, end = 0, self.spark.sparkContext.defaultParallelism
+        while first < n_shards:
+            yield shards.filter((number >= first) & (number < end))
+            first, end = end, _WAVE_GROWTH * end
+
+    def _search_wave(
+        self, shards: DataFrame, queries: DataFrame, k: int, open_shard: Callable[
+            [Shard], ShardSearcher
+        ]
+    ) -> DataFrame:
+        asked = scratch_folder(self.spark, "queries")
+        cells.write_rows(queries.mapInArrow(_batch_queries, cells.schema_of(QueryBatch)), asked)
+
+        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for searcher in map(open_shard, cells.from_rows(Shard, batches)):
+                for batch in cells.from_rows(QueryBatch, cells.stream_table(asked, 1)):
+                    columns = searcher.top_k(batch, k)
+                    yield pa.record_batch(list(columns), names=["query_id", "doc_id", "score"])
+
+        return shards.mapInArrow(search_shards, _FOUND)
 
     def search(
         self, queries: DataFrame, k: int = 10, k1: float = 1.2, b: float = 0.75
@@ -129,17 +162,12 @@ class SearchIndex:
         null, blank or unknown query has no rows.
         """
         n_docs, n_words = read_parquet(self.spark, [f"{self.folder}/totals"]).first()
-        asked = scratch_folder(self.spark, "queries")
-        cells.write_rows(self._weighted(queries, n_docs), asked)
-
-        def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in cells.from_rows(Shard, batches):
-                searcher = ShardSearcher(shard, n_words / n_docs, k1, b)
-                for batch in cells.from_rows(QueryBatch, cells.stream_table(asked, 1)):
-                    columns = searcher.top_k(batch, k)
-                    yield pa.record_batch(list(columns), names=["query_id", "doc_id", "score"])
-
-        shards = cells.read_rows(self.spark, Shard, f"{self.folder}/shards")
-        found = shards.mapInArrow(search_shards, "query_id long, doc_id long, score double")
-        best = first_per_group(found, ["query_id"], [F.desc("score"), "doc_id"], k)
+        weighted = stored(self._weighted(queries, n_docs), "weighted-queries")
+        best = small_frame(self.spark, [], f"{_FOUND}, place int")
+        for shards in self._waves():
+            bars = weighted.join(best.filter(F.col("place") == k), "query_id", "left").fillna(-1)
+            open_shard = partial(ShardSearcher, mean_length=n_words / n_docs, k1=k1, b=b)
+            found = self._search_wave(shards, bars, k, open_shard).union(best.drop("place"))
+            ranked = first_per_group(found, ["query_id"], [F.desc("score"), "doc_id"], k)
+            best = stored(ranked, "best-matches")
         return best.select("query_id", F.col("place").alias("rank"), "doc_id", "score")

@@ -41,9 +41,15 @@ class Shard(NamedTuple):
 
 
 class QueryBatch(NamedTuple):
-    """Queries as entries of term, query number and weight, sorted by term."""
+    """Queries as entries of term, query number and weight, sorted by term.
+
+    A query's *bar* is the score and id of the k-th best document in the shards searched before,
+    which a document has to beat. It is -1 until there are k.
+    """
 
     query_ids: np.ndarray
+    bar_scores: np.ndarray
+    bar_ids: np.ndarray
     terms: np.ndarray
     queries: np.ndarray
     weights: np.ndarray
@@ -102,8 +108,8 @@ class ShardSearcher:
         self._add_short_lists(partial, lists[short], batch.queries[short], batch.weights[short])
         bounds = partial.max(axis=2) + long_weights @ self._block_maxima.T
 
-        best, thresholds = np.zeros((n_queries, k)), np.full(n_queries, _LEAST_SCORE)
-        found = []
+        best, found = np.repeat(batch.bar_scores[:, None], k, axis=1), []
+        thresholds = np.maximum(batch.bar_scores - _SLACK, _LEAST_SCORE)
         for block in np.argsort(-bounds.sum(axis=0)):
             live = np.flatnonzero(bounds[:, block] >= thresholds)
             self.n_blocks_read += len(live)
@@ -118,8 +124,10 @@ class ShardSearcher:
             thresholds[raised] = np.maximum(best[raised, 0] - _SLACK, _LEAST_SCORE)
 
         queries, docs, scores = map(np.concatenate, zip(*found, strict=True))
-        stays = scores >= thresholds[queries]
-        queries, doc_ids = queries[stays], self.shard.doc_ids[docs[stays]]
-        scores = scores[stays].round(SCORE_DECIMALS)
+        doc_ids, scores = self.shard.doc_ids[docs], scores.round(SCORE_DECIMALS)
+        bars = batch.bar_scores[queries]
+        beats_bar = (scores > bars) | ((scores == bars) & (doc_ids < batch.bar_ids[queries]))
+        stays = beats_bar & (scores + _SLACK >= thresholds[queries])
+        queries, doc_ids, scores = queries[stays], doc_ids[stays], scores[stays]
         top = first_of_each(queries, (-scores, doc_ids), k)
         return batch.query_ids[queries[top]], doc_ids[top], scores[top]

@@ -42,8 +42,9 @@ def test_best_matches_equal_their_sql(spark, corpus_dir, sql_rows):
     assert_rows(queries.best_matches(spark, corpus_dir), sql_rows(queries.BEST_MATCHES_SQL))
 
 
-def test_shards_merge_exactly_for_short_long_and_hopeless_queries(spark, tmp_path):
-    SearchIndex.build(spark.createDataFrame(corpus.documents_table(TEXTS)), str(tmp_path))
+def test_waves_of_shards_merge_exactly_for_short_long_and_hopeless_queries(spark, tmp_path):
+    docs = spark.createDataFrame(corpus.documents_table(TEXTS))
+    SearchIndex.build(docs.repartition(5 * spark.sparkContext.defaultParallelism), str(tmp_path))
     texts = [None, "", "unheard", "TO to", *(corpus.prose(-n, n * n) for n in range(1, 16))]
     asked = list(enumerate(texts))
     table = small_frame(spark, [*asked, *asked, (None, "to")], "query_id long, text string")
@@ -56,7 +57,9 @@ def test_blocks_without_a_pivot_are_skipped():
     terms = np.sort(hash_words(pa.array(["to", "ri", "tokame"])).view(np.int64))
     n_docs = shard.list_lengths[np.searchsorted(shard.terms, terms)]
     rarities = np.log1p((len(TEXTS) - n_docs + 0.5) / (n_docs + 0.5))
-    batch = QueryBatch(np.array([0]), terms, np.zeros(3, int), rarities)
+    batch = QueryBatch(
+        np.array([0]), np.array([-1.0]), np.array([-1]), terms, np.zeros(3, int), rarities
+    )
     pruned, unpruned = (ShardSearcher(shard, 45.0, 1.2, 0.75) for _ in range(2))
     np.testing.assert_array_equal(
         pruned.top_k(batch, 2)[1], unpruned.top_k(batch, len(TEXTS))[1][:2]
