@@ -68,10 +68,8 @@ def list_archives(spark: SparkSession, source: str) -> DataFrame:
         schema = "path string, location string, modified_at timestamp, size_bytes bigint"
         listing = small_frame(spark, [row], schema)
     else:
-        listing = list_files(
-            spark, source
-        ) if files.exists(source) else _list_matches(spark, source)
-        listing = listing.filter(~F.col("path").rlike(_OWN_FILES))
+        find = list_files if files.exists(source) else _list_matches
+        listing = find(spark, source).filter(~F.col("path").rlike(_OWN_FILES))
     return listing.select(
         F.xxhash64("location", "modified_at").alias("delivery_id"),
         F.col("path").alias("uri"),

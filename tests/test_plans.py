@@ -85,9 +85,8 @@ def test_beyond_the_broadcast_limit_only_contested_archives_are_joined(spark, od
     chosen = first_deliveries(deliveries, max_broadcast_rows=0)
     joined, passed_on = re.split(r"\n   \+- ", physical_plan(chosen))
     assert_rows(chosen, first_deliveries(deliveries))
-    assert "SortMergeJoin" in joined and set(
-        re.findall(r"\w*Exchange", passed_on)
-    ) == {"BroadcastExchange"}
+    assert "SortMergeJoin" in joined
+    assert set(re.findall(r"\w*Exchange", passed_on)) == {"BroadcastExchange"}
     doubtful, plain = partitioning.split_by_filter(spark.range(5000), spark.range(0, 5000, 50))
     assert_rows(doubtful, spark.range(0, 5000, 50))
     assert plain.count() == 4900
