@@ -14,7 +14,7 @@ and reports one row per linked set.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -49,16 +49,24 @@ def cheapest_boundary(size_classes: Sequence[Row]) -> int:
 
 
 def _size_class_costs(sets: DataFrame) -> list[Row]:
-    def add_list(total: Column, token: Column) -> Column:
-        return total + F.pow(2.0, F.shiftright(token, LEVEL_SHIFT) / LEVELS_PER_DOUBLING)
-
-    n_tokens = F.size("prefix").cast("double")
-    costs = sets.groupBy(F.floor(F.log2("n_shingles") * _SIZE_CLASSES_PER_DOUBLING)).agg(
-        F.max("n_shingles").alias("size"),
-        F.sum(_ROW_COST * n_tokens * (n_tokens - 1) / 2).alias("as_small"),
-        F.sum(F.aggregate("prefix", _ROW_COST * n_tokens, add_list)).alias("as_large"),
-    )
-    return costs.collect()
+    """Every key of a set costs a row and a scan of its list.
+
+    Shingles of one passage occur together, so a subset's list is about as long as that of its rarer
+    token. Each token is the rarer one in a subset with every later token of the prefix.
+    """
+
+    def as_key(token: Column) -> Column:
+        return _ROW_COST + F.pow(2.0, F.shiftright(token, LEVEL_SHIFT) / LEVELS_PER_DOUBLING)
+
+    def in_subsets(token: Column, place: Column) -> Column:
+        return (F.size("prefix") - place - 1) * as_key(token)
+
+    def total(cost: Callable[..., Column]) -> Column:
+        return F.sum(F.aggregate(F.transform("prefix", cost), F.lit(0.0), lambda a, b: a + b))
+
+    size_classes = sets.groupBy(F.floor(F.log2("n_shingles") * _SIZE_CLASSES_PER_DOUBLING))
+    costs = total(in_subsets).alias("as_small"), total(as_key).alias("as_large")
+    return size_classes.agg(F.max("n_shingles").alias("size"), *costs).collect()
 
 
 def _list_entries(sets: DataFrame, boundary: int, threshold: Fraction) -> DataFrame:
