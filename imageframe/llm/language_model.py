@@ -31,14 +31,41 @@ from imageframe.training.sums import sum_over_tasks
 _TURNS = ((2, 0.02), (8, 0.01), (22, 0.004))
 _HELD_OUT = -1
 _WINDOWS_PER_STEP = 96
+# A token's context, for forming classes, is the id before it modulo this.
+_N_CONTEXTS = 127
+_CLUSTERING_STEPS = 15
+
+
+def _classes_by_frequency(shares: np.ndarray, n_classes: int) -> np.ndarray:
+    """Cut descending ``shares`` into non-empty classes that are about equally likely."""
+    reached, firsts = np.cumsum(np.append(0, shares)), [0]
+    for n_left in range(n_classes, 1, -1):
+        goal = reached[firsts[-1]] + (1 - reached[firsts[-1]]) / n_left
+        firsts.append(max(firsts[-1] + 1, np.searchsorted(reached, goal) - 1))
+    return np.repeat(np.arange(n_classes), np.diff(firsts, append=len(shares)))
+
+
+def _classes_by_context(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Move each subword to the class whose contexts explain its own best, again and again.
+
+    Each class keeps its first member, so that none runs empty.
+    """
+    classes, seen = classes.copy(), np.flatnonzero(counts.any(axis=1))
+    counts = counts[seen]
+    for _ in range(_CLUSTERING_STEPS):
+        numbers, first_members = np.unique(classes, return_index=True)
+        profiles = counts.T @ (classes[seen, None] == numbers) + 0.1
+        classes[seen] = (counts @ np.log(profiles / profiles.sum(axis=0))).argmax(axis=1)
+        classes[first_members] = numbers
+    return classes
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """How the many subwords share the model's few inputs and outputs, going by their counts.
 
-    Frequent subwords have an input row of their own. Output classes hold equal shares of the
-    tokens, and a class's probability is divided among its subwords by their smoothed counts, so the
+    Frequent subwords have an input row of their own. An output class holds subwords that follow
+    similar ones, and its probability is divided among them by their smoothed counts, so the
     probabilities of all subwords sum to 1 (Goodman 2001). The tables have one more entry than
     there are ids, for the padding around a text.
     """
@@ -50,18 +77,15 @@ class Vocabulary:
 
     @classmethod
     def from_counts(cls, counts: np.ndarray, architecture: Architecture) -> Vocabulary:
-        """Share out inputs and outputs among ids that occur ``counts`` times."""
+        """Share out inputs and outputs, given how often each id occurs in each context."""
         n_classes, n_rows = architecture.n_classes, architecture.n_embeddings - 1
         if len(counts) < n_classes:
             raise ValueError(f"{len(counts)} ids cannot fill {n_classes} classes")
-        shares = (counts + 0.1) / (counts + 0.1).sum()
+        smoothed = counts.sum(axis=1) + 0.1
+        shares = smoothed / smoothed.sum()
         by_rank = np.argsort(-shares, kind="stable")
-        ranks, reached = np.argsort(by_rank), np.cumsum(np.append(0, shares[by_rank]))
-        firsts = [0]
-        for n_left in range(n_classes, 1, -1):
-            goal = reached[firsts[-1]] + (1 - reached[firsts[-1]]) / n_left
-            firsts.append(max(firsts[-1] + 1, np.searchsorted(reached, goal) - 1))
-        classes = np.searchsorted(firsts, ranks, side="right") - 1
+        ranks, start = np.argsort(by_rank), _classes_by_frequency(shares[by_rank], n_classes)
+        classes = _classes_by_context(counts[by_rank], start)[ranks]
         class_shares = np.bincount(classes, shares)
         n_own = 3 * n_rows // 4
         rows = np.where(ranks < n_own, ranks, n_own + ranks % (n_rows - n_own))
@@ -135,9 +159,8 @@ class LanguageModel:
             for _, texts in _id_lists(batches):
                 n_tokens += len(texts.values)
                 for inputs, targets in self._steps(random.permutation(self._windows(texts)[0])):
-                    classes, counted = self.vocabulary.classes[
-                        targets
-                    ], targets != self.vocabulary.padding
+                    classes = self.vocabulary.classes[targets]
+                    counted = targets != self.vocabulary.padding
                     slopes = self.architecture.gradients(weights, inputs, classes, counted)
                     flat = np.concatenate(
                         [slopes[name].ravel() for name in weights], dtype=start.dtype
@@ -181,6 +204,24 @@ def tokenize_corpus(docs: DataFrame, is_training: Column, subwords: Subwords) ->
     return read_parquet(spark, [folder], tokens.schema)
 
 
+def _count_in_context(tokens: DataFrame, n_ids: int) -> np.ndarray:
+    """A table of ids by contexts, whose size the tokenizer fixes."""
+
+    def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_ids * _N_CONTEXTS, np.int64)
+        for _, texts in _id_lists(batches):
+            # Every text ends with the end id, which is thus the context of each first token.
+            np.add.at(
+                counts, texts.values * _N_CONTEXTS + np.roll(texts.values, 1) % _N_CONTEXTS, 1
+            )
+        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    partial = tokens.select("ids").mapInArrow(count_cells, "cell long, n long")
+    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    cells, counts = (column.to_numpy() for column in totals.columns)
+    return np.bincount(cells, counts, n_ids * _N_CONTEXTS).reshape(n_ids, _N_CONTEXTS)
+
+
 def train_language_model(
     corpus: DataFrame, n_ids: int, architecture: Architecture | None = None, seed: int = 0
 ) -> LanguageModel:
@@ -189,14 +230,8 @@ def train_language_model(
     Without any, the model finds all ids equally likely.
     """
     architecture = architecture or Architecture()
-
-    def count_ids(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-        counts = (np.bincount(texts.values, minlength=n_ids) for _, texts in _id_lists(batches))
-        return [sum(counts, np.zeros(n_ids, np.int64))]
-
-    training = corpus.filter(F.col("turn") != _HELD_OUT).select("ids")
-    sums = sum_over_tasks(training, count_ids, training.rdd.getNumPartitions(), 8 * n_ids)
-    vocabulary = Vocabulary.from_counts(sums[0] if sums else np.zeros(n_ids), architecture)
+    counts = _count_in_context(corpus.filter(F.col("turn") != _HELD_OUT), n_ids)
+    vocabulary = Vocabulary.from_counts(counts, architecture)
     weights = architecture.initial_weights(vocabulary.class_log_shares, seed)
     model = LanguageModel(architecture, vocabulary, weights)
     for turn, (_, learning_rate) in enumerate(_TURNS):
