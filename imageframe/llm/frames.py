@@ -38,6 +38,11 @@ def texts_of(docs: DataFrame, *others: Column | str) -> DataFrame:
     return identified(docs.select(F.col("doc_id").cast("long"), whole_text(), *others))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` with its whole row as the struct ``doc``, where no name can clash."""
+    return identified(docs).select("doc_id", F.struct("*").alias("doc"))
+
+
 def with_text(rows: DataFrame, text: Column) -> DataFrame:
     """Unpack the struct ``doc``, putting in ``text`` and its ``n_chars`` unless it is null."""
     changes = {"text": F.col("new_text"), "n_chars": F.length("new_text")}

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from imageframe.llm.frames import WORD, identified, stored, texts_of, with_text, with_total_before
+from imageframe.llm.frames import WORD, packed, stored, texts_of, with_text, with_total_before
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -86,13 +86,10 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
     per_weight, n_full_before = 0.0, -1
     while True:
         is_full = weight * per_weight >= limit
-        words_left = F.sum(
-            F.col("source_size") * settings.share - F.when(is_full, limit).otherwise(0)
-        )
-        open_weight = F.sum(F.when(~is_full, weight))
-        n_full, level = sources.agg(
-            F.count_if(is_full), F.try_divide(words_left, open_weight)
-        ).first()
+        fixed = F.when(is_full, limit).otherwise(0)
+        words_left = F.sum(F.col("source_size") * settings.share - fixed)
+        per_open_weight = F.try_divide(words_left, F.sum(F.when(~is_full, weight)))
+        n_full, level = sources.agg(F.count_if(is_full), per_open_weight).first()
         if n_full <= n_full_before or level is None:
             return sources.withColumn("target", F.least(weight * per_weight, limit))
         per_weight, n_full_before = level, n_full
@@ -151,7 +148,8 @@ def _block_contents(placed: DataFrame, block_words: int) -> DataFrame:
     block = F.explode(F.sequence(_div(first, block_words), _div(end - 1, block_words)))
     block_start = F.col("block") * block_words
     begin = F.greatest(first, block_start)
-    return placed.filter(F.col("size") > 0).withColumn("block", block).select(
+    per_block = placed.filter(F.col("size") > 0).withColumn("block", block)
+    return per_block.select(
         "source",
         "block",
         "doc_id",
@@ -196,7 +194,7 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("start", "length"))).alias("stretches"),
     )
     taken = taken.join(mix.documents.select("doc_id", "size"), "doc_id")
-    rows = identified(docs).select("doc_id", F.struct("*").alias("doc")).join(taken, "doc_id")
+    rows = packed(docs).join(taken, "doc_id")
 
     def excerpt(words: Column) -> Column:
         parts = F.transform(

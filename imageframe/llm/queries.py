@@ -58,12 +58,17 @@ _WORDS_SQL = r"""
 
 SIMILAR_DOCUMENTS_SQL = f"""
 WITH RECURSIVE texts AS ({_WORDS_SQL}),
-sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(1, least(len(words), 1) + greatest(len(words) - 2, 1)),
-        lambda i: array_to_string(words[i:i + 2], ' '))) AS shingles
+placed AS (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, unnest(range(len(words))) AS place
     FROM texts),
-entries AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w) AS shingle
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place = 0 OR place + 2 < n_words),
+sets AS (
+    SELECT doc_id, count(shingle) AS size
+    FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+entries AS (SELECT * FROM shingles JOIN sets USING (doc_id)),
 links AS (
     SELECT a.doc_id, b.doc_id AS partner
     FROM entries a JOIN entries b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
@@ -73,7 +78,7 @@ reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM sets
     UNION
     SELECT r.doc_id, l.partner FROM reached r JOIN links l ON l.doc_id = r.other)
-SELECT doc_id, len(shingles) AS n_shingles,
+SELECT doc_id, size AS n_shingles,
        (SELECT min(other) FROM reached r WHERE r.doc_id = s.doc_id) AS component_id,
        (SELECT count(*) FROM links l WHERE l.doc_id = s.doc_id) AS n_links
 FROM sets s

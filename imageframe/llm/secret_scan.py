@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from imageframe.llm.frames import identified, stored, texts_of, with_text
+from imageframe.llm.frames import packed, stored, texts_of, with_text
 
 
 class Detector(NamedTuple):
@@ -155,7 +155,5 @@ def redact(docs: DataFrame, secrets: DataFrame, mask: str = MASK) -> DataFrame:
     span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
     stretches = numbered.groupBy("doc_id", "stretch").agg(span.alias("span"))
     spans = stretches.groupBy("doc_id").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    rows = identified(docs).select("doc_id", F.struct("*").alias("doc")).join(
-        spans, "doc_id", "left"
-    )
+    rows = packed(docs).join(spans, "doc_id", "left")
     return with_text(rows, _masked(F.col("doc.text"), F.col("spans"), mask))

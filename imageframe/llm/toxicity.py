@@ -27,6 +27,7 @@ from imageframe.runtime import prepare_session
 MAX_TREE_ROWS = 20_000
 MAX_LEXICON_ENTRIES = 50_000
 
+_COUNTS = "entry string, fold long, n long, n_toxic double"
 _N_FOLDS = 4
 _MAX_ENTRY_LENGTH = 64
 # Standard deviations by which an entry's share of toxic texts is marked down.
@@ -63,9 +64,7 @@ def _weight(is_counted: Column, base_rate: float) -> Column:
 def _learn_lexicons(examples: DataFrame, max_entries: int) -> list[Lexicon]:
     """A lexicon that leaves out each fold, and last the one from all examples."""
     base_rate = examples.agg(F.avg("label")).first()[0] or 0.0
-    counts = on_all_cores(examples).mapInArrow(
-        _count_entries, "entry string, fold long, n long, n_toxic double"
-    )
+    counts = on_all_cores(examples).mapInArrow(_count_entries, _COUNTS)
     counts = counts.filter(F.length("entry") <= _MAX_ENTRY_LENGTH)
     names = [f"without_{fold}" for fold in range(_N_FOLDS + 1)]
     weights = (
@@ -139,11 +138,10 @@ class ToxicityModel:
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         def score_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            lexicon, trees = model.value.lexicon, model.value.trees
             for batch in sized_batches(batches):
-                scores = model.value.trees.predict(
-                    _feature_rows(batch["text"], model.value.lexicon)
-                )
-                yield pa.record_batch({"doc_id": batch["doc_id"], "score": scores})
+                rows = _feature_rows(batch["text"], lexicon)
+                yield pa.record_batch({"doc_id": batch["doc_id"], "score": trees.predict(rows)})
 
         scores = on_all_cores(texts_of(docs)).mapInArrow(score_all, "doc_id long, score double")
         return scores.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

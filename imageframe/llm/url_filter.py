@@ -17,9 +17,7 @@ from pyspark.sql import functions as F
 from imageframe.llm.frames import ascii_lower, identified, stored
 
 # Words in a host's name that mark gambling, pornography, drug sales and spam.
-BLOCKED_WORDS = (
-    "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx",
-)
+BLOCKED_WORDS = tuple("adult bets betting casino pills poker porn spam viagra xxx".split())
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s<>]+)"""
@@ -103,11 +101,8 @@ def propagate(edges: DataFrame, seeds: DataFrame, settings: Propagation) -> Data
     """
 
     def direction(is_trust: bool, start: str, end: str) -> DataFrame:
-        return edges.select(
-            F.lit(is_trust).alias(
-                "is_trust"
-            ), F.col(start).alias("host"), F.col(end).alias("next"), "weight"
-        )
+        ends = F.col(start).alias("host"), F.col(end).alias("next")
+        return edges.select(F.lit(is_trust).alias("is_trust"), *ends, "weight")
 
     node = ["is_trust", "host"]
     steps = direction(True, "source", "target").union(direction(False, "target", "source"))

@@ -41,9 +41,14 @@ def sized_batches(
 
 
 def on_all_cores(texts: DataFrame) -> DataFrame:
-    """Deal out a scan that has fewer splits than there are cores; any other stays in place."""
+    """Deal out a scan that has fewer splits than there are cores; any other stays in place.
+
+    Either way, a repeated task gets the same rows in the same order.
+    """
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return texts.repartition(cores) if texts.rdd.getNumPartitions() < cores else texts
+    if texts.rdd.getNumPartitions() >= cores:
+        return texts
+    return texts.repartition(cores).sortWithinPartitions("doc_id", "text")
 
 
 class Words(NamedTuple):

@@ -61,7 +61,6 @@ def test_large_groups_chains_and_shared_passages_lose_no_link(spark, monkeypatch
 
 def test_the_boundary_is_where_the_total_cost_is_least():
     costs = [(40, 50, 60), (5, 1, 9), (10, 8, 5), (90, 500, 20)]
-    assert jaccard.cheapest_boundary(
-        [Row("size", "as_small", "as_large")(*row) for row in costs]
-    ) == 40
+    size_classes = [Row("size", "as_small", "as_large")(*row) for row in costs]
+    assert jaccard.cheapest_boundary(size_classes) == 40
     assert jaccard.cheapest_boundary([]) == 0

@@ -26,9 +26,8 @@ def reshared_targets(sizes):
 
 
 def test_every_source_gets_its_target_to_the_word(spark, corpus_dir):
-    sources, source_sizes, taken = corpus.column_of(
-        corpus_dir, "documents", "source"
-    ), Counter(), Counter()
+    sources = corpus.column_of(corpus_dir, "documents", "source")
+    source_sizes, taken = Counter(), Counter()
     sizes = {
         doc_id: len(corpus.words(text)) for doc_id, text in corpus.texts_in(corpus_dir).items()
     }
