@@ -10,6 +10,10 @@ for candidates an overlap join. That join is size-aware (Deng, Tao and Li 2018):
 No list is expanded into pairs. All sets on a list go to the *neighbourhood* of its smallest id, and
 a neighbourhood is cut into tiles of bounded size, each of which finds its candidates, verifies them
 and reports one row per linked set.
+
+Two exact shortcuts keep a large group of copies out of the tiles. Twins, such as equal texts or one
+template with different serial numbers, are joined as one set. And the sets that lie close to the
+consensus of their group form a *clique*, whose links are counted without comparing any two of them.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -92,16 +97,95 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
     return members.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
 
 
-def _tiles(members: DataFrame) -> DataFrame:
-    """Add the ``seats`` of each set: its block, out of how many, in each of its neighbourhoods."""
-    seats = members.select("doc_id", "n_shingles", "copies", F.explode("leaders").alias("leader"))
-    load = F.greatest(F.count("*") / _BLOCK_SETS, F.sum("n_shingles") / _BLOCK_SHINGLES)
-    sizes = seats.groupBy("leader").agg(F.least(F.ceil(load), F.count("*")).alias("n_blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")).alias("block")
-    seat = F.struct("leader", block, "n_blocks")
-    return seats.join(sizes, "leader").groupBy("doc_id", "copies").agg(
-        F.collect_list(seat).alias("seats")
+def _load() -> Column:
+    """The room that a set takes up in a block, in shingles."""
+    least_room = F.lit(_BLOCK_SHINGLES // _BLOCK_SETS)
+    return F.least(F.greatest("n_shingles", least_room), F.lit(_BLOCK_SHINGLES))
+
+
+def _blocks_for(load: Column) -> Column:
+    return F.ceil(load / _BLOCK_SHINGLES)
+
+
+def _block_among(n_blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(n_blocks))
+
+
+def _consensus(block: pa.Table) -> pa.Table:
+    """The ``centre`` of a crowd: the tokens that most sets of one of its blocks hold."""
+    held = Ragged.from_binary(block["tokens"], np.int64).values
+    tokens, counts = np.unique(held, return_counts=True)
+    centre = pa.array([tokens[2 * counts > len(block)].tobytes()])
+    return block.select(["crowd", "n_blocks"]).slice(0, 1).append_column("centre", centre)
+
+
+def is_central(
+    sizes: np.ndarray, common: np.ndarray, centre_size: int, threshold: Fraction
+) -> np.ndarray:
+    """Which sets have so much in ``common`` with a centre that any two of them are similar.
+
+    Two sets share at least the centre less what either misses of it, and their union is at most the
+    centre and what either adds. Each may use up half of the slack that the threshold leaves.
+    """
+    missing, added = centre_size - common, sizes - common
+    slack = centre_size * (threshold.denominator - threshold.numerator)
+    return 2 * (missing * threshold.denominator + added * threshold.numerator) <= slack
+
+
+def _cliques(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set in a ``clique``, which its smallest id names, and its ``n_links`` within it.
+
+    A *crowd* is more than a block of sets with the same first leader. Its central sets are a clique
+    whatever the centre is, so the choice of one affects only the cost.
+    """
+
+    def keep_central(block: pa.Table, centres: pa.Table) -> pa.Table:
+        centre = Ragged.from_binary(centres["centre"], np.int64).values
+        tokens = Ragged.from_binary(block["tokens"], np.int64)
+        common = tokens.keep(np.isin(tokens.values, centre)).lengths
+        chosen = is_central(block["n_shingles"].to_numpy(), common, len(centre), threshold)
+        return block.select(["doc_id", "copies", "crowd"]).filter(chosen)
+
+    placed = members.select("doc_id", "n_shingles", "copies", F.array_min("leaders").alias("crowd"))
+    sizes = placed.groupBy("crowd").agg(_blocks_for(F.sum(_load())).alias("n_blocks"))
+    crowded = placed.join(sizes.filter(F.col("n_blocks") > 1), "crowd")
+    crowded = stored(crowded.withColumn("block", _block_among("n_blocks")), "crowds")
+    dealt = crowded.join(sets.select("doc_id", "tokens"), "doc_id")
+
+    first_blocks = dealt.filter(F.col("block") == 0).groupBy("crowd")
+    centres = first_blocks.applyInArrow(_consensus, "crowd long, n_blocks long, centre binary")
+    centres = centres.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    blocks = dealt.groupBy("crowd", "block").cogroup(centres.groupBy("crowd", "block"))
+    central = blocks.applyInArrow(keep_central, "doc_id long, copies long, crowd long")
+    central = stored(central, "central-sets")
+
+    totals = central.groupBy("crowd").agg(
+        F.min("doc_id").alias("clique"), F.sum("copies").alias("n_documents")
     )
+    n_links = (F.col("n_documents") - F.col("copies")).alias("n_links")
+    return central.join(totals, "crowd").select("doc_id", "clique", n_links)
+
+
+def _seats(members: DataFrame) -> DataFrame:
+    """The ``seats`` of each set: its block in a neighbourhood, and how many blocks that one meets.
+
+    The largest clique of a neighbourhood gets the last, *inner* blocks, which meet only the others.
+    """
+    seats = members.withColumn("leader", F.explode("leaders"))
+    parts = seats.groupBy("leader", "clique").agg(F.sum(_load()).alias("load"))
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("load", "clique")))
+    inner_load = F.zeroifnull(largest["load"])
+    sizes = parts.groupBy("leader").agg(
+        largest["clique"].alias("inner"),
+        _blocks_for(inner_load).alias("n_inner"),
+        _blocks_for(F.sum("load") - inner_load).alias("n_outer"),
+    )
+    is_inner, n_outer = F.col("clique") == F.col("inner"), F.col("n_outer")
+    block = F.when(is_inner, n_outer + _block_among("n_inner")).otherwise(_block_among("n_outer"))
+    n_met = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
+    seat = F.struct("leader", block.alias("block"), n_met.alias("n_met"))
+    needed = seats.join(sizes, "leader").filter(n_met > 0)
+    return needed.groupBy("doc_id", "copies", "clique").agg(F.collect_list(seat).alias("seats"))
 
 
 def _overlaps(sets: Ragged, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -132,6 +216,8 @@ def _links(tile: pa.Table, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]
     is_candidate = _overlaps(Ragged.from_lists(tile["prefix"]), rows, columns) >= PREFIX_OVERLAP
     if low == high:
         is_candidate &= rows[:, None] < columns
+    cliques = pc.coalesce(tile["clique"], tile["doc_id"]).to_numpy()
+    is_candidate &= cliques[rows, None] != cliques[columns]
     # A pair that meets in several neighbourhoods belongs to the first.
     leaders = Ragged.from_lists(tile["leaders"])
     earlier = leaders.keep(leaders.values < leader)
@@ -159,18 +245,35 @@ def _summarise(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     return pa.table({"doc_id": ids, "partner": ids[roots], "n_links": n_links}).filter(n_links > 0)
 
 
+def _tiles(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """One row for each set in each tile, which a ``leader`` and a ``low`` and ``high`` block name."""
+    content = ["doc_id", "n_shingles", "copies", "clique", "prefix", "tokens"]
+    seated = sets.join(_seats(members), "doc_id")
+    seated = seated.select(*content, F.col("seats.leader").alias("leaders"), F.inline("seats"))
+    paired = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_met") - 1)))
+    corner = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    return paired.withColumns(corner)
+
+
 def _linked_sets(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """Rows of a set, a ``partner`` in its component, and some of its ``n_links``."""
+
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("doc_id")
         return _summarise(tile, *_links(tile, threshold))
 
-    content = ["doc_id", "n_shingles", "copies", "prefix", "tokens"]
-    seated = sets.join(_tiles(members), "doc_id")
-    seated = seated.select(*content, F.col("seats.leader").alias("leaders"), F.inline("seats"))
-    paired = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    corner = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    tiles = paired.withColumns(corner).groupBy("leader", *corner)
-    return tiles.applyInArrow(compare, "doc_id long, partner long, n_links long")
+    members = stored(members.select("doc_id", "n_shingles", "copies", "leaders"), "members")
+    cliques = _cliques(sets, members, threshold)
+    tiles = _tiles(sets, members.join(cliques, "doc_id", "left")).groupBy("leader", "low", "high")
+    compared = tiles.applyInArrow(compare, "doc_id long, partner long, n_links long")
+    return compared.unionByName(cliques.withColumnRenamed("clique", "partner"))
+
+
+def _links_among_twins(threshold: Fraction) -> Column:
+    """How many of its twins a document is similar to: all of them, or none."""
+    common, union = F.col("n_shared"), 2 * F.col("n_shingles") - F.col("n_shared")
+    are_similar = common * threshold.denominator >= union * threshold.numerator
+    return F.when(are_similar, F.col("copies") - 1).otherwise(0)
 
 
 def jaccard_join(
@@ -194,9 +297,7 @@ def jaccard_join(
     classes = sets.groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
     )
-    classes = stored(
-        classes.join(sets.select("doc_id", "n_shingles", "prefix"), "doc_id"), "classes"
-    )
+    classes = stored(classes.join(sets.drop("digest", "tokens"), "doc_id"), "classes")
 
     if boundary is None:
         boundary = cheapest_boundary(_size_class_costs(classes))
@@ -206,13 +307,10 @@ def jaccard_join(
     counts = linked.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
 
     per_class = classes.join(counts, "doc_id", "left").join(roots, "doc_id", "left")
-    per_class = per_class.select(
-        "digest",
-        F.coalesce("root", "doc_id").alias("component_id"),
-        (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    joined = sets.join(per_class, "digest").select(
-        "doc_id", "n_shingles", "component_id", "n_links"
-    )
+    n_links = F.zeroifnull("n_links") + _links_among_twins(ratio)
+    root = F.when(n_links > 0, F.coalesce("root", "doc_id"))
+    per_class = per_class.select("digest", root.alias("root"), n_links.alias("n_links"))
+    component = F.coalesce("root", "doc_id").alias("component_id")
+    joined = sets.join(per_class, "digest").select("doc_id", "n_shingles", component, "n_links")
     alone = everything.filter(F.col("digest").isNull())
     return joined.union(alone.select("doc_id", "n_shingles", "doc_id", F.lit(0)))

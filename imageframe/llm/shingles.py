@@ -26,6 +26,9 @@ LEVELS_PER_DOUBLING = 3
 # Similar sets have at least this many tokens of their prefixes in common.
 PREFIX_OVERLAP = 2
 
+_SETS = (
+    "doc_id long, n_shingles long, n_shared long, digest binary, prefix array<long>, tokens binary"
+)
 _BLOCK_BYTES = 4 << 20
 _MAX_LEVEL = 126
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -53,9 +56,8 @@ def _sets_of(block: pa.Table, n_words: int) -> tuple[np.ndarray, Ragged]:
     shingles = _shingle_hashes(block["text"].combine_chunks(), n_words)
     hashes, positions = np.unique(shingles.values, return_inverse=True)
     pairs = np.sort(shingles.owners() << 32 | positions)
-    return hashes, shingles.with_values(pairs.astype(np.int32)).keep(
-        np.diff(pairs, prepend=-1) != 0
-    )
+    is_new = np.diff(pairs, prepend=-1) != 0
+    return hashes, shingles.with_values(pairs.astype(np.int32)).keep(is_new)
 
 
 def _count_bucket(parcels: pa.Table) -> pa.Table:
@@ -82,13 +84,14 @@ def _ordered_sets(
     digests, prefixes, cells = ([None] * len(sets) for _ in range(3))
     for row in np.flatnonzero((spare >= 0) & (sets.lengths > 0)):
         ordered = np.sort(tokens[shared[row]])
-        digests[row] = xxhash.xxh3_128_digest(hashes[sets[row]].tobytes())
+        digests[row] = xxhash.xxh3_128_digest(np.append(ordered, len(sets[row])).tobytes())
         prefixes[row] = np.append(ordered, _CLOSING_TOKEN)[: spare[row] + PREFIX_OVERLAP]
         cells[row] = ordered.tobytes()
     return pa.table(
         {
             "doc_id": block["doc_id"],
             "n_shingles": sets.lengths,
+            "n_shared": shared.lengths,
             "digest": pa.array(digests, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             "tokens": pa.array(cells, pa.binary()),
@@ -99,10 +102,11 @@ def _ordered_sets(
 def shingle_sets(texts: DataFrame, n_words: int, threshold: Fraction) -> DataFrame:
     """Each document's set, reduced to what a Jaccard join at ``threshold`` needs of it.
 
-    ``n_shingles`` is the size of the set and ``digest`` identifies it. ``tokens`` holds, as 64-bit
-    integers, the shingles that other documents have too, and ``prefix`` the rarest of them: as many
-    that a similar set must have two in its own prefix. The last three are null where so much of a
-    set is its own that nothing can be similar to it.
+    ``n_shingles`` is the size of the set. ``tokens`` holds, as 64-bit integers, the ``n_shared``
+    shingles that other documents have too, and ``prefix`` the rarest of them: as many that a
+    similar set must have two in its own prefix. Sets of one size with the same tokens are *twins*
+    and have one ``digest``: no third set is more similar to one of them than to another. Tokens,
+    prefix and digest are null where so much of a set is its own that nothing can be similar to it.
     """
     spark = texts.sparkSession
     prepare_session(spark)
@@ -132,6 +136,4 @@ def shingle_sets(texts: DataFrame, n_words: int, threshold: Fraction) -> DataFra
     route = "block long, bucket long"
     parcels = blocks.applyInArrow(send_shingles, f"{route}, fingerprints binary, counts binary")
     answers = parcels.groupBy("bucket").applyInArrow(_count_bucket, f"{route}, levels binary")
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        order_sets, "doc_id long, n_shingles long, digest binary, prefix array<long>, tokens binary"
-    )
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(order_sets, _SETS)

@@ -4,6 +4,7 @@ import itertools
 import random
 from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import Row
 
@@ -59,6 +60,46 @@ def test_large_groups_chains_and_shared_passages_lose_no_link(spark, monkeypatch
     assert_rows(found, all_pairs_join(texts, 5, 0.8))
 
 
+def test_twins_are_linked_only_if_similar_or_through_a_third_text(spark):
+    def filled(template, n_fields, number):
+        fixed = [f"{template}{at}" for at in range(20)]
+        return " ".join(fixed + [f"{template}-{number}-{at}" for at in range(n_fields)])
+
+    forms = [("alike", 2), ("apart", 4), ("bridged", 4)]
+    texts = [filled(*form, number) for number in range(3) for form in forms]
+    texts = dict(enumerate([*texts, filled("bridged", 0, 0), filled("alike", 5, 9)]))
+    found = jaccard.jaccard_join(spark.createDataFrame(corpus.documents_table(texts)), n_words=1)
+    assert_rows(found, all_pairs_join(texts, 1, 0.8))
+
+
+def test_near_copies_are_compared_with_outsiders_but_not_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK_SETS", 16)
+    tiles_of, made = jaccard._tiles, []
+
+    def recorded(*inputs):
+        made.append(tiles_of(*inputs))
+        return made[-1]
+
+    monkeypatch.setattr(jaccard, "_tiles", recorded)
+    base = corpus.prose(0, 240)
+    texts = {n: corpus.edited(base, n, 2 if n < 320 else 4) for n in range(324)}
+    found = jaccard.jaccard_join(spark.createDataFrame(corpus.documents_table(texts)), boundary=0)
+    assert_rows(found, all_pairs_join(texts, 5, 0.8))
+    tiles_per_seat = made[0].count() / made[0].select("doc_id", "leader").distinct().count()
+    assert tiles_per_seat < 2, "the group fills twenty blocks, which must not all meet"
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 3), Fraction(3, 5), Fraction(3, 4), Fraction(1)])
+def test_any_two_central_sets_are_similar(threshold):
+    sets, centre = np.arange(1, 1 << 12), 0b11111111
+    sizes, common = (np.bitwise_count(bits).astype(int) for bits in (sets, sets & centre))
+    central = sets[jaccard.is_central(sizes, common, centre.bit_count(), threshold)]
+    shared = np.bitwise_count(central[:, None] & central).astype(int)
+    united = np.bitwise_count(central[:, None] | central).astype(int)
+    assert centre in central
+    assert (shared * threshold.denominator >= united * threshold.numerator).all()
+
+
 def test_the_boundary_is_where_the_total_cost_is_least():
     costs = [(40, 50, 60), (5, 1, 9), (10, 8, 5), (90, 500, 20)]
     size_classes = [Row("size", "as_small", "as_large")(*row) for row in costs]
