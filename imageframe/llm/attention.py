@@ -6,8 +6,9 @@ subwords follows. Arrays hold features down and positions across, so that every
 long rows.
 
 Exponentials would take a third of the time. In single precision they are therefore interpolated
-between the powers of two (Schraudolph 1999). A softmax divides them by their own sum, so its
-probabilities still add up to 1.
+between the powers of two (Schraudolph 1999): the matrix products give each logit as a fixed-point
+number whose bits, read as a float, are its exponential. A softmax divides these by their own sum,
+so its probabilities still add up to 1.
 """
 
 from __future__ import annotations
@@ -21,7 +22,12 @@ import numpy as np
 
 Weights = dict[str, np.ndarray]
 
-_EXPONENT_BIAS, _MANTISSA_BITS = 127, 23
+# The bits of the float 1, and what they grow by when it is multiplied by e.
+_FIXED_ZERO, _FIXED_UNIT = 127 << 23, 2**23 / math.log(2)
+# Logits saturate here, which keeps every sum of exponentials finite.
+_MAX_LOGIT = 60
+# Products of narrow blocks stay in the processor's cache, and take half the time.
+_N_BLOCKS = 12
 
 
 class _Activations(NamedTuple):
@@ -33,15 +39,34 @@ class _Activations(NamedTuple):
     odds: np.ndarray
 
 
-def _odds(logits: np.ndarray) -> np.ndarray:
-    """The exponential of each logit less the largest of its column. Overwrites ``logits``."""
-    top = logits.max(axis=0)
-    if logits.dtype != np.float32:
-        return np.exp(logits - top)
-    # Read as a float, a fixed-point number with a biased whole part is about 2 to its power.
-    logits -= top - _EXPONENT_BIAS * math.log(2)
-    logits *= 2**_MANTISSA_BITS / math.log(2)
-    return logits.clip(0, math.inf, out=logits).astype(np.int32).view(np.float32)
+def _odds(fixed: np.ndarray) -> np.ndarray:
+    """The exponentials of fixed-point logits, which they overwrite."""
+    flat = fixed.clip(0, _FIXED_ZERO + _MAX_LOGIT * _FIXED_UNIT, out=fixed).ravel()
+    if fixed.dtype != np.float32:
+        return np.exp((fixed - _FIXED_ZERO) / _FIXED_UNIT) * (fixed > 0)
+    np.copyto(flat.view(np.int32), flat, casting="unsafe")
+    return fixed
+
+
+def _blocks(columns: np.ndarray) -> np.ndarray:
+    """View a wide matrix as a stack of narrow ones."""
+    return columns.reshape(len(columns), math.gcd(columns.shape[1], _N_BLOCKS), -1).swapaxes(0, 1)
+
+
+def _product(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """``matrix @ columns``."""
+    result = np.empty((len(matrix), columns.shape[1]), columns.dtype)
+    np.matmul(matrix, _blocks(columns), out=_blocks(result))
+    return result
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left @ right.T``."""
+    return (_blocks(left) @ np.ascontiguousarray(_blocks(right).mT)).sum(axis=0)
+
+
+def _column_sums(columns: np.ndarray) -> np.ndarray:
+    return np.ones(len(columns), columns.dtype) @ columns
 
 
 def _sum_by_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
@@ -104,9 +129,9 @@ class Architecture:
         per_window = both.reshape(-1, self.stride, 2 * self.width)
         return per_window[..., : self.width], per_window[..., self.width :]
 
-    def _against_window(self, window: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    def _against_window(self, window: np.ndarray, rows: np.ndarray, scale: float = 1) -> np.ndarray:
         products = np.empty((self.window, len(window) * self.stride), window.dtype)
-        np.matmul(window, vectors.mT, out=self._per_window(products))
+        np.matmul(window, np.multiply(rows.mT, scale, order="C"), out=self._per_window(products))
         return products
 
     def _forward(self, weights: Weights, inputs: np.ndarray) -> _Activations:
@@ -115,18 +140,22 @@ class Architecture:
         own, context = self._halves(both)
         own[:] = window[:, -self.stride :]
         queries = (both[:, : self.width] @ weights["query_key"]).reshape(own.shape)
-        masked_bias = np.where(self._distances >= 0, weights["distance"][self._distances], -np.inf)
-        affinity = self._against_window(window, queries)
-        affinity += np.tile(masked_bias, len(inputs))
+        bias = weights["distance"][self._distances] * _FIXED_UNIT + _FIXED_ZERO
+        affinity = self._against_window(window, queries, _FIXED_UNIT)
+        affinity += np.tile(np.where(self._distances >= 0, bias, -np.inf), len(inputs))
         attention = _odds(affinity)
-        attention *= 1 / attention.sum(axis=0)
+        attention *= 1 / (_column_sums(attention) + np.finfo(np.float32).tiny)
         np.matmul(self._per_window(attention).mT, window, out=context)
         # A last unit that is always 1 carries the output's bias.
         hidden = np.ones((self.hidden + 1, len(both)), window.dtype)
-        np.matmul(weights["hidden"], both.T, out=hidden[:-1])
+        np.matmul(weights["hidden"], _blocks(both.T), out=_blocks(hidden[:-1]))
         hidden.clip(0, math.inf, out=hidden)
-        logits = np.column_stack([weights["output"], weights["output_bias"]]) @ hidden
-        return _Activations(window, queries, attention, both, hidden, _odds(logits))
+        # Centred weights give logits of mean 0, so no column needs its largest one taken off.
+        output = np.column_stack([weights["output"], weights["output_bias"]])
+        output = (output - output.mean(axis=0)) * _FIXED_UNIT
+        output[:, -1] += _FIXED_ZERO
+        odds = _odds(_product(output, hidden))
+        return _Activations(window, queries, attention, both, hidden, odds)
 
     def log_likelihoods(
         self, weights: Weights, inputs: np.ndarray, classes: np.ndarray
@@ -134,7 +163,7 @@ class Architecture:
         """The natural log probabilities of ``classes`` [n, stride] after ``inputs`` [n, window]."""
         odds = self._forward(weights, inputs).odds
         chosen = odds.take(classes.ravel() * classes.size + np.arange(classes.size))
-        chances = chosen / odds.sum(axis=0)
+        chances = chosen / _column_sums(odds)
         return np.log(chances.clip(np.finfo(odds.dtype).tiny)).reshape(classes.shape)
 
     def gradients(
@@ -143,13 +172,14 @@ class Architecture:
         """The gradient of the summed cross-entropy at the ``counted`` positions."""
         seen = self._forward(weights, inputs)
         # The logits' slopes are errors * scales, and the scales go onto the smaller factor.
-        errors, totals = seen.odds, seen.odds.sum(axis=0)
+        errors, totals = seen.odds, _column_sums(seen.odds)
         errors.ravel()[classes.ravel() * classes.size + np.arange(classes.size)] -= totals
         scales = counted.ravel() / totals
-        d_output = errors @ (seen.hidden * scales).T
-        d_hidden = weights["output"].T @ errors
-        d_hidden *= (seen.hidden[:-1] > 0) * scales
-        d_own, d_context = self._halves(d_hidden.T @ weights["hidden"])
+        d_output = _summed_outer(errors, seen.hidden[:-1] * scales)
+        d_hidden = _product(weights["output"].T, errors)
+        d_hidden *= scales
+        d_hidden *= seen.hidden[:-1] > 0
+        d_own, d_context = self._halves(_blocks(d_hidden).mT @ weights["hidden"])
         d_affinity = self._against_window(seen.window, d_context)
         d_affinity -= np.einsum("ij,ij->j", d_affinity, seen.attention)
         d_affinity *= seen.attention
@@ -164,7 +194,7 @@ class Architecture:
             "embedding": _sum_by_row(inputs, d_window, self.n_embeddings),
             "query_key": seen.own_and_context[:, : self.width].T @ d_queries,
             "distance": np.bincount(self._distances.clip(0).ravel(), d_bias.ravel()),
-            "hidden": d_hidden @ seen.own_and_context,
-            "output": d_output[:, :-1],
-            "output_bias": d_output[:, -1],
+            "hidden": _summed_outer(d_hidden, seen.own_and_context.T),
+            "output": d_output,
+            "output_bias": errors @ scales,
         }
