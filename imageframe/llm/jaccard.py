@@ -246,7 +246,7 @@ def _summarise(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
 
 
 def _tiles(sets: DataFrame, members: DataFrame) -> DataFrame:
-    """One row for each set in each tile, which a ``leader`` and a ``low`` and ``high`` block name."""
+    """One row per set and tile, which a ``leader`` and a ``low`` and ``high`` block name."""
     content = ["doc_id", "n_shingles", "copies", "clique", "prefix", "tokens"]
     seated = sets.join(_seats(members), "doc_id")
     seated = seated.select(*content, F.col("seats.leader").alias("leaders"), F.inline("seats"))
@@ -285,8 +285,8 @@ def jaccard_join(
     lead to, its own included) and ``n_links`` (the other documents that it is linked with).
 
     Words are compared with A to Z lower-cased, and shingles by hash. A text of fewer words is one
-    shingle; a null, empty or blank one has none and is linked with nothing. Equal sets are joined
-    once, however many copies there are. ``boundary`` overrides the size up to which a set is small,
+    shingle; a null, empty or blank one has none and is linked with nothing. Twin sets are joined
+    once, however many there are. ``boundary`` overrides the size up to which a set is small,
     which changes the cost and never the result. Ids follow the package's rules for odd input.
     """
     if not 0 < threshold <= 1 or n_words < 1:

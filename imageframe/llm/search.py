@@ -105,9 +105,8 @@ class SearchIndex:
         with VersionedFolder(spark, root).replace() as folder:
             built = on_all_cores(texts).mapInArrow(_build_shards, cells.schema_of(Shard))
             cells.write_rows(built, f"{folder}/shards")
-            per_shard = cells.read_rows(
-                spark, Shard, f"{folder}/shards"
-            ).mapInArrow(_count_terms, _TERMS)
+            shards = cells.read_rows(spark, Shard, f"{folder}/shards")
+            per_shard = shards.mapInArrow(_count_terms, _TERMS)
             totals = (F.sum(name).alias(name) for name in ("n_docs", "n_words"))
             per_shard.groupBy("term").agg(*totals).write.parquet(f"{folder}/terms")
             n_docs = F.lit(texts.count()).cast("long").alias("n_docs")
@@ -136,9 +135,11 @@ class SearchIndex:
             first, end = end, _WAVE_GROWTH * end
 
     def _search_wave(
-        self, shards: DataFrame, queries: DataFrame, k: int, open_shard: Callable[
-            [Shard], ShardSearcher
-        ]
+        self,
+        shards: DataFrame,
+        queries: DataFrame,
+        k: int,
+        open_shard: Callable[[Shard], ShardSearcher],
     ) -> DataFrame:
         asked = scratch_folder(self.spark, "queries")
         cells.write_rows(queries.mapInArrow(_batch_queries, cells.schema_of(QueryBatch)), asked)

@@ -75,9 +75,8 @@ class TokenStore:
                         yield pa.record_batch(question(WaveletFile(source), shard["start"]))
 
         n_bytes = shards.agg(F.sum("n_bytes")).first()[0] or 0
-        return rebalance(
-            shards.select("file", "start"), n_bytes=n_bytes
-        ).mapInArrow(ask_shards, schema)
+        dealt = rebalance(shards.select("file", "start"), n_bytes=n_bytes)
+        return dealt.mapInArrow(ask_shards, schema)
 
     def documents(self) -> DataFrame:
         """``doc_id``, ``start``, ``n_tokens`` and the binary ``ids`` of every document."""
@@ -87,9 +86,8 @@ class TokenStore:
             places = {"start": start + tokens.offsets[:-1], "n_tokens": tokens.lengths}
             return {"doc_id": file.doc_ids, **places, "ids": tokens.to_binary()}
 
-        return self._ask(
-            self.manifest, decode, "doc_id long, start long, n_tokens long, ids binary"
-        )
+        schema = "doc_id long, start long, n_tokens long, ids binary"
+        return self._ask(self.manifest, decode, schema)
 
     def between(self, first: int, end: int) -> DataFrame:
         """``position`` and ``token`` from ``first`` up to ``end``, opening no other shards."""
