@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from imageframe.llm.frames import stored
+from imageframe.llm.skew import look_up, with_group_totals
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang the larger neighbours of each node under its smallest one."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    moved = edges.join(lowest, "root", "left")
-    return moved.select("node", F.coalesce("lowest", "root").alias("root"))
+    moved = look_up(edges, lowest, ["root"], spread_by="node")
+    return moved.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours under the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    edges = with_group_totals(edges, ["node"], F.min("root").alias("lowest"), spread_by="root")
     moving = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(lowest, "node").select(moving.alias("node"), F.col("lowest").alias("root"))
+    return edges.select(moving.alias("node"), F.col("lowest").alias("root"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -32,8 +33,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``root``, the smallest id that it reaches, for every node that is no root.
 
     Large-star and small-star steps (Kiveris et al. 2014) alternate until only stars are left, which
-    takes few steps even for long chains. Both are a partial minimum and a join, so the neighbours
-    of a hub are never gathered. Null ends, loops and repeated edges are ignored.
+    takes few steps even for long chains. Both are a partial minimum and a salted join, so the
+    neighbours of a hub are never gathered. Null ends, loops and repeated edges are ignored.
     """
     edges = edges.filter(F.col(left) != F.col(right))
     edges = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))

@@ -31,6 +31,7 @@ from imageframe.llm.components import connected_components
 from imageframe.llm.frames import stored, texts_of
 from imageframe.llm.ragged import Ragged
 from imageframe.llm.shingles import LEVEL_SHIFT, LEVELS_PER_DOUBLING, PREFIX_OVERLAP, shingle_sets
+from imageframe.llm.skew import look_up, with_group_totals
 from imageframe.llm.words import invert
 
 # Shuffling one row costs about as much as scanning this many entries of an inverted list.
@@ -90,11 +91,10 @@ def _list_entries(sets: DataFrame, boundary: int, threshold: Fraction) -> DataFr
 
 def _neighbourhoods(entries: DataFrame) -> DataFrame:
     """For each set with company on some list, its ``leaders``: the smallest ids of its lists."""
-    lists = entries.groupBy("key").agg(
-        F.min("doc_id").alias("leader"), ((F.count("*") > 1) & F.max("seeks")).alias("matters")
-    )
-    members = entries.join(lists.filter("matters"), "key")
-    return members.groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
+    leader = F.min("doc_id").alias("leader")
+    matters = ((F.count("*") > 1) & F.max("seeks")).alias("matters")
+    listed = with_group_totals(entries, ["key"], leader, matters, spread_by="doc_id")
+    return listed.filter("matters").groupBy("doc_id").agg(F.collect_set("leader").alias("leaders"))
 
 
 def _load() -> Column:
@@ -147,8 +147,9 @@ def _cliques(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFr
         return block.select(["doc_id", "copies", "crowd"]).filter(chosen)
 
     placed = members.select("doc_id", "n_shingles", "copies", F.array_min("leaders").alias("crowd"))
-    sizes = placed.groupBy("crowd").agg(_blocks_for(F.sum(_load())).alias("n_blocks"))
-    crowded = placed.join(sizes.filter(F.col("n_blocks") > 1), "crowd")
+    n_blocks = _blocks_for(F.sum(_load())).alias("n_blocks")
+    sized = with_group_totals(placed, ["crowd"], n_blocks, spread_by="doc_id")
+    crowded = sized.filter(F.col("n_blocks") > 1)
     crowded = stored(crowded.withColumn("block", _block_among("n_blocks")), "crowds")
     dealt = crowded.join(sets.select("doc_id", "tokens"), "doc_id")
 
@@ -159,11 +160,10 @@ def _cliques(sets: DataFrame, members: DataFrame, threshold: Fraction) -> DataFr
     central = blocks.applyInArrow(keep_central, "doc_id long, copies long, crowd long")
     central = stored(central, "central-sets")
 
-    totals = central.groupBy("crowd").agg(
-        F.min("doc_id").alias("clique"), F.sum("copies").alias("n_documents")
-    )
+    totals = F.min("doc_id").alias("clique"), F.sum("copies").alias("n_documents")
+    counted = with_group_totals(central, ["crowd"], *totals, spread_by="doc_id")
     n_links = (F.col("n_documents") - F.col("copies")).alias("n_links")
-    return central.join(totals, "crowd").select("doc_id", "clique", n_links)
+    return counted.select("doc_id", "clique", n_links)
 
 
 def _seats(members: DataFrame) -> DataFrame:
@@ -184,7 +184,7 @@ def _seats(members: DataFrame) -> DataFrame:
     block = F.when(is_inner, n_outer + _block_among("n_inner")).otherwise(_block_among("n_outer"))
     n_met = F.when(is_inner, n_outer).otherwise(n_outer + F.col("n_inner"))
     seat = F.struct("leader", block.alias("block"), n_met.alias("n_met"))
-    needed = seats.join(sizes, "leader").filter(n_met > 0)
+    needed = look_up(seats, sizes, ["leader"], spread_by="doc_id").filter(n_met > 0)
     return needed.groupBy("doc_id", "copies", "clique").agg(F.collect_list(seat).alias("seats"))
 
 
@@ -311,6 +311,7 @@ def jaccard_join(
     root = F.when(n_links > 0, F.coalesce("root", "doc_id"))
     per_class = per_class.select("digest", root.alias("root"), n_links.alias("n_links"))
     component = F.coalesce("root", "doc_id").alias("component_id")
-    joined = sets.join(per_class, "digest").select("doc_id", "n_shingles", component, "n_links")
+    joined = look_up(sets, per_class, ["digest"], spread_by="doc_id")
+    joined = joined.select("doc_id", "n_shingles", component, "n_links")
     alone = everything.filter(F.col("digest").isNull())
     return joined.union(alone.select("doc_id", "n_shingles", "doc_id", F.lit(0)))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from imageframe.llm.frames import packed, stored, texts_of, with_text
+from imageframe.llm.skew import with_group_totals
 
 
 class Detector(NamedTuple):
@@ -117,9 +118,12 @@ def find_secrets(
     """
     holders = F.xxhash64(repository).alias("repository"), F.xxhash64(owner).alias("owner")
     candidates = stored(_candidates(texts_of(docs, *holders), detectors), "secret-candidates")
-    spread = candidates.groupBy("secret_sha256").agg(
+    counted = with_group_totals(
+        candidates,
+        ["secret_sha256"],
         F.count_distinct("repository").alias("n_repositories"),
         F.count_distinct("owner").alias("n_owners"),
+        spread_by="doc_id",
     )
     n_owners, n_repositories = F.col("n_owners"), F.col("n_repositories")
     in_many_repositories = (n_owners > 1) & (n_repositories >= example_repositories)
@@ -128,7 +132,7 @@ def find_secrets(
         .when(F.col("looks_real"), "live")
         .otherwise("placeholder")
     )
-    judged = candidates.join(spread, "secret_sha256").withColumn("verdict", verdict)
+    judged = counted.withColumn("verdict", verdict)
     reported = judged.filter(F.col("certain") | (F.col("verdict") == "live"))
     place = ["doc_id", "start", "end", "kind", "priority", "certain"]
     return reported.select(*place, "secret_sha256", n_repositories, n_owners, "verdict")

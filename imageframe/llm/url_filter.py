@@ -14,6 +14,7 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from imageframe.llm import skew
 from imageframe.llm.frames import ascii_lower, identified, stored
 
 # Words in a host's name that mark gambling, pornography, drug sales and spam.
@@ -85,9 +86,9 @@ def host_edges(facts: DataFrame) -> DataFrame:
     """
     facts = facts.filter(F.col("host") != "")
     articles = facts.filter(F.col("article").isNotNull())
-    originals = articles.groupBy("article").agg(F.min_by("host", "page_id").alias("target"))
-    reprints = articles.join(originals, "article").select("host", "target")
-    edges = reprints.union(facts.select("host", F.explode("linked")))
+    original = F.min_by("host", "page_id").alias("target")
+    reprints = skew.with_group_totals(articles, ["article"], original, spread_by="page_id")
+    edges = reprints.select("host", "target").union(facts.select("host", F.explode("linked")))
     edges = edges.filter(F.col("host") != F.col("target"))
     return edges.groupBy(F.col("host").alias("source"), "target").agg(F.count("*").alias("weight"))
 
@@ -96,27 +97,33 @@ def propagate(edges: DataFrame, seeds: DataFrame, settings: Propagation) -> Data
     """``host``, ``trust`` and ``distrust`` of the hosts that a seed reaches.
 
     ``seeds`` has ``host`` and ``is_trust``, which is false for a blocked one. Both ranks advance in
-    the same joins. Sums are partial before each shuffle, and adaptive execution splits the edges of
-    a hub.
+    the same joins. Sums are partial before each shuffle, and salts spread the edges of a hub.
     """
 
     def direction(is_trust: bool, start: str, end: str) -> DataFrame:
         ends = F.col(start).alias("host"), F.col(end).alias("next")
         return edges.select(F.lit(is_trust).alias("is_trust"), *ends, "weight")
 
-    node = ["is_trust", "host"]
+    def added(kept: DataFrame, arriving: DataFrame) -> DataFrame:
+        both = kept.unionByName(arriving, allowMissingColumns=True).groupBy(*node)
+        return both.agg(F.sum(rank).alias("rank"), F.bit_or(skew.SALT_MASK).alias(skew.SALT_MASK))
+
+    node, rank, is_trust = ["is_trust", "host"], F.col("rank"), F.col("is_trust")
     steps = direction(True, "source", "target").union(direction(False, "target", "source"))
-    totals = steps.groupBy(*node).agg(F.sum("weight").alias("total"))
+    steps = skew.with_group_totals(steps, node, F.sum("weight").alias("total"), spread_by="next")
     share = (settings.damping * F.col("weight") / F.col("total")).alias("share")
-    steps = stored(steps.join(totals, node).select(*node, "next", share), "host-steps")
-    ranks = units = stored(seeds.select(*node, F.lit(1.0).alias("rank")), "host-seeds")
+    steps = stored(skew.salted(steps.select(*node, "next", share), "next"), "host-steps")
+    # Each host's row carries the salts of its edges, and has a null rank until a seed reaches it.
+    masks = steps.groupBy(*node).agg(skew.salt_mask())
+    ranks = units = stored(added(masks, seeds.select(*node, F.lit(1.0).alias("rank"))), "hosts")
     for step in range(1, settings.n_steps + 1):
-        flows = ranks.join(steps, node).select("is_trust", "next", F.col("rank") * F.col("share"))
-        ranks = units.union(flows).groupBy(*node).agg(F.sum("rank").alias("rank"))
+        flows = skew.join_salted(steps, ranks.filter(rank.isNotNull()), node)
+        arriving = F.col("next").alias("host"), (rank * F.col("share")).alias("rank")
+        ranks = added(units, flows.select("is_trust", *arriving))
         if step % _STEPS_PER_SAVE == 0:
             ranks = stored(ranks, "host-ranks")
-    rank, is_trust = F.col("rank"), F.col("is_trust")
-    return ranks.groupBy("host").agg(
+    reached = ranks.filter(rank.isNotNull())
+    return reached.groupBy("host").agg(
         F.sum(F.when(is_trust, rank).otherwise(0.0)).alias("trust"),
         F.sum(F.when(~is_trust, rank).otherwise(0.0)).alias("distrust"),
     )
@@ -152,7 +159,8 @@ def filter_urls(
     is_disreputable = (distrust > trust) & (distrust >= settings.least_distrust)
     fitting = _longest_rule(rules, host, F.col("path"))
     verdict = F.coalesce(fitting["verdict"], F.when(is_disreputable, "block").otherwise("allow"))
-    return facts.join(propagate(edges, seeds, settings), "host", "left").select(
+    reputations = propagate(edges, seeds, settings)
+    return skew.look_up(facts, reputations, ["host"], spread_by="page_id").select(
         "page_id",
         "host",
         "path",
