@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,6 +47,12 @@ class Ragged:
         values = np.frombuffer(b"".join(cells.to_pylist()), dtype)
         return cls.of_lengths(values, pc.binary_length(cells).to_numpy() // values.itemsize)
 
+    @classmethod
+    def concatenate(cls, parts: Sequence[Ragged]) -> Ragged:
+        """The lists of one or more parts, one part after another."""
+        values = np.concatenate([part.values for part in parts])
+        return cls.of_lengths(values, np.concatenate([part.lengths for part in parts]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

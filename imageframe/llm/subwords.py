@@ -24,6 +24,9 @@ DEFAULT_END_ID = 2
 
 _CACHE_BYTES = 64 << 20
 _TEXTS_PER_CALL = 1024
+_WORDS_PER_LINE = 256
+# A rare word that is a single id in most vocabularies.
+_SEPARATOR = "~"
 # Words in many surroundings, to see whether a tokenizer cares about the space between them.
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 words\r\n\x0b(déjà\x0cvu) ! "
 
@@ -42,6 +45,7 @@ class _Encoder:
         self.tokenizer.no_padding()
         whole, by_word = self._run([_SPACING_PROBE]), self._run(_SPACING_PROBE.split())
         self.drops_spacing = np.array_equal(whole.values, by_word.values)
+        self.separator_ids = self._run([_SEPARATOR]).values
         self.words, self.word_ids = pa.array([], pa.string()), self._run([])
 
     def _run(self, texts: list[str]) -> Ragged:
@@ -54,6 +58,17 @@ class _Encoder:
             lengths += map(len, lists)
         return Ragged.of_lengths(np.concatenate(ids), np.array(lengths, np.int64))
 
+    def _run_as_line(self, words: list[str]) -> Ragged:
+        """The ids of each word, cut from one text, which is cheaper than a text for each.
+
+        Words that hold the separator's id would be cut wrongly, so their line is run word by word.
+        """
+        line = self._run([f" {_SEPARATOR} ".join([*words, ""])]).values
+        ends = np.flatnonzero(np.isin(line, self.separator_ids, kind="sort"))
+        if len(ends) != len(words):
+            return self._run(words)
+        return Ragged(np.delete(line, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _look_up(self, words: pa.Array) -> Ragged:
         if self.words.nbytes + self.word_ids.values.nbytes > _CACHE_BYTES:
             # The words that were met first are, on the whole, the frequent ones.
@@ -63,10 +78,11 @@ class _Encoder:
         unknown = np.flatnonzero(positions < 0)
         positions[unknown] = len(self.words) + np.arange(len(unknown))
         new_words = words.take(unknown)
-        old, new = self.word_ids, self._run(new_words.to_numpy(zero_copy_only=False).tolist())
+        spelled = new_words.to_numpy(zero_copy_only=False).tolist()
+        starts = range(0, len(spelled), _WORDS_PER_LINE)
+        lines = (self._run_as_line(spelled[at : at + _WORDS_PER_LINE]) for at in starts)
+        self.word_ids = Ragged.concatenate([self.word_ids, *lines])
         self.words = pa.concat_arrays([self.words, new_words])
-        offsets = np.concatenate([old.offsets, old.offsets[-1] + new.offsets[1:]])
-        self.word_ids = Ragged(np.concatenate([old.values, new.values]), offsets)
         return self.word_ids.take(positions)
 
     def encode(self, texts: pa.Array) -> Ragged:
