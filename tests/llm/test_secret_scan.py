@@ -22,7 +22,7 @@ def check_certain_kinds(spark, folder):
     assert rows.keys() == corpus.texts_in(folder).keys()
     for doc_id, text in corpus.texts_in(folder).items():
         spans = sorted(
-            (match.start(group), order, kind, match.end(group))
+            (match.start(), order, kind, match.end())
             for order, (kind, pattern, group, least) in enumerate(KINDS)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -48,6 +48,18 @@ def test_spans_count_code_points_however_matches_touch_and_overlap(spark, tmp_pa
     check_certain_kinds(spark, corpus.write_tables(tmp_path, documents=table))
 
 
+def test_an_assignment_is_listed_from_its_name(spark, tmp_path):
+    table = corpus.documents_table({1: f'😀 token = "{HEX}"', 2: "db://me:Tr0ub4dor@host"})
+    found = queries.secrets_per_document(spark, corpus.write_tables(tmp_path, documents=table))
+    assert_rows(found.select("doc_id", "spans"), [(1, "assign:2:35,hex:11:35"), (2, "login:8:17")])
+
+
+def test_a_password_may_end_in_repeated_emoji(spark):
+    texts = {1: "db://me:Tr0ub4dor😀😀@host", 2: "db://me:Tr0ubaAaAaAaA@host"}
+    found = find_secrets(spark.createDataFrame(corpus.documents_table(texts)))
+    assert_rows(found.select("doc_id", "start", "end", "verdict"), [(1, 8, 19, "live")])
+
+
 def test_ownership_tells_examples_from_live_secrets(spark):
     texts = {n: f"{HEX} {COPIED}" for n in range(3)} | {n: f"see {OPAQUE}" for n in range(3, 40, 3)}
     texts |= {
