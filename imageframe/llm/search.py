@@ -11,8 +11,9 @@ however many shards it has.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from imageframe.llm import cells
 from imageframe.llm.frames import identified, stored, texts_of, whole_text
-from imageframe.llm.ragged import Ragged
+from imageframe.llm.ragged import Ragged, offsets_of, ranges
 from imageframe.llm.wand import QueryBatch, Shard, ShardSearcher
 from imageframe.llm.words import hash_words, invert, on_all_cores, sized_batches, split_words
 from imageframe.operators.ranking import first_per_group
@@ -33,6 +34,8 @@ _TERMS = "term long, n_docs long, n_words long"
 _FOUND = "query_id long, doc_id long, score double"
 _QUERIES_PER_BATCH = 256
 _WAVE_GROWTH = 4
+# Every shard reads all queries and looks up their terms, so larger ones trade memory for time.
+_BATCHES_PER_SHARD = 3
 
 
 def _terms_of(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
@@ -45,24 +48,42 @@ def _terms_of(texts: pa.Array) -> tuple[np.ndarray, Ragged]:
 def build_shard(batch: pa.RecordBatch) -> Shard:
     """Index the ``doc_id`` and ``text`` of one batch."""
     terms, texts = _terms_of(batch["text"])
-    by_length = np.argsort(texts.lengths, kind="stable")
-    lists, frequencies = invert(texts.take(by_length), len(terms))
+    lists, frequencies = invert(texts, len(terms))
     postings = lists.values.astype(np.min_scalar_type(len(texts)))
-    doc_ids = batch["doc_id"].to_numpy()[by_length]
-    return Shard(doc_ids, texts.lengths[by_length], terms, lists.lengths, postings, frequencies)
+    frequencies = frequencies.astype(np.min_scalar_type(frequencies.max(initial=0)))
+    doc_ids = batch["doc_id"].to_numpy()
+    return Shard(doc_ids, texts.lengths, terms, lists.lengths, postings, frequencies)
+
+
+def merge_shards(shards: Sequence[Shard]) -> Shard:
+    """One index of the documents of all ``shards``."""
+    whole = Shard(*map(np.concatenate, zip(*shards, strict=True)))
+    firsts = offsets_of([len(shard.doc_ids) for shard in shards])[:-1]
+    firsts = firsts.astype(np.min_scalar_type(len(whole.doc_ids)))
+    postings = whole.postings + np.repeat(firsts, [len(shard.postings) for shard in shards])
+    order = np.argsort(whole.terms, kind="stable")
+    terms, starts = np.unique(whole.terms[order], return_index=True)
+    lengths = whole.list_lengths[order]
+    entries = ranges(offsets_of(whole.list_lengths)[order], lengths)
+    return whole._replace(
+        terms=terms,
+        list_lengths=np.add.reduceat(lengths, starts).astype(np.int32),
+        postings=postings[entries],
+        frequencies=whole.frequencies[entries],
+    )
 
 
 def _build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    shards = map(build_shard, sized_batches(batches))
-    return (cells.to_row(shard) for shard in shards if len(shard.terms))
+    parts = (part for part in map(build_shard, sized_batches(batches)) if len(part.terms))
+    while group := list(islice(parts, _BATCHES_PER_SHARD)):
+        yield cells.to_row(merge_shards(group))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard in cells.from_rows(Shard, batches):
         n_words = Ragged.of_lengths(shard.frequencies, shard.list_lengths).reduce().astype(np.int64)
-        yield pa.record_batch(
-            {"term": shard.terms, "n_docs": shard.list_lengths, "n_words": n_words}
-        )
+        n_docs = shard.list_lengths.astype(np.int64)
+        yield pa.record_batch({"term": shard.terms, "n_docs": n_docs, "n_words": n_words})
 
 
 def _split_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +99,8 @@ def _batch_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for at in range(0, len(batch), _QUERIES_PER_BATCH):
             some = batch.slice(at, _QUERIES_PER_BATCH)
             terms, weights = Ragged.from_lists(some["term"]), Ragged.from_lists(some["weight"])
-            order = np.argsort(terms.values)
-            entries = (values[order] for values in (terms.values, terms.owners(), weights.values))
+            numbers = terms.owners().astype(np.min_scalar_type(len(some) - 1))
+            entries = terms.values, numbers, weights.values
             per_query = (some[name].to_numpy() for name in ("query_id", "score", "doc_id"))
             yield cells.to_row(QueryBatch(*per_query, *entries))
 
@@ -144,11 +165,15 @@ class SearchIndex:
         asked = scratch_folder(self.spark, "queries")
         cells.write_rows(queries.mapInArrow(_batch_queries, cells.schema_of(QueryBatch)), asked)
 
+        def search_shard(shard: Shard) -> Iterator[pa.RecordBatch]:
+            searcher = open_shard(shard)
+            for batch in cells.from_rows(QueryBatch, cells.stream_table(asked, 1)):
+                columns = searcher.top_k(batch, k)
+                yield pa.record_batch(list(columns), names=["query_id", "doc_id", "score"])
+
         def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for searcher in map(open_shard, cells.from_rows(Shard, batches)):
-                for batch in cells.from_rows(QueryBatch, cells.stream_table(asked, 1)):
-                    columns = searcher.top_k(batch, k)
-                    yield pa.record_batch(list(columns), names=["query_id", "doc_id", "score"])
+            for shard in cells.from_rows(Shard, batches):
+                yield from search_shard(shard)
 
         return shards.mapInArrow(search_shards, _FOUND)
 

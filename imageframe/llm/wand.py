@@ -1,22 +1,27 @@
 """Block-max WAND (Ding and Suel 2011) on one index shard, for a batch of queries at once.
 
 Every posting list bounds its term's BM25 impact within blocks of documents. A long list has one
-maximum per 64 documents. A short list would have hardly more than one posting in such a block, so
-each posting is a block of its own and its bound is exact.
+maximum per block of 64 or more documents. A short list would have few postings in such a block, so
+each posting is a block of its own and its bound is exact. Documents with similar common words, such
+as those of one language, share their blocks, which queries with other words can then skip.
 
 A document is a *pivot* for a query if the weighted sum of the block maxima over it reaches the
 query's threshold, the k-th best score so far. The long lists, which hold most of the postings that
 a query meets, are read only in blocks with a pivot, and each block that is read raises the
 threshold. Where the original moves a cursor per term, this moves all queries block by block.
+
+A block is read in single precision first. That gives a much tighter bound, and only the queries
+that still have a pivot get exact scores.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from imageframe.llm.ragged import first_of_each, offsets_of, ranges
+from imageframe.llm.ragged import Ragged, first_of_each, offsets_of, ranges
 
 BLOCK_DOCS = 64
 # Scores are rounded, so that the order of additions cannot break a tie.
@@ -26,11 +31,14 @@ _SLACK = 2 * 10.0**-SCORE_DECIMALS
 _LEAST_SCORE = np.finfo(float).tiny
 # A list is long if it holds at least this share of the shard's documents.
 _LONG_SHARE = 1 / 16
-_POSTINGS_PER_STEP = 1 << 16
+# A large shard gets larger blocks, since matrix products over small ones are slow.
+_MAX_BLOCKS = 48
+_N_TOPICS = 8
+_TOPIC_PASSES = 6
 
 
 class Shard(NamedTuple):
-    """The inverted index of some documents, which it numbers by length to keep maxima tight."""
+    """The inverted index of some documents, whose postings are positions in ``doc_ids``."""
 
     doc_ids: np.ndarray
     doc_lengths: np.ndarray
@@ -41,10 +49,10 @@ class Shard(NamedTuple):
 
 
 class QueryBatch(NamedTuple):
-    """Queries as entries of term, query number and weight, sorted by term.
+    """Queries as entries of term, query number and weight, sorted by query number.
 
-    A query's *bar* is the score and id of the k-th best document in the shards searched before,
-    which a document has to beat. It is -1 until there are k.
+    A term has the same weight in all queries. A query's *bar* is the score and id of the k-th best
+    document in the shards searched before, which a document has to beat, or -1 until there are k.
     """
 
     query_ids: np.ndarray
@@ -55,6 +63,56 @@ class QueryBatch(NamedTuple):
     weights: np.ndarray
 
 
+def _lengths(rows: np.ndarray) -> np.ndarray:
+    """Each row's Euclidean length, or 1 for a row of zeros."""
+    return np.sqrt(np.vecdot(rows, rows)) + ~rows.any(axis=1)
+
+
+def _topics(impacts: np.ndarray) -> np.ndarray:
+    """A cluster number for each row, by a few passes of spherical k-means from far-apart rows."""
+    lengths, centres = _lengths(impacts), np.zeros((_N_TOPICS, impacts.shape[1]))
+    closeness = np.where(impacts.any(axis=1), 0, np.inf)
+    for centre in centres:
+        farthest = closeness.argmin()
+        centre[:] = impacts[farthest] / lengths[farthest]
+        closeness = np.maximum(closeness, impacts @ centre / lengths)
+    for _ in range(_TOPIC_PASSES):
+        topics = (impacts @ centres.T).argmax(axis=1)
+        centres = (np.eye(_N_TOPICS)[topics].T / lengths) @ impacts
+        centres /= _lengths(centres)[:, None]
+    return topics
+
+
+def _as_bytes(lists: Ragged) -> np.ndarray:
+    """Each list as a byte string; joining those is much faster than gathering single values."""
+    return lists.to_binary().to_numpy(zero_copy_only=False)
+
+
+class _TermFinder:
+    """Finds terms among ascending hashes by their leading bits, which mostly takes one step."""
+
+    def __init__(self, terms: np.ndarray) -> None:
+        self._n_bits = len(terms).bit_length() + 1
+        self._firsts = offsets_of(np.bincount(self._bucket(terms), minlength=1 << self._n_bits))
+        self._firsts = self._firsts.astype(np.int32)
+        self._terms = np.append(terms, np.iinfo(np.int64).max)
+
+    def _bucket(self, terms: np.ndarray) -> np.ndarray:
+        return (terms >> (64 - self._n_bits)) + (1 << (self._n_bits - 1))
+
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``terms`` are known, and the position of each of those."""
+        places = self._firsts.take(self._bucket(terms))
+        met = self._terms.take(places)
+        behind = np.flatnonzero(met < terms)
+        while len(behind):
+            places[behind] += 1
+            met[behind] = self._terms.take(places[behind])
+            behind = behind[met[behind] < terms[behind]]
+        known = np.flatnonzero((met == terms) & (places < len(self._terms) - 1))
+        return known, places[known]
+
+
 class ShardSearcher:
     """A shard with its impacts and block maxima under the statistics of the whole corpus.
 
@@ -64,49 +122,79 @@ class ShardSearcher:
     def __init__(self, shard: Shard, mean_length: float, k1: float, b: float) -> None:
         self.shard = shard
         self.n_blocks_read = self.n_blocks_skipped = 0
+        self._finder = _TermFinder(shard.terms)
         self._starts = offsets_of(shard.list_lengths)
-        damping = k1 * (1 - b + b * shard.doc_lengths / mean_length)
-        self._impacts = shard.frequencies * (k1 + 1) / (shard.frequencies + damping[shard.postings])
-
-        self._n_blocks = -(-len(shard.doc_ids) // BLOCK_DOCS)
-        self._n_slots = self._n_blocks * BLOCK_DOCS
-        long = np.flatnonzero(shard.list_lengths >= _LONG_SHARE * self._n_slots)
-        self._long_number = np.full(len(shard.terms), -1)
+        self._k1, self._damping = k1, k1 * (1 - b + b * shard.doc_lengths / mean_length)
+
+        n_docs = len(shard.doc_ids)
+        self._block_docs = BLOCK_DOCS * -(-n_docs // (BLOCK_DOCS * _MAX_BLOCKS))
+        self._n_blocks = -(-n_docs // self._block_docs)
+        n_slots = self._n_blocks * self._block_docs
+        long = np.flatnonzero(shard.list_lengths >= _LONG_SHARE * n_slots)
+        self._long_number = np.full(len(shard.terms), -1, np.int32)
         self._long_number[long] = np.arange(len(long))
         entries = ranges(self._starts[long], shard.list_lengths[long])
-        impacts = np.zeros((self._n_slots, len(long)))
+        docs, impacts = shard.postings[entries], self._impacts(entries)
         lists = np.repeat(np.arange(len(long)), shard.list_lengths[long])
-        impacts[shard.postings[entries], lists] = self._impacts[entries]
-        self._long_blocks = impacts.reshape(self._n_blocks, BLOCK_DOCS, len(long))
-        self._block_maxima = self._long_blocks.max(axis=1)
-
-    def _add_short_lists(
-        self, scores: np.ndarray, lists: np.ndarray, queries: np.ndarray, weights: np.ndarray
-    ) -> None:
-        ends = offsets_of(self.shard.list_lengths[lists])
-        cuts = np.searchsorted(ends, np.arange(0, ends[-1], _POSTINGS_PER_STEP))
-        for step in map(slice, cuts, [*cuts[1:], None]):
-            lengths = self.shard.list_lengths[lists[step]]
-            entries = ranges(self._starts[lists[step]], lengths)
-            cells = np.repeat(queries[step] * self._n_slots, lengths)
-            cells += self.shard.postings.take(entries)
-            gains = np.repeat(weights[step], lengths)
-            gains *= self._impacts.take(entries)
-            np.add.at(scores.ravel(), cells, gains)
+        table = np.zeros((n_slots, len(long)))
+        table[docs, lists] = impacts
+
+        order = np.lexsort((shard.doc_lengths, _topics(table[:n_docs])))
+        self._doc_ids = shard.doc_ids[order]
+        self._slots = np.argsort(order).astype(shard.postings.dtype)
+        table.fill(0)
+        table[self._slots[docs], lists] = impacts
+        self._weights = np.full(len(shard.terms), np.nan)
+        self._slot_bytes, self._gain_bytes = np.empty((2, len(shard.terms)), object)
+        self._long_blocks = table.reshape(self._n_blocks, self._block_docs, len(long))
+        self._rough_blocks = self._long_blocks.astype(np.float32)
+        self._block_maxima = self._rough_blocks.max(axis=1)
+        # Makes up for the most that rounding to single precision can take from a sum of products.
+        self._margin = 1 + (len(long) + 4) * float(np.finfo(np.float32).eps)
+
+    def _impacts(self, entries: np.ndarray) -> np.ndarray:
+        counts, docs = self.shard.frequencies[entries], self.shard.postings[entries]
+        return counts * (self._k1 + 1.0) / (counts + self._damping[docs])
+
+    def _weigh(self, lists: np.ndarray, weights: np.ndarray) -> None:
+        """Have the slots and weighted impacts of these lists ready, for later batches too."""
+        stale = np.flatnonzero(self._weights[lists] != weights)
+        self._weights[lists[stale]] = weights[stale]
+        lists = np.sort(lists[stale])
+        lists = lists[np.diff(lists, prepend=-1) > 0]
+        lengths = self.shard.list_lengths[lists]
+        entries = ranges(self._starts[lists], lengths)
+        slots = self._slots[self.shard.postings[entries]]
+        gains = self._impacts(entries) * np.repeat(self._weights[lists], lengths)
+        self._slot_bytes[lists] = _as_bytes(Ragged.of_lengths(slots, lengths))
+        self._gain_bytes[lists] = _as_bytes(Ragged.of_lengths(gains, lengths))
+
+    def _short_scores(self, lists: Ragged) -> np.ndarray:
+        """What each query's weighed ``lists`` add to the scores, by query, block and document."""
+        scores = np.empty((len(lists), self._n_blocks * self._block_docs))
+        slot_bytes = self._slot_bytes[lists.values].tolist()
+        gain_bytes = self._gain_bytes[lists.values].tolist()
+        for row, (first, end) in zip(scores, pairwise(lists.offsets.tolist())):
+            slots = np.frombuffer(b"".join(slot_bytes[first:end]), self._slots.dtype)
+            gains = np.frombuffer(b"".join(gain_bytes[first:end]))
+            row.fill(0)
+            np.add.at(row, slots.astype(np.intp), gains)
+        return scores.reshape(len(lists), self._n_blocks, self._block_docs)
 
     def top_k(self, batch: QueryBatch, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query id, document id and score of each query's ``k`` best documents in this shard."""
         n_queries = len(batch.query_ids)
-        lists = np.searchsorted(self.shard.terms, batch.terms) % len(self.shard.terms)
-        is_known, long_number = self.shard.terms[lists] == batch.terms, self._long_number[lists]
-        long, short = (
-            np.flatnonzero(is_known & side) for side in (long_number >= 0, long_number < 0)
-        )
+        known, lists = self._finder.find(batch.terms)
+        queries, weights = batch.queries[known], batch.weights[known]
+        long_number = self._long_number[lists]
+        long, short = np.flatnonzero(long_number >= 0), np.flatnonzero(long_number < 0)
         long_weights = np.zeros((n_queries, self._block_maxima.shape[1]))
-        long_weights[batch.queries[long], long_number[long]] = batch.weights[long]
-        partial = np.zeros((n_queries, self._n_blocks, BLOCK_DOCS))
-        self._add_short_lists(partial, lists[short], batch.queries[short], batch.weights[short])
-        bounds = partial.max(axis=2) + long_weights @ self._block_maxima.T
+        long_weights[queries[long], long_number[long]] = weights[long]
+        rough_weights = (self._margin * long_weights).astype(np.float32)
+        self._weigh(lists[short], weights[short])
+        n_short = np.bincount(queries[short], minlength=n_queries)
+        partial = self._short_scores(Ragged.of_lengths(lists[short], n_short))
+        bounds = partial.max(axis=2) + rough_weights @ self._block_maxima.T
 
         best, found = np.repeat(batch.bar_scores[:, None], k, axis=1), []
         thresholds = np.maximum(batch.bar_scores - _SLACK, _LEAST_SCORE)
@@ -114,17 +202,20 @@ class ShardSearcher:
             live = np.flatnonzero(bounds[:, block] >= thresholds)
             self.n_blocks_read += len(live)
             self.n_blocks_skipped += n_queries - len(live)
+            rough = partial[live, block]
+            rough += rough_weights[live] @ self._rough_blocks[block].T
+            live = live[rough.max(axis=1) >= thresholds[live]]
             scores = partial[live, block] + long_weights[live] @ self._long_blocks[block].T
             is_good = scores >= thresholds[live, None]
             rows, docs = np.nonzero(is_good)
-            found.append((live[rows], block * BLOCK_DOCS + docs, scores[rows, docs]))
+            found.append((live[rows], block * self._block_docs + docs, scores[rows, docs]))
             improved = is_good.any(axis=1)
             raised = live[improved]
             best[raised] = np.sort(np.hstack([best[raised], scores[improved]]))[:, -k:]
             thresholds[raised] = np.maximum(best[raised, 0] - _SLACK, _LEAST_SCORE)
 
         queries, docs, scores = map(np.concatenate, zip(*found, strict=True))
-        doc_ids, scores = self.shard.doc_ids[docs], scores.round(SCORE_DECIMALS)
+        doc_ids, scores = self._doc_ids[docs], scores.round(SCORE_DECIMALS)
         bars = batch.bar_scores[queries]
         beats_bar = (scores > bars) | ((scores == bars) & (doc_ids < batch.bar_ids[queries]))
         stays = beats_bar & (scores + _SLACK >= thresholds[queries])

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from imageframe.llm import queries
-from imageframe.llm.search import SearchIndex, build_shard
+from imageframe.llm.search import SearchIndex, build_shard, merge_shards
 from imageframe.llm.wand import QueryBatch, ShardSearcher
 from imageframe.llm.words import hash_words
 from imageframe.storage.tables import small_frame
@@ -65,3 +65,35 @@ def test_blocks_without_a_pivot_are_skipped():
         pruned.top_k(batch, 2)[1], unpruned.top_k(batch, len(TEXTS))[1][:2]
     )
     assert pruned.n_blocks_skipped > 2 * pruned.n_blocks_read
+
+
+def shard_of(texts):
+    return build_shard(corpus.documents_table(texts).to_batches()[0])
+
+
+def one_query(words, weight=1.0, bar=(-1.0, -1)):
+    terms = hash_words(pa.array(words)).view(np.int64)
+    per_query = (np.array([value]) for value in (0, *bar))
+    return QueryBatch(*per_query, terms, np.zeros(len(words), int), np.full(len(words), weight))
+
+
+def test_blocks_in_other_languages_are_skipped():
+    languages = ["the of and", "der die und", "le la et", "el los y"]
+    searcher = ShardSearcher(shard_of({n: languages[n % 4] for n in range(1024)}), 3.0, 1.2, 0.75)
+    assert searcher.top_k(one_query(["der", "und"]), 3)[1].tolist() == [1, 5, 9]
+    assert (searcher.n_blocks_read, searcher.n_blocks_skipped) == (4, 12)
+
+
+def test_single_precision_loses_no_document_that_ties_with_the_bar():
+    words = [f"w{n}" for n in range(300)]
+    searcher = ShardSearcher(shard_of(dict.fromkeys(range(64), " ".join(words))), 77.0, 1.2, 0.75)
+    for weight in np.linspace(1, 9, 50):
+        _, _, (score,) = searcher.top_k(one_query(words, weight), 1)
+        assert searcher.top_k(one_query(words, weight, (score, 2)), 5)[1].tolist() == [0, 1]
+
+
+def test_merged_shards_equal_one_shard_of_all_their_documents():
+    texts = {n: TEXTS[n] for n in range(599)} | {599: "to " * 300}
+    parts = [shard_of({n: texts[n] for n in range(at, at + 200)}) for at in (0, 200, 400)]
+    for merged, whole in zip(merge_shards(parts), shard_of(texts), strict=True):
+        np.testing.assert_array_equal(merged, whole)
