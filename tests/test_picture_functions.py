@@ -170,3 +170,13 @@ def test_draws_follow_their_distributions(spark):
     assert (boxes.left / (340 - boxes.width)).mean() == pytest.approx(0.5, abs=0.02)
     assert (boxes.top / (300 - boxes.height)).mean() == pytest.approx(0.5, abs=0.02)
     assert (boxes.left + boxes.width).max() == 340 and boxes.top.min() == 0
+
+
+@pytest.mark.parametrize(("width", "ahead"), [(13, (32, 41)), (51, (10, 51))])
+def test_crops_are_the_same_from_a_picture_that_was_resized_once_for_all(width, ahead):
+    picture, box = noise(3, 10, width), {"top": 2, "left": 5, "height": 29, "width": 33}
+    prepared = images.resize_ahead_of_crops(32, 5).function(picture)
+    cut = images.resize_shorter_side(32).function
+    assert prepared.shape[:2] == ahead
+    np.testing.assert_array_equal(cut(prepared, box), pixels.crop(cut(picture), box))
+    assert np.shares_memory(cut(prepared, box), prepared) == (prepared is not picture)
