@@ -27,6 +27,10 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("data_dir", folders, indirect=True, scope="session")
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: item.get_closest_marker("whole_heap") is None)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (

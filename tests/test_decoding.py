@@ -124,6 +124,7 @@ def white_png(side):
     return b"\x89PNG\r\n\x1a\n" + header + data + png_chunk(b"IEND", b"")
 
 
+@pytest.mark.whole_heap
 def test_very_large_pictures_are_kept_and_scored(spark, tiny_cnn):
     contents = {"a.png": white_png(11_600), "b.jpg": blocky_jpeg(np.full((520, 520, 1), 255))}
     rows = score_files(files_frame(spark, contents), networks_by_name(spark, [tiny_cnn])).collect()
