@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Iterable, Mapping, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -44,15 +45,17 @@ class _Stage:
         is_stored = isinstance(self.model, str)
         return start_session(files.read_bytes(self.model) if is_stored else self.model)
 
-    def __call__(self, rows: Sequence[np.ndarray]) -> np.ndarray:
+    def __call__(self, rows: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+        """The outputs for each row; a model that fixes its batch size draws rows as it goes."""
         source, result = self._session.get_inputs()[0], self._session.get_outputs()[0]
-        # Some models fix their batch size. In others, a lone row would take another kernel, whose
-        # sums differ in the last bits. Repeating the last row deals with both.
-        size = source.shape[0] if isinstance(source.shape[0], int) else max(2, len(rows))
-        padded = [*rows, *[rows[-1]] * (-len(rows) % size)]
-        batches = (np.stack(padded[at : at + size]) for at in range(0, len(padded), size))
-        outputs = [self._session.run([result.name], {source.name: x, **self.fed}) for x in batches]
-        return np.reshape(outputs, (len(padded), -1))[: len(rows)]
+        size = source.shape[0] if isinstance(source.shape[0], int) else None
+        while batch := list(itertools.islice(rows, size)):
+            # Repeating the last row fills a fixed batch. It also keeps a lone row in an open batch
+            # from taking another kernel, whose sums differ in the last bits.
+            padded = batch + batch[-1:] * ((size or 2) - len(batch))
+            x = padded[0][None] if size == 1 else np.stack(padded)
+            (outputs,) = self._session.run([result.name], {source.name: x, **self.fed})
+            yield from np.reshape(outputs, (len(padded), -1))[: len(batch)]
 
 
 @dataclass(frozen=True)
@@ -123,11 +126,12 @@ class Network:
         """The same model on pictures whose left and right are swapped after resizing."""
         return dataclasses.replace(self, mirrored=True)
 
-    def run(self, tensors: Sequence[np.ndarray]) -> np.ndarray:
+    def run(self, tensors: Iterable[np.ndarray]) -> np.ndarray:
         """Inside a task: one row of outputs for each prepared tensor."""
+        rows = iter(tensors)
         for stage in self.stages.value:
-            tensors = stage(tensors)
-        return tensors.astype(np.float32, copy=False)
+            rows = stage(rows)
+        return np.array(list(rows), np.float32)
 
     def release(self) -> None:
         """Free the cluster's copies once no DataFrame needs this network any more."""

@@ -37,14 +37,18 @@ def _in_batches(pictures: Iterable[np.ndarray | None], size: int) -> Iterator[li
         yield run
 
 
-def _network_inputs(picture: np.ndarray, networks: list[Network]) -> Iterator[np.ndarray]:
-    """One tensor per network; networks that resize alike share that work."""
+def _outputs(pictures: list[np.ndarray], networks: list[Network]) -> Iterator[np.ndarray]:
+    """Each network's outputs for a batch; networks that resize alike share that work.
+
+    A tensor is made only when its network asks for it, so it is still in the processor's cache.
+    """
     resized = {}
     for network in networks:
         preset, size = PRESETS[network.preset], network.input_size
         if (preset.resize, size) not in resized:
-            resized[preset.resize, size] = preset.resize(picture, size, size)
-        yield preset.tensor(pixels.mirror(resized[preset.resize, size], network.mirrored))
+            resized[preset.resize, size] = [preset.resize(one, size, size) for one in pictures]
+        views = (pixels.mirror(one, network.mirrored) for one in resized[preset.resize, size])
+        yield network.run(map(preset.tensor, views))
 
 
 def score_images(
@@ -66,8 +70,7 @@ def score_images(
             results = [None] * len(run)
             present = [at for at, picture in enumerate(run) if picture is not None]
             if present:
-                inputs = zip(*(_network_inputs(run[at], models) for at in present))
-                outputs = [model.run(tensors) for model, tensors in zip(models, inputs)]
+                outputs = list(_outputs([run[at] for at in present], models))
                 for row, at in enumerate(present):
                     results[at] = {"outputs": [of[row] for of in outputs], "opens_batch": row == 0}
             yield write_cells(results, _SCORES)
@@ -97,8 +100,8 @@ def score_native_frames(
             logits = {}
             for depth, network in by_depth.items():
                 rows = [at for at, frame in enumerate(run) if frame.shape[2] == depth]
-                tensors = [next(_network_inputs(run[at], [network])) for at in rows]
-                logits.update(zip(rows, network.run(tensors) if rows else ()))
+                if rows:
+                    logits.update(zip(rows, *_outputs([run[at] for at in rows], [network])))
             yield write_cells([logits.get(at) for at in range(len(run))], LOGITS)
 
     logits = batch_udf(score_frames, LOGITS)("image")
