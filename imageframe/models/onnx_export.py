@@ -17,6 +17,7 @@ Tensors = Mapping[str, np.ndarray]
 # Feeding the few tensors this large halves the memory of a worker that runs ResNet-50.
 FED_BYTES = 4 << 20
 
+_NARROW_STEM = 8
 _INPUT = "input"
 _IR_VERSION = 8
 _OPSET = 17
@@ -98,22 +99,40 @@ class _Graph:
         product = self.add("Gemm", f"{layer}.weight", x, transB=1)
         return self.add("Add", self.add("Transpose", product), f"{layer}.bias")
 
-    def conv_norm(self, x: str, layer: ConvNorm) -> str:
+    def integers(self, *values: int) -> str:
+        return self.add("Constant", value_ints=list(values))
+
+    def reshape(self, x: str, *sizes: int) -> str:
+        """A size of 0 keeps that axis as it is."""
+        return self.add("Reshape", x, self.integers(*sizes))
+
+    def conv(self, x: str, layer: ConvNorm) -> str:
         pads, strides = [layer.side // 2] * 4, [layer.stride] * 2
-        x = self.add("Conv", x, f"{layer.conv}.weight", pads=pads, strides=strides)
+        return self.add("Conv", x, f"{layer.conv}.weight", pads=pads, strides=strides)
+
+    def conv_norm(self, x: str, layer: ConvNorm) -> str:
+        return self.norm(self.conv(x, layer), layer)
+
+    def norm(self, x: str, layer: ConvNorm) -> str:
         affine = f"{layer.norm}.weight", f"{layer.norm}.bias"
         return self.add("BatchNormalization", x, *affine, *self.mean_and_variance(x, layer))
 
     def mean_and_variance(self, x: str, layer: ConvNorm) -> tuple[str, str]:
         return f"{layer.norm}.running_mean", f"{layer.norm}.running_var"
 
+    def stem(self, x: str, spec: ModelSpec) -> str:
+        return self.conv(x, layouts.resnet_stem(spec))
+
     def convolutions(self, x: str, spec: ModelSpec) -> str:
         if spec.architecture == "cnn":
             for layer in layouts.CNN_CONVOLUTIONS:
                 x = self.add("Conv", x, f"{layer}.weight", f"{layer}.bias", pads=[1] * 4)
                 x = self.add("MaxPool", self.add("Relu", x), kernel_shape=[2, 2], strides=[2, 2])
             return self.add("Flatten", x)
-        x = self.add("Relu", self.conv_norm(x, layouts.resnet_stem(spec)))
+        return self.after_stem(self.stem(x, spec), spec)
+
+    def after_stem(self, x: str, spec: ModelSpec) -> str:
+        x = self.add("Relu", self.norm(x, layouts.resnet_stem(spec)))
         x = self.add("MaxPool", x, kernel_shape=[3, 3], strides=[2, 2], pads=[1] * 4)
         for (narrow, spatial, widen), shortcut in layouts.resnet_blocks(spec.base_width):
             kept = self.conv_norm(x, shortcut) if shortcut else x
@@ -155,6 +174,30 @@ class _Graph:
         return OnnxModel(encoded, fed)
 
 
+class _OnePictureGraph(_Graph):
+    """For one picture at a time, whose planes stay in the processor's cache."""
+
+    def stem(self, x: str, spec: ModelSpec) -> str:
+        """For few channels, copying out 7 x 7 patches costs the runtime more than their products.
+
+        The kernel is then cut into four pairs of rows, which all read the same 2 x 7 patches, and
+        their results are added up one row apart.
+        """
+        layer, side = next(layouts.resnet_layers(spec))
+        if layer.outputs > _NARROW_STEM:
+            return super().stem(x, spec)
+        kernel = self.add("Pad", f"{layer.conv}.weight", self.integers(0, 0, 0, 0, 0, 0, 1, 0))
+        pairs = self.add("Transpose", self.reshape(kernel, 0, 0, 4, 14), perm=[0, 2, 1, 3])
+        pairs = self.reshape(pairs, 4 * layer.outputs, layer.inputs, 2, 7)
+        parts = self.add("Conv", x, pairs, pads=[3, 3, 3 + spec.input_size % 2, 3], strides=[2, 2])
+        parts = self.reshape(parts, 0, layer.outputs, 4 * (side + 3) * side)
+        shifted = [
+            self.add("Slice", parts, *map(self.integers, (start, start + side * side, 2)))
+            for start in (pair * (side + 4) * side for pair in range(4))
+        ]
+        return self.reshape(self.add("Sum", *shifted), 0, 0, side, side)
+
+
 class _TrainingGraph(_Graph):
     """Normalises with the batch's own statistics, and remembers them by the name of the norm."""
 
@@ -186,7 +229,7 @@ def whole_network(spec: ModelSpec, tensors: Tensors, features_only: bool = False
 
 def convolutions(spec: ModelSpec, tensors: Tensors) -> OnnxModel:
     """A model from one prepared picture to the input of the first dense layer."""
-    graph = _Graph()
+    graph = _OnePictureGraph()
     return graph.encode(_pictures(spec, 1), graph.convolutions(_INPUT, spec), tensors, FED_BYTES)
 
 
