@@ -201,19 +201,50 @@ class _OnePictureGraph(_Graph):
 class _TrainingGraph(_Graph):
     """Normalises with the batch's own statistics, and remembers them by the name of the norm."""
 
-    def __init__(self) -> None:
+    def __init__(self, spec: ModelSpec) -> None:
         super().__init__()
+        self.sides = dict(layouts.resnet_layers(spec))
         self.measured: dict[str, tuple[str, str]] = {}
 
+    def per_channel(self, x: str) -> str:
+        pooled = self.add("ReduceMean", x, axes=[2, 3])
+        return self.add("ReduceMean", pooled, axes=[0])
+
     def mean_and_variance(self, x: str, layer: ConvNorm) -> tuple[str, str]:
-        def per_channel(values: str, keepdims: int) -> str:
-            pooled = self.add("GlobalAveragePool", values)
-            return self.add("ReduceMean", pooled, axes=[0, 2, 3], keepdims=keepdims)
+        mean = self.per_channel(x)
+        centred = self.add("Sub", x, mean)
+        variance = self.per_channel(self.add("Mul", centred, centred))
+        mean, variance = (self.reshape(values, layer.outputs) for values in (mean, variance))
+        self.measured[layer.norm] = mean, variance
+        return mean, variance
+
+    def conv_norm(self, x: str, layer: ConvNorm) -> str:
+        """Measures a 1 x 1 convolution that widens on its input, which is the smaller side.
 
-        centred = self.add("Sub", x, per_channel(x, keepdims=1))
-        squares = self.add("Mul", centred, centred)
-        self.measured[layer.norm] = per_channel(x, keepdims=0), per_channel(squares, keepdims=0)
-        return self.measured[layer.norm]
+        The input's mean and covariance give the output's statistics exactly. As they are known
+        ahead, the norm folds into the weights and takes no pass over the output.
+        """
+        if layer.side > 1 or layer.stride > 1 or layer.outputs <= layer.inputs:
+            return super().conv_norm(x, layer)
+        n_positions, input_mean = self.sides[layer] ** 2, self.per_channel(x)
+        centred = self.add("Sub", x, input_mean)
+        lines = self.reshape(centred, 0, 0, n_positions)
+        products = self.add("MatMul", lines, self.add("Transpose", lines, perm=[0, 2, 1]))
+        count = self.add("Cast", self.integers(n_positions), to=_FLOAT)
+        covariance = self.add("Div", self.add("ReduceMean", products, axes=[0], keepdims=0), count)
+
+        kernel = f"{layer.conv}.weight"
+        matrix = self.add("Flatten", kernel)
+        mean = self.add("MatMul", matrix, self.reshape(input_mean, layer.inputs))
+        shares = self.add("Mul", self.add("MatMul", matrix, covariance), matrix)
+        variance = self.add("Relu", self.add("ReduceSum", shares, self.integers(1), keepdims=0))
+        self.measured[layer.norm] = mean, variance
+
+        zeros = self.add("ConstantOfShape", self.integers(layer.outputs))
+        rows = self.reshape(kernel, 1, layer.outputs, layer.inputs)
+        rows = self.add("BatchNormalization", rows, f"{layer.norm}.weight", zeros, zeros, variance)
+        folded = self.reshape(rows, layer.outputs, layer.inputs, 1, 1)
+        return self.add("Conv", centred, folded, f"{layer.norm}.bias")
 
 
 def _pictures(spec: ModelSpec, batch: int | str) -> tuple[int | str, ...]:
@@ -233,13 +264,21 @@ def convolutions(spec: ModelSpec, tensors: Tensors) -> OnnxModel:
     return graph.encode(_pictures(spec, 1), graph.convolutions(_INPUT, spec), tensors, FED_BYTES)
 
 
+def stem(spec: ModelSpec, tensors: Tensors) -> bytes:
+    """A model from one prepared picture to the input of ResNet-50's first norm."""
+    graph = _OnePictureGraph()
+    output = graph.add("Flatten", graph.stem(_INPUT, spec))
+    return graph.encode(_pictures(spec, 1), output, tensors, math.inf).encoded
+
+
 def batch_statistics(spec: ModelSpec, tensors: Tensors, norms: Sequence[str]) -> bytes:
-    """A model from a batch of pictures to one row: the ``norms``' means, then their variances."""
-    graph = _TrainingGraph()
-    graph.convolutions(_INPUT, spec)
+    """A model from a batch's :func:`stem` planes to a row: the ``norms``' means, then variances."""
+    graph, (layer, side) = _TrainingGraph(spec), next(layouts.resnet_layers(spec))
+    graph.after_stem(_INPUT, spec)
     means, variances = zip(*map(graph.measured.get, norms))
     output = graph.add("Flatten", graph.add("Concat", *means, *variances, axis=0), axis=0)
-    return graph.encode(_pictures(spec, "batch"), output, tensors, math.inf, n_outputs=1).encoded
+    planes = "batch", layer.outputs, side, side
+    return graph.encode(planes, output, tensors, math.inf, n_outputs=1).encoded
 
 
 def dense_layers(spec: ModelSpec, tensors: Tensors, features_only: bool) -> OnnxModel:

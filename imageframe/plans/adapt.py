@@ -40,6 +40,10 @@ def _in_batches(pictures: DataFrame, batch_size: int, n_tasks: int) -> DataFrame
     return decode_images(dealt.sortWithinPartitions("place")).select("batch", "image")
 
 
+def _run(session, values: np.ndarray) -> np.ndarray:
+    return session.run(None, {session.get_inputs()[0].name: values})[0]
+
+
 def adapt_norm_statistics(
     spark: SparkSession,
     source: str | DataFrame,
@@ -61,21 +65,23 @@ def adapt_norm_statistics(
     layers = list(resnet_layers(spec))
     norms, widths = [layer.norm for layer, _ in layers], [layer.outputs for layer, _ in layers]
     n_positions = np.repeat([side * side for _, side in layers], widths)
-    model = f"{scratch_folder(spark, 'model')}/statistics.onnx"
+    (first, side), folder = layers[0], scratch_folder(spark, "model")
+    stem_model, model = f"{folder}/stem.onnx", f"{folder}/statistics.onnx"
+    files.write_bytes(stem_model, onnx_export.stem(spec, checkpoint.tensors))
     files.write_bytes(model, onnx_export.batch_statistics(spec, checkpoint.tensors, norms))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
-        session = start_session(files.read_bytes(model))
+        stem, rest = (start_session(files.read_bytes(one)) for one in (stem_model, model))
         n_images, sums = np.zeros(1, int), np.zeros((2, len(n_positions)))
         rows = (row for one in batches for row in zip(*map(read_cells, one.columns)))
         for _, batch in itertools.groupby(rows, itemgetter(0)):
             prepared = (prepare_picture(image, spec.preset, spec.input_size) for _, image in batch)
-            tensors = np.stack([cell["tensor"] for cell in prepared])
-            (measured,) = session.run(None, {session.get_inputs()[0].name: tensors})
+            planes = np.stack([_run(stem, cell["tensor"][None]) for cell in prepared])
+            measured = _run(rest, planes.reshape(-1, first.outputs, side, side))
             means, variances = measured.reshape(2, -1).astype(float)
-            n_values = len(tensors) * n_positions
-            sums += len(tensors) * np.stack([means, variances * n_values / (n_values - 1).clip(1)])
-            n_images += len(tensors)
+            n_values = len(planes) * n_positions
+            sums += len(planes) * np.stack([means, variances * n_values / (n_values - 1).clip(1)])
+            n_images += len(planes)
         return [n_images, *sums]
 
     pictures = scan_image_tree(spark, source, required=False)
