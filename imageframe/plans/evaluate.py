@@ -18,6 +18,9 @@ from imageframe.operators.metrics import quality
 from imageframe.operators.sampling import sample_decodable
 from imageframe.operators.scoring import logits_by_model, score_images
 
+# The CNN's hidden layer is larger than any cache, and is read from memory once per batch.
+_BATCH_SIZE = 32
+
 
 def labelled_files(image_files: DataFrame) -> DataFrame:
     """The files whose name or folder gives a class, with that ``label``."""
@@ -27,7 +30,8 @@ def labelled_files(image_files: DataFrame) -> DataFrame:
 def evaluate_checkpoints(labelled: DataFrame, checkpoints: Iterable[Checkpoint]) -> DataFrame:
     """Each model's ``quality`` on labelled files, which are decoded once for all models."""
     networks = networks_by_name(labelled.sparkSession, checkpoints)
-    scored = score_images(decode_images(labelled, "drop").select("label", "image"), networks)
+    pictures = decode_images(labelled, "drop").select("label", "image")
+    scored = score_images(pictures, networks, _BATCH_SIZE)
     return quality(logits_by_model(scored).withColumn("margin", dog_margin()), ["model"])
 
 
@@ -50,7 +54,8 @@ def preset_mismatch(image_files: DataFrame, checkpoints: Iterable[Checkpoint]) -
     served = networks_by_name(image_files.sparkSession, checkpoints)
     networks = {f"serve/{name}": network for name, network in served.items()}
     networks |= {f"eval/{name}": one.with_preset(TRAINING_PRESET) for name, one in served.items()}
-    scored = score_images(decode_images(image_files, "drop").select("dataset", "image"), networks)
+    pictures = decode_images(image_files, "drop").select("dataset", "image")
+    scored = score_images(pictures, networks, _BATCH_SIZE)
 
     verdicts = (
         F.struct(
