@@ -14,9 +14,9 @@ so its probabilities still add up to 1.
 from __future__ import annotations
 
 import math
+import threading
 from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
+from functools import lru_cache
 
 import numpy as np
 
@@ -28,24 +28,16 @@ _FIXED_ZERO, _FIXED_UNIT = 127 << 23, 2**23 / math.log(2)
 _MAX_LOGIT = 60
 # Products of narrow blocks stay in the processor's cache, and take half the time.
 _N_BLOCKS = 12
+_TINY = np.finfo(np.float32).tiny
 
 
-class _Activations(NamedTuple):
-    window: np.ndarray
-    queries: np.ndarray
-    attention: np.ndarray
-    own_and_context: np.ndarray
-    hidden: np.ndarray
-    odds: np.ndarray
-
-
-def _odds(fixed: np.ndarray) -> np.ndarray:
-    """The exponentials of fixed-point logits, which they overwrite."""
+def _to_odds(fixed: np.ndarray) -> None:
+    """Overwrite fixed-point logits with their exponentials."""
     flat = fixed.clip(0, _FIXED_ZERO + _MAX_LOGIT * _FIXED_UNIT, out=fixed).ravel()
-    if fixed.dtype != np.float32:
-        return np.exp((fixed - _FIXED_ZERO) / _FIXED_UNIT) * (fixed > 0)
-    np.copyto(flat.view(np.int32), flat, casting="unsafe")
-    return fixed
+    if flat.dtype == np.float32:
+        flat.view(np.int32)[:] = flat
+    else:
+        flat[:] = np.exp((flat - _FIXED_ZERO) / _FIXED_UNIT) * (flat > 0)
 
 
 def _blocks(columns: np.ndarray) -> np.ndarray:
@@ -53,29 +45,9 @@ def _blocks(columns: np.ndarray) -> np.ndarray:
     return columns.reshape(len(columns), math.gcd(columns.shape[1], _N_BLOCKS), -1).swapaxes(0, 1)
 
 
-def _product(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    """``matrix @ columns``."""
-    result = np.empty((len(matrix), columns.shape[1]), columns.dtype)
-    np.matmul(matrix, _blocks(columns), out=_blocks(result))
-    return result
-
-
-def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``left @ right.T``."""
-    return (_blocks(left) @ np.ascontiguousarray(_blocks(right).mT)).sum(axis=0)
-
-
-def _column_sums(columns: np.ndarray) -> np.ndarray:
-    return np.ones(len(columns), columns.dtype) @ columns
-
-
-def _sum_by_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> np.ndarray:
-    """Add up vectors of even length by row number; as complex numbers, they go two at a time."""
-    pairs = values.view(np.result_type(values, np.complex64))
-    sums = np.zeros(n_rows * pairs.shape[-1], pairs.dtype)
-    cells = np.arange(len(sums)).reshape(n_rows, -1).take(rows, axis=0)
-    np.add.at(sums, cells.ravel(), pairs.ravel())
-    return sums.view(values.dtype).reshape(n_rows, -1)
+def _whole_rows(rows: np.ndarray, width: int) -> np.ndarray:
+    """View each run of ``width`` numbers as one item, which is copied faster than they are."""
+    return rows.view(f"V{width * rows.itemsize}")
 
 
 @dataclass(frozen=True)
@@ -114,87 +86,150 @@ class Architecture:
         }
         return {name: values.astype(np.float32) for name, values in weights.items()}
 
-    @cached_property
-    def _distances(self) -> np.ndarray:
-        """How far each position lies before each predicting one; negative if it lies ahead."""
-        positions = np.arange(self.window)
-        return positions[-self.stride :] - positions[:, None]
-
-    def _per_window(self, columns: np.ndarray) -> np.ndarray:
-        """View [position, window x predicting position] as one matrix per window."""
-        return columns.reshape(self.window, -1, self.stride).transpose(1, 0, 2)
-
-    def _halves(self, both: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """View rows of two vectors side by side as two arrays of one matrix per window."""
-        per_window = both.reshape(-1, self.stride, 2 * self.width)
-        return per_window[..., : self.width], per_window[..., self.width :]
-
-    def _against_window(self, window: np.ndarray, rows: np.ndarray, scale: float = 1) -> np.ndarray:
-        products = np.empty((self.window, len(window) * self.stride), window.dtype)
-        np.matmul(window, np.multiply(rows.mT, scale, order="C"), out=self._per_window(products))
-        return products
-
-    def _forward(self, weights: Weights, inputs: np.ndarray) -> _Activations:
-        window = weights["embedding"].take(inputs, axis=0)
-        both = np.empty((len(inputs) * self.stride, 2 * self.width), window.dtype)
-        own, context = self._halves(both)
-        own[:] = window[:, -self.stride :]
-        queries = (both[:, : self.width] @ weights["query_key"]).reshape(own.shape)
-        bias = weights["distance"][self._distances] * _FIXED_UNIT + _FIXED_ZERO
-        affinity = self._against_window(window, queries, _FIXED_UNIT)
-        affinity += np.tile(np.where(self._distances >= 0, bias, -np.inf), len(inputs))
-        attention = _odds(affinity)
-        attention *= 1 / (_column_sums(attention) + np.finfo(np.float32).tiny)
-        np.matmul(self._per_window(attention).mT, window, out=context)
+    def log_likelihoods(
+        self, weights: Weights, inputs: np.ndarray, classes: np.ndarray
+    ) -> np.ndarray:
+        """The natural log probabilities of ``classes`` [n, stride] after ``inputs`` [n, window]."""
+        return self._workspace(weights, inputs).log_likelihoods(weights, inputs, classes)
+
+    def gradients(
+        self, weights: Weights, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray
+    ) -> Weights:
+        """The gradient of the summed cross-entropy at the ``counted`` positions."""
+        return self._workspace(weights, inputs).gradients(weights, inputs, classes, counted)
+
+    def _workspace(self, weights: Weights, inputs: np.ndarray) -> _Workspace:
+        return _kept_workspace(self, len(inputs), weights["embedding"].dtype, threading.get_ident())
+
+
+class _Workspace:
+    """The arrays for batches of one size, and the views of them that the products take.
+
+    A batch is so small that making these anew for each would take a good part of its time. Names
+    that end in ``_stack`` view an array as one matrix per window.
+    """
+
+    def __init__(self, sizes: Architecture, n_windows: int, dtype: np.dtype) -> None:
+        window, stride, width = sizes.window, sizes.stride, sizes.width
+        self.sizes, n_positions = sizes, n_windows * stride
+        self.window, self.d_window = np.empty((2, n_windows, window, width), dtype)
+        self.attention = np.empty((window, n_positions), dtype)
+        self.queries, self.spare = np.empty((2, n_positions, width), dtype)
+        both = np.empty((n_positions, 2 * width), dtype)
+        self.own = both[:, :width]
+        self.own_rows = _whole_rows(both, width)[:, 0].reshape(n_windows, stride)
+        self.predicting_rows = _whole_rows(self.window, width)[:, -stride:, 0]
         # A last unit that is always 1 carries the output's bias.
-        hidden = np.ones((self.hidden + 1, len(both)), window.dtype)
-        np.matmul(weights["hidden"], _blocks(both.T), out=_blocks(hidden[:-1]))
-        hidden.clip(0, math.inf, out=hidden)
+        with_one = np.ones((sizes.hidden + 1, n_positions), dtype)
+        self.hidden, self.d_hidden = with_one[:-1], np.empty_like(with_one[:-1])
+        self.output = np.empty((sizes.n_classes, sizes.hidden + 1), dtype)
+        # Later slopes take the place of the odds, which leaves less to keep in the cache.
+        shared = np.empty((max(sizes.n_classes, window + 2 * width), n_positions), dtype)
+        self.odds, self.d_affinity = shared[: sizes.n_classes], shared[:window]
+        self.d_own, self.d_context = shared[-2 * width :].reshape(2, n_positions, width)
+
+        self.attention_stack, self.d_affinity_stack = (
+            columns.reshape(window, n_windows, stride).swapaxes(0, 1)
+            for columns in (self.attention, self.d_affinity)
+        )
+        self.context_stack, self.queries_stack, self.spare_stack, self.d_context_stack = (
+            rows.reshape(n_windows, stride, width)
+            for rows in (both[:, width:], self.queries, self.spare, self.d_context)
+        )
+        self.both_blocks, self.with_one_blocks = _blocks(both.T), _blocks(with_one)
+        self.odds_blocks, self.d_hidden_blocks = _blocks(self.odds), _blocks(self.d_hidden)
+
+        # How far each position lies before each predicting one; those ahead get the last bias.
+        distances = np.arange(window - stride, window) - np.arange(window)[:, None]
+        self.bias, self.distances = np.full(window + 1, -np.inf, dtype), distances.clip(0).ravel()
+        self.bias_places = np.tile(distances.clip(-1), math.gcd(n_windows, 8))[:, None]
+        self.attention_runs = self.attention.reshape(window, -1, self.bias_places.shape[-1])
+        self.positions = np.arange(n_positions)
+        self.ones = np.ones(max(window, sizes.n_classes, n_windows), dtype)
+        # As complex numbers, the embeddings' slopes are added up two at a time.
+        self.d_pairs = self.d_window.view(np.result_type(dtype, np.complex64)).ravel()
+        self.pair_cells = np.arange(sizes.n_embeddings * width // 2).reshape(-1, width // 2)
+
+    def _against_window(self, stack: np.ndarray, scale: float, out: np.ndarray) -> None:
+        turned = self.spare.reshape(stack.mT.shape)
+        turned[:] = stack.mT
+        turned *= scale
+        np.matmul(self.window, turned, out=out)
+
+    def _forward(self, weights: Weights, inputs: np.ndarray) -> np.ndarray:
+        """Fill in everything up to the odds, and give each position's sum of those."""
+        # The rows are checked apart, as NumPy would otherwise fill a copy of the window first.
+        if inputs.max() >= self.sizes.n_embeddings:
+            raise IndexError(f"There are only {self.sizes.n_embeddings} input rows")
+        weights["embedding"].take(inputs, axis=0, out=self.window, mode="wrap")
+        self.own_rows[:] = self.predicting_rows
+        np.matmul(self.own, weights["query_key"], out=self.queries)
+        self._against_window(self.queries_stack, _FIXED_UNIT, out=self.attention_stack)
+        self.bias[:-1] = weights["distance"] * _FIXED_UNIT + _FIXED_ZERO
+        self.attention_runs += self.bias.take(self.bias_places)
+        _to_odds(self.attention)
+        self.attention *= 1 / (self.ones[: self.sizes.window] @ self.attention + _TINY)
+        np.matmul(self.attention_stack.mT, self.window, out=self.context_stack)
+        np.matmul(weights["hidden"], self.both_blocks, out=self.with_one_blocks[:, :-1])
+        self.hidden.clip(0, math.inf, out=self.hidden)
         # Centred weights give logits of mean 0, so no column needs its largest one taken off.
-        output = np.column_stack([weights["output"], weights["output_bias"]])
-        output = (output - output.mean(axis=0)) * _FIXED_UNIT
+        output = self.output
+        output[:, :-1], output[:, -1] = weights["output"], weights["output_bias"]
+        output -= np.add.reduce(output) / len(output)
+        output *= _FIXED_UNIT
         output[:, -1] += _FIXED_ZERO
-        odds = _odds(_product(output, hidden))
-        return _Activations(window, queries, attention, both, hidden, odds)
+        np.matmul(output, self.with_one_blocks, out=self.odds_blocks)
+        _to_odds(self.odds)
+        return self.ones[: len(output)] @ self.odds
 
     def log_likelihoods(
         self, weights: Weights, inputs: np.ndarray, classes: np.ndarray
     ) -> np.ndarray:
-        """The natural log probabilities of ``classes`` [n, stride] after ``inputs`` [n, window]."""
-        odds = self._forward(weights, inputs).odds
-        chosen = odds.take(classes.ravel() * classes.size + np.arange(classes.size))
-        chances = chosen / _column_sums(odds)
-        return np.log(chances.clip(np.finfo(odds.dtype).tiny)).reshape(classes.shape)
+        totals = self._forward(weights, inputs)
+        chances = self.odds.take(classes.ravel() * classes.size + self.positions) / totals
+        return np.log(np.maximum(chances, np.finfo(chances.dtype).tiny)).reshape(classes.shape)
 
     def gradients(
         self, weights: Weights, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray
     ) -> Weights:
-        """The gradient of the summed cross-entropy at the ``counted`` positions."""
-        seen = self._forward(weights, inputs)
+        width, slopes = self.sizes.width, {}
         # The logits' slopes are errors * scales, and the scales go onto the smaller factor.
-        errors, totals = seen.odds, _column_sums(seen.odds)
-        errors.ravel()[classes.ravel() * classes.size + np.arange(classes.size)] -= totals
+        errors, totals = self.odds, self._forward(weights, inputs)
+        errors.ravel()[classes.ravel() * classes.size + self.positions] -= totals
         scales = counted.ravel() / totals
-        d_output = _summed_outer(errors, seen.hidden[:-1] * scales)
-        d_hidden = _product(weights["output"].T, errors)
-        d_hidden *= scales
-        d_hidden *= seen.hidden[:-1] > 0
-        d_own, d_context = self._halves(_blocks(d_hidden).mT @ weights["hidden"])
-        d_affinity = self._against_window(seen.window, d_context)
-        d_affinity -= np.einsum("ij,ij->j", d_affinity, seen.attention)
-        d_affinity *= seen.attention
-        d_queries = (self._per_window(d_affinity).mT @ seen.window).reshape(-1, self.width)
-        d_window = self._per_window(seen.attention) @ d_context
-        d_window += self._per_window(d_affinity) @ seen.queries
-        through_queries = (d_queries @ weights["query_key"].T).reshape(d_own.shape)
-        d_window[:, -self.stride :] += d_own + through_queries
-        ones = np.ones(len(inputs), d_affinity.dtype)
-        d_bias = ones @ d_affinity.reshape(self.window, -1, self.stride)
-        return {
-            "embedding": _sum_by_row(inputs, d_window, self.n_embeddings),
-            "query_key": seen.own_and_context[:, : self.width].T @ d_queries,
-            "distance": np.bincount(self._distances.clip(0).ravel(), d_bias.ravel()),
-            "hidden": _summed_outer(d_hidden, seen.own_and_context.T),
-            "output": d_output,
-            "output_bias": errors @ scales,
-        }
+        slopes["output_bias"] = errors @ scales
+        scaled = _blocks(np.multiply(self.hidden, scales, out=self.d_hidden))
+        slopes["output"] = np.add.reduce(self.odds_blocks @ np.ascontiguousarray(scaled.mT))
+
+        np.matmul(weights["output"].T, self.odds_blocks, out=self.d_hidden_blocks)
+        self.d_hidden *= scales
+        self.d_hidden *= self.hidden > 0
+        slopes["hidden"] = np.add.reduce(self.d_hidden_blocks @ self.both_blocks.mT)
+        np.matmul(self.d_hidden.T, weights["hidden"][:, :width], out=self.d_own)
+        np.matmul(self.d_hidden.T, weights["hidden"][:, width:], out=self.d_context)
+
+        self._against_window(self.d_context_stack, 1, out=self.d_affinity_stack)
+        np.matmul(self.attention_stack, self.d_context_stack, out=self.d_window)
+        self.d_affinity -= np.einsum("ij,ij->j", self.d_affinity, self.attention)
+        self.d_affinity *= self.attention
+        d_bias = self.ones[: len(inputs)] @ self.d_affinity_stack.swapaxes(0, 1)
+        slopes["distance"] = np.bincount(self.distances, d_bias.ravel())
+
+        d_queries = self.spare
+        np.matmul(self.d_affinity_stack.mT, self.window, out=self.spare_stack)
+        slopes["query_key"] = self.own.T @ d_queries
+        # The window and the queries are overwritten as soon as they have served.
+        self.d_window += np.matmul(self.d_affinity_stack, self.queries_stack, out=self.window)
+        self.d_own += np.matmul(d_queries, weights["query_key"].T, out=self.queries)
+        self.d_window[:, -self.sizes.stride :] += self.d_own.reshape(self.queries_stack.shape)
+        sums = np.zeros(self.pair_cells.shape, self.d_pairs.dtype)
+        np.add.at(sums.ravel(), self.pair_cells.take(inputs, axis=0).ravel(), self.d_pairs)
+        return {"embedding": sums.view(self.window.dtype), **slopes}
+
+
+@lru_cache(maxsize=2)
+def _kept_workspace(
+    sizes: Architecture, n_windows: int, dtype: np.dtype, _thread: int
+) -> _Workspace:
+    """One for full batches and one for the short batch after them; threads never share one."""
+    return _Workspace(sizes, n_windows, dtype)

@@ -31,6 +31,8 @@ from imageframe.training.sums import sum_over_tasks
 _TURNS = ((2, 0.02), (8, 0.01), (22, 0.004))
 _HELD_OUT = -1
 _WINDOWS_PER_STEP = 96
+# Ids are looked up for many steps at once, as each step pushes the tables out of the cache.
+_WINDOWS_PER_LOOKUP = 64 * _WINDOWS_PER_STEP
 # A token's context, for forming classes, is the id before it modulo this.
 _N_CONTEXTS = 127
 _CLUSTERING_STEPS = 15
@@ -104,6 +106,11 @@ def _id_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatc
         yield batch, Ragged.from_binary(batch["ids"], ID_TYPE)
 
 
+def _in_runs(length: int, *arrays: np.ndarray) -> Iterator[list[np.ndarray]]:
+    for at in range(0, len(arrays[0]), length):
+        yield [array[at : at + length] for array in arrays]
+
+
 def _unflatten(flat: np.ndarray, like: Weights) -> Weights:
     parts = np.split(flat, np.cumsum([values.size for values in like.values()])[:-1])
     return {name: part.reshape(like[name].shape) for name, part in zip(like, parts, strict=True)}
@@ -131,22 +138,28 @@ class LanguageModel:
         firsts = np.repeat(starts[:-1], n_windows) + stride * ranges(0, n_windows)
         return sliding_window_view(padded, window + 1)[firsts], n_windows
 
-    def _steps(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The input rows and the ids to predict, for a cache-sized batch of windows at a time."""
-        for at in range(0, len(windows), _WINDOWS_PER_STEP):
-            some = windows[at : at + _WINDOWS_PER_STEP].astype(np.intp)
-            yield self.vocabulary.input_rows[some[:, :-1]], some[:, -self.architecture.stride :]
+    def _looked_up(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The input rows, and the classes and ids to predict, for some steps' windows at a time."""
+        rows, classes = self.vocabulary.input_rows, self.vocabulary.classes
+        for (some,) in _in_runs(_WINDOWS_PER_LOOKUP, windows):
+            targets = some[:, -self.architecture.stride :].astype(np.intp)
+            yield rows.take(some[:, :-1]), classes.take(targets), targets
+
+    def _steps(self, windows: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """Each training step's input rows, its classes and which of them count."""
+        for inputs, classes, targets in self._looked_up(windows):
+            counted = targets != self.vocabulary.padding
+            yield from _in_runs(_WINDOWS_PER_STEP, inputs, classes, counted)
 
     def log10_probabilities(self, texts: Ragged) -> np.ndarray:
         """The log10 probability of each non-empty list of ids."""
-        vocabulary = self.vocabulary
+        vocabulary, likelihoods = self.vocabulary, self.architecture.log_likelihoods
         windows, n_windows = self._windows(texts)
         per_window = []
-        for inputs, targets in self._steps(windows):
-            logs = self.architecture.log_likelihoods(
-                self.weights, inputs, vocabulary.classes[targets]
-            )
-            logs = (logs + vocabulary.log_shares[targets]) * (targets != vocabulary.padding)
+        for inputs, classes, targets in self._looked_up(windows):
+            steps = _in_runs(_WINDOWS_PER_STEP, inputs, classes)
+            logs = np.concatenate([likelihoods(self.weights, *step) for step in steps])
+            logs = (logs + vocabulary.log_shares.take(targets)) * (targets != vocabulary.padding)
             per_window.append(logs.sum(axis=1))
         return Ragged.of_lengths(np.concatenate(per_window), n_windows).reduce() / math.log(10)
 
@@ -158,10 +171,8 @@ class LanguageModel:
             weights = _unflatten(optimiser.weights, self.weights)
             for _, texts in _id_lists(batches):
                 n_tokens += len(texts.values)
-                for inputs, targets in self._steps(random.permutation(self._windows(texts)[0])):
-                    classes = self.vocabulary.classes[targets]
-                    counted = targets != self.vocabulary.padding
-                    slopes = self.architecture.gradients(weights, inputs, classes, counted)
+                for step in self._steps(random.permutation(self._windows(texts)[0])):
+                    slopes = self.architecture.gradients(weights, *step)
                     flat = np.concatenate(
                         [slopes[name].ravel() for name in weights], dtype=start.dtype
                     )

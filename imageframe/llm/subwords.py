@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -29,6 +31,29 @@ _WORDS_PER_LINE = 256
 _SEPARATOR = "~"
 # Words in many surroundings, to see whether a tokenizer cares about the space between them.
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 words\r\n\x0b(déjà\x0cvu) ! "
+# The letters of Latin-1, which stay single letters when they are composed or lower-cased.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+# Plain words, to see whether a tokenizer ignores case and keeps letters apart from punctuation.
+_PLAIN_PROBE = [
+    *(word for letter in _LETTERS for word in (letter, f"{letter}ing", f"th{letter}.")),
+    *(word for mark in string.punctuation for word in (f"Tests{mark}", f"camelCASE{mark * 3}")),
+]
+
+
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Cut plain words, which are letters and then punctuation, and lower-case their letters.
+
+    Any other word is its own stem, unchanged.
+    """
+    stems, marks = pc.ascii_rtrim(words, string.punctuation), pc.utf8_ltrim(words, _LETTERS)
+    is_plain = pc.equal(pc.binary_join_element_wise(stems, marks, ""), words)
+    return pc.if_else(is_plain, pc.utf8_lower(stems), words), pc.if_else(is_plain, marks, "")
+
+
+def _by_lines(run: Callable[[list[str]], Ragged], words: pa.Array) -> Iterator[Ragged]:
+    spelled = words.to_numpy(zero_copy_only=False).tolist()
+    for at in range(0, len(spelled), _WORDS_PER_LINE):
+        yield run(spelled[at : at + _WORDS_PER_LINE])
 
 
 class _Encoder:
@@ -36,6 +61,7 @@ class _Encoder:
 
     Most words of a corpus recur, so a tokenizer that drops white space is run on new words only,
     which is many times faster and gives the same ids. Any other tokenizer sees the whole texts.
+    If it also ignores case and marks the ends of words, "Cat", "cat," and "CAT!" share one stem.
     """
 
     def __init__(self, definition: str) -> None:
@@ -47,6 +73,28 @@ class _Encoder:
         self.drops_spacing = np.array_equal(whole.values, by_word.values)
         self.separator_ids = self._run([_SEPARATOR]).values
         self.words, self.word_ids = pa.array([], pa.string()), self._run([])
+        self.ends_word = self._word_ends()
+        self.shares_stems = self.ends_word is not None and self._stems_keep_ids()
+
+    def _word_ends(self) -> np.ndarray | None:
+        """For each id whether it ends a word, or None if the tokenizer does not mark that."""
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            return None
+        ids = self.tokenizer.get_vocab()
+        ends_word = np.zeros(max(ids.values()) + 1, bool)
+        ends_word[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+        return ends_word
+
+    def _stems_keep_ids(self) -> bool:
+        """Whether a plain word's ids are those of its stem and then those of its marks."""
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        if not all(token.lstrip(_LETTERS).rstrip(string.punctuation) for token in added):
+            return False
+        stems, marks = (part.to_pylist() for part in _stems_and_marks(pa.array(_PLAIN_PROBE)))
+        by_part = self._run([*itertools.chain.from_iterable(zip(stems, marks))])
+        is_ended = all(self.ends_word[ids[-1:]].any() for ids in self._run(stems))
+        return is_ended and np.array_equal(by_part.values, self._run(_PLAIN_PROBE).values)
 
     def _run(self, texts: list[str]) -> Ragged:
         ids, lengths = [np.empty(0, ID_TYPE)], []
@@ -69,6 +117,12 @@ class _Encoder:
             return self._run(words)
         return Ragged(np.delete(line, ends), np.append(0, ends - np.arange(len(ends))))
 
+    def _run_stems(self, stems: list[str]) -> Ragged:
+        """Like :meth:`_run_as_line`, for words of letters alone, which need no separator."""
+        line = self._run([" ".join(stems)]).values
+        ends = np.flatnonzero(self.ends_word[line]) + 1
+        return Ragged(line, np.append(0, ends)) if len(ends) == len(stems) else self._run(stems)
+
     def _look_up(self, words: pa.Array) -> Ragged:
         if self.words.nbytes + self.word_ids.values.nbytes > _CACHE_BYTES:
             # The words that were met first are, on the whole, the frequent ones.
@@ -76,20 +130,29 @@ class _Encoder:
             self.words, self.word_ids = self.words.take(earlier), self.word_ids.take(earlier)
         positions = positions_in(words, self.words)
         unknown = np.flatnonzero(positions < 0)
-        positions[unknown] = len(self.words) + np.arange(len(unknown))
         new_words = words.take(unknown)
-        spelled = new_words.to_numpy(zero_copy_only=False).tolist()
-        starts = range(0, len(spelled), _WORDS_PER_LINE)
-        lines = (self._run_as_line(spelled[at : at + _WORDS_PER_LINE]) for at in starts)
+        is_stem = pc.match_substring_regex(new_words, f"^[{_LETTERS}]+$")
+        is_stem = is_stem.to_numpy(zero_copy_only=False) & self.shares_stems
+        in_order = np.append(unknown[is_stem], unknown[~is_stem])
+        positions[in_order] = len(self.words) + np.arange(len(unknown))
+        stems, others = new_words.filter(is_stem), new_words.filter(~is_stem)
+        lines = *_by_lines(self._run_stems, stems), *_by_lines(self._run_as_line, others)
         self.word_ids = Ragged.concatenate([self.word_ids, *lines])
-        self.words = pa.concat_arrays([self.words, new_words])
+        self.words = pa.concat_arrays([self.words, stems, others])
         return self.word_ids.take(positions)
 
+    def _look_up_by_parts(self, words: pa.Array) -> Ragged:
+        parts = pc.dictionary_encode(pa.concat_arrays(_stems_and_marks(words)))
+        word_by_word = parts.indices.to_numpy().reshape(2, len(words)).T.ravel()
+        ids = self._look_up(parts.dictionary).take(word_by_word)
+        return Ragged(ids.values, ids.offsets[::2].copy())
+
     def encode(self, texts: pa.Array) -> Ragged:
         if not self.drops_spacing:
             return self._run(texts.to_pylist())
         vocabulary, words = split_words(texts.cast(pa.string()))
-        per_word = self._look_up(vocabulary).take(words.values)
+        look_up = self._look_up_by_parts if self.shares_stems else self._look_up
+        per_word = look_up(vocabulary).take(words.values)
         return Ragged(per_word.values, per_word.offsets[words.offsets])
 
 
