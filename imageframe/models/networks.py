@@ -32,6 +32,13 @@ def start_session(model: bytes):
     return onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
 
 
+def _has_avx512() -> bool:
+    """Whether this machine has 512-bit vector registers; executors are taken to be like it."""
+    extensions = np.show_config(mode="dicts").get("SIMD Extensions", {})
+    names = [*extensions.get("baseline", ()), *extensions.get("found", ())]
+    return any(name.startswith(("AVX512", "X86_V4")) for name in names)
+
+
 @dataclass
 class _Stage:
     """An ONNX model, as bytes or by location, and the weights that it takes as further inputs."""
@@ -92,8 +99,9 @@ class Network:
             files.write_bytes(location, onnx_export.whole_network(spec, tensors, features_only))
             stages = [_Stage(location)]
         else:
+            export = onnx_export.avx512_convolutions if _has_avx512() else onnx_export.convolutions
             stages = [
-                _Stage(*onnx_export.convolutions(spec, tensors)),
+                _Stage(*export(spec, tensors)),
                 _Stage(*onnx_export.dense_layers(spec, tensors, features_only)),
             ]
         shared = spark.sparkContext.broadcast(stages)

@@ -18,6 +18,8 @@ Tensors = Mapping[str, np.ndarray]
 FED_BYTES = 4 << 20
 
 _NARROW_STEM = 8
+# Half the floats of a 512-bit vector register.
+_HALF_REGISTER = 8
 _INPUT = "input"
 _IR_VERSION = 8
 _OPSET = 17
@@ -134,6 +136,9 @@ class _Graph:
     def after_stem(self, x: str, spec: ModelSpec) -> str:
         x = self.add("Relu", self.norm(x, layouts.resnet_stem(spec)))
         x = self.add("MaxPool", x, kernel_shape=[3, 3], strides=[2, 2], pads=[1] * 4)
+        return self.blocks(x, spec)
+
+    def blocks(self, x: str, spec: ModelSpec) -> str:
         for (narrow, spatial, widen), shortcut in layouts.resnet_blocks(spec.base_width):
             kept = self.conv_norm(x, shortcut) if shortcut else x
             for layer in (narrow, spatial):
@@ -198,6 +203,65 @@ class _OnePictureGraph(_Graph):
         return self.reshape(self.add("Sum", *shifted), 0, 0, side, side)
 
 
+class _RowPairGraph(_Graph):
+    """For one picture in a ResNet-50 whose first channels fill only half a vector register.
+
+    Until the second stage doubles the channels, every two rows count as one with twice as many.
+    ``rows`` says how many are so joined in a layer's input and output, and ``tensors`` gets the
+    weights laid out to match.
+    """
+
+    def __init__(self, spec: ModelSpec, tensors: Tensors) -> None:
+        super().__init__()
+        self.tensors, self.rows = dict(tensors), {layouts.resnet_stem(spec): (1, 2)}
+        for (narrow, spatial, widen), shortcut in layouts.resnet_blocks(spec.base_width):
+            after = 2 // spatial.stride
+            self.rows |= {narrow: (2, 2), spatial: (2, after), widen: (after, after)}
+            if shortcut:
+                self.rows[shortcut] = 2, after
+            if after == 1:
+                break
+
+    def conv(self, x: str, layer: ConvNorm) -> str:
+        if layer not in self.rows:
+            return super().conv(x, layer)
+        name, (rows_in, rows_out) = f"{layer.conv}.weight", self.rows[layer]
+        kernel, margin = self.tensors[name], layer.side // 2
+        if layer.side == layer.stride == 1 and min(layer.inputs, layer.outputs) > _HALF_REGISTER:
+            self.tensors[name] = np.concatenate([kernel] * rows_out)
+            return self.add("Conv", x, name, group=rows_out)
+
+        # For each output row and kernel row: the joined row that it reads, and which part of that.
+        offsets = layer.stride * np.arange(rows_out)[:, None] + np.arange(layer.side) - margin
+        joined, parts = np.divmod(offsets, rows_in)
+        above, below = -int(joined.min()), int(joined.max())
+        window = above + 1 + below, layer.side
+        spread = np.zeros((rows_out, layer.outputs, rows_in, layer.inputs, *window), np.float32)
+        for out, row in np.ndindex(offsets.shape):
+            spread[out, :, parts[out, row], :, above + joined[out, row]] = kernel[:, :, row]
+        self.tensors[name] = spread.reshape(rows_out * layer.outputs, -1, *window)
+        step = layer.stride * rows_out // rows_in
+        pads = [above, margin, below + 1 - step, margin]
+        return self.add("Conv", x, name, pads=pads, strides=[step, layer.stride])
+
+    def norm(self, x: str, layer: ConvNorm) -> str:
+        _, rows_out = self.rows.get(layer, (1, 1))
+        for name in (f"{layer.norm}.{kind}" for kind in layouts.NORM_TENSORS):
+            self.tensors[name] = np.tile(self.tensors[name], rows_out)
+        return super().norm(x, layer)
+
+    def after_stem(self, x: str, spec: ModelSpec) -> str:
+        """Pools across first, which halves what has to be parted and joined again to pool down."""
+        width, side = spec.base_width, spec.input_size // 4
+        x = self.add("Relu", self.norm(x, layouts.resnet_stem(spec)))
+        x = self.add("MaxPool", x, kernel_shape=[1, 3], strides=[1, 2], pads=[0, 1, 0, 1])
+        x = self.add("Transpose", self.reshape(x, 2, width * side, side), perm=[1, 0, 2])
+        x = self.reshape(x, 1, width, 2 * side, side)
+        x = self.add("MaxPool", x, kernel_shape=[3, 1], strides=[2, 1], pads=[1, 0, 1, 0])
+        x = self.add("Transpose", self.reshape(x, width * side // 2, 2, side), perm=[1, 0, 2])
+        return self.blocks(self.reshape(x, 1, 2 * width, side // 2, side), spec)
+
+
 class _TrainingGraph(_Graph):
     """Normalises with the batch's own statistics, and remembers them by the name of the norm."""
 
@@ -264,6 +328,17 @@ def convolutions(spec: ModelSpec, tensors: Tensors) -> OnnxModel:
     return graph.encode(_pictures(spec, 1), graph.convolutions(_INPUT, spec), tensors, FED_BYTES)
 
 
+def avx512_convolutions(spec: ModelSpec, tensors: Tensors) -> OnnxModel:
+    """:func:`convolutions` in a form that fills 512-bit registers; it runs on any processor."""
+    is_narrow_resnet = spec.architecture == "resnet50" and spec.base_width == _HALF_REGISTER
+    # Rows must still pair up after the stem and its pool have each halved them.
+    if not is_narrow_resnet or spec.input_size % 8:
+        return convolutions(spec, tensors)
+    graph = _RowPairGraph(spec, tensors)
+    output = graph.convolutions(_INPUT, spec)
+    return graph.encode(_pictures(spec, 1), output, graph.tensors, FED_BYTES)
+
+
 def stem(spec: ModelSpec, tensors: Tensors) -> bytes:
     """A model from one prepared picture to the input of ResNet-50's first norm."""
     graph = _OnePictureGraph()

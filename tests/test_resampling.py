@@ -25,6 +25,12 @@ def test_filters_for_common_sides_are_made_once():
     assert pixels._kept_filter.cache_info().misses == len(pictures) + 1
 
 
+@pytest.mark.parametrize("side", [100, 400, 1400])
+def test_the_weights_of_one_input_lie_side_by_side(side):
+    bands = pixels._filter_for(side, 224, antialias=True).bands
+    assert all(matrix[:, 0].flags.c_contiguous for _, _, matrix in bands)
+
+
 @pytest.mark.parametrize("name", METHODS)
 @pytest.mark.parametrize("side", [56, 112, 223, 256, 336, 420, 448, 500, 896])
 def test_bright_halves_and_near_halves_round_exactly(name, side):
